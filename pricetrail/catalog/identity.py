@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import quotient_sql, units
-from pricetrail.models.history import CHANGE_STEPS, OWN_TOTAL, add_columns
+from pricetrail.functions.amounts import units
+from pricetrail.models.history import CHANGE_STEPS, COMPARISON_COLUMNS, add_columns
 from pricetrail.models.staging import identified, present
 from pricetrail.operators.components import component_roots
 from pricetrail.operators.joins import with_group_aggregates
@@ -49,9 +49,8 @@ def stitched_history(staged: DataFrame, groups: DataFrame) -> DataFrame:
             F.sum("price_count").alias("price_count"),
         )
     )
-    link = (
-        f"{quotient_sql('price_units', 'price_count')} AS avg_price",
-        f"lag({OWN_TOTAL}) OVER (PARTITION BY group_id ORDER BY price_date) AS _previous",
+    by_date = "OVER (PARTITION BY group_id ORDER BY price_date)"
+    link = tuple(f"lag(price_{part}) {by_date} AS _previous_{part}" for part in ("units", "count"))
+    return add_columns(per_group, (link, *CHANGE_STEPS)).select(
+        "group_id", "price_date", "id_count", "avg_price", *COMPARISON_COLUMNS
     )
-    compared = add_columns(per_group, (link, *CHANGE_STEPS))
-    return compared.drop("price_units", "price_count", "_previous")

@@ -3,7 +3,7 @@
 import logging
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -12,6 +12,7 @@ from pricetrail.functions.amounts import parse_decimal, parse_integer
 from pricetrail.functions.text import first_word, strip_space
 from pricetrail.functions.times import date_of
 from pricetrail.schemas import LISTING_COLUMNS
+from pricetrail.sources.inputs import read_input, spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -91,6 +92,12 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     )
 
 
+def read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`extract_cards` over the stored pages of a data folder."""
+    pages = read_input(spark, data_dir, "search_pages")
+    return extract_cards(spread_if_small(pages, data_dir, "search_pages"))
+
+
 def records(cards: DataFrame, *carried: str) -> DataFrame:
     """The cards that have an id and a title, as product records, with any `carried` columns."""
     usable = cards.where(F.col("reason").isNull())

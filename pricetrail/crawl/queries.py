@@ -9,13 +9,9 @@ from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import job_folder, materialize
 
 
-def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cards.extract_cards(read_input(spark, data_dir, "search_pages"))
-
-
 def scrape_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed product records on all stored pages. Skipped cards and pages are counted."""
-    extracted = materialize(_cards(spark, data_dir).drop("url", "page_no"))
+    extracted = materialize(cards.read_cards(spark, data_dir).drop("url", "page_no"))
     cards.report_rejects(extracted)
     return cards.records(extracted)
 
@@ -23,7 +19,7 @@ def scrape_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pages and cards that gave no record, stored with their reasons."""
     quarantine = Table(spark, output or job_folder(spark, "card_quarantine"))
-    quarantine.replace(cards.rejects(_cards(spark, data_dir)))
+    quarantine.replace(cards.rejects(cards.read_cards(spark, data_dir)))
     stored = quarantine.read()
     cards.report_rejects(stored)
     return stored
@@ -31,12 +27,12 @@ def card_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def scrape_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages, cards and fields the extraction yielded on each day."""
-    return cards.daily_yield(_cards(spark, data_dir))
+    return cards.daily_yield(cards.read_cards(spark, data_dir))
 
 
 def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's daily rank under each search term, and the places it gained."""
-    return rank_changes(_cards(spark, data_dir))
+    return rank_changes(cards.read_cards(spark, data_dir))
 
 
 def search_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.times import midnight_of
 from pricetrail.models.staging import present
+from pricetrail.operators.joins import with_key_in
 from pricetrail.operators.ordered import ascending, number_within, so_far, text_chunk
 from pricetrail.sources.sorted_files import write_sorted
 from pricetrail.sources.workspace import scratch_path
@@ -53,7 +54,7 @@ def selection_series(history: DataFrame, selections: DataFrame) -> DataFrame:
     """
     chosen = _selected_names(selections).drop("selected_at")
     points = number_within(
-        history.join(chosen, "product_name", "left_semi"),
+        with_key_in(history, chosen, ["product_name"]),
         keys=["product_name"],
         chunks=[F.col("price_date"), text_chunk("product_id")],
         order=ascending("price_date", "product_id", "category"),
@@ -74,8 +75,8 @@ def prices_when_selected(staged: DataFrame, selections: DataFrame) -> DataFrame:
     """
     chosen = _selected_names(selections).withColumnRenamed("selected_at", "time")
     offers = (
-        staged.where(present("scraped_at") & (F.col("price") > 0))
-        .join(chosen, "product_name", "left_semi")
+        with_key_in(staged, chosen, ["product_name"])
+        .where(present("product_name", "scraped_at") & (F.col("price") > 0))
         .groupBy("product_name", F.col("scraped_at").alias("time"))
         .agg(F.min("price").alias("price"))
         .select("product_name", "time", F.struct("time", "price").alias("offer"))

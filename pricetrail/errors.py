@@ -1,17 +1,21 @@
 """Failures that a caller may want to tell apart."""
 
 
-class MissingSourceError(FileNotFoundError):
+class PricetrailError(Exception):
+    """A job can't go on, for a reason that its message explains."""
+
+
+class MissingSourceError(PricetrailError):
     """An input, feed or stored table is not where it should be."""
 
 
-class SchemaMismatchError(ValueError):
+class SchemaMismatchError(PricetrailError):
     """An input lacks declared columns."""
 
 
-class VerificationError(RuntimeError):
+class VerificationError(PricetrailError):
     """What was written doesn't add up to what was read, so it was not published."""
 
 
-class ConcurrentWriteError(RuntimeError):
+class ConcurrentWriteError(PricetrailError):
     """Another job changed the same stored table first."""

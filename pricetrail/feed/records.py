@@ -7,7 +7,7 @@ from pricetrail.errors import MissingSourceError
 from pricetrail.functions.amounts import parse_decimal, parse_whole_number
 from pricetrail.functions.times import is_time
 from pricetrail.schemas import OBSERVATION_COLUMNS
-from pricetrail.sources.csv_files import csv_lines, split_fields, text_lines, unquote
+from pricetrail.sources.csv_files import csv_lines, split_fields, text_lines
 from pricetrail.sources.files import Location
 from pricetrail.sources.workspace import materialize
 
@@ -40,7 +40,7 @@ NULL_MARKERS = (
 
 QUARANTINE_COLUMNS = ("file_id", "line_no", "line", "reason")
 
-_NUMBER_PARSERS = {
+_NUMBERS = {
     "price": parse_decimal,
     "base_price": parse_decimal,
     "rating": parse_decimal,
@@ -50,7 +50,7 @@ _NUMBER_PARSERS = {
 
 def header_names(line: Column) -> Column:
     """The column names in a header. An absent, empty or broken header names nothing."""
-    names = F.when(line != "", F.transform(split_fields(line), unquote))
+    names = F.when(line != "", split_fields(line))
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
@@ -64,40 +64,37 @@ def check_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
     """
     if headers is None:
         headers = materialize(lines.where(F.col("line_no") == 1).select("file_id", "line"))
-    places = [F.array_position("names", name).cast("int") - 1 for name in OBSERVATION_COLUMNS]
-    layouts = headers.withColumn("names", header_names(F.col("line"))).select(
-        "file_id", F.size("names").alias("width"), F.array(*places).alias("places")
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in OBSERVATION_COLUMNS)
+    layouts = headers.withColumn("names", header_names(F.col("line"))).selectExpr(
+        "file_id", "size(names) AS width", f"array({places}) AS places"
     )
     fields = (
-        lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+        lines.where("line_no > 1 AND line <> ''")
         .join(layouts, "file_id", "left")
         .withColumn("fields", split_fields(F.col("line")))
-        .withColumns(
-            {name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(OBSERVATION_COLUMNS)}
-        )
-        .withColumns({name: unquote(F.col(name)) for name in OBSERVATION_COLUMNS})
-        .withColumns({name: _unless_marker(name) for name in OBSERVATION_COLUMNS})
-        .withColumns({f"{name}_value": parse(F.col(name)) for name, parse in _NUMBER_PARSERS.items()})
+        .selectExpr("*", *(_field_sql(*column) for column in enumerate(OBSERVATION_COLUMNS)))
+        .withColumns({f"typed_{name}": parse(F.col(name)) for name, parse in _NUMBERS.items()})
     )
-    fits_header = F.coalesce(F.array_size("fields") <= F.col("width"), F.lit(False))
-    unparsed = " OR ".join(f"{name} IS NOT NULL AND {name}_value IS NULL" for name in _NUMBER_PARSERS)
+    unparsed = " OR ".join(f"{name} IS NOT NULL AND typed_{name} IS NULL" for name in _NUMBERS)
     time = F.col("scraped_at")
     reason = (
-        F.when(~fits_header, MALFORMED)
+        F.when(F.expr("(array_size(fields) <= width) IS NOT TRUE"), MALFORMED)
         .when(F.expr(unparsed), BAD_NUMBER)
         .when(time.isNotNull() & ~is_time(time), BAD_TIME)
     )
-    return (
-        fields.withColumn("reason", reason)
-        .withColumns({name: F.col(f"{name}_value") for name in _NUMBER_PARSERS})
-        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .select(*QUARANTINE_COLUMNS, *OBSERVATION_COLUMNS)
+    return fields.withColumn("reason", reason).selectExpr(
+        "file_id",
+        "line_no",
+        "IF(reason IS NULL, NULL, line) AS line",
+        "reason",
+        *(f"typed_{name} AS {name}" if name in _NUMBERS else name for name in OBSERVATION_COLUMNS),
     )
 
 
-def _unless_marker(column: str) -> Column:
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    return F.expr(f"IF({column} IN ({markers}), NULL, {column})")
+def _field_sql(index: int, name: str) -> str:
+    """The text of a declared column in a record's `fields`, or null for a null marker."""
+    field = f"get(fields, places[{index}])"
+    return f"IF({field} IN {NULL_MARKERS}, NULL, {field}) AS {name}"
 
 
 def check_text(text: DataFrame) -> DataFrame:

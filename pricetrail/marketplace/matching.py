@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.marketplace.listings import usable
 from pricetrail.models.staging import present
-from pricetrail.operators.joins import tiled_join
+from pricetrail.operators.components import component_roots
+from pricetrail.operators.joins import tiled_join, with_group_aggregates
 from pricetrail.operators.ordered import first_per_group
 from pricetrail.operators.similarity import set_id, similar_sets, word_set
 from pricetrail.sources.workspace import materialize
@@ -64,3 +65,19 @@ def similar_pairs(listings: DataFrame, threshold: Fraction = DUPLICATE_THRESHOLD
             "similarity",
         )
     )
+
+
+def duplicate_groups(listings: DataFrame, threshold: Fraction = DUPLICATE_THRESHOLD) -> DataFrame:
+    """Each listing with the least id it reaches through `similar_pairs`, and that group's size.
+
+    No pair of listings is ever formed: the groups are found among the distinct word sets.
+    """
+    titles = materialize(_with_words(latest_titles(listings), "title"))
+    links = similar_sets(titles, None, threshold).select("left_set", "right_set")
+    # A title without words resembles nothing, not even another such title.
+    alone = F.when(F.size("words") == 0, F.col("asin"))
+    members = titles.join(component_roots(links).toDF("set", "root"), "set", "left").select(
+        "asin", "title", F.struct(F.coalesce("root", "set"), alone).alias("group")
+    )
+    summary = (F.min("asin").alias("group_asin"), F.count("*").alias("group_size"))
+    return with_group_aggregates(members, ["group"], *summary).drop("group")

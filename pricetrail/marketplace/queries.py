@@ -25,3 +25,8 @@ def listing_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_listing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of listings with nearly the same title, which likely offer the same product."""
     return matching.similar_pairs(_listings(spark, data_dir))
+
+
+def listing_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings grouped by nearly equal titles, one row per listing however large its group."""
+    return matching.duplicate_groups(_listings(spark, data_dir))

@@ -5,7 +5,7 @@ and counts, which later observations can be added to. `compare_days` links each
 predecessor. The rules are SQL expressions so that `views` can publish the very same ones.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import change_sql, exact_mean, quotient_sql, units_sql
@@ -18,34 +18,32 @@ NO_CHANGE = "NO_CHANGE"
 
 HISTORY_KEY = ("product_id", "product_name", "category", "price_date")
 SUMMARY_COLUMNS = ("avg_price", "min_price", "max_price", "avg_rating")
-HISTORY_COLUMNS = (*HISTORY_KEY, *SUMMARY_COLUMNS, "prev_price", "price_change", "price_trend")
+COMPARISON_COLUMNS = ("prev_price", "price_change", "price_trend")
+HISTORY_COLUMNS = (*HISTORY_KEY, *SUMMARY_COLUMNS, *COMPARISON_COLUMNS)
 
 KEY_EXPRESSIONS = (*HISTORY_KEY[:3], "CAST(scraped_at AS DATE) AS price_date")
 
 # Each daily total: its aggregate over observations, and the function that combines two of them.
 _TOTALS = {
-    "observation_count": ("count(*)", F.sum),
-    "price_units": (f"sum({units_sql('price')})", F.sum),
-    "price_count": ("count(price)", F.sum),
-    "min_price": ("min(price)", F.min),
-    "max_price": ("max(price)", F.max),
-    "rating_units": (f"sum({units_sql('rating')})", F.sum),
-    "rating_count": ("count(rating)", F.sum),
+    "observation_count": ("count(*)", "sum"),
+    "price_units": (f"sum({units_sql('price')})", "sum"),
+    "price_count": ("count(price)", "sum"),
+    "min_price": ("min(price)", "min"),
+    "max_price": ("max(price)", "max"),
+    "rating_units": (f"sum({units_sql('rating')})", "sum"),
+    "rating_count": ("count(rating)", "sum"),
 }
 TOTAL_COLUMNS = tuple(_TOTALS)
 TOTAL_EXPRESSIONS = tuple(f"{aggregate} AS {name}" for name, (aggregate, _) in _TOTALS.items())
 
-_MEANS = (
-    f"{quotient_sql('price_units', 'price_count')} AS avg_price",
-    f"{quotient_sql('rating_units', 'rating_count')} AS avg_rating",
-)
-
-OWN_TOTAL = "struct(price_units, price_count)"
-_PREVIOUS_TOTAL = ("_previous.price_units", "_previous.price_count")
+_AVG_PRICE = f"{quotient_sql('price_units', 'price_count')} AS avg_price"
+_AVG_RATING = f"{quotient_sql('rating_units', 'rating_count')} AS avg_rating"
+_PREVIOUS_TOTAL = ("_previous_units", "_previous_count")
 
-# From `_previous`, the predecessor's OWN_TOTAL, to the columns that compare a row with it.
+# From the predecessor's `price_units` and `price_count` to the columns that compare with it.
 CHANGE_STEPS = (
     (
+        _AVG_PRICE,
         f"{quotient_sql(*_PREVIOUS_TOTAL)} AS prev_price",
         f"{change_sql('price_units', 'price_count', *_PREVIOUS_TOTAL)} AS price_change",
     ),
@@ -58,20 +56,23 @@ CHANGE_STEPS = (
 # A missing or placeholder id gathers the rows of countless names, too many for one task. So rows
 # are first linked within a chunk: one id, day and beginning of the name. Then only the first and
 # last row of each chunk meet in the id's window, while the rows between them stay apart.
-_CHUNK = f"price_date, left(product_name, {CHUNK_PREFIX})"
 _ORDER = "ORDER BY price_date NULLS LAST, product_name NULLS LAST, category NULLS LAST"
-_WITHIN_CHUNK = f"OVER (PARTITION BY product_id, _chunk {_ORDER})"
+_WITHIN_CHUNK = f"OVER (PARTITION BY product_id, price_date, _name_start {_ORDER})"
 _ACROSS_CHUNKS = f"OVER (PARTITION BY product_id, _apart {_ORDER})"
 
 # Each step adds columns to those of the step before.
 COMPARISON_STEPS = (
-    (f"struct({_CHUNK} AS name_start) AS _chunk", *_MEANS),
+    (f"left(product_name, {CHUNK_PREFIX}) AS _name_start", _AVG_RATING),
+    (
+        f"lag(price_units) {_WITHIN_CHUNK} AS _near_units",
+        f"lag(price_count) {_WITHIN_CHUNK} AS _near_count",
+        f"IF(lag(true) {_WITHIN_CHUNK} AND lead(true) {_WITHIN_CHUNK}, "
+        "hash(price_date, _name_start), NULL) AS _apart",
+    ),
     (
-        f"lag({OWN_TOTAL}) {_WITHIN_CHUNK} AS _neighbour",
-        f"lead(true, 1, false) {_WITHIN_CHUNK} AS _is_followed",
+        f"IF(_near_count IS NULL, lag(price_units) {_ACROSS_CHUNKS}, _near_units) AS _previous_units",
+        f"IF(_near_count IS NULL, lag(price_count) {_ACROSS_CHUNKS}, _near_count) AS _previous_count",
     ),
-    ("IF(_neighbour IS NOT NULL AND _is_followed, hash(_chunk), NULL) AS _apart",),
-    (f"coalesce(_neighbour, lag({OWN_TOTAL}) {_ACROSS_CHUNKS}) AS _previous",),
     *CHANGE_STEPS,
 )
 
@@ -88,26 +89,22 @@ def daily_totals(staged: DataFrame) -> DataFrame:
     return staged.groupBy(*map(F.expr, KEY_EXPRESSIONS)).agg(*map(F.expr, TOTAL_EXPRESSIONS))
 
 
-def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The daily totals of two sets of observations together, from the totals of each."""
-    columns = (*HISTORY_KEY, *TOTAL_COLUMNS)
-    return (
-        first.select(*columns)
-        .unionByName(second.select(*columns))
-        .groupBy(*HISTORY_KEY)
-        .agg(*(combine(name).alias(name) for name, (_, combine) in _TOTALS.items()))
-    )
+def add_totals(first: DataFrame, second: DataFrame, *aggregates: Column) -> DataFrame:
+    """The daily totals of two sets of observations together, and any further `aggregates`."""
+    combined = (F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _TOTALS.items())
+    both = first.unionByName(second, allowMissingColumns=True)
+    return both.groupBy(*HISTORY_KEY).agg(*combined, *aggregates)
 
 
 def with_means(totals: DataFrame) -> DataFrame:
     """Daily totals with `avg_price` and `avg_rating`."""
-    return totals.selectExpr("*", *_MEANS)
+    return totals.selectExpr("*", _AVG_PRICE, _AVG_RATING)
 
 
 def compare_days(totals: DataFrame) -> DataFrame:
     """Daily totals with all history columns. The totals stay, so that they can be added to."""
     compared = add_columns(totals, COMPARISON_STEPS)
-    return compared.select(*dict.fromkeys([*HISTORY_COLUMNS, *totals.columns]))
+    return compared.selectExpr(*dict.fromkeys([*HISTORY_COLUMNS, *totals.columns]))
 
 
 def price_history(staged: DataFrame) -> DataFrame:
@@ -118,7 +115,7 @@ def price_history(staged: DataFrame) -> DataFrame:
     of the row before, however many days back. Equal means always give NO_CHANGE, as does a missing
     price on either side.
     """
-    return compare_days(daily_totals(staged)).select(*HISTORY_COLUMNS)
+    return add_columns(daily_totals(staged), COMPARISON_STEPS).selectExpr(*HISTORY_COLUMNS)
 
 
 def price_drops(history: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.errors import MissingSourceError
+from pricetrail.errors import MissingSourceError, PricetrailError
 from pricetrail.models import history, staging
 from pricetrail.sources.inputs import conform
 from pricetrail.sources.tables import Table
@@ -84,6 +84,6 @@ def ask(raw: DataFrame, question: str) -> DataFrame:
         return spark.sql(f"WITH {models} SELECT * FROM (\n{question.strip().rstrip(';')}\n)")
     except ParseException as error:
         reason = str(error).strip().splitlines()[0]
-        raise ValueError(f"The question must be a single SQL query. {reason}") from None
+        raise PricetrailError(f"The question must be a single SQL query. {reason}") from None
     finally:
         spark.catalog.dropTempView(source)

@@ -20,12 +20,20 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join in which null matches null. The key columns come from `left`."""
     renamed = {key: f"_right_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    conditions = [F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))]
     if also is not None:
         conditions.append(also)
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def with_key_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `wanted`, where null equals null.
+
+    Spark can split a hot key only on the left of a semi join, so the right is made distinct.
+    """
+    return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window that never holds a group in one task.
 

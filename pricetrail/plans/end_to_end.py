@@ -29,13 +29,13 @@ def _delivery_name(spark: SparkSession, feed: str) -> str:
 def run_feed_to_dashboard(spark: SparkSession, feed: str, output: str) -> Table:
     """Load a CSV feed, build the history and publish the dashboard. Returns the history table.
 
-    Below `output` this keeps `raw`, `quarantine`, `history` and `dashboard`. Each is published
-    under the name of the delivery it came from, which is the record that its step has finished.
-    So a stopped run resumes at the first unfinished step, and a changed feed redoes them all.
+    Below `output` this keeps `raw_products`, `quarantine`, `history` and `dashboard`. Each is
+    published under the name of the delivery it came from, which is the record that its step has
+    finished. So a stopped run resumes at the first unfinished step, and a new feed redoes them all.
     """
     require_feed(spark, feed)
     delivery = _delivery_name(spark, feed)
-    raw, quarantine = Table(spark, f"{output}/raw"), Table(spark, f"{output}/quarantine")
+    raw, quarantine = Table(spark, f"{output}/raw_products"), Table(spark, f"{output}/quarantine")
     history, dashboard = Table(spark, f"{output}/history"), f"{output}/dashboard"
 
     def is_due(path: str) -> bool:

@@ -7,14 +7,16 @@ nothing and a stopped job simply runs again.
 import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.errors import PricetrailError
+from pricetrail.functions.times import date_of
 from pricetrail.marketplace.listings import has_id, usable
 from pricetrail.models.history import HISTORY_KEY, add_totals, compare_days, daily_totals
 from pricetrail.models.staging import present, stage
 from pricetrail.operators.joins import join_null_safe
-from pricetrail.operators.ordered import ascending, first_per_group
+from pricetrail.operators.ordered import first_per_group
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
 from pricetrail.sources.versions import Batch
@@ -44,7 +46,7 @@ def merge_batch(updates: DataFrame, number: int, observations: Table, quarantine
     """
     applied = observations.batches()
     if number not in applied and any(isinstance(seen, int) and seen > number for seen in applied):
-        raise ValueError(f"Batch {number} would overwrite later batches in {observations.path}.")
+        raise PricetrailError(f"Batch {number} would overwrite later batches in {observations.path}.")
     complete = present(*OBSERVATION_IDENTITY)
     staged = stage(updates.where(complete), "update_id")
     winners = first_per_group(staged, OBSERVATION_IDENTITY, [F.desc("update_id")]).drop("update_id")
@@ -61,28 +63,30 @@ def merge_updates(updates: DataFrame, observations: Table, quarantine: Table) ->
         merge_batch(batch, number, observations, quarantine)
 
 
-def _days_to_revisit(history: Table, totals: DataFrame) -> DataFrame:
-    """The product days next to or among those of `totals`, and whether each `is_revised`.
+def _days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
+    """The product days next to or among those of `staged`, and whether each `is_revised`.
 
     A touched day and the stored day after it are revised. The day before only supplies a price.
     """
-    stored = history.key_values(*_PRODUCT_DAY)
-    stored = join_null_safe(stored, totals.select("product_id"), ["product_id"], "left_semi")
-    touched = F.col("is_touched")
-    by_date = Window.partitionBy("product_id").orderBy(*ascending("price_date"))
+    def days(rows: DataFrame) -> DataFrame:
+        # Wrapped, so that a null date is kept in the sets and sorts last.
+        return rows.selectExpr("product_id", "struct(isnull(price_date), price_date) AS day")
+
+    touched = days(staged.withColumn("price_date", date_of("scraped_at")))
+    revised = "array_union(places, transform(places, place -> place + 1))"
+    needed = "array_union(revised, transform(places, place -> place - 1))"
     return (
-        stored.withColumn("is_touched", F.lit(False))
-        .unionByName(totals.select(*_PRODUCT_DAY, F.lit(True).alias("is_touched")))
-        .groupBy(*_PRODUCT_DAY)
-        .agg(F.bool_or(touched).alias("is_touched"))
-        .withColumns(
-            {
-                "is_revised": touched | F.lag(touched, 1, False).over(by_date),
-                "precedes": F.lead(touched, 1, False).over(by_date),
-            }
+        days(history.key_values(*_PRODUCT_DAY))
+        .unionByName(touched.selectExpr("*", "day AS touched"), allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(F.expr("sort_array(collect_set(day)) AS days"), F.expr("collect_set(touched) AS touched"))
+        .selectExpr("*", "transform(touched, day -> int(array_position(days, day))) AS places")
+        .selectExpr("*", f"{revised} AS revised")
+        .selectExpr(
+            "product_id",
+            f"inline(transform(filter({needed}, place -> place BETWEEN 1 AND size(days)), place -> "
+            "struct(days[place - 1].price_date, array_contains(revised, place) AS is_revised)))",
         )
-        .where(F.col("is_revised") | F.col("precedes"))
-        .select(*_PRODUCT_DAY, "is_revised")
     )
 
 
@@ -99,10 +103,11 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
         history.replace(compare_days(totals), batch)
         return
     with scratch_scope():
-        days = materialize(_days_to_revisit(history, totals))
-        compared = compare_days(add_totals(history.rows_for(days, _PRODUCT_DAY), totals))
-        revised = join_null_safe(compared, days.where("is_revised"), _PRODUCT_DAY, "left_semi")
-        history.upsert(revised, HISTORY_KEY, batch)
+        days = materialize(_days_to_revisit(history, staged))
+        stored = history.look_up(days, _PRODUCT_DAY, HISTORY_KEY)
+        is_revised = F.expr("bool_or(is_revised IS NOT FALSE) AS is_revised")
+        compared = compare_days(add_totals(stored, totals, is_revised))
+        history.upsert(compared.where("is_revised"), HISTORY_KEY, batch)
 
 
 def refresh_history(updates: DataFrame, history: Table) -> None:

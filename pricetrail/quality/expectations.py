@@ -7,6 +7,7 @@ from pricetrail.models.history import HISTORY_KEY, SUMMARY_COLUMNS
 from pricetrail.operators.joins import with_group_aggregates
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
+from pricetrail.sources.workspace import materialize
 
 # The condition under which a staged row fails each test.
 ROW_TESTS = {
@@ -38,9 +39,8 @@ def staging_failures(staged: DataFrame) -> DataFrame:
 
 
 def history_failures(history: DataFrame) -> DataFrame:
-    """The daily summaries that share their id and date with another, with `test_name`."""
-    days = history.select(*HISTORY_KEY, *SUMMARY_COLUMNS)
-    return _repeated(days, ["product_id", "price_date"], HISTORY_DAY_UNIQUE)
+    """The history rows that share their id and date with another, with `test_name`."""
+    return _repeated(history, ["product_id", "price_date"], HISTORY_DAY_UNIQUE)
 
 
 def _summary(rows: DataFrame, failures: DataFrame, tests: list[str]) -> DataFrame:
@@ -62,11 +62,14 @@ def run_data_tests(staged: DataFrame, history: DataFrame, output: str) -> DataFr
     spark = staged.sparkSession
     of_staging = Table(spark, f"{output}/staging_failures")
     of_history = Table(spark, f"{output}/history_failures")
-    side_by_side(
-        spark,
-        lambda: of_staging.replace(staging_failures(staged)),
-        lambda: of_history.replace(history_failures(history)),
-    )
-    return _summary(staged, of_staging.read(), [*ROW_TESTS, OBSERVATION_UNIQUE]).unionByName(
-        _summary(history, of_history.read(), [HISTORY_DAY_UNIQUE])
-    )
+
+    def test_staging() -> DataFrame:
+        of_staging.replace(staging_failures(staged))
+        return _summary(staged, of_staging.read(), [*ROW_TESTS, OBSERVATION_UNIQUE])
+
+    def test_history() -> DataFrame:
+        days = materialize(history.select(*HISTORY_KEY, *SUMMARY_COLUMNS))
+        of_history.replace(history_failures(days))
+        return _summary(days, of_history.read(), [HISTORY_DAY_UNIQUE])
+
+    return DataFrame.unionByName(*side_by_side(spark, test_staging, test_history))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import money_text, quotient_sql, units
+from pricetrail.functions.amounts import UNITS_PER_ONE, money_text, units
 from pricetrail.functions.times import date_of
-from pricetrail.models.staging import latest_date, present
+from pricetrail.models.staging import present
 from pricetrail.operators.medians import middle_values
 from pricetrail.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ def summarize(staged: DataFrame) -> DataFrame:
 
 def freshness(staged: DataFrame) -> DataFrame:
     """Per store: when it delivered, on how many days since then it didn't, and how far it lags."""
-    stores = (
+    stores = materialize(
         staged.groupBy("source", date_of("scraped_at").alias("day"))
         .agg(
             F.count("*").alias("rows"),
@@ -40,7 +40,7 @@ def freshness(staged: DataFrame) -> DataFrame:
             F.count("day").cast("int").alias("active_days"),
         )
     )
-    today = latest_date(staged)
+    today = stores.select(F.max(date_of("last_seen"))).scalar()
     return stores.withColumns(
         {
             "silent_days": F.datediff(today, date_of("first_seen")) + 1 - F.col("active_days"),
@@ -53,9 +53,10 @@ def suspect_prices(staged: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame
     """Prices that aren't positive, or are more than `factor` times off their product's median."""
     priced = staged.where(present("product_id", "price"))
     middles = middle_values(priced.where(F.col("price") > 0), ["product_id"], "price")
-    twice_median = (units("lower_middle") + units("upper_middle")).alias("twice_median")
-    medians = materialize(middles.select("product_id", twice_median))
-    twice_price = 2 * units("price")
+    # Whole units and no division, so that a price exactly on a limit passes.
+    twice_median = (units("lower_middle") + units("upper_middle")).cast("double")
+    medians = materialize(middles.select("product_id", twice_median.alias("twice_median")))
+    twice_price = 2 * units("price").cast("double")
     reason = (
         F.when(F.col("price") <= 0, "not_positive")
         .when(twice_price > factor * F.col("twice_median"), "too_high")
@@ -68,7 +69,7 @@ def suspect_prices(staged: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame
             "source",
             "scraped_at",
             "price",
-            F.expr(quotient_sql("twice_median", "2")).alias("median_price"),
+            (F.col("twice_median") / (2 * UNITS_PER_ONE)).alias("median_price"),
             reason.alias("reason"),
         )
         .where(present("reason"))

@@ -6,10 +6,14 @@ quote must not swallow the records after it, and one huge file must not go to a
 does in multi-line mode. `csv_lines` therefore starts from Spark's splittable text source.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -20,8 +24,8 @@ from pricetrail.session import default_setting
 from pricetrail.sources.workspace import materialize
 
 RECORDS_PER_FILE = 1_000_000
-LINES_PER_BLOCK = 500_000
-LINES_PER_PASSAGE = 1_000
+# The table of file splits is broadcast up to this size, which covers about a million splits.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -29,6 +33,12 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|[^",\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_RECORD_ON_DISK = re.compile(rf"{_RECORD}\r?")
+
+_LINE_NO = (
+    "IF(serial - first_serial BETWEEN 0 AND lines - 1, lines_before + serial - first_serial + 1, "
+    "raise_error(concat('This file changed while it was being read: ', file_id)))"
+)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -56,17 +66,12 @@ def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> Da
 
 
 def split_fields(line: Column) -> Column:
-    """A record's fields, still quoted; null if its quoting is broken."""
+    """The text of a record's fields; null if its quoting is broken."""
     is_plain = ~line.contains('"') & ~line.contains("\n")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(rf"\A{_RECORD}\z"), fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text of one of `split_fields`."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    undoubled = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), undoubled).otherwise(field)
+    inside_any_quotes = rf'\G"?+((?<="){_IN_QUOTES}|[^",]*+)"?+,'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(inside_any_quotes))
+    undoubled = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(rf"\A{_RECORD}\z"), undoubled)
 
 
 def can_end_record(text: Column) -> Column:
@@ -74,21 +79,10 @@ def can_end_record(text: Column) -> Column:
     return text.rlike(rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z')
 
 
-def _can_leave_record_open(text: Column) -> Column:
-    return text.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
-
-
-def _has_odd_quotes(text: Column) -> Column:
-    without = F.replace(text, F.lit('"'), F.lit(""))
-    return (F.octet_length(text) - F.octet_length(without)) % 2 == 1
-
-
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The physical lines of all files in and below `folder`, as a batch or as a stream."""
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_id", "_metadata.file_block_start AS split", "value AS line"
     )
 
 
@@ -98,99 +92,98 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
     Records are `(file_id, line_no, line)`, numbered by the line they begin on; headers are
     `(file_id, line)`. Lines are joined only if they then form a well-quoted record, so a broken
-    line stands alone and its neighbours survive. The files are scanned twice: first to see where
-    they may be cut, then to assemble each segment on its own.
+    line stands alone and its neighbours survive. A first scan finds the few splits between which
+    a record may have been cut. Only those are shuffled; the rest are handled where they are read.
     """
-    spark = text.sparkSession
-    lines = text.withColumn("serial", F.monotonically_increasing_id())
-    lines = lines.withColumn("block", F.expr(f"serial div {LINES_PER_BLOCK}"))
+    spark, line = text.sparkSession, F.col("line")
+    # Only a line with an odd number of quotes can enter or leave a quoted field.
+    is_odd = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
+    lines = text.withColumns(
+        {
+            "serial": F.monotonically_increasing_id(),
+            "opens": F.when(is_odd, line.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')),
+            "ends": F.when(is_odd, can_end_record(line)),
+        }
+    )
     # Both scans must split the files alike, even if executors come or go in between.
     parallelism = str(spark.sparkContext.defaultParallelism)
     with default_setting(spark, "spark.sql.files.minPartitionNum", parallelism):
-        blocks = materialize(_plan_segments(lines))
-        placed = lines.join(blocks.drop("header"), ["file_id", "split", "block"]).select(
-            "file_id", "segment", (F.col("serial") + F.col("shift")).alias("line_no"), "text"
+        splits = materialize(_plan_segments(lines))
+        size, cut = splits.selectExpr(
+            "ifnull(sum(64 + octet_length(concat_ws('', file_id, header))), 0)", "count_if(is_cut)"
+        ).first()
+        if size <= MAX_BROADCAST_BYTES:
+            splits = F.broadcast(splits)
+        placed = lines.join(splits, ["file_id", "split"], "left").selectExpr(
+            "file_id", f"{_LINE_NO} AS line_no", "line", "segment", "opens", "ends", "is_cut"
         )
-        headers = blocks.where(F.col("header").isNotNull())
-        yield _assemble(placed), headers.select("file_id", _without_return("header").alias("line"))
-
-
-def _without_return(column: str) -> Column:
-    line = F.col(column)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        if cut:
+            moved = placed.where("is_cut").repartition("segment")
+            in_place = placed.where("is_cut IS NOT TRUE")
+            placed = in_place.union(moved.sortWithinPartitions("segment", "line_no"))
+        records = placed.mapInArrow(_join_quoted_lines, "file_id string, line_no long, line string")
+        headers = splits.where("header IS NOT NULL").selectExpr("file_id", "header AS line")
+        without_return = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
+        yield records.withColumn("line", without_return), headers.withColumn("line", without_return)
 
 
 def _plan_segments(lines: DataFrame) -> DataFrame:
-    """Per block of lines: its segment, the shift from serial to line number, and any header.
+    """Per file split: its segment, which of the file's lines it holds, and any header.
 
-    Only a line with an odd number of quotes can enter or leave a quoted field. A block joins the
-    segment before it if the nearest such lines on both sides of the cut could belong together.
+    Two splits share a segment if the nearest odd lines on both sides could belong to one record.
     """
-    text, serial = F.col("text"), F.col("serial")
-    odd_serial = F.when(_has_odd_quotes(text), serial)
-    blocks = (
-        lines.withColumn("odd", odd_serial)
-        .withColumns(
-            {
-                "opens": F.col("odd").isNotNull() & _can_leave_record_open(text),
-                "ends": F.col("odd").isNotNull() & can_end_record(text),
-            }
-        )
-        .groupBy("file_id", "split", "block")
-        .agg(
-            F.count("*").alias("lines"),
-            F.min(serial).alias("first_serial"),
-            F.min_by(text, serial).alias("first_text"),
-            F.min_by("ends", "odd").alias("first_ends"),
-            F.max_by("opens", "odd").alias("last_opens"),
-        )
+    splits = lines.groupBy("file_id", "split").agg(
+        F.expr("count(*) AS lines"),
+        F.expr("min(serial) AS first_serial"),
+        F.expr("min_by(ends, nvl2(ends, serial, NULL)) AS first_ends"),
+        F.expr("max_by(opens, nvl2(opens, serial, NULL)) AS last_opens"),
+        # Beside a collecting aggregate, Spark keeps the text in a hash table and sorts no lines.
+        F.expr("IF(collect_set(split)[0] = 0, min_by(line, serial), NULL) AS header"),
     )
-    forward = Window.partitionBy("file_id").orderBy("split", "block")
-    backward = Window.partitionBy("file_id").orderBy(F.desc("split"), F.desc("block"))
+    forward = Window.partitionBy("file_id").orderBy("split")
+    backward = Window.partitionBy("file_id").orderBy(F.desc("split"))
     earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
     open_before = F.last("last_opens", ignorenulls=True).over(earlier)
     ends_after = F.last("first_ends", ignorenulls=True).over(so_far(backward))
-    lines_before = F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    own_segment = F.when(open_before & ends_after, None).otherwise(F.col("first_serial"))
-    return blocks.select(
+    own_segment = F.expr("IF(continues, NULL, first_serial)")
+    return splits.withColumn("continues", (open_before & ends_after).eqNullSafe(True)).select(
         "file_id",
         "split",
-        "block",
-        own_segment.alias("segment"),
-        (lines_before + 1 - F.col("first_serial")).alias("shift"),
-        F.when(lines_before == 0, F.col("first_text")).alias("header"),
-    ).withColumn("segment", F.last("segment", ignorenulls=True).over(so_far(forward)))
-
-
-def _assemble(lines: DataFrame) -> DataFrame:
-    """Gather lines into short passages that surely begin a record, and cut those into records."""
-    text = F.col("text")
-    in_order = Window.partitionBy("segment").orderBy("line_no")
-    opens = F.when(_has_odd_quotes(text), _can_leave_record_open(text))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    may_continue = F.last(opens, ignorenulls=True).over(earlier)
-    own_passage = F.when(may_continue, None).otherwise(F.expr(f"line_no div {LINES_PER_PASSAGE}"))
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    passages = (
-        lines.withColumn("passage", own_passage)
-        .withColumn("passage", F.max("passage").over(so_far(in_order)))
-        .groupBy("segment", "passage", "file_id")
-        .agg(F.min("line_no").alias("first_line"), F.array_join(texts, "\n").alias("text"))
-    )
-    record_or_line = rf"\G({_RECORD}\r?|[^\n]*+)\n"
-    records = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(record_or_line))
-
-    def one_entry_per_line(record: Column) -> Column:
-        breaks = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n")))
-        return F.array_prepend(F.array_repeat(F.lit(None).cast("string"), breaks), record)
-
-    entries = F.flatten(F.transform(records, one_entry_per_line))
-    return (
-        passages.select("file_id", "first_line", F.posexplode(entries).alias("offset", "line"))
-        .where(F.col("line").isNotNull())
-        .select(
-            "file_id",
-            (F.col("first_line") + F.col("offset")).alias("line_no"),
-            _without_return("line").alias("line"),
-        )
+        "header",
+        "lines",
+        "first_serial",
+        F.last(own_segment, ignorenulls=True).over(so_far(forward)).alias("segment"),
+        F.bool_or("continues").over(forward.rowsBetween(0, 1)).alias("is_cut"),
+        F.zeroifnull(F.sum("lines").over(earlier)).alias("lines_before"),
     )
+
+
+def _join_quoted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of multi-line records. All other lines pass through as Arrow buffers."""
+    result = ["file_id", "line_no", "line"]
+    undecided: list[pa.RecordBatch] = []
+    for batch in batches:
+        lines = pa.Table.from_batches([*undecided, batch])
+        segment = lines["segment"].to_numpy()
+        opens, ends = (lines[flag].fill_null(False).to_numpy() for flag in ("opens", "ends"))
+        marked = np.flatnonzero(opens | ends).tolist()
+        stands_alone = np.ones(len(lines), dtype=bool)
+        joined: dict[int, str] = {}
+        for first, last in pairwise(marked):
+            if stands_alone[first] and opens[first] and ends[last] and segment[first] == segment[last]:
+                pieces = lines["line"][first : last + 1].cast(pa.binary()).to_pylist()
+                record = b"\n".join(pieces).decode(errors="replace")
+                if _RECORD_ON_DISK.fullmatch(record):
+                    joined[first] = record
+                    stands_alone[first : last + 1] = False
+        undecided = []
+        for first in marked[-1:]:
+            if stands_alone[first] and opens[first] and segment[first] == segment[-1]:
+                undecided = lines.slice(first).to_batches()
+                stands_alone[first:] = False
+        lines = lines.select(result)
+        yield from lines.filter(stands_alone).to_batches()
+        if joined:
+            texts = pa.array(joined.values(), lines["line"].type)
+            yield from lines.take(list(joined)).set_column(2, lines.field(2), texts).to_batches()
+    yield from (batch.select(result) for batch in undecided)

@@ -1,14 +1,22 @@
-"""Input tables by name. A data folder holds each as `<name>.parquet`, a file or a folder."""
+"""Input tables by name.
+
+A data folder holds each either as `<name>.parquet`, a file or folder written by another tool, or
+as the stored `Table` `<name>`, which is how a load of the feed leaves `raw_products`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.errors import MissingSourceError, SchemaMismatchError
 from pricetrail.schemas import INPUTS
 from pricetrail.sources.files import Location
+from pricetrail.sources.tables import Table
+
+# Spark doesn't cut files into splits smaller than this.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a named input lies. Fails if it isn't there."""
+    """Where the Parquet files of a named input lie. Fails if they aren't there."""
     path = f"{data_dir}/{name}.parquet"
     if not Location(spark, path).exists():
         raise MissingSourceError(f"The source {name} was not found at {path}.")
@@ -26,4 +34,18 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named input and check it against its declaration."""
+    if (stored := Table(spark, f"{data_dir}/{name}")).exists():
+        return conform(stored.read(), name)
     return conform(spark.read.parquet(input_path(spark, data_dir, name)), name)
+
+
+def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal an input's rows out to all cores if its files are too small to occupy them.
+
+    This pays for rows that are costly to process, like pages, which compress some twentyfold. A
+    large input is never shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = Location(spark, input_path(spark, data_dir, name)).size()
+    return rows.repartition(cores) if 2 * size < cores * _SMALLEST_SPLIT else rows

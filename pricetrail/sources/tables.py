@@ -6,14 +6,14 @@ its own rows; reading hides the rows they replace with one anti join. That matte
 rows touch nearly every day and product, so rewriting touched partitions would rewrite the table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.errors import VerificationError
+from pricetrail.errors import PricetrailError, VerificationError
 from pricetrail.operators.joins import join_null_safe
 from pricetrail.sources.files import Location
 from pricetrail.sources.versions import Batch, Version, published_batches
@@ -34,18 +34,22 @@ class Table:
         """The batches that make up the current contents, oldest first."""
         return published_batches(self.spark, self.path)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. Later writes don't change what the returned DataFrame holds.
+    def read(self) -> DataFrame:
+        """The current rows. Later writes don't change what the returned DataFrame holds."""
+        note = Version.required(self.spark, self.path).note
+        return self._visible_rows(note, note["layers"])
+
+    def look_up(self, wanted: DataFrame, on: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """Join `wanted`, which is unique in `on`, with a table that has one row per `key`.
 
-        `narrow` may choose rows by their key columns. It runs before replaced rows are hidden,
-        so that looking up a few keys doesn't shuffle the table.
+        `on` is a part of the key. Replaced rows are dropped after the join, which spares a second
+        shuffle of the table, and a small `wanted` spares the first as well.
         """
         note = Version.required(self.spark, self.path).note
-        return self._visible_rows(note, note["layers"], narrow)
-
-    def rows_for(self, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The current rows whose key occurs in `wanted`."""
-        return self.read(lambda rows: join_null_safe(rows, wanted.select(*key), key, "left_semi"))
+        versions = join_null_safe(self._scan(note, note["layers"]), wanted, on)
+        newest = F.max("_layer").over(Window.partitionBy(*key))
+        current = versions.withColumn("_newest", newest).where("_layer = _newest")
+        return current.drop("_layer", "_newest")
 
     def key_values(self, *columns: str) -> DataFrame:
         """Some key columns, with repeats. Merges never remove a key, so this is a plain scan."""
@@ -56,7 +60,7 @@ class Table:
         """The plain Parquet folder of a table that was written whole, for use by other tools."""
         first, *later = Version.required(self.spark, self.path).note["layers"]
         if later:
-            raise ValueError(f"{self.path} has been added to; replace it by its own rows first.")
+            raise PricetrailError(f"{self.path} has been added to; replace it by its own rows first.")
         return self._folder(first)
 
     def replace(
@@ -93,7 +97,7 @@ class Table:
         if batch in note["batches"]:
             return
         if key and note.setdefault("key", key) != key:
-            raise ValueError(f"{self.path} is merged on {note['key']}, not on {key}.")
+            raise PricetrailError(f"{self.path} is merged on {note['key']}, not on {key}.")
         schema = StructType.fromJson(note["schema"])
         layer = self._write_layer(version, rows.select(*schema.names).to(schema), bool(key))
         note["layers"] = [*note["layers"], layer]
@@ -126,12 +130,8 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(note["schema"]).add("_layer", "string"))
         return reader.option("basePath", self.path).parquet(*map(self._folder, layers))
 
-    def _visible_rows(
-        self, note: dict, layers: list[dict], narrow: Callable | None = None
-    ) -> DataFrame:
+    def _visible_rows(self, note: dict, layers: list[dict]) -> DataFrame:
         rows = self._scan(note, layers)
-        if narrow:
-            rows = narrow(rows)
         if merges := [layer for layer in layers[1:] if layer["replaces"]]:
             newer = self._scan(note, merges).select(*note["key"], F.col("_layer").alias("_newer"))
             rows = join_null_safe(

@@ -85,7 +85,8 @@ def listing_states_stream(pages: DataFrame, output: str) -> TableStream:
             F.lit(1).alias("record_count"),
         )
         if listings.exists():
-            states = states.unionByName(listings.rows_for(states, ["asin"]))
+            seen = states.select("asin").distinct()
+            states = states.unionByName(listings.look_up(seen, on=["asin"], key=["asin"]))
         listings.upsert(_combine_listing_states(states), ["asin"], number)
 
     return TableStream(cards.extract_cards(pages), listings, apply)
