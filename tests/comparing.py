@@ -1,13 +1,15 @@
 """Comparing a Spark result with DuckDB's, or with rows written out in a test."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.schemas import INPUTS
+from pricetrail.session import side_by_side
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -55,3 +57,21 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(actual, expected.fetchall())
+
+
+def check_everywhere(spark: SparkSession, data_dirs: list[str], check: Callable[[str], None]) -> None:
+    """Run a check on several data folders at once. A failure names its folder."""
+
+    def check_in(data_dir: str) -> None:
+        try:
+            check(data_dir)
+        except Exception as error:
+            error.add_note(f"in {data_dir}")
+            raise
+
+    side_by_side(spark, *(partial(check_in, data_dir) for data_dir in data_dirs))
+
+
+def assert_dicts(actual: DataFrame, expected: Iterable[dict]) -> None:
+    """`assert_rows` for expected rows that name their values and may hold more than are needed."""
+    assert_rows(actual, [tuple(row[name] for name in actual.columns) for row in expected])
