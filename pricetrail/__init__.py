@@ -1,3 +1,11 @@
 """Retail price tracking on Spark: from CSV feeds and stored search pages to price histories."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run in Python workers travel with their tasks, so that executors don't need
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from pricetrail.functions.amounts import parse_decimal, parse_integer
 from pricetrail.functions.text import first_word, strip_space
 from pricetrail.functions.times import date_of
 from pricetrail.schemas import LISTING_COLUMNS
-from pricetrail.sources.inputs import read_input, spread_if_small
+from pricetrail.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ REASONS = (FETCH_FAILED, NO_CARDS, NO_ID, NO_TITLE)
 
 @F.arrow_udf(ArrayType(StructType([StructField(name, StringType()) for name in CARD_FIELDS])))
 def _cards_of(pages: pa.Array) -> pa.Array:
-    cards = [find_cards((page.as_py() or b"").decode(errors="replace")) for page in pages]
+    cards = find_cards((page.as_py() or b"").decode(errors="replace") for page in pages)
     return pa.array(cards, pa.list_(pa.struct([(name, pa.string()) for name in CARD_FIELDS])))
 
 
@@ -94,8 +94,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
 def read_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """`extract_cards` over the stored pages of a data folder."""
-    pages = read_input(spark, data_dir, "search_pages")
-    return extract_cards(spread_if_small(pages, data_dir, "search_pages"))
+    return extract_cards(read_input(spark, data_dir, "search_pages", spread=True))
 
 
 def records(cards: DataFrame, *carried: str) -> DataFrame:

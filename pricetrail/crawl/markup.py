@@ -6,10 +6,11 @@ is nested in it. Cleaning, typing and validating the text are column expressions
 
 import html
 import re
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
-# The tag and class of each part of a card. Headings are listed in order of preference.
+# The selectors of a card and its parts. Headings are listed in order of preference.
+CARD = "div[data-component-type=s-search-result]"
 HEADINGS = ("h2.a-size-mini", "h2.a-size-medium", "span.a-size-medium", "span.a-size-base-plus")
 LINK = "a.a-link-normal"
 NUMBERS = {
@@ -19,8 +20,9 @@ NUMBERS = {
     "reviews": "span.a-size-base[dir=auto]",
 }
 CARD_FIELDS = ("asin", "heading", "link_label", "link_text", *NUMBERS)
+Card = tuple[str | None, ...]
 
-_WANTED = frozenset([*HEADINGS, LINK, *NUMBERS.values(), "a"])
+_WANTED = frozenset([CARD, *HEADINGS, LINK, *NUMBERS.values(), "a"])
 
 # HTML elements that never have an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -30,18 +32,20 @@ _HIDDEN = "|".join(
     [r"<!--.*?(?:-->|\Z)", *(rf"<{t}(?=[\s/>]).*?(?:</{t}\s*>|\Z)" for t in ("script", "style"))]
 )
 _MARKUP = re.compile(rf"{_HIDDEN}|(</?[a-z]{_TAG_REST})|<[!?][^>]*+>?", re.I | re.S | re.A)
+# A slash that ends an unquoted value, as in <a href=/>, belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?:\A<\w+|[\s"'])/>\Z""")
 _NAME = re.compile(r"</?([^\s/>]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.A)
 
 
-@dataclass(slots=True)
 class _Element:
     """An element's stretch of the page's text pieces, and its first descendant per selector."""
 
-    attributes: dict[str, str]
-    start: int
-    end: int | None = None
-    first: dict[str, "_Element"] = field(default_factory=dict)
+    def __init__(self, attributes: dict[str, str], start: int):
+        self.attributes = attributes
+        self.start = start
+        self.end: int | None = None
+        self.first: dict[str, _Element] = {}
 
 
 def _decode(text: str) -> str:
@@ -52,20 +56,21 @@ def _decode(text: str) -> str:
         return text
 
 
-@lru_cache(maxsize=4096)
-def _read_tag(tag: str) -> tuple[str, dict[str, str], frozenset[str], bool]:
-    """A tag's name, attributes and selectors, and whether it opens a card. Most tags recur."""
+def _read_tag(tag: str) -> tuple[str, bool, bool, frozenset[str], dict[str, str]]:
+    """A tag's name, whether it opens and whether it ends an element, its selectors and attributes."""
     head = _NAME.match(tag)
-    name, attributes = head[1].lower(), {}
-    for key, *value in _ATTRIBUTE.findall(tag, head.end()):
-        attributes.setdefault(key.lower(), _decode("".join(value)))
+    name, opens, attributes = head[1].lower(), tag[1] != "/", {}
+    if name not in _VOID:
+        for key, *value in _ATTRIBUTE.findall(tag, head.end()):
+            attributes.setdefault(key.lower(), "".join(value))
     selectors = [f"{name}.{style}" for style in attributes.get("class", "").split()]
     selectors += [f"{selector}[dir={attributes.get('dir')}]" for selector in selectors]
-    is_card = name == "div" and attributes.get("data-component-type") == "s-search-result"
-    return name, attributes, _WANTED.intersection([name, *selectors]), is_card
+    selectors += [name, f"{name}[data-component-type={attributes.get('data-component-type')}]"]
+    ends = not opens or name in _VOID or bool(_SELF_CLOSING.search(tag))
+    return name, opens, ends, _WANTED.intersection(selectors), attributes
 
 
-def _locate_cards(tags: list[str | None]) -> list[_Element]:
+def _locate_cards(tags: list[str | None], read_tag: Callable[[str], tuple]) -> list[_Element]:
     """Follow the nesting. An end tag also ends what is open inside it; a stray one is ignored."""
     cards: list[_Element] = []
     open_names: list[str] = []
@@ -73,20 +78,18 @@ def _locate_cards(tags: list[str | None]) -> list[_Element]:
     for place, tag in enumerate(tags, start=1):
         if tag is None:
             continue
-        name, attributes, selectors, is_card = _read_tag(tag)
-        if tag[1] != "/":
-            if selectors or is_card:
+        name, opens, ends, selectors, attributes = read_tag(tag)
+        if opens:
+            if selectors:
                 element = _Element(attributes, place)
                 for _, ancestor in watched:
                     for selector in selectors:
                         ancestor.first.setdefault(selector, element)
                 watched.append((len(open_names), element))
-                if is_card:
+                if CARD in selectors:
                     cards.append(element)
             open_names.append(name)
-            if name not in _VOID and not tag.endswith("/>"):
-                continue
-        if name in open_names:
+        if ends and name in open_names:
             while open_names.pop() != name:
                 pass
             while watched and watched[-1][0] >= len(open_names):
@@ -94,23 +97,31 @@ def _locate_cards(tags: list[str | None]) -> list[_Element]:
     return cards
 
 
-def find_cards(page: str) -> list[tuple[str | None, ...]]:
-    """The `CARD_FIELDS` of each card in page order, untrimmed; None where a part is absent."""
-    pieces = _MARKUP.split(page)
-    texts = pieces[::2]
-
+def _card_fields(card: _Element, texts: list[str]) -> Card:
     def text_of(element: _Element | None) -> str | None:
         return element and "".join(map(_decode, texts[element.start : element.end]))
 
-    def fields_of(card: _Element) -> tuple[str | None, ...]:
-        heading = next((card.first[kind] for kind in HEADINGS if kind in card.first), None)
-        link = card.first.get(LINK)
-        return (
-            card.attributes.get("data-asin"),
-            text_of(heading and heading.first.get("a", heading)),
-            link and link.attributes.get("aria-label"),
-            text_of(link),
-            *(text_of(card.first.get(selector)) for selector in NUMBERS.values()),
-        )
-
-    return [fields_of(card) for card in _locate_cards(pieces[1::2])]
+    def attribute_of(element: _Element | None, name: str) -> str | None:
+        value = element and element.attributes.get(name)
+        return value and _decode(value)
+
+    heading = next((card.first[kind] for kind in HEADINGS if kind in card.first), None)
+    link = card.first.get(LINK)
+    return (
+        attribute_of(card, "data-asin"),
+        text_of(heading and heading.first.get("a", heading)),
+        attribute_of(link, "aria-label"),
+        text_of(link),
+        *(text_of(card.first.get(selector)) for selector in NUMBERS.values()),
+    )
+
+
+def find_cards(pages: Iterable[str]) -> list[list[Card]]:
+    """Per page, the `CARD_FIELDS` of each card in order, untrimmed; None where a part is absent."""
+    # Nearly all tags of a site recur letter for letter.
+    read_tag = lru_cache(maxsize=4096)(_read_tag)
+    found = []
+    for pieces in map(_MARKUP.split, pages):
+        texts, tags = pieces[::2], pieces[1::2]
+        found.append([_card_fields(card, texts) for card in _locate_cards(tags, read_tag)])
+    return found

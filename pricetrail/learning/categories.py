@@ -1,9 +1,9 @@
 """Guessing a product's category from the words of its name.
 
-Each word votes for the categories it was seen in, by the square of its smoothed share in them. A
-word that always meant one category thus outweighs many vague ones, which suits short names
-better than naive Bayes does. The model is a table, so neither the vocabulary nor the number of
-categories has to fit in memory.
+Each word votes for the category it was seen in most, by the square of its smoothed share in that
+category. A word that always meant one category thus outweighs many vague ones, which suits short
+names better than naive Bayes does. The model is a table with one row per word, so it needn't fit
+in memory, and scoring costs the same however many categories there are.
 """
 
 import logging
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.text import words
 from pricetrail.models.staging import present
-from pricetrail.operators.joins import with_group_aggregates
 from pricetrail.operators.ordered import first_per_group
 
 log = logging.getLogger(__name__)
@@ -30,7 +29,7 @@ FULL_VOTE = 10**12
 
 
 def _voters(text: str) -> Column:
-    """A text's words and the empty word, which all texts share and so votes for large categories."""
+    """A text's words and the empty word, which names the largest category as a last resort."""
     return F.explode(F.array_append(words(F.col(text)), "")).alias("word")
 
 
@@ -51,15 +50,12 @@ def labelled_names(tracked: DataFrame) -> DataFrame:
 
 def learn_votes(training: DataFrame) -> DataFrame:
     """The model: `(word, predicted_category, vote)` from `product_text` and `actual_category`."""
-    uses = (
-        training.select(_voters("product_text"), F.col("actual_category").alias("predicted_category"))
-        .groupBy("word", "predicted_category")
-        .count()
-    )
-    share = F.col("count") / (F.col("all_uses") + 1)
-    return with_group_aggregates(uses, ["word"], F.sum("count").alias("all_uses")).select(
-        "word", "predicted_category", F.ceil(share * share * FULL_VOTE).alias("vote")
-    )
+    uses = training.select(_voters("product_text"), "actual_category")
+    uses = uses.groupBy("word", "actual_category").count()
+    favourite = F.min(F.struct(-F.col("count"), "actual_category"))["actual_category"]
+    share = F.max("count") / (F.sum("count") + 1)
+    vote = F.when(F.col("word") == "", 0).otherwise(F.ceil(share * share * FULL_VOTE))
+    return uses.groupBy("word").agg(favourite.alias("predicted_category"), vote.alias("vote"))
 
 
 def predict_categories(texts: DataFrame, votes: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from pricetrail.functions.text import words
 from pricetrail.learning.logistic import LogisticModel
 from pricetrail.marketplace.listings import usable
 from pricetrail.models.staging import present
-from pricetrail.operators.joins import tiled_join
+from pricetrail.operators.joins import tiled_join, with_key_in
 from pricetrail.operators.ordered import first_per_group
-from pricetrail.operators.similarity import set_id, similar_sets, word_set
+from pricetrail.operators.similarity import set_id, similar_sets
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import materialize
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 # A word of at least five characters with both a letter and a digit.
 MODEL_CODE = r"\A(?=.*\p{L})(?=.*\p{Nd}).{5}"
-CANDIDATE_THRESHOLD = Fraction(2, 5)
+CANDIDATE_THRESHOLD = Fraction(3, 5)
 ACCEPT_PROBABILITY = 0.5
 HELD_OUT_ONE_IN = 5
 
@@ -47,25 +47,19 @@ class ResolutionQuality:
 
 
 def _typical_values(side: str) -> list[Column]:
-    """Medians, since a few prices are placeholders or have lost their decimal point."""
-    columns = {"price": "price", "rating": "rating", "reviews": "review_count"}
+    """The price is a median, since a few are placeholders or have lost their decimal point."""
     return [
-        F.percentile_approx(F.when(F.col(column) > 0, F.col(column)), 0.5, 1_000).alias(
-            f"{side}_{measure}"
-        )
-        for measure, column in columns.items()
+        F.expr(f"percentile_approx(price, 0.5, 1000) FILTER (WHERE price > 0) AS {side}_price"),
+        F.expr(f"avg(rating) AS {side}_rating"),
+        F.expr(f"avg(review_count) FILTER (WHERE review_count > 0) AS {side}_reviews"),
     ]
 
 
-def _with_text_parts(rows: DataFrame, text: str, side: str) -> DataFrame:
-    """Add the text's first model code, and the set of its other words."""
+def _with_code_apart(rows: DataFrame, text: str, code: str) -> DataFrame:
+    """Add the text's first model code, and its other `words`."""
     codes = F.filter("words", lambda word: word.rlike(MODEL_CODE))
-    return (
-        rows.withColumn("words", words(F.col(text)))
-        .withColumns(
-            {f"{side}_code": F.get(codes, 0), "words": F.sort_array(F.array_except("words", codes))}
-        )
-        .withColumns({f"{side}_set": set_id(F.col("words")), f"{side}_size": F.size("words")})
+    return rows.withColumn("words", words(F.col(text))).withColumns(
+        {code: F.get(codes, 0), "words": F.sort_array(F.array_except("words", codes))}
     )
 
 
@@ -73,43 +67,55 @@ def listing_profiles(listings: DataFrame) -> DataFrame:
     """One row per listing: its latest title and its typical price, rating and review count."""
     title = F.max(F.struct("scraped_at", "title"))["title"].alias("title")
     profiles = usable(listings).groupBy("asin").agg(title, *_typical_values("listing"))
-    return _with_text_parts(profiles, "title", "listing")
+    return _with_code_apart(profiles, "title", "listing_code")
 
 
 def product_profiles(staged: DataFrame, tracked: DataFrame) -> DataFrame:
-    """One row per store product, merging spellings with the same words.
+    """One row per store product, under its most observed spelling and that spelling's latest id.
 
     A tracked product that was never observed is described by its listed values.
     """
-    listed = tracked.select(
-        "product_name",
-        finite("base_price").alias("price"),
-        finite("rating").alias("rating"),
-        "review_count",
+    latest = F.max(F.when(present("product_id"), F.struct("scraped_at", "product_id")))
+    observed = staged.groupBy("product_name").agg(
+        latest["product_id"].alias("product_id"),
+        F.count("*").alias("observations"),
+        *_typical_values("store"),
     )
-    latest_id = F.max(F.when(present("product_id"), F.struct("scraped_at", "product_id")))
-    profiles = (
-        staged.withColumn("is_observed", F.lit(True))
-        .unionByName(listed, allowMissingColumns=True)
-        .where(present("product_name"))
-        .groupBy(set_id(word_set(F.col("product_name"))).alias("spelling"))
-        .agg(
-            F.max("product_name").alias("product_name"),
-            latest_id["product_id"].alias("product_id"),
-            F.count("is_observed").alias("observations"),
-            *_typical_values("store"),
-        )
+    listed = (
+        tracked.withColumns({"price": finite("base_price"), "rating": finite("rating")})
+        .groupBy("product_name")
+        .agg(F.lit(0).alias("observations"), *_typical_values("store"))
     )
-    return _with_text_parts(profiles.drop("spelling"), "product_name", "store")
+    names = observed.unionByName(listed, allowMissingColumns=True).where(present("product_name"))
+    spellings = _with_code_apart(names, "product_name", "store_code")
+    return first_per_group(spellings, ["store_code", "words"], _most_observed_first())
+
+
+def _most_observed_first() -> list[Column]:
+    return [F.desc("observations"), F.asc("product_name")]
+
+
+def _without_sales_talk(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Keep only the title words that some product name has. Listings left without any drop out."""
+    vocabulary = products.select(F.explode("words").alias("word"))
+    members = listings.select("asin", F.explode("words").alias("word"))
+    known = with_key_in(members, vocabulary, ["word"]).groupBy("asin")
+    titles = known.agg(F.sort_array(F.collect_list("word")).alias("words"))
+    return listings.drop("words").join(titles, "asin")
 
 
 def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Listings and products with alike words, with the `FEATURES` and, if known, `same_code`."""
+
+    def by_set(rows: DataFrame, side: str) -> DataFrame:
+        described = {f"{side}_set": set_id(F.col("words")), f"{side}_size": F.size("words")}
+        return rows.withColumns(described).drop("words")
+
+    listings = materialize(_without_sales_talk(listings, products))
     alike = similar_sets(listings, products, CANDIDATE_THRESHOLD)
     alike = materialize(alike.toDF("listing_set", "store_set", "similarity"))
-    pairs = tiled_join(
-        listings.drop("words").join(alike, "listing_set"), products.drop("words"), ["store_set"]
-    )
+    offered = by_set(listings, "listing").join(alike, "listing_set")
+    pairs = tiled_join(offered, by_set(products, "store"), ["store_set"])
     similarity = F.col("similarity")
     shared = similarity / (1 + similarity) * (F.col("listing_size") + F.col("store_size"))
     gaps = {
@@ -136,8 +142,8 @@ def learned_matches(candidates: DataFrame, model: LogisticModel) -> DataFrame:
 
 def code_matches(listings: DataFrame, products: DataFrame) -> DataFrame:
     """Each listing with the product of its model code, under the name observed most often."""
-    order = [F.desc("observations"), F.asc("product_name")]
-    by_code = first_per_group(products.where(present("store_code")), ["store_code"], order)
+    coded = products.where(present("store_code"))
+    by_code = first_per_group(coded, ["store_code"], _most_observed_first())
     return listings.drop("words").join(
         materialize(by_code.drop("words")), F.col("listing_code") == F.col("store_code")
     )

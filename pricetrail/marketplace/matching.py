@@ -13,7 +13,13 @@ from pricetrail.models.staging import present
 from pricetrail.operators.components import component_roots
 from pricetrail.operators.joins import tiled_join, with_group_aggregates
 from pricetrail.operators.ordered import first_per_group
-from pricetrail.operators.similarity import set_id, similar_sets, word_set
+from pricetrail.operators.similarity import (
+    best_matches,
+    connecting_links,
+    set_id,
+    similar_sets,
+    word_set,
+)
 from pricetrail.sources.workspace import materialize
 
 CATALOG_THRESHOLD = Fraction(3, 5)
@@ -29,15 +35,11 @@ def match_catalog(
 ) -> DataFrame:
     """Each distinct id and title with its most similar tracked name, if one reaches `threshold`."""
     titles = materialize(_with_words(listings.select("asin", "title").distinct(), "title"))
-    names = (
-        _with_words(tracked.where(present("product_name")), "product_name")
-        .groupBy(F.col("set").alias("right_set"), "words")
-        .agg(F.min("product_name").alias("matched_name"))
+    names = tracked.where(present("product_name")).select(F.col("product_name").alias("label"))
+    best = materialize(best_matches(titles, _with_words(names, "label"), threshold))
+    return titles.join(best, "set", "left").select(
+        "asin", "title", F.col("label").alias("matched_name"), "similarity"
     )
-    matches = similar_sets(titles, names, threshold).join(names.drop("words"), "right_set")
-    best = first_per_group(matches, ["left_set"], [F.desc("similarity"), F.asc("matched_name")])
-    best = materialize(best.select(F.col("left_set").alias("set"), "matched_name", "similarity"))
-    return titles.join(best, "set", "left").select("asin", "title", "matched_name", "similarity")
 
 
 def latest_titles(listings: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def duplicate_groups(listings: DataFrame, threshold: Fraction = DUPLICATE_THRESH
     No pair of listings is ever formed: the groups are found among the distinct word sets.
     """
     titles = materialize(_with_words(latest_titles(listings), "title"))
-    links = similar_sets(titles, None, threshold).select("left_set", "right_set")
+    links = connecting_links(titles, threshold)
     # A title without words resembles nothing, not even another such title.
     alone = F.when(F.size("words") == 0, F.col("asin"))
     members = titles.join(component_roots(links).toDF("set", "root"), "set", "left").select(

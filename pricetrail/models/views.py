@@ -74,7 +74,7 @@ def describe_models(spark: SparkSession, database: str) -> DataFrame:
 def ask(raw: DataFrame, question: str) -> DataFrame:
     """Answer a SQL query over `stg_products` and `product_price_history`, built on `raw`.
 
-    The question runs as a subquery, where Spark accepts nothing that could change stored data.
+    The question runs as a subquery, where Spark accepts no statement that writes or drops data.
     The two names exist only inside it, so views of the same name in the session are left alone.
     """
     spark, source = raw.sparkSession, f"{SOURCE}_{uuid4().hex}"

@@ -4,6 +4,10 @@ Candidates come from prefix filtering (Chaudhuri et al., 2006; Xiao et al., 2008
 ordered from rare to common, two sets that must share k words share one among all but the last
 k - 1 words of each. Since k depends on both sizes, the sizes are part of the join key, so common
 words take part only where a set has nothing rarer. No qualifying pair is missed.
+
+All that two sets share lies in their tails from the first shared word on. Variants of one name,
+which differ only in a rare word such as a model code, have the same tail. Where not every pair
+is wanted, one set stands in for all with that tail and size, so variants are never paired off.
 """
 
 from fractions import Fraction
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.text import words
 from pricetrail.operators.joins import tiled_join, with_group_aggregates
+from pricetrail.operators.ordered import first_per_group
 from pricetrail.sources.workspace import materialize
 
 # Sets below this size are told apart by exact size, longer ones by power of two.
@@ -36,62 +41,120 @@ def similar_sets(left: DataFrame, right: DataFrame | None, threshold: Fraction)
     Without `right`, each unordered pair of `left` appears once, and each set with itself. Empty
     sets match nothing.
     """
-    sides = left.select("words", F.lit(True).alias("is_left"))
-    if right is not None:
-        sides = sides.unionByName(right.select("words", F.lit(False).alias("is_left")))
-    sets = materialize(_rarest_first(sides.distinct()))
-    left_sets = sets.where("is_left")
-    right_sets = sets if right is None else sets.where(~F.col("is_left"))
-
-    candidates = tiled_join(
-        _signatures(left_sets, "left", "right", threshold),
-        _signatures(right_sets, "right", "left", threshold),
-        ["signature"],
-    ).select("left_set", "right_set")
+    sets = _rarest_first(left, None if right is None else right.withColumn("label", F.lit("")))
+    links = _similar_tails(_tails(sets, threshold), sets, threshold, one_sided=right is None)
     if right is None:
-        candidates = candidates.where(F.col("left_set") <= F.col("right_set"))
+        links = links.where("left_set <= right_set")
+    return links.groupBy("left_set", "right_set").agg(F.max("similarity").alias("similarity"))
 
-    shared = F.size(F.array_intersect("left_words", "right_words"))
-    either = F.size("left_words") + F.size("right_words") - F.col("shared")
-    return (
-        candidates.distinct()
-        .join(left_sets.selectExpr("set AS left_set", "words AS left_words"), "left_set")
-        .join(right_sets.selectExpr("set AS right_set", "words AS right_words"), "right_set")
-        .withColumn("shared", shared)
-        .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
-        .select("left_set", "right_set", (F.col("shared") / either).alias("similarity"))
-    )
 
+def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """`(set, label, similarity)`: each left set's most similar right set, if it reaches `threshold`.
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    members = sets.withColumn("set", set_id(F.col("words"))).select(
-        "is_left", "set", F.explode_outer("words").alias("word")
+    `right` names its sets in the text column `label`, and the least label wins a tie.
+    """
+    sets = _rarest_first(left, right)
+    tails = _tails(sets, threshold)
+    links = _similar_tails(_stand_ins(tails), sets, threshold, one_sided=False)
+    best_first = [F.desc("similarity"), F.asc("label")]
+    per_tail = first_per_group(links.select("tail", "label", "similarity"), ["tail"], best_first)
+    offered = tails.where("is_left").select("set", "tail").join(materialize(per_tail), "tail")
+    return first_per_group(offered.drop("tail"), ["set"], best_first)
+
+
+def connecting_links(rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets that form the same connected components as all of `similar_sets` would."""
+    sets = _rarest_first(rows, None)
+    tails = _tails(sets, threshold)
+    links = materialize(_similar_tails(_stand_ins(tails), sets, threshold, one_sided=True))
+    linked_tails = materialize(links.select("tail", "left_set").distinct())
+    to_stand_in = tails.join(linked_tails, "tail").select("left_set", "set")
+    return links.select("left_set", "right_set").union(to_stand_in)
+
+
+def _rarest_first(left: DataFrame, right: DataFrame | None) -> DataFrame:
+    """The distinct sets of both sides, with their words in one common order."""
+    sides = left.selectExpr("true AS is_left", "words", "'' AS label")
+    if right is not None:
+        sides = sides.union(right.selectExpr("false", "words", "label"))
+    members = (
+        sides.groupBy("is_left", "words")
+        .agg(F.min("label").alias("label"))
+        .withColumn("set", set_id(F.col("words")))
+        .selectExpr("is_left", "set", "label", "posexplode_outer(words) AS (place, word)")
+        .withColumn("label", F.expr("IF(place = 0, label, NULL)"))
     )
     counted = with_group_aggregates(members, ["word"], F.count("*").alias("uses"))
-    ordered = F.sort_array(F.collect_list(F.struct("uses", "word")))["word"]
-    return counted.groupBy("is_left", "set").agg(ordered.alias("words"))
+    ordered = F.expr("sort_array(collect_list(struct(uses, word))).word AS words")
+    return materialize(counted.groupBy("is_left", "set").agg(ordered, F.max("label").alias("label")))
+
+
+def _ceiling_sql(count: str, share: Fraction) -> str:
+    return f"int(ceil(({count}) * {share.numerator} / {share.denominator}))"
+
+
+def _tails(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set and word that could be the first it shares with a similar set."""
+    starts = f"sequence(1, size(words) - {_ceiling_sql('size(words)', threshold)} + 1)"
+    return sets.selectExpr("*", "size(words) AS size", f"explode({starts}) AS start").selectExpr(
+        "* EXCEPT (words)",
+        "words[start - 1] AS word",
+        "unhex(md5(concat_ws(' ', size, slice(words, start, size)))) AS tail",
+    )
+
 
+def _stand_ins(tails: DataFrame) -> DataFrame:
+    order = [F.asc("label"), F.asc("set")]
+    return materialize(first_per_group(tails, ["is_left", "tail"], order).drop("label"))
 
-def _size_class(size: Column) -> Column:
+
+def _size_class_sql(size: str) -> str:
     """The least size of the class that `size` belongs to."""
-    power_of_two = F.pow(2, F.length(F.bin(size)) - 1).cast("int")
-    return F.when(size < _EXACT_SIZES, size.cast("int")).otherwise(power_of_two)
-
-
-def _signatures(sets: DataFrame, side: str, other: str, threshold: Fraction) -> DataFrame:
-    """Per set, one key for each size class a partner may have and each word of that prefix."""
-    share, whole = threshold.numerator, threshold.denominator
-    size = F.size("words")
-    least, most = F.ceil(size * share / whole), F.floor(size * whole / share)
-    classes = F.array_distinct(F.transform(F.sequence(least, most), _size_class))
-    partner_size = F.greatest(F.col(other), least)
-    must_share = F.ceil((size + partner_size) * share / (share + whole)).cast("int")
+    return f"IF({size} < {_EXACT_SIZES}, {size}, shiftleft(1, length(bin({size})) - 1))"
+
+
+def _signatures(tails: DataFrame, side: str, other: str, threshold: Fraction) -> DataFrame:
+    """A join key for each size class with which a tail is long enough to be similar."""
+    least = _ceiling_sql("size", threshold)
+    sizes = f"sequence({least}, int(size * {threshold.denominator} div {threshold.numerator}))"
+    classes = f"array_distinct(transform({sizes}, n -> {_size_class_sql('n')}))"
+    both_sizes = f"size + greatest({other}_class, {least})"
+    return (
+        tails.selectExpr(
+            "*", f"{_size_class_sql('size')} AS {side}_class", f"explode({classes}) AS {other}_class"
+        )
+        .where(f"size - start + 1 >= {_ceiling_sql(both_sizes, threshold / (1 + threshold))}")
+        .selectExpr(
+            "xxhash64(word, left_class, right_class) AS signature",
+            *(f"{name} AS {side}_{name}" for name in ("set", "start", "tail")),
+        )
+    )
+
+
+def _similar_tails(
+    tails: DataFrame, sets: DataFrame, threshold: Fraction, one_sided: bool
+) -> DataFrame:
+    """The pairs of tails that begin alike and by themselves make their sets similar enough.
+
+    `similarity` counts only the words shared in the tails. That is exact for the pair's first
+    shared word and too low for later ones. `tail` is the left one, and `label` the right set's.
+    """
+    is_right = "true" if one_sided else "NOT is_left"
+    candidates = tiled_join(
+        _signatures(tails.where("is_left"), "left", "right", threshold),
+        _signatures(tails.where(is_right), "right", "left", threshold),
+        ["signature"],
+    )
+    left = sets.where("is_left").selectExpr("set AS left_set", "words AS left_words")
+    right = sets.where(is_right).selectExpr("set AS right_set", "words AS right_words", "label")
+    shared = "size(array_intersect(slice(left_words, left_start, size(left_words)), right_words))"
+    either = "(size(left_words) + size(right_words) - shared)"
     return (
-        sets.withColumn(side, _size_class(size))
-        .withColumn(other, F.explode(classes))
-        .withColumn("word", F.explode(F.slice("words", 1, size - must_share + 1)))
-        .select(
-            F.col("set").alias(f"{side}_set"),
-            F.xxhash64("word", "left", "right").alias("signature"),
+        candidates.join(left, "left_set")
+        .join(right, "right_set")
+        .withColumn("shared", F.expr(shared))
+        .where(f"shared * {threshold.denominator} >= {either} * {threshold.numerator}")
+        .selectExpr(
+            "left_set", "right_set", "left_tail AS tail", "label", f"shared / {either} AS similarity"
         )
     )

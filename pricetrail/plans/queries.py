@@ -7,7 +7,7 @@ from pricetrail.models.queries import product_price_history, stg_products
 from pricetrail.plans import incremental
 from pricetrail.plans.end_to_end import run_pages_to_history
 from pricetrail.plans.sorted_export import export_history
-from pricetrail.sources.inputs import read_input, spread_if_small
+from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import job_folder
 
@@ -54,7 +54,7 @@ def pages_to_price_history(
 ) -> DataFrame:
     """The stored daily price history of the listings on all stored search pages."""
     output = output or job_folder(spark, "pages_to_price_history")
-    pages = spread_if_small(read_input(spark, data_dir, "search_pages"), data_dir, "search_pages")
+    pages = read_input(spark, data_dir, "search_pages", spread=True)
     return run_pages_to_history(pages, output).read()
 
 

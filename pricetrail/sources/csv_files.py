@@ -35,10 +35,6 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|[^",\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _RECORD_ON_DISK = re.compile(rf"{_RECORD}\r?")
 
-_LINE_NO = (
-    "IF(serial - first_serial BETWEEN 0 AND lines - 1, lines_before + serial - first_serial + 1, "
-    "raise_error(concat('This file changed while it was being read: ', file_id)))"
-)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -97,7 +93,7 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """
     spark, line = text.sparkSession, F.col("line")
     # Only a line with an odd number of quotes can enter or leave a quoted field.
-    is_odd = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
+    is_odd = F.expr(_has_odd_quotes_sql("line"))
     lines = text.withColumns(
         {
             "serial": F.monotonically_increasing_id(),
@@ -109,22 +105,29 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     parallelism = str(spark.sparkContext.defaultParallelism)
     with default_setting(spark, "spark.sql.files.minPartitionNum", parallelism):
         splits = materialize(_plan_segments(lines))
-        size, cut = splits.selectExpr(
-            "ifnull(sum(64 + octet_length(concat_ws('', file_id, header))), 0)", "count_if(is_cut)"
+        size, cut_splits, open_headers = splits.selectExpr(
+            "ifnull(sum(64 + octet_length(concat_ws('', file_id, header))), 0)",
+            "count_if(is_cut)",
+            f"count_if({_has_odd_quotes_sql('header')})",
         ).first()
         if size <= MAX_BROADCAST_BYTES:
             splits = F.broadcast(splits)
-        placed = lines.join(splits, ["file_id", "split"], "left").selectExpr(
-            "file_id", f"{_LINE_NO} AS line_no", "line", "segment", "opens", "ends", "is_cut"
-        )
-        if cut:
-            moved = placed.where("is_cut").repartition("segment")
-            in_place = placed.where("is_cut IS NOT TRUE")
-            placed = in_place.union(moved.sortWithinPartitions("segment", "line_no"))
-        records = placed.mapInArrow(_join_quoted_lines, "file_id string, line_no long, line string")
-        headers = splits.where("header IS NOT NULL").selectExpr("file_id", "header AS line")
-        without_return = F.expr(r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)")
-        yield records.withColumn("line", without_return), headers.withColumn("line", without_return)
+        records = _assemble(lines, splits, any_cut=cut_splits > 0)
+        headers = splits.where("header IS NOT NULL").withColumnRenamed("header", "line")
+        headers = _without_return(headers).select("file_id", "line")
+        if open_headers:
+            # A column name may hold a line break, and then only the assembled header will do.
+            headers = materialize(records.where("line_no = 1").select("file_id", "line"))
+        yield records, headers
+
+
+def _has_odd_quotes_sql(text: str) -> str:
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
+
+
+def _without_return(lines: DataFrame) -> DataFrame:
+    shortened = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
+    return lines.withColumn("line", F.expr(shortened))
 
 
 def _plan_segments(lines: DataFrame) -> DataFrame:
@@ -158,6 +161,23 @@ def _plan_segments(lines: DataFrame) -> DataFrame:
     )
 
 
+def _assemble(lines: DataFrame, splits: DataFrame, any_cut: bool) -> DataFrame:
+    """Number the lines, bring each segment together in order, and join its multi-line records."""
+    line_no = (
+        "IF(serial - first_serial BETWEEN 0 AND lines - 1, serial - first_serial + lines_before + 1,"
+        " raise_error(concat('This file changed while it was being read: ', file_id))) AS line_no"
+    )
+    placed = lines.join(splits, ["file_id", "split"], "left").selectExpr(
+        "file_id", line_no, "line", "segment", "opens", "ends", "is_cut"
+    )
+    if any_cut:
+        moved = placed.where("is_cut").repartition("segment")
+        in_place = placed.where("is_cut IS NOT TRUE")
+        placed = in_place.union(moved.sortWithinPartitions("segment", "line_no"))
+    records = placed.mapInArrow(_join_quoted_lines, "file_id string, line_no bigint, line string")
+    return _without_return(records)
+
+
 def _join_quoted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the lines of multi-line records. All other lines pass through as Arrow buffers."""
     result = ["file_id", "line_no", "line"]

@@ -32,20 +32,23 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.to(declared)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a named input and check it against its declaration."""
-    if (stored := Table(spark, f"{data_dir}/{name}")).exists():
-        return conform(stored.read(), name)
-    return conform(spark.read.parquet(input_path(spark, data_dir, name)), name)
-
-
-def spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal an input's rows out to all cores if its files are too small to occupy them.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from `path` out to all cores if its files are too small to occupy them.
 
     This pays for rows that are costly to process, like pages, which compress some twentyfold. A
     large input is never shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Location(spark, input_path(spark, data_dir, name)).size()
-    return rows.repartition(cores) if 2 * size < cores * _SMALLEST_SPLIT else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = 2 * Location(rows.sparkSession, path).size() < cores * _SMALLEST_SPLIT
+    return rows.repartition(cores) if is_small else rows
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a named input and check it against its declaration. See `spread_if_small` for `spread`."""
+    stored = Table(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        path, rows = stored.path, stored.read()
+    else:
+        path = input_path(spark, data_dir, name)
+        rows = spark.read.parquet(path)
+    return conform(spread_if_small(rows, path) if spread else rows, name)

@@ -9,7 +9,7 @@ from pricetrail.dashboard.panels import CATEGORY_HEADINGS
 from pricetrail.models.history import HISTORY_COLUMNS, HISTORY_KEY, SUMMARY_COLUMNS
 from pricetrail.models.queries import stg_products
 from pricetrail.models.staging import stage
-from pricetrail.sources.inputs import spread_if_small
+from pricetrail.sources.inputs import input_path, spread_if_small
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import job_folder
 from pricetrail.streaming import ingest, prices
@@ -65,6 +65,7 @@ def stream_latest_listings(
 ) -> DataFrame:
     """Every listing's latest state, extracted from search pages as they arrive."""
     output = output or job_folder(spark, "stream_latest_listings")
-    pages = spread_if_small(stream_input(spark, data_dir, "search_pages"), data_dir, "search_pages")
+    pages = stream_input(spark, data_dir, "search_pages")
+    pages = spread_if_small(pages, input_path(spark, data_dir, "search_pages"))
     listings = ingest.listing_states_stream(pages, output).catch_up()
     return listings.read().select(*ingest.LISTING_STATE_COLUMNS)

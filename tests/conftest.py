@@ -1,7 +1,6 @@
 """The shared Spark session and the data folders that tests run on."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,9 +12,6 @@ from tests.odd_tables import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Python workers import the library too, wherever pytest was started.
-    root = str(Path(__file__).parents[1])
-    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

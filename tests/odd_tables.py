@@ -54,7 +54,7 @@ CARD_PARTS = [
     '<span class="a-size-base-plus">a <span>nested</span> "title",\r\nback\\ 1 < 2</span>',
     '<span class="a-size-medium-not">look-alike</span>',
     '<a title="a > b" class="a-link-normal" aria-label="By &quot;label&quot;">text</a>',
-    '<a class="a-link-normal"> by text </a>',
+    '<a class="a-link-normal" href=/> by text </a>',
     '<a class="a-link-normal" aria-label="">empty label</a>',
     '<span class="a-price-whole">$1,299<span>.</span></span><span class="a-price-fraction">49</span>',
     '<span class="a-price-whole">12</span>',

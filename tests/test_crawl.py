@@ -133,7 +133,7 @@ DEBRIS = ["<", ">", "</", "<!--", "<script>", '"', "='", "&#", "&#" + "9" * 5000
 @settings(database=None, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([*DEBRIS, *CARD_PARTS, CARD.removesuffix("</div>")]) | st.text()))
 def test_no_page_stops_the_extraction(pieces):
-    assert all(len(card) == len(CARD_FIELDS) for card in find_cards("".join(pieces)))
+    assert all(len(card) == len(CARD_FIELDS) for card in find_cards(["".join(pieces)])[0])
 
 
 def test_invalid_bytes_cost_only_their_character(spark):

@@ -61,6 +61,12 @@ def test_broken_quotes_cost_only_their_own_line(spark, tmp_path, split_bytes):
     assert [line for _, line in records] == lines
 
 
+def test_a_header_may_span_lines(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes(b'price,"long\nnote"\r\n1,2\r\n')
+    header = 'price,"long\nnote"'
+    assert read_lines(spark, tmp_path) == ([(1, header), (3, "1,2")], [(header,)])
+
+
 def test_compressed_files_and_byte_order_marks(spark, tmp_path):
     (tmp_path / "feed.csv.gz").write_bytes(gzip.compress('﻿h\n"a\nb"\n'.encode()))
     assert read_lines(spark, tmp_path) == ([(1, "h"), (2, '"a\nb"')], [("h",)])

@@ -13,7 +13,7 @@ from pricetrail.operators import ordered
 from pricetrail.operators.components import component_roots
 from pricetrail.operators.joins import tiled_join
 from pricetrail.operators.medians import middle_values
-from pricetrail.operators.similarity import set_id, similar_sets
+from pricetrail.operators.similarity import best_matches, connecting_links, set_id, similar_sets
 from pricetrail.session import default_setting
 from pricetrail.sources.sorted_files import write_sorted
 from tests.comparing import assert_rows, rows_of
@@ -98,21 +98,54 @@ def edited_sets(seed):
     return [sorted(words) for words in sets]
 
 
-@pytest.mark.parametrize(("threshold", "with_itself"), [(Fraction(3, 5), False), (Fraction(4, 5), True)])
-def test_similar_sets_are_exactly_those_of_comparing_all(spark, threshold, with_itself):
-    def table(sets):
-        return spark.createDataFrame([(words,) for words in sets], "words array<string>")
+def set_table(spark, sets):
+    rows = spark.createDataFrame([(words,) for words in sets], "words array<string>")
+    return rows.withColumns({"set": set_id(F.col("words")), "label": F.array_join("words", " ")})
 
-    left, right = edited_sets(1), edited_sets(2)
-    ids = {tuple(w): i for w, i in rows_of(table(left + right).select("*", set_id(F.col("words"))))}
-    expected = []
-    for one, other in combinations_with_replacement(left, 2) if with_itself else product(left, right):
+
+def alike_pairs(pairs, threshold):
+    """`(left id, right id, right label, similarity)` for the rows of two `set_table`s."""
+    for (one, one_id, _), (other, other_id, label) in pairs:
         similarity = Fraction(len({*one} & {*other}), len({*one, *other}) or 1)
         if similarity >= threshold:
-            pair = [ids[tuple(one)], ids[tuple(other)]]
-            expected.append((*(sorted(pair) if with_itself else pair), float(similarity)))
+            yield one_id, other_id, label, float(similarity)
+
+
+def test_similar_sets_and_best_matches_are_those_of_comparing_all(spark):
+    left, right = (set_table(spark, edited_sets(seed)) for seed in (1, 2))
+    threshold = Fraction(3, 5)
+    pairs = list(alike_pairs(product(rows_of(left), rows_of(right)), threshold))
+    assert len(pairs) > 200
+    assert_rows(similar_sets(left, right, threshold), [(a, b, s) for a, b, _, s in pairs])
+    worst_first = sorted(pairs, key=lambda pair: (-pair[3], pair[2]), reverse=True)
+    best = {a: (a, label, similarity) for a, _, label, similarity in worst_first}
+    assert_rows(best_matches(left, right, threshold), best.values())
+
+
+def test_sets_among_themselves(spark):
+    sets, threshold = set_table(spark, edited_sets(1)), Fraction(4, 5)
+    found = alike_pairs(combinations_with_replacement(rows_of(sets), 2), threshold)
+    expected = [(min(a, b), max(a, b), similarity) for a, b, _, similarity in found]
     assert len(expected) > 200
-    assert_rows(similar_sets(table(left), None if with_itself else table(right), threshold), expected)
+    pairs = similar_sets(sets, None, threshold)
+    assert_rows(pairs, expected)
+    assert_rows(
+        component_roots(connecting_links(sets, threshold)),
+        component_roots(pairs.drop("similarity")),
+    )
+
+
+def test_thousands_of_variants_are_never_paired_off(spark):
+    common = "'a', 'b', 'c', 'd', 'e', 'f', 'g', 'h', 'i'"
+    variants = spark.range(20_000).selectExpr(
+        f"array({common}, concat('x', id)) AS words", "concat('x', id) AS label", "id"
+    )
+    best = best_matches(variants, variants.where("id % 2 = 1"), Fraction(3, 5))
+    assert_rows(
+        best.groupBy("similarity").agg(F.count("*"), F.count_distinct("label")),
+        [(1.0, 10_000, 10_000), (9 / 11, 10_000, 1)],
+    )
+    assert connecting_links(variants, Fraction(4, 5)).count() < 4 * 20_000
 
 
 def test_sorted_files_hold_the_order_by_name(spark, tmp_path):

@@ -1,13 +1,17 @@
 """Properties of the physical plans that small data wouldn't reveal."""
 
 import re
+import subprocess
+import sys
 from contextlib import ExitStack
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from pricetrail.analytics import queries as analytics
 from pricetrail.crawl.cards import extract_cards, records
+from pricetrail.crawl.markup import find_cards
 from pricetrail.dashboard import queries as dashboard
 from pricetrail.feed.records import check_records
 from pricetrail.models.history import COMPARISON_STEPS, add_columns, daily_prices, daily_totals
@@ -17,6 +21,7 @@ from pricetrail.session import default_setting
 from pricetrail.sources.csv_files import csv_lines, text_lines
 from pricetrail.sources.inputs import read_input
 from tests.building import HEADER
+from tests.odd_tables import CARD
 
 
 def plan_of(rows):
@@ -106,3 +111,12 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, join):
         joined = join(spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id"))
         joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_worker_code_runs_where_the_library_is_not_installed(tmp_path):
+    page = CARD.format(asin="L1", body="")
+    script = f"import pickle, sys; print(pickle.load(sys.stdin.buffer)([{page!r}])[0][0][0])"
+    without_library = "import sys; sys.modules['pricetrail'] = None; "
+    command = [sys.executable, "-c", without_library + script]
+    shipped = cloudpickle.dumps(find_cards)
+    assert subprocess.check_output(command, input=shipped, cwd=tmp_path).strip() == b"L1"
