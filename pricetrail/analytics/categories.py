@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import quotient_sql, units
-from pricetrail.functions.times import date_of
+from pricetrail.functions.times import date_of, monday_of
 from pricetrail.models.staging import offers, present
 from pricetrail.operators.ordered import so_far
 
@@ -75,3 +75,24 @@ def discount_totals(staged: DataFrame) -> DataFrame:
         .where((F.col("observation_count") > 0) | (F.col("grain") == "total"))
         .select("grain", *levels, *measures)
     )
+
+
+def weekday_effects(staged: DataFrame) -> DataFrame:
+    """Per category and weekday (Monday is 1), the percent by which prices lie above their week's.
+
+    Each daily price is compared only with the same product's mean in that store and week, so
+    neither trends nor which stores are crawled on which days show up as an effect.
+    """
+    week = Window.partitionBy("category", "product_id", "source", monday_of("price_date"))
+    return (
+        offers(staged)
+        .groupBy("category", "product_id", "source", "price_date")
+        .agg(F.avg(F.log("price")).alias("log_price"))
+        .withColumns({"level": F.avg("log_price").over(week), "days": F.count("*").over(week)})
+        .where(F.col("days") > 1)
+        .groupBy("category", (F.weekday("price_date") + 1).alias("weekday"))
+        .agg(
+            F.count("*").alias("compared_prices"),
+            (100 * F.expm1(F.avg(F.col("log_price") - F.col("level")))).alias("effect_pct"),
+        )
+    )

@@ -8,7 +8,9 @@ WITH means AS (
            count(price_before) AS matched_products,
            coalesce(geomean(price / price_before), 1) AS daily_link
     FROM means
-    LEFT JOIN (SELECT category, product_id, price_date + 1 AS price_date, price AS price_before FROM means)
+    LEFT JOIN (
+        SELECT category, product_id, price_date + 1 AS price_date, price AS price_before FROM means
+    )
         USING (category, product_id, price_date)
     GROUP BY category, price_date
 )

@@ -1,6 +1,6 @@
 """What is worth buying now: current offers, deep discounts and recent drops."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.dashboard.panels import TOP_DROPS, by_size_of_drop
@@ -11,6 +11,7 @@ from pricetrail.operators.ordered import ascending, first_per_group, top_per_gro
 
 TOP_DEALS = 10
 CURRENT_DAYS = 7
+CLAIM_LOOKBACK_DAYS = 30
 
 _PRICE_COLUMNS = ("price", "base_price", "discount_pct")
 
@@ -63,3 +64,36 @@ def weekly_top_drops(history: DataFrame, count: int = TOP_DROPS) -> DataFrame:
     return top_per_group(drops, week, by_size_of_drop(), count, "drop_rank").select(
         *week, "drop_rank", "product_id", "product_name", "price_date", "avg_price", "price_change"
     )
+
+
+def discount_claims(staged: DataFrame, lookback_days: int = CLAIM_LOOKBACK_DAYS) -> DataFrame:
+    """Per store, how many of its advertised discounts were real reductions.
+
+    A claim is a product and day with a price below the base price, and with earlier prices in the
+    lookback to judge it by. It is real if the day's lowest price undercuts all of those. Its base
+    is unfounded if none of them reached the day's lowest advertised base price.
+    """
+    offer = Window.partitionBy("source", "product_id").orderBy("day")
+    lookback = offer.rangeBetween(-lookback_days, -1)
+    return (
+        offers(staged)
+        .groupBy("source", "product_id", F.unix_date("price_date").alias("day"))
+        .agg(
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+            F.expr("min(base_price) FILTER (WHERE price < base_price) AS base"),
+        )
+        .withColumns(
+            {
+                "is_real": F.col("low") < F.min("low").over(lookback),
+                "is_unfounded": F.col("base") > F.max("high").over(lookback),
+            }
+        )
+        .where(present("is_unfounded"))
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("claims"),
+            F.count_if("is_real").alias("real_reductions"),
+            F.count_if("is_unfounded").alias("unfounded_base_prices"),
+        )
+    )

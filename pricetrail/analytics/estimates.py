@@ -18,7 +18,7 @@ FREQUENT_COUNTERS = 10_000
 
 
 def daily_product_sketches(staged: DataFrame) -> DataFrame:
-    """Per category and day, the exact number of observations and a HyperLogLog sketch of the ids."""
+    """Per category and day, the number of observations and a HyperLogLog sketch of their ids."""
     # Hashed first because the sketch would skip an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("product_id"), DISTINCT_SKETCH_BITS)
     return (

@@ -1,6 +1,9 @@
 WITH daily AS @daily_prices, calendar AS (
     SELECT product_id, first_day + CAST(unnest(range(last_day - first_day + 1)) AS INTEGER) AS day
-    FROM (SELECT product_id, min(price_date) AS first_day, max(price_date) AS last_day FROM daily GROUP BY ALL)
+    FROM (
+        SELECT product_id, min(price_date) AS first_day, max(price_date) AS last_day
+        FROM daily GROUP BY ALL
+    )
 )
 SELECT calendar.product_id, day AS price_date, price,
        CAST(day - daily.price_date AS INTEGER) AS age_days,

@@ -53,7 +53,7 @@ def rolling_stats(daily: DataFrame) -> DataFrame:
 
 
 def record_lows(daily: DataFrame) -> DataFrame:
-    """The days on which a product was cheaper than ever, with the low it beat and that low's day."""
+    """The days on which a product was cheaper than ever, with the low it beat and its date."""
     earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
     return (
         daily.withColumn("low", F.min(F.struct("price", "price_date")).over(earlier))
@@ -69,7 +69,7 @@ def record_lows(daily: DataFrame) -> DataFrame:
 
 
 def price_profiles(daily: DataFrame) -> DataFrame:
-    """Per product: level, relative spread, number of changes, trend and deepest fall from a peak."""
+    """Per product: level, relative spread, changes, trend and deepest fall from a peak."""
 
     def denoised(value: Column) -> Column:
         return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)

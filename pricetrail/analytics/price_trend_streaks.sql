@@ -1,5 +1,8 @@
 WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY price_date, product_name, category) AS place
+    SELECT *,
+           row_number() OVER (
+               PARTITION BY product_id ORDER BY price_date, product_name, category
+           ) AS place
     FROM @daily_history
     WHERE product_id IS NOT NULL AND price_date IS NOT NULL
 ), runs AS (
@@ -7,7 +10,9 @@ WITH placed AS (
     FROM placed
 )
 SELECT product_id,
-       CAST(row_number() OVER (PARTITION BY product_id ORDER BY min(place)) AS INTEGER) AS streak_no,
+       CAST(
+           row_number() OVER (PARTITION BY product_id ORDER BY min(place)) AS INTEGER
+       ) AS streak_no,
        price_trend,
        min(price_date) AS start_date,
        max(price_date) AS end_date,

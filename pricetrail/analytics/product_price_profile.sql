@@ -9,7 +9,9 @@ WITH steps AS (
            stddev_samp(price) / avg(price) AS volatility,
            count(*) FILTER (price < before) AS drop_count,
            count(*) FILTER (price > before) AS rise_count,
-           CASE WHEN count(*) > 1 THEN regr_slope(price, price_date - DATE '2000-01-01') END AS slope_per_day,
+           CASE WHEN count(*) > 1 THEN regr_slope(
+               price, price_date - DATE '2000-01-01'
+           ) END AS slope_per_day,
            max(1 - price / peak) AS max_fall
     FROM steps
     GROUP BY product_id

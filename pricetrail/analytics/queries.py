@@ -69,6 +69,16 @@ def discount_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.discount_totals(stg_products(spark, data_dir))
 
 
+def discount_claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each store's advertised discounts undercut its own prices of the last 30 days."""
+    return deals.discount_claims(stg_products(spark, data_dir))
+
+
+def weekday_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which days of the week each category is cheaper or dearer, like for like."""
+    return categories.weekday_effects(stg_products(spark, data_dir))
+
+
 def source_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each product was cheapest on each day, and how far prices spread."""
     return stores.daily_spreads(stg_products(spark, data_dir))

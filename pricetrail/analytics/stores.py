@@ -81,7 +81,9 @@ def _excess_per_store(pairs: DataFrame) -> DataFrame:
     """Per store, the sum of `value` above the mean value of each product it sells."""
     centred = with_group_aggregates(pairs, ["product_id"], F.avg("value").alias("mean"))
     excess = F.sum(F.col("value") - F.col("mean"))
-    return centred.groupBy("source").agg(excess.alias("excess"), F.count("*").alias("product_count"))
+    return centred.groupBy("source").agg(
+        excess.alias("excess"), F.count("*").alias("product_count")
+    )
 
 
 def _solve_iteratively(pairs: DataFrame) -> DataFrame:

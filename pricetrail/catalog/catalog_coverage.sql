@@ -3,7 +3,9 @@ WITH mentions AS (
     UNION ALL BY NAME
     SELECT product_name, false AS is_tracked, product_id, scraped_at FROM @staged_observations
 )
-SELECT trim(regexp_replace(lower(nfc_normalize(product_name)), '[\t-\r\x85\p{Z}]+', ' ', 'g')) AS name_key,
+SELECT trim(
+           regexp_replace(lower(nfc_normalize(product_name)), '[\t-\r\x85\p{Z}]+', ' ', 'g')
+       ) AS name_key,
        CASE WHEN bool_and(is_tracked) THEN 'never_observed'
             WHEN bool_or(is_tracked) THEN 'observed'
             ELSE 'untracked'

@@ -20,7 +20,7 @@ def identity_groups(rows: DataFrame) -> DataFrame:
     named = rows.where(present("product_id")).select("product_id", "product_name")
     named = materialize(named.distinct())
     links = with_group_aggregates(
-        named.where(F.col("product_name") != ""), ["product_name"], F.min("product_id").alias("least")
+        named.where("product_name <> ''"), ["product_name"], F.min("product_id").alias("least")
     )
     roots = component_roots(links.select("product_id", "least")).toDF("product_id", "root")
     members = (

@@ -4,7 +4,9 @@ WITH seen AS (
     WHERE product_id IS NOT NULL AND scraped_at IS NOT NULL
 ), unseen AS (
     SELECT product_id,
-           first_day + CAST(unnest(range((SELECT max(day) FROM seen) - first_day + 1)) AS INTEGER) AS day
+           first_day + CAST(
+               unnest(range((SELECT max(day) FROM seen) - first_day + 1)) AS INTEGER
+           ) AS day
     FROM (SELECT product_id, min(day) AS first_day FROM seen GROUP BY ALL)
     EXCEPT
     SELECT * FROM seen

@@ -18,6 +18,7 @@ from pricetrail.quality.queries import SAMPLE_ROWS
 from pricetrail.session import get_session
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
+from pricetrail.sources.versions import superseded_folders
 from pricetrail.streaming.ingest import feed_stream
 
 QUERY_PACKAGES = (
@@ -95,6 +96,11 @@ def _publish(args: argparse.Namespace) -> None:
     views.describe_models(spark, args.database).show()
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in superseded_folders(get_session(), args.path):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pricetrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -119,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command(_watch, "take in the CSV files that are new in a folder", "feed", "data_dir")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
     command(_publish, "publish the models as views over a loaded raw table", "data_dir", "database")
+    command(_superseded, "list the old folders of a stored table or export", "path")
     return parser
 
 

@@ -57,7 +57,7 @@ def _decode(text: str) -> str:
 
 
 def _read_tag(tag: str) -> tuple[str, bool, bool, frozenset[str], dict[str, str]]:
-    """A tag's name, whether it opens and whether it ends an element, its selectors and attributes."""
+    """A tag's name, whether it opens or ends an element, its selectors and its attributes."""
     head = _NAME.match(tag)
     name, opens, attributes = head[1].lower(), tag[1] != "/", {}
     if name not in _VOID:

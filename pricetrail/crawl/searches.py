@@ -33,7 +33,8 @@ def request_urls(terms: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
     keywords = F.translate("search_term", " ", "+")
     return (
         terms.where(F.col("search_term").isNotNull() & (last_page >= 1))
-        .select("term_id", F.explode(F.sequence(F.lit(1), last_page)).alias("page_no"), "search_term")
+        .withColumn("page_no", F.explode(F.sequence(F.lit(1), last_page)))
+        .select("term_id", "page_no", "search_term")
         .withColumn("url", F.concat(F.lit(search_url), keywords, F.lit("&page="), "page_no"))
     )
 

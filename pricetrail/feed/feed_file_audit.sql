@@ -8,8 +8,12 @@ WITH files AS (
 )
 SELECT file_id,
        names = declared AS header_matches,
-       coalesce(array_to_string([name FOR name IN declared IF name NOT IN names], ','), '') AS missing_columns,
-       coalesce(array_to_string([name FOR name IN names IF name NOT IN declared], ','), '') AS extra_columns,
+       coalesce(
+           array_to_string([name FOR name IN declared IF name NOT IN names], ','), ''
+       ) AS missing_columns,
+       coalesce(
+           array_to_string([name FOR name IN names IF name NOT IN declared], ','), ''
+       ) AS extra_columns,
        coalesce(records, 0) AS record_count,
        coalesce(faulty, 0) AS rejected_count,
        record_count - rejected_count AS accepted_count

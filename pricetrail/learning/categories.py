@@ -34,7 +34,7 @@ def _voters(text: str) -> Column:
 
 
 def labelled_names(tracked: DataFrame) -> DataFrame:
-    """Each distinct name as `product_text`, with its least category and its `origin` in the split."""
+    """Each distinct name as `product_text`, with its least category and `origin` in the split."""
     origin = (
         F.when(F.col("actual_category").isNull(), UNLABELLED)
         .when(F.substring(F.md5("product_text"), 1, 1).isin(*HELD_OUT_DIGITS), HELD_OUT)

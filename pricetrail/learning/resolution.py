@@ -123,7 +123,9 @@ def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
         "rating": F.col("listing_rating") - F.col("store_rating"),
         "reviews": F.log("listing_reviews") - F.log("store_reviews"),
     }
-    scaled = {name: F.coalesce(F.abs(gap) / _FAR_APART[name], F.lit(0.5)) for name, gap in gaps.items()}
+    scaled = {
+        name: F.coalesce(F.abs(gap) / _FAR_APART[name], F.lit(0.5)) for name, gap in gaps.items()
+    }
     return pairs.withColumns(
         {
             "same_code": F.col("listing_code") == F.col("store_code"),
@@ -183,7 +185,7 @@ def resolve_listings(
     log.info("Listing resolution on held-out listings: %s", quality)
 
     match = ("product_id", "product_name", "matched_by", "match_probability", "store_price")
-    certain = by_code.withColumns({"matched_by": F.lit("model_code"), "match_probability": F.lit(1.0)})
+    certain = by_code.selectExpr("*", "'model_code' AS matched_by", "1D AS match_probability")
     undecided = candidates.where(F.col("same_code").isNull()).join(by_code, "asin", "left_anti")
     learned = learned_matches(undecided, model).withColumn("matched_by", F.lit("learned"))
     matches = certain.select("asin", *match).unionByName(learned.select("asin", *match))

@@ -8,7 +8,8 @@ WITH titles AS (
 ), names AS (
     SELECT product_name, len(words) AS size, unnest(words) AS word
     FROM (
-        SELECT product_name, list_distinct(regexp_extract_all(lower(product_name), '[\p{L}\p{Nd}]+')) AS words
+        SELECT product_name,
+               list_distinct(regexp_extract_all(lower(product_name), '[\p{L}\p{Nd}]+')) AS words
         FROM (SELECT DISTINCT product_name FROM tracked_products)
     )
 ), compared AS (

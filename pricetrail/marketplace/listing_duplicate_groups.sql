@@ -11,4 +11,6 @@ WITH RECURSIVE titled AS (
     SELECT asin, far FROM reached JOIN links ON near = other
 )
 SELECT *, count(*) OVER (PARTITION BY group_asin) AS group_size
-FROM (SELECT asin, title, min(other) AS group_asin FROM titled JOIN reached USING (asin) GROUP BY ALL)
+FROM (
+    SELECT asin, title, min(other) AS group_asin FROM titled JOIN reached USING (asin) GROUP BY ALL
+)

@@ -16,7 +16,8 @@ def has_id() -> Column:
 
 def usable(listings: DataFrame) -> DataFrame:
     """The records that name their listing, with non-finite numbers as null."""
-    return listings.where(has_id()).withColumns({name: finite(name) for name in ("price", "rating")})
+    numbers = {name: finite(name) for name in ("price", "rating")}
+    return listings.where(has_id()).withColumns(numbers)
 
 
 def term_summaries(listings: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def term_summaries(listings: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         (F.sum(F.col("rating") * weight) / F.sum(weight)).alias("weighted_rating"),
     )
-    return totals.join(middle_values(latest, ["search_term"], "price"), "search_term", "left").select(
+    middles = middle_values(latest, ["search_term"], "price")
+    return totals.join(middles, "search_term", "left").select(
         "search_term",
         "listing_count",
         "priced_count",

@@ -70,8 +70,8 @@ COMPARISON_STEPS = (
         "hash(price_date, _name_start), NULL) AS _apart",
     ),
     (
-        f"IF(_near_count IS NULL, lag(price_units) {_ACROSS_CHUNKS}, _near_units) AS _previous_units",
-        f"IF(_near_count IS NULL, lag(price_count) {_ACROSS_CHUNKS}, _near_count) AS _previous_count",
+        f"nvl2(_near_count, _near_units, lag(price_units) {_ACROSS_CHUNKS}) AS _previous_units",
+        f"nvl2(_near_count, _near_count, lag(price_count) {_ACROSS_CHUNKS}) AS _previous_count",
     ),
     *CHANGE_STEPS,
 )

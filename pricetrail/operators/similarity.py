@@ -49,7 +49,7 @@ def similar_sets(left: DataFrame, right: DataFrame | None, threshold: Fraction)
 
 
 def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """`(set, label, similarity)`: each left set's most similar right set, if it reaches `threshold`.
+    """`(set, label, similarity)`: each left set's most similar right set at or above `threshold`.
 
     `right` names its sets in the text column `label`, and the least label wins a tie.
     """
@@ -86,7 +86,8 @@ def _rarest_first(left: DataFrame, right: DataFrame | None) -> DataFrame:
     )
     counted = with_group_aggregates(members, ["word"], F.count("*").alias("uses"))
     ordered = F.expr("sort_array(collect_list(struct(uses, word))).word AS words")
-    return materialize(counted.groupBy("is_left", "set").agg(ordered, F.max("label").alias("label")))
+    label = F.max("label").alias("label")
+    return materialize(counted.groupBy("is_left", "set").agg(ordered, label))
 
 
 def _ceiling_sql(count: str, share: Fraction) -> str:
@@ -121,7 +122,9 @@ def _signatures(tails: DataFrame, side: str, other: str, threshold: Fraction) ->
     both_sizes = f"size + greatest({other}_class, {least})"
     return (
         tails.selectExpr(
-            "*", f"{_size_class_sql('size')} AS {side}_class", f"explode({classes}) AS {other}_class"
+            "*",
+            f"{_size_class_sql('size')} AS {side}_class",
+            f"explode({classes}) AS {other}_class",
         )
         .where(f"size - start + 1 >= {_ceiling_sql(both_sizes, threshold / (1 + threshold))}")
         .selectExpr(
@@ -155,6 +158,10 @@ def _similar_tails(
         .withColumn("shared", F.expr(shared))
         .where(f"shared * {threshold.denominator} >= {either} * {threshold.numerator}")
         .selectExpr(
-            "left_set", "right_set", "left_tail AS tail", "label", f"shared / {either} AS similarity"
+            "left_set",
+            "right_set",
+            "left_tail AS tail",
+            "label",
+            f"shared / {either} AS similarity",
         )
     )

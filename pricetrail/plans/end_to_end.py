@@ -57,8 +57,9 @@ def listing_history(records: DataFrame) -> DataFrame:
     """The price history of scraped records, by listing id and title."""
     as_product = {"asin": "product_id", "title": "product_name"}
     no_category = F.lit(None).cast("string")
-    history = price_history(records.withColumnsRenamed(as_product).withColumn("category", no_category))
-    return history.drop("category").withColumnsRenamed({new: old for old, new in as_product.items()})
+    observed = records.withColumnsRenamed(as_product).withColumn("category", no_category)
+    history = price_history(observed).drop("category")
+    return history.withColumnsRenamed({new: old for old, new in as_product.items()})
 
 
 def run_pages_to_history(pages: DataFrame, output: str) -> Table:

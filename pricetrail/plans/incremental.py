@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 OBSERVATION_IDENTITY = ("product_id", "source", "scraped_at")
 
 _PRODUCT_DAY = ("product_id", "price_date")
+# The day number that stands for a null date, which sorts last.
+_NO_DATE = 2**31 - 1
 
 
 def pending_batches(updates: DataFrame, *tables: Table) -> Iterator[tuple[int, DataFrame]]:
@@ -46,7 +48,7 @@ def merge_batch(updates: DataFrame, number: int, observations: Table, quarantine
     """
     applied = observations.batches()
     if number not in applied and any(isinstance(seen, int) and seen > number for seen in applied):
-        raise PricetrailError(f"Batch {number} would overwrite later batches in {observations.path}.")
+        raise PricetrailError(f"Batch {number} would overwrite later ones in {observations.path}.")
     complete = present(*OBSERVATION_IDENTITY)
     staged = stage(updates.where(complete), "update_id")
     winners = first_per_group(staged, OBSERVATION_IDENTITY, [F.desc("update_id")]).drop("update_id")
@@ -67,25 +69,30 @@ def _days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
     """The product days next to or among those of `staged`, and whether each `is_revised`.
 
     A touched day and the stored day after it are revised. The day before only supplies a price.
+    The calendar bounds the sets of days, and they are gathered before the shuffle.
     """
-    def days(rows: DataFrame) -> DataFrame:
-        # Wrapped, so that a null date is kept in the sets and sorts last.
-        return rows.selectExpr("product_id", "struct(isnull(price_date), price_date) AS day")
-
-    touched = days(staged.withColumn("price_date", date_of("scraped_at")))
-    revised = "array_union(places, transform(places, place -> place + 1))"
-    needed = "array_union(revised, transform(places, place -> place - 1))"
+    day = f"ifnull(unix_date(price_date), {_NO_DATE})"
+    stored = history.key_values(*_PRODUCT_DAY).selectExpr("product_id", f"{day} AS day")
+    arrived = staged.withColumn("price_date", date_of("scraped_at")).selectExpr(
+        "product_id", f"{day} AS day", f"{day} AS touched"
+    )
+    before, itself, after = (
+        f"(array_contains(touched, get(days, place + {offset})) IS TRUE)" for offset in (-1, 0, 1)
+    )
     return (
-        days(history.key_values(*_PRODUCT_DAY))
-        .unionByName(touched.selectExpr("*", "day AS touched"), allowMissingColumns=True)
+        stored.unionByName(arrived, allowMissingColumns=True)
         .groupBy("product_id")
-        .agg(F.expr("sort_array(collect_set(day)) AS days"), F.expr("collect_set(touched) AS touched"))
-        .selectExpr("*", "transform(touched, day -> int(array_position(days, day))) AS places")
-        .selectExpr("*", f"{revised} AS revised")
+        .agg(
+            F.sort_array(F.collect_set("day")).alias("days"),
+            F.collect_set("touched").alias("touched"),
+        )
+        .where("size(touched) > 0")
+        .selectExpr("*", "posexplode(days) AS (place, day)")
+        .where(f"{before} OR {itself} OR {after}")
         .selectExpr(
             "product_id",
-            f"inline(transform(filter({needed}, place -> place BETWEEN 1 AND size(days)), place -> "
-            "struct(days[place - 1].price_date, array_contains(revised, place) AS is_revised)))",
+            f"date_from_unix_date(nullif(day, {_NO_DATE})) AS price_date",
+            f"{before} OR {itself} AS is_revised",
         )
     )
 

@@ -16,7 +16,8 @@ WITH staged AS (
     })) AS test
     FROM staged
     UNION ALL
-    SELECT count(*), {key: 'history_day_unique', value: count(product_id || price_date) FILTER (copies > 1)}
+    SELECT count(*),
+           {key: 'history_day_unique', value: count(product_id || price_date) FILTER (copies > 1)}
     FROM history
 )
 SELECT test.key AS test_name, checked_rows, test.value AS failing_rows, test.value = 0 AS passed

@@ -10,6 +10,8 @@ from pricetrail.operators.medians import middle_values
 from pricetrail.sources.workspace import materialize
 
 OUTLIER_FACTOR = 5
+# Stricter, because a placeholder like 9999.99 is less than five times the price of a large TV.
+PLAUSIBLE_FACTOR = 2
 
 
 def summarize(staged: DataFrame) -> DataFrame:
@@ -49,8 +51,11 @@ def freshness(staged: DataFrame) -> DataFrame:
     ).drop("active_days")
 
 
-def suspect_prices(staged: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """Prices that aren't positive, or are more than `factor` times off their product's median."""
+def screen_prices(staged: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The observations with an id and a price, each with its product's `median_price`.
+
+    `reason` says if the price isn't positive or is more than `factor` times off that median.
+    """
     priced = staged.where(present("product_id", "price"))
     middles = middle_values(priced.where(F.col("price") > 0), ["product_id"], "price")
     # Whole units and no division, so that a price exactly on a limit passes.
@@ -62,15 +67,19 @@ def suspect_prices(staged: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame
         .when(twice_price > factor * F.col("twice_median"), "too_high")
         .when(factor * twice_price < F.col("twice_median"), "too_low")
     )
-    return (
-        priced.join(medians, "product_id", "left")
-        .select(
-            "product_id",
-            "source",
-            "scraped_at",
-            "price",
-            (F.col("twice_median") / (2 * UNITS_PER_ONE)).alias("median_price"),
-            reason.alias("reason"),
-        )
-        .where(present("reason"))
+    median = F.col("twice_median") / (2 * UNITS_PER_ONE)
+    return priced.join(medians, "product_id", "left").select(
+        *staged.columns, median.alias("median_price"), reason.alias("reason")
     )
+
+
+def suspect_prices(staged: DataFrame) -> DataFrame:
+    """The observations that `screen_prices` objects to."""
+    suspect = screen_prices(staged).where(present("reason"))
+    return suspect.select("product_id", "source", "scraped_at", "price", "median_price", "reason")
+
+
+def plausible_prices(staged: DataFrame) -> DataFrame:
+    """The staged rows whose price lies between half and twice their product's median."""
+    screened = screen_prices(staged, PLAUSIBLE_FACTOR)
+    return screened.where(F.col("reason").isNull()).select(*staged.columns)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.dashboard.panels import biggest_drops
 from pricetrail.models.history import price_history
 from pricetrail.models.queries import stg_products
 from pricetrail.quality import observations
@@ -32,6 +33,12 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.suspect_prices(stg_products(spark, data_dir))
 
 
+def plausible_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten biggest drops without the errors and placeholders that top the plain list."""
+    plausible = observations.plausible_prices(stg_products(spark, data_dir))
+    return biggest_drops(price_history(plausible))
+
+
 def model_data_tests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The outcome of each data test on the two models. The failing rows are stored."""
     staged = stg_products(spark, data_dir)

@@ -1,4 +1,6 @@
-WITH dated AS (SELECT *, CAST(scraped_at AS DATE) AS day, max(day) OVER () AS today FROM @staged_observations)
+WITH dated AS (
+    SELECT *, CAST(scraped_at AS DATE) AS day, max(day) OVER () AS today FROM @staged_observations
+)
 SELECT source,
        count(*) AS observation_count,
        min(scraped_at) AS first_seen,

@@ -9,7 +9,6 @@ does in multi-line mode. `csv_lines` therefore starts from Spark's splittable te
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -36,7 +35,6 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _RECORD_ON_DISK = re.compile(rf"{_RECORD}\r?")
 
 
-
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write files of bounded size, each with a header. Null is an empty field, empty text `""`."""
     rows.write.options(
@@ -163,12 +161,11 @@ def _plan_segments(lines: DataFrame) -> DataFrame:
 
 def _assemble(lines: DataFrame, splits: DataFrame, any_cut: bool) -> DataFrame:
     """Number the lines, bring each segment together in order, and join its multi-line records."""
-    line_no = (
-        "IF(serial - first_serial BETWEEN 0 AND lines - 1, serial - first_serial + lines_before + 1,"
-        " raise_error(concat('This file changed while it was being read: ', file_id))) AS line_no"
-    )
+    index = "serial - first_serial"
+    failure = "raise_error(concat('This file changed while it was being read: ', file_id))"
+    line_no = f"IF({index} BETWEEN 0 AND lines - 1, lines_before + {index} + 1, {failure})"
     placed = lines.join(splits, ["file_id", "split"], "left").selectExpr(
-        "file_id", line_no, "line", "segment", "opens", "ends", "is_cut"
+        "file_id", f"{line_no} AS line_no", "line", "segment", "opens", "ends", "is_cut"
     )
     if any_cut:
         moved = placed.where("is_cut").repartition("segment")
@@ -178,32 +175,37 @@ def _assemble(lines: DataFrame, splits: DataFrame, any_cut: bool) -> DataFrame:
     return _without_return(records)
 
 
+def _find_records(lines: pa.Table) -> tuple[dict[range, str], int]:
+    """The multi-line records by the rows they cover, and the row from which one may be open."""
+    segment = lines["segment"].to_numpy()
+    opens, ends = (lines[flag].fill_null(False).to_numpy() for flag in ("opens", "ends"))
+    records, start = {}, None
+    for row in np.flatnonzero(opens | ends).tolist():
+        if start is not None and ends[row] and segment[start] == segment[row]:
+            pieces = lines["line"][start : row + 1].cast(pa.binary()).to_pylist()
+            text = b"\n".join(pieces).decode(errors="replace")
+            if _RECORD_ON_DISK.fullmatch(text):
+                records[range(start, row + 1)], start = text, None
+                continue
+        start = row if opens[row] else None
+    is_open = start is not None and segment[start] == segment[-1]
+    return records, start if is_open else len(lines)
+
+
 def _join_quoted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the lines of multi-line records. All other lines pass through as Arrow buffers."""
     result = ["file_id", "line_no", "line"]
     undecided: list[pa.RecordBatch] = []
     for batch in batches:
         lines = pa.Table.from_batches([*undecided, batch])
-        segment = lines["segment"].to_numpy()
-        opens, ends = (lines[flag].fill_null(False).to_numpy() for flag in ("opens", "ends"))
-        marked = np.flatnonzero(opens | ends).tolist()
-        stands_alone = np.ones(len(lines), dtype=bool)
-        joined: dict[int, str] = {}
-        for first, last in pairwise(marked):
-            if stands_alone[first] and opens[first] and ends[last] and segment[first] == segment[last]:
-                pieces = lines["line"][first : last + 1].cast(pa.binary()).to_pylist()
-                record = b"\n".join(pieces).decode(errors="replace")
-                if _RECORD_ON_DISK.fullmatch(record):
-                    joined[first] = record
-                    stands_alone[first : last + 1] = False
-        undecided = []
-        for first in marked[-1:]:
-            if stands_alone[first] and opens[first] and segment[first] == segment[-1]:
-                undecided = lines.slice(first).to_batches()
-                stands_alone[first:] = False
-        lines = lines.select(result)
-        yield from lines.filter(stands_alone).to_batches()
-        if joined:
-            texts = pa.array(joined.values(), lines["line"].type)
-            yield from lines.take(list(joined)).set_column(2, lines.field(2), texts).to_batches()
+        records, open_from = _find_records(lines)
+        decided, undecided = lines[:open_from].select(result), lines[open_from:].to_batches()
+        stands_alone = np.ones(open_from, dtype=bool)
+        for rows in records:
+            stands_alone[rows] = False
+        yield from decided.filter(stands_alone).to_batches()
+        if records:
+            first_lines = decided.take([rows.start for rows in records])
+            texts = pa.array(records.values(), decided["line"].type)
+            yield from first_lines.set_column(2, decided.field("line"), texts).to_batches()
     yield from (batch.select(result) for batch in undecided)

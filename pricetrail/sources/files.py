@@ -22,6 +22,9 @@ class Location:
         """Bytes stored here and below."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def children(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
     def last_match(self) -> str | None:
         """Taking this path as a glob pattern, the name of the match that sorts last."""
         matches = self._files.globStatus(self._path)

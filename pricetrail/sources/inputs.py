@@ -44,7 +44,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a named input and check it against its declaration. See `spread_if_small` for `spread`."""
+    """Read a named input and check it against its declaration; optionally `spread_if_small`."""
     stored = Table(spark, f"{data_dir}/{name}")
     if stored.exists():
         path, rows = stored.path, stored.read()

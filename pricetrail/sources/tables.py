@@ -60,7 +60,7 @@ class Table:
         """The plain Parquet folder of a table that was written whole, for use by other tools."""
         first, *later = Version.required(self.spark, self.path).note["layers"]
         if later:
-            raise PricetrailError(f"{self.path} has been added to; replace it by its own rows first.")
+            raise PricetrailError(f"{self.path} has been added to; `replace` it by its rows first.")
         return self._folder(first)
 
     def replace(

@@ -7,6 +7,7 @@ mix. Each folder takes one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from pricetrail.sources.files import Location
 # What a write came from: a delivery's number, a stream's batch id, or a run's name.
 Batch = int | str
 
+_DRAFT_NAME = re.compile(r"(\d{10})-[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -73,3 +76,18 @@ def current_folder(spark: SparkSession, path: str) -> str:
 def published_batches(spark: SparkSession, path: str) -> list[Batch]:
     """The batches that make up what is published at `path`, oldest first."""
     return Version.latest(spark, path).note.get("batches", [])
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders at `path` that are neither in use nor still being written.
+
+    The library leaves them in place, because it can't know whether someone is still reading them.
+    """
+    version = Version.required(spark, path)
+    in_use = json.dumps(version.note)
+    drafts = filter(None, map(_DRAFT_NAME.search, Location(spark, path).children()))
+    return [
+        f"{path}/{draft.string}"
+        for draft in drafts
+        if draft[0] not in in_use and int(draft[1]) <= version.number
+    ]

@@ -1,5 +1,6 @@
 WITH last_days AS (
-    SELECT product_id, max(price_date) AS reference_date, arg_max(price, price_date) AS reference_price
+    SELECT product_id, max(price_date) AS reference_date,
+           arg_max(price, price_date) AS reference_price
     FROM @daily_prices
     GROUP BY ALL
 )

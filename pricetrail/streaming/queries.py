@@ -35,7 +35,9 @@ def stream_daily_prices(spark: SparkSession, data_dir: str, output: str | None =
     return days.read().select(*HISTORY_KEY, "observation_count", *SUMMARY_COLUMNS)
 
 
-def stream_price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_price_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The full price history, maintained from a stream whose rows may come late."""
     output = output or job_folder(spark, "stream_price_history")
     history = prices.history_stream(_observations(spark, data_dir), output).catch_up()

@@ -46,7 +46,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in INPUTS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -59,7 +60,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
-def check_everywhere(spark: SparkSession, data_dirs: list[str], check: Callable[[str], None]) -> None:
+def check_everywhere(
+    spark: SparkSession, data_dirs: list[str], check: Callable[[str], None]
+) -> None:
     """Run a check on several data folders at once. A failure names its folder."""
 
     def check_in(data_dir: str) -> None:

@@ -17,14 +17,14 @@ NAMES = [
     " ",
     "NA",
     "Café Kettle",
-    "Café Kettle",
-    " café  kettle ",
+    "Cafe\N{COMBINING ACUTE ACCENT} Kettle",
+    " café\N{NO-BREAK SPACE} kettle ",
     "Café Kettle XL",
     'Wide 34", black',
     'two\nlines "quoted"\r\n',
     "back\\slash\\",
     "\U0001f331 Eco",
-    "Ａ wide letter",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A} wide letter",
 ]
 CATEGORIES = [None, "TV", "tv", "Kettles", "Kettlebells", "étagères"]
 SOURCES = [None, "north", "North", "south", "west"]
@@ -33,16 +33,30 @@ PRICES += [67.86, 9999.99, 12_345_678.9]
 DAYS = ["2023-11-01", "2023-12-31", "2024-01-01", "2024-02-09", "2024-02-28", "2024-02-29"]
 DAYS += ["2024-03-03", "2024-03-04", "2024-03-09", "2024-03-10"]
 CLOCKS = ["", " 00:00:00", " 02:30:00", "T02:30:00.0", " 02:30:20.5", " 23:59:59.999999"]
+SELECTION_OFFSETS = [timedelta(seconds=seconds) for seconds in (-10, 0, 10)]
 WORDS = "red blue green kettle tea urn steel mini 2 XL Café 軽量 AB123 CD456".split()
 
 FEED_FIELDS = {
-    "price": ["9.5", "-1", "1e2", ".5", "7.", '"12"', "NaN", '"N/A"', "", "$5", "1d", "inf", "1e999"],
+    "price": ["", *'9.5 -1 1e2 .5 7. "12" NaN "N/A" $5 1d inf 1e999'.split()],
     "review_count": ["3", "12.0", "-4", "1e3", "None", "", "9007199254740992", "12.5", "1.2K"],
     "scraped_at": ["2024-02-29", "2024-03-10T02:30:00", "2024-03-01 10:00:00.123456", "null", ""],
-    "product_name": ["plain", " padded ", '"a,b"', '"say ""hi"""', '"two\nlines"', '"\n"', "a\\", '""'],
+    "product_name": 'plain| padded |"a,b"|"say ""hi"""|"two\nlines"|"\n"|a\\|""'.split("|"),
 }
-BAD_TIMES = ["pending", "2024-02-30", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05 10:00:00.1234567"]
-BROKEN_LINES = ['x,"never closed,1', 'x,12" speaker', 'x,"closed"late', 'x,27",y', 'x,"open\nstill', " "]
+BAD_TIMES = [
+    "pending",
+    "2024-02-30",
+    "2024-1-5",
+    "2024-01-05 24:00:00",
+    "2024-01-05 10:00:00.1234567",
+]
+BROKEN_LINES = [
+    'x,"never closed,1',
+    'x,12" speaker',
+    'x,"closed"late',
+    'x,27",y',
+    'x,"open\nstill',
+    " ",
+]
 
 CARD = '<div data-component-type="s-search-result" data-asin="{asin}">{body}</div>'
 CARD_PARTS = [
@@ -56,12 +70,13 @@ CARD_PARTS = [
     '<a title="a > b" class="a-link-normal" aria-label="By &quot;label&quot;">text</a>',
     '<a class="a-link-normal" href=/> by text </a>',
     '<a class="a-link-normal" aria-label="">empty label</a>',
-    '<span class="a-price-whole">$1,299<span>.</span></span><span class="a-price-fraction">49</span>',
+    '<span class="a-price-whole">$1,299<span>.</span></span>'
+    + '<span class="a-price-fraction">49</span>',
     '<span class="a-price-whole">12</span>',
     '<span class="a-price-fraction">50</span>',
     '<span class="a-price-whole">0.</span>',
     '<span class="a-price-whole">inf</span>',
-    '<i><span class="a-icon-alt"> 4.5 of 5</i> outside',
+    '<i><span class="a-icon-alt">\N{NO-BREAK SPACE}4.5\N{NO-BREAK SPACE}of 5</i> outside',
     '<span class="a-icon-alt"></span>',
     '<span class="a-size-base">3</span><span dir=auto class="a-size-base"> 1,024 </span>',
     '<span class="a-size-base" dir="auto">12.0</span>',
@@ -70,7 +85,9 @@ CARD_PARTS = [
     CARD.format(asin="INNER", body='<h2 class="a-size-medium">inner card</h2>'),
     '<div><img src="x"><br/></p></div>',
 ]
-ADVERT = '<div data-asin="AD"><span class="a-price-whole">1.</span><h2 class="a-size-mini">Ad</h2></div>'
+ADVERT = (
+    '<div data-asin="AD"><span class="a-price-whole">1.</span><h2 class="a-size-mini">Ad</h2></div>'
+)
 
 
 def _time(rng: random.Random) -> str:
@@ -105,7 +122,7 @@ def _feed_lines(rng: random.Random) -> list[dict]:
         "",
         None,
     ]
-    rows = [{"file_id": 99, "line_no": 1, "line": HEADER}, {"file_id": 98, "line_no": 2, "line": ""}]
+    rows = [(99, 1, HEADER), (98, 2, "")]
     for file_id, header in enumerate(headers):
         names = (header or HEADER).replace('"', "").split(",")
         lines = ["", HEADER, *BROKEN_LINES, *(f"x,,,,,,,{time}" for time in BAD_TIMES)]
@@ -114,8 +131,8 @@ def _feed_lines(rng: random.Random) -> list[dict]:
             lines.append(",".join([*fields, ""][: rng.choice([3, *[len(names)] * 8, 99])]))
         rng.shuffle(lines)
         numbered = enumerate([header, *lines], start=1)
-        rows += [{"file_id": file_id, "line_no": n, "line": x} for n, x in numbered if x is not None]
-    return rows
+        rows += [(file_id, line_no, line) for line_no, line in numbered if line is not None]
+    return [dict(zip(("file_id", "line_no", "line"), row, strict=True)) for row in rows]
 
 
 def page_html(rng: random.Random) -> str:
@@ -146,7 +163,9 @@ def _page(rng: random.Random, page_id: int) -> dict:
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     raw = [_observation(rng) for _ in range(700)]
-    updates = [{**_observation(rng), "update_id": n, "batch_no": rng.randint(1, 3)} for n in range(150)]
+    updates = [
+        {**_observation(rng), "update_id": n, "batch_no": rng.randint(1, 3)} for n in range(150)
+    ]
     for update in updates[::3]:
         update["scraped_at"] = rng.choice(["2023-10-01", "2024-01-15", "2024-03-11", "2024-03-12"])
     tracked = [{**_observation(rng), "product_name": _title(rng)} for _ in range(150)]
@@ -162,7 +181,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "product_selections": [
             {
                 "selection_id": n,
-                "selected_at": datetime.fromisoformat(_time(rng)) + timedelta(seconds=n % 3 * 10 - 10),
+                "selected_at": datetime.fromisoformat(_time(rng)) + SELECTION_OFFSETS[n % 3],
                 "product_names": rng.choices([*NAMES, "unknown"], k=rng.randrange(5)),
             }
             for n in range(60)

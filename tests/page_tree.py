@@ -34,7 +34,8 @@ def _find(card: Element, tag: str, style: str, **attributes: str) -> list[Elemen
     return [
         element
         for element in card.iter(tag)
-        if style in element.get("class", "").split() and attributes.items() <= element.attrib.items()
+        if style in element.get("class", "").split()
+        and attributes.items() <= element.attrib.items()
     ]
 
 
@@ -58,7 +59,8 @@ def _card(card: Element) -> dict:
     headings = _find(card, "h2", "a-size-mini") + _find(card, "h2", "a-size-medium")
     headings += _find(card, "span", "a-size-medium") + _find(card, "span", "a-size-base-plus")
     titles = [_text([*heading.iter("a"), heading]) for heading in headings[:1]]
-    titles += [link.get("aria-label", _text([link])) for link in _find(card, "a", "a-link-normal")[:1]]
+    links = _find(card, "a", "a-link-normal")
+    titles += [link.get("aria-label", _text([link])) for link in links[:1]]
     wholes = _find(card, "span", "a-price-whole")
     digits = "".join(sign for sign in _text(wholes) if sign not in ",$")
     price = digits + _text(_find(card, "span", "a-price-fraction")) if wholes else ""
@@ -80,7 +82,8 @@ def expected_cards(data_dir: str) -> list[dict]:
     rows = []
     for page in input_rows(data_dir, "search_pages"):
         page |= {"scraped_at": page["fetched_at"], "source": "marketplace"}
-        cards = _Tree(page["html"] or "").root.findall(".//div[@data-component-type='s-search-result']")
+        root = _Tree(page["html"] or "").root
+        cards = root.findall(".//div[@data-component-type='s-search-result']")
         rows += [{**page, "card_no": n, **_card(card)} for n, card in enumerate(cards, start=1)]
         if not cards:
             reason = "fetch_failed" if page["html"] is None else "no_cards"

@@ -47,7 +47,7 @@ def test_product_counts_are_within_five_percent(spark, sketch_dirs, tmp_path):
         assert {row[:2]: row[2] for row in found} == {day: len(v) for day, v in ids.items()}
         for category, day, _, *counts in found:
             for estimate, span in zip(counts, (1, 7, math.inf), strict=True):
-                days = [v for (c, d), v in ids.items() if c == category and 0 <= (day - d).days < span]
+                days = [ids[c, d] for c, d in ids if c == category and 0 <= (day - d).days < span]
                 assert estimate == pytest.approx(len(set().union(*days)), rel=0.05, abs=2)
         assert Table(spark, output).read().where("length(sketch) > 17000").isEmpty()
 
@@ -74,11 +74,13 @@ def test_quantiles_are_observed_prices_near_their_rank(spark, sketch_dirs):
 
 def test_frequent_products_are_found_and_rare_ones_are_not(spark, sketch_dirs):
     def check(data_dir):
-        rows = [row for row in input_rows(data_dir, "raw_products") if row["product_id"] is not None]
+        stored = input_rows(data_dir, "raw_products")
+        rows = [row for row in stored if row["product_id"] is not None]
         sizes = Counter(row["source"] for row in rows)
         counts = Counter((row["source"], row["product_id"]) for row in rows)
         found = rows_of(queries.approx_most_observed_products(spark, data_dir))
-        assert {key for key, n in counts.items() if n * 100 >= sizes[key[0]]} <= {r[:2] for r in found}
+        frequent = {key for key, count in counts.items() if count * 100 >= sizes[key[0]]}
+        assert frequent <= {row[:2] for row in found}
         for source, product, size, estimate in found:
             assert size == sizes[source] and counts[source, product] >= 0.008 * size
             assert abs(estimate - counts[source, product]) <= 0.002 * size
@@ -102,7 +104,9 @@ def dense_price_levels(observed):
     if not logs:
         return []
     products, shops = (sorted(set(side)) for side in zip(*logs, strict=True))
-    design = [[s == store for s in shops] + [p == product for p in products] for product, store in logs]
+    design = [
+        [s == store for s in shops] + [p == product for p in products] for product, store in logs
+    ]
     solution = np.linalg.lstsq(np.array(design, float), [np.mean(v) for v in logs.values()])[0]
     effects = dict(zip(shops, solution, strict=False))
     groups = {shop: {shop} for shop in shops}

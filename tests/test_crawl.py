@@ -1,7 +1,6 @@
 """Card extraction and the crawl reports against a brute-force reading of the pages."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,7 +46,8 @@ def test_daily_yield(spark, data_dirs):
         for day, found in days.items():
             reasons = Counter(card["reason"] for card in found)
             outcomes = [reasons[reason] for reason in (None, "no_id", "no_title")]
-            pages = len({card["page_id"] for card in found}), reasons["fetch_failed"], reasons["no_cards"]
+            page_count = len({card["page_id"] for card in found})
+            pages = [page_count, reasons["fetch_failed"], reasons["no_cards"]]
             filled = [
                 sum(not card["reason"] and card[name] is not None for card in found)
                 for name in ("price", "rating", "review_count")
@@ -68,7 +68,8 @@ def test_rank_changes(spark, data_dirs):
         for term, day, asin in dict.fromkeys((term, day, asin) for term, day, _, _, asin in places):
             ranked[term, day] += 1
             rank, (last_day, last_rank) = ranked[term, day], last.get((term, asin), (None, None))
-            expected.append((term, day, asin, rank, last_day, last_rank, last_rank and last_rank - rank))
+            gained = last_rank and last_rank - rank
+            expected.append((term, day, asin, rank, last_day, last_rank, gained))
             last[term, asin] = day, rank
         assert_rows(queries.search_rank_changes(spark, data_dir), expected)
 
@@ -77,9 +78,11 @@ def test_rank_changes(spark, data_dirs):
 
 def test_search_export(spark, data_dirs):
     def check(data_dir):
-        asked = {row[-1] for row in connect(data_dir).sql(statement("search_request_urls")).fetchall()}
-        pages = sorted(input_rows(data_dir, "search_pages"), key=lambda p: (p["fetched_at"], p["page_id"]))
-        chosen = {p["url"]: p["page_id"] for p in pages if p["html"] is not None and p["url"] in asked}
+        requests = connect(data_dir).sql(statement("search_request_urls")).fetchall()
+        asked = {url for *_, url in requests}
+        pages = [p for p in input_rows(data_dir, "search_pages") if p["html"] is not None]
+        pages.sort(key=lambda page: (page["fetched_at"], page["page_id"]))
+        chosen = {page["url"]: page["page_id"] for page in pages if page["url"] in asked}
         expected = [r for r in expected_records(data_dir) if r["page_id"] in chosen.values()]
         assert_dicts(queries.search_run_export(spark, data_dir), expected)
 
@@ -89,27 +92,29 @@ def test_search_export(spark, data_dirs):
 def test_a_search_export_counts_and_replaces(spark, odd_dir, tmp_path):
     assert queries.search_run_export(spark, odd_dir, str(tmp_path)).count() > 0
     terms = frame(spark, "search_terms", [{"term_id": 1, "search_term": "blocked"}])
-    report = searches.export_searches(terms, read_input(spark, odd_dir, "search_pages"), str(tmp_path))
+    pages = read_input(spark, odd_dir, "search_pages")
+    report = searches.export_searches(terms, pages, str(tmp_path))
     assert report == searches.SearchReport(requests=3, skipped_requests=3, records=0)
     assert searches.read_search_export(spark, str(tmp_path)).count() == 0
 
 
 def test_the_work_list_holds_what_is_still_to_fetch(spark, odd_dir, tmp_path):
-    covered = queries.crawl_coverage(spark, odd_dir, str(tmp_path)).select("url", "status").collect()
-    due = [tuple(row) for row in covered if row.status in ("missing", "failed")]
+    covered = queries.crawl_coverage(spark, odd_dir, str(tmp_path)).collect()
+    due = [(row.url, row.status) for row in covered if row.status in ("missing", "failed")]
     assert {status for _, status in due} == {"missing", "failed"}
     assert_rows(Table(spark, str(tmp_path)).read(), due)
 
 
 def test_listing_history(spark, data_dirs, tmp_path):
     sql = f"""
-        SELECT product_id AS asin, product_name AS title, * EXCLUDE (product_id, product_name, category)
+        SELECT product_id AS asin, product_name AS title,
+               * EXCLUDE (product_id, product_name, category)
         FROM ({statement("daily_history")})
     """
 
     def check(data_dir):
         observed = [
-            r | {"product_id": r["asin"], "product_name": r["title"], "scraped_at": str(r["scraped_at"])}
+            dict(r, product_id=r["asin"], product_name=r["title"], scraped_at=str(r["scraped_at"]))
             for r in expected_records(data_dir)
         ]
         as_raw = write_inputs(tmp_path / str(data_dirs.index(data_dir)), raw_products=observed)
@@ -127,7 +132,7 @@ def test_listing_states(spark, data_dirs):
 
 
 # Deliberately corrupted markup.
-DEBRIS = ["<", ">", "</", "<!--", "<script>", '"', "='", "&#", "&#" + "9" * 5000, "</div>", "<div", "\0"]
+DEBRIS = [*"< > </ <!-- <script> \" =' &# </div> <div \0".split(), "&#" + "9" * 5000]
 
 
 @settings(database=None, deadline=None, derandomize=True)
@@ -138,6 +143,7 @@ def test_no_page_stops_the_extraction(pieces):
 
 def test_invalid_bytes_cost_only_their_character(spark):
     start = CARD.format(asin="L1", body='<h2 class="a-size-mini">Tea').removesuffix("</div>")
-    pages = frame(spark, "search_pages", [{"page_id": 1, "html": start, "fetched_at": datetime(2024, 1, 1)}])
+    pages = frame(spark, "search_pages", [{"page_id": 1, "html": start}])
     damaged = pages.withColumn("html", F.expr("string(concat(binary(html), X'FF'))"))
-    assert_rows(cards.records(cards.extract_cards(damaged)).select("title"), [("Tea�",)])
+    titles = cards.records(cards.extract_cards(damaged)).select("title")
+    assert_rows(titles, [("Tea\N{REPLACEMENT CHARACTER}",)])

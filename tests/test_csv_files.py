@@ -28,7 +28,8 @@ def read_lines(spark, folder, split_bytes=1 << 27, batch_rows=10_000):
 def random_records(count):
     rng = random.Random(3)
     pieces = ["a", "é", ",", '"', "\n", "\r\n", "\\", " ", "plain text"]
-    rows = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3)] for _ in range(count)]
+    fields = ["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3 * count)]
+    rows = [fields[start : start + 3] for start in range(0, len(fields), 3)]
     rows[count // 2][1] = "a field longer than several splits\n" * 60
 
     def as_line(row):
@@ -55,7 +56,7 @@ def test_records_survive_any_cut(spark, tmp_path, line_end, split_bytes, batch_r
 
 @pytest.mark.parametrize("split_bytes", [1 << 27, 16])
 def test_broken_quotes_cost_only_their_own_line(spark, tmp_path, split_bytes):
-    lines = ["h", '1,"open', "2,fine", '3,"also, fine"', '4,12" wide', '5,"two\nlines"', '6,"open', "7"]
+    lines = 'h|1,"open|2,fine|3,"also, fine"|4,12" wide|5,"two\nlines"|6,"open|7'.split("|")
     (tmp_path / "feed.csv").write_text("\n".join(lines))
     records, _ = read_lines(spark, tmp_path, split_bytes)
     assert [line for _, line in records] == lines
@@ -68,7 +69,7 @@ def test_a_header_may_span_lines(spark, tmp_path):
 
 
 def test_compressed_files_and_byte_order_marks(spark, tmp_path):
-    (tmp_path / "feed.csv.gz").write_bytes(gzip.compress('﻿h\n"a\nb"\n'.encode()))
+    (tmp_path / "feed.csv.gz").write_bytes(gzip.compress('\N{BYTE ORDER MARK}h\n"a\nb"\n'.encode()))
     assert read_lines(spark, tmp_path) == ([(1, "h"), (2, '"a\nb"')], [("h",)])
 
 

@@ -17,13 +17,15 @@ def history_of(spark, **prices_by_product):
 
 
 def test_equal_drops_from_different_levels_tie(spark):
-    history = history_of(spark, **{f"P{n:02d}": [n * 7.77 + 0.3, n * 7.77 + 0.1] for n in range(12)})
+    prices = {f"P{n:02d}": [n * 7.77 + 0.3, n * 7.77 + 0.1] for n in range(12)}
+    history = history_of(spark, **prices)
     drops = panels.biggest_drops(history).select("drop_rank", "product_id", "price_change")
     assert sorted(rows_of(drops)) == [(n + 1, f"P{n:02d}", -0.2) for n in range(10)]
 
 
 def test_the_drop_table_rounds_halves_to_even_cents(spark):
-    table = panels.drop_table(panels.biggest_drops(history_of(spark, a=[0.26, 0.125], b=[5.0, 2.675])))
+    history = history_of(spark, a=[0.26, 0.125], b=[5.0, 2.675])
+    table = panels.drop_table(panels.biggest_drops(history))
     assert table.columns == ["Product", "Date", "Current Price", "Price Drop"]
     assert rows_of(table.drop("Date")) == [("b", 2.68, -2.32), ("a", 0.12, -0.14)]
 

@@ -66,8 +66,10 @@ def test_the_forecast_beats_the_last_price(spark, medium_dir):
 
 
 def test_the_forecast_ignores_prices_after_the_cutoff(spark, small_dir, tmp_path):
-    changed = with_later_prices_changed(small_dir, price_series(small_dir)[1] - timedelta(6), tmp_path)
-    assert_rows(*(queries.price_forecast(spark, at).drop("actual_price") for at in (small_dir, changed)))
+    after_cutoff = price_series(small_dir)[1] - timedelta(6)
+    changed = with_later_prices_changed(small_dir, after_cutoff, tmp_path)
+    forecasts = (queries.price_forecast(spark, at) for at in (small_dir, changed))
+    assert_rows(*(rows.drop("actual_price") for rows in forecasts))
 
 
 def test_drop_examples_are_the_last_two_weeks(spark, data_dirs):
@@ -160,8 +162,10 @@ def test_clusters_are_tight_and_settled(spark, medium_dir, small_dir):
         assert set(numbers) == {0, 1, 2, 3}
         means = np.array([points[numbers == number].mean(axis=0) for number in range(4)])
         assert np.allclose([row[2:] for row in behaviour.describe_clusters(clustered)], means)
-        assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == numbers) >= 0.98
-        assert ((points - means[numbers]) ** 2).sum() <= 0.35 * ((points - points.mean(0)) ** 2).sum()
+        distances = ((points[:, None] - means) ** 2).sum(axis=2)
+        assert np.mean(distances.argmin(axis=1) == numbers) >= 0.98
+        overall_scatter = ((points - points.mean(axis=0)) ** 2).sum()
+        assert ((points - means[numbers]) ** 2).sum() <= 0.35 * overall_scatter
 
     check_everywhere(spark, [medium_dir, small_dir], check)
 
@@ -170,7 +174,8 @@ def test_clusters_are_tight_and_settled(spark, medium_dir, small_dir):
 def test_few_distinct_points_use_as_many_clusters_as_they_can(spark, distinct):
     falls = [0.0] * 200 * bool(distinct) + [0.9, 0.901, 0.001, 0.5][: max(distinct - 1, 0)]
     schema = "drop_share double, rise_share double, max_fall double"
-    clustered = behaviour.cluster_points(spark.createDataFrame([(0.0, 0.0, x) for x in falls], schema))
+    points = spark.createDataFrame([(0.0, 0.0, fall) for fall in falls], schema)
+    clustered = behaviour.cluster_points(points)
     assignments = set(rows_of(clustered.select("max_fall", "cluster_no")))
     assert len(assignments) == distinct
     assert {number for _, number in assignments} == set(range(min(distinct, 4)))

@@ -25,7 +25,8 @@ def changes(spark, *rows):
 
 
 def test_discounts(spark):
-    cases = [(80.0, 67.86), (100.0, 110.0), (0.0, 5.0), (None, 5.0), (10.0, math.nan), (math.inf, 1.0)]
+    cases = [(80.0, 67.86), (100.0, 110.0)]
+    cases += [(0.0, 5.0), (None, 5.0), (10.0, math.nan), (math.inf, 1.0)]
     rows = staged(spark, *(observation(1, price, base_price=base) for base, price in cases))
     assert [row.discount_pct for row in rows.collect()] == [15.18, -10.0, None, None, None, None]
 
@@ -74,7 +75,8 @@ def test_equal_means_never_differ(spark):
 
 
 def test_means_stay_exact_over_billions_of_observations(spark):
-    once = daily_totals(staged(spark, *(observation(*x) for x in [(1, 179.99), (2, 179.99), (3, 169.99)])))
+    rows = [observation(1, 179.99), observation(2, 179.99), observation(3, 169.99)]
+    once = daily_totals(staged(spark, *rows))
     copies = "(30000000007 + day(price_date))"
     totals = once.selectExpr(
         "* EXCEPT (price_units, price_count)",
@@ -129,7 +131,8 @@ def test_views_need_their_source(spark, database):
 
 
 def test_questions_reach_both_models(spark):
-    raw = frame(spark, "raw_products", [observation(1, 5.0), observation(1, 7.0), observation(2, 3.0)])
+    rows = [observation(1, 5.0), observation(1, 7.0), observation(2, 3.0)]
+    raw = frame(spark, "raw_products", rows)
     question = """
         WITH seen AS (SELECT count(*) AS n FROM stg_products)
         SELECT avg_price, (SELECT n FROM seen) FROM product_price_history ORDER BY avg_price;

@@ -21,7 +21,7 @@ from tests.comparing import assert_rows, rows_of
 
 @pytest.fixture(scope="module")
 def groups():
-    """Per key, rows in order: a hot group, a null key, a single row, and a null place at the end."""
+    """Per key, rows in order: a hot group, a null key, a single row; each with a null place."""
     rng = random.Random(5)
     sizes = {"hot": 300, None: 40, "single": 0}
     return {
@@ -89,7 +89,8 @@ def test_a_tiled_join_spreads_a_block_and_loses_no_pair(spark):
 def edited_sets(seed):
     """Word sets from empty to long, each a few edits from a shared original."""
     rng, vocabulary = random.Random(seed), [f"w{n}" for n in range(150)]
-    originals = [random.Random(size).sample(vocabulary, size) for size in (0, 1, 3, 5, 9, 15, 17, 31, 70)]
+    sizes = (0, 1, 3, 5, 9, 15, 17, 31, 70)
+    originals = [random.Random(size).sample(vocabulary, size) for size in sizes]
     sets = {
         frozenset(rng.sample(words, rng.randint(len(words) // 2, len(words))))
         | frozenset(rng.sample(vocabulary[:12], rng.randrange(3)))

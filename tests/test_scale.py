@@ -108,7 +108,8 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, join):
     with ExitStack() as settings:
         for name, value in like_a_large_table.items():
             settings.enter_context(default_setting(spark, name, value))
-        joined = join(spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id"))
+        rows = spark.range(30_000, numPartitions=8)
+        joined = join(rows.selectExpr("IF(id % 3 = 0, 0, id) AS key", "id"))
         joined.collect()
     assert "skew=true" in plan_of(joined)
 

@@ -100,7 +100,8 @@ def test_feed_files(spark, tmp_path, monkeypatch):
     for number in range(3):
         deliver(feed, number)
     stream = ingest.feed_stream(spark, str(feed), str(tmp_path), files_per_batch=1)
-    stored = run_with_stops(stream, monkeypatch).select("product_id", "product_name", "discount_pct")
+    stored = run_with_stops(stream, monkeypatch)
+    stored = stored.select("product_id", "product_name", "discount_pct")
     assert_rows(stored, [(f"P{number}", "two\nlines", 20.0) for number in range(3)] * 2)
     assert_rows(Table(spark, f"{tmp_path}/quarantine").read().select("reason"), [("bad_time",)] * 3)
 

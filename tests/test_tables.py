@@ -7,10 +7,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from pricetrail.errors import ConcurrentWriteError, MissingSourceError, PricetrailError, VerificationError
+from pricetrail.errors import (
+    ConcurrentWriteError,
+    MissingSourceError,
+    PricetrailError,
+    VerificationError,
+)
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
-from pricetrail.sources.versions import Version
+from pricetrail.sources.versions import Version, superseded_folders
 from pricetrail.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.building import stop_before_publishing
 from tests.comparing import assert_rows
@@ -70,6 +75,17 @@ def test_a_wrong_row_count_is_not_published(spark, tmp_path):
         table.read()
 
 
+def test_only_replaced_folders_are_superseded(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table")
+    table.replace(pairs(spark, [(1, 1)]))
+    first = table.sole_folder()
+    table.replace(pairs(spark, [(2, 2)]))
+    table.append(pairs(spark, [(3, 3)]))
+    with stop_before_publishing("table", version=4):
+        table.append(pairs(spark, [(4, 4)]))
+    assert superseded_folders(spark, table.path) == [first]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     seen_by_both = Version.latest(spark, str(tmp_path))
     seen_by_both.publish_next({"folder": "first"})
