@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.dashboard.panels import TOP_DROPS, by_size_of_drop
+from pricetrail.dashboard.panels import DROP_ORDER, TOP_DROPS
 from pricetrail.functions.times import monday_of
 from pricetrail.models.history import HISTORY_KEY, compare_days, daily_totals, price_drops
 from pricetrail.models.staging import latest_date, offers, present
@@ -61,7 +61,7 @@ def weekly_top_drops(history: DataFrame, count: int = TOP_DROPS) -> DataFrame:
     drops = price_drops(history).where(present("price_date"))
     drops = drops.withColumn("week_start", monday_of("price_date"))
     week = ["category", "week_start"]
-    return top_per_group(drops, week, by_size_of_drop(), count, "drop_rank").select(
+    return top_per_group(drops, week, ascending(*DROP_ORDER), count, "drop_rank").select(
         *week, "drop_rank", "product_id", "product_name", "price_date", "avg_price", "price_change"
     )
 

@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from pricetrail.errors import PricetrailError
@@ -136,7 +136,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pricetrail").setLevel(logging.INFO)
     try:
         args.action(args)
-    except (PricetrailError, AnalysisException) as error:
-        print(f"error: {str(error).splitlines()[0]}", file=sys.stderr)
+    except (PricetrailError, PySparkException) as error:
+        print(f"error: {str(error).strip().splitlines()[0]}", file=sys.stderr)
         return 1
     return 0

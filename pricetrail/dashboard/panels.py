@@ -1,6 +1,6 @@
 """The dashboard's summary panels, each a function of the price history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import mean_from, money_text, stable_sum, to_cents
@@ -9,6 +9,8 @@ from pricetrail.models.history import price_drops
 from pricetrail.operators.ordered import ascending, top
 
 TOP_DROPS = 10
+# From the biggest drop down, with the history's key to settle ties.
+DROP_ORDER = ("price_change", "product_id", "price_date", "product_name", "category")
 
 DROP_HEADINGS = {
     "product": "Product",
@@ -50,14 +52,9 @@ def key_figures(history: DataFrame) -> DataFrame:
     )
 
 
-def by_size_of_drop() -> list[Column]:
-    """The order of drops from the biggest down, with the history's key to settle ties."""
-    return ascending("price_change", "product_id", "price_date", "product_name", "category")
-
-
 def biggest_drops(history: DataFrame, count: int = TOP_DROPS) -> DataFrame:
     """The history rows with the biggest drops in money, numbered in `drop_rank`."""
-    return top(price_drops(history), by_size_of_drop(), count, "drop_rank")
+    return top(price_drops(history), DROP_ORDER, count, "drop_rank")
 
 
 def rounded_drops(drops: DataFrame) -> DataFrame:

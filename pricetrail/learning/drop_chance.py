@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.analytics.movements import by_day
 from pricetrail.learning.logistic import LogisticModel
-from pricetrail.operators.ordered import so_far
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import materialize
 
@@ -122,14 +122,14 @@ def drop_quality(scored: DataFrame, training: DataFrame) -> DropQuality:
         F.sum(F.pow(probability - outcome, 2)).alias("error"),
         F.sum(F.pow(constant - outcome, 2)).alias("constant_error"),
     )
-    ranked_lower = F.sum("others").over(so_far(Window.orderBy("bin"))) - F.col("others") / 2
-    drops, others = F.sum("drops"), F.sum("others")
-    figures = bins.withColumn("ranked_lower", ranked_lower).agg(
-        F.try_divide(F.sum(F.col("drops") * F.col("ranked_lower")), drops * others),
-        F.sum("error") / (drops + others),
-        F.sum("constant_error") / (drops + others),
+    drops, others, error, constant_error = np.reshape(sorted(bins.collect()), (-1, 5)).T[1:]
+    ranked_lower = np.cumsum(others) - others / 2
+    examples, pairs = drops.sum() + others.sum(), drops.sum() * others.sum()
+    return DropQuality(
+        area_under_roc=float(drops @ ranked_lower / pairs) if pairs else None,
+        squared_error=float(error.sum() / examples) if examples else None,
+        constant_squared_error=float(constant_error.sum() / examples) if examples else None,
     )
-    return DropQuality(*figures.first())
 
 
 def train_and_score(daily: DataFrame, model_table: Table) -> tuple[DataFrame, DropQuality]:

@@ -30,10 +30,17 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def top(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:
-    """The first `count` rows overall, numbered in `rank`. Only those rows meet in one task."""
-    leaders = rows.orderBy(*order).limit(count)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+def top(rows: DataFrame, order: Sequence[str], count: int, rank: str) -> DataFrame:
+    """The first `count` rows in `ascending` order, numbered in `rank`. Only those are gathered."""
+    sort_key = ", ".join(f"isnull({column}), {column}" for column in order)
+    return (
+        rows.orderBy(*ascending(*order))
+        .limit(count)
+        .selectExpr(f"struct({sort_key}) AS sort_key", "struct(*) AS row")
+        .selectExpr("sort_array(collect_list(struct(sort_key, row))).row AS leaders")
+        .selectExpr("posexplode(leaders) AS (place, row)")
+        .selectExpr(f"place + 1 AS {rank}", "row.*")
+    )
 
 
 def top_per_group(

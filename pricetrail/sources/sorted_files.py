@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.ordered import so_far
-
 # Spark pads the number in a file's name to five digits; with more files, name order would break.
+# This also bounds the table of file sizes that is collected and broadcast below.
 MAX_FILES = 100_000
 
 
@@ -29,8 +29,9 @@ def write_sorted(rows: DataFrame, order: Sequence[Column], path: str, position:
     stored = stored.withColumns(
         {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
     )
-    rows_before = F.sum("count").over(so_far(Window.orderBy("_file"))) - F.col("count")
-    offsets = stored.groupBy("_file").count().select("_file", rows_before.alias("_before"))
+    sizes = stored.groupBy("_file").count().toArrow().sort_by("_file")
+    rows_before = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = spark.createDataFrame(sizes.select(["_file"]).append_column("_before", rows_before))
     return stored.join(F.broadcast(offsets), "_file").select(
         *rows.columns, (F.col("_before") + F.col("_index") + 1).alias(position)
     )

@@ -61,7 +61,7 @@ class Table:
         first, *later = Version.required(self.spark, self.path).note["layers"]
         if later:
             raise PricetrailError(f"{self.path} has been added to; `replace` it by its rows first.")
-        return self._folder(first)
+        return Location(self.spark, self._folder(first)).absolute()
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, expected_rows: int | None = None

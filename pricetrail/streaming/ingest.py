@@ -18,10 +18,10 @@ LISTING_STATE_COLUMNS = ("asin", *_LATEST_COLUMNS, "first_seen", "last_seen", "r
 def feed_stream(
     spark: SparkSession, feed: str, output: str, files_per_batch: int | None = None
 ) -> TableStream:
-    """Watch a folder for whole CSV files; append to `observations` or `quarantine` in `output`."""
+    """Watch a folder for whole CSV files, and append to `observations` and `rejected_records`."""
     require_feed(spark, feed)
     observations = Table(spark, f"{output}/observations")
-    quarantine = Table(spark, f"{output}/quarantine")
+    quarantine = Table(spark, f"{output}/rejected_records")
 
     def apply(text: DataFrame, number: int) -> None:
         checked = check_text(text)

@@ -1,6 +1,7 @@
 """Staging, the price history and the published views, on rows written out by hand."""
 
 import math
+import os
 from datetime import date, datetime
 from uuid import uuid4
 
@@ -111,7 +112,8 @@ def database(spark, tmp_path):
 
 
 def test_views_follow_a_reloaded_source(spark, database, odd_dir, tmp_path):
-    raw = Table(spark, f"{tmp_path}/raw")
+    # The catalog would take a relative path as relative to its own folder.
+    raw = Table(spark, os.path.relpath(tmp_path / "shop's raw data"))
     raw.replace(frame(spark, "raw_products", [observation(1, 5.0)]))
     views.register_source(raw, database)
     views.publish_models(spark, database)

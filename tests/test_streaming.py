@@ -103,7 +103,8 @@ def test_feed_files(spark, tmp_path, monkeypatch):
     stored = run_with_stops(stream, monkeypatch)
     stored = stored.select("product_id", "product_name", "discount_pct")
     assert_rows(stored, [(f"P{number}", "two\nlines", 20.0) for number in range(3)] * 2)
-    assert_rows(Table(spark, f"{tmp_path}/quarantine").read().select("reason"), [("bad_time",)] * 3)
+    rejected = Table(spark, f"{tmp_path}/rejected_records").read()
+    assert_rows(rejected.select("reason"), [("bad_time",)] * 3)
 
 
 def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):

@@ -83,7 +83,7 @@ def test_only_replaced_folders_are_superseded(spark, tmp_path):
     table.append(pairs(spark, [(3, 3)]))
     with stop_before_publishing("table", version=4):
         table.append(pairs(spark, [(4, 4)]))
-    assert superseded_folders(spark, table.path) == [first]
+    assert superseded_folders(spark, table.path) == [urlparse(first).path]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
