@@ -10,7 +10,7 @@ import logging
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import finite
@@ -18,9 +18,9 @@ from pricetrail.functions.text import words
 from pricetrail.learning.logistic import LogisticModel
 from pricetrail.marketplace.listings import usable
 from pricetrail.models.staging import present
-from pricetrail.operators.joins import tiled_join, with_key_in
+from pricetrail.operators.joins import with_key_in
 from pricetrail.operators.ordered import first_per_group
-from pricetrail.operators.similarity import set_id, similar_sets
+from pricetrail.operators.similarity import set_id, similar_families
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import materialize
@@ -104,20 +104,45 @@ def _without_sales_talk(listings: DataFrame, products: DataFrame) -> DataFrame:
     return listings.drop("words").join(titles, "asin")
 
 
-def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Listings and products with alike words, with the `FEATURES` and, if known, `same_code`."""
+def _nearest_in_price(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """`(asin, product_name)`: in each family of names like a title, the nearest products in price.
+
+    The names of a family are equally like the title, so the price has to choose among them. It is
+    looked up on a ladder of steps a thousandth apart, whose length doesn't depend on how many
+    products or listings a family has.
+    """
+
+    def on_ladder(rows: DataFrame, families: DataFrame, price: str) -> DataFrame:
+        step = F.expr(f"ifnull(rint(ln({price}) * 1000), double('inf'))")
+        return rows.withColumns({"set": set_id(F.col("words")), "step": step}).join(families, "set")
+
+    rung = ["family", "step"]
+    of_titles, of_names = similar_families(listings, products, CANDIDATE_THRESHOLD)
+    asked = materialize(on_ladder(listings, of_titles, "listing_price").select("asin", *rung))
+    stocked = on_ladder(products, of_names, "store_price")
+    stocked = first_per_group(stocked, rung, _most_observed_first()).select(*rung, "product_name")
 
-    def by_set(rows: DataFrame, side: str) -> DataFrame:
-        described = {f"{side}_set": set_id(F.col("words")), f"{side}_size": F.size("words")}
-        return rows.withColumns(described).drop("words")
+    def next_product(direction: Column) -> Column:
+        passed = Window.partitionBy("family").orderBy(direction)
+        passed = passed.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("product_name", ignorenulls=True).over(passed)
 
+    nearest = F.array("product_name", next_product(F.asc("step")), next_product(F.desc("step")))
+    ladder = asked.select(*rung).distinct().join(stocked, rung, "full")
+    ladder = materialize(ladder.select(*rung, F.array_compact(nearest).alias("names")))
+    pairs = asked.join(ladder, rung).select("asin", F.explode("names").alias("product_name"))
+    return pairs.distinct()
+
+
+def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Listings and the products they may be, with the `FEATURES` and, if known, `same_code`."""
     listings = materialize(_without_sales_talk(listings, products))
-    alike = similar_sets(listings, products, CANDIDATE_THRESHOLD)
-    alike = materialize(alike.toDF("listing_set", "store_set", "similarity"))
-    offered = by_set(listings, "listing").join(alike, "listing_set")
-    pairs = tiled_join(offered, by_set(products, "store"), ["store_set"])
-    similarity = F.col("similarity")
-    shared = similarity / (1 + similarity) * (F.col("listing_size") + F.col("store_size"))
+    pairs = (
+        _nearest_in_price(listings, products)
+        .join(listings.withColumnRenamed("words", "title_words"), "asin")
+        .join(products.withColumnRenamed("words", "name_words"), "product_name")
+    )
+    shared = F.size(F.array_intersect("title_words", "name_words"))
     gaps = {
         "price": F.log("listing_price") - F.log("store_price"),
         "rating": F.col("listing_rating") - F.col("store_rating"),
@@ -129,10 +154,11 @@ def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
     return pairs.withColumns(
         {
             "same_code": F.col("listing_code") == F.col("store_code"),
-            "name_covered": shared / F.col("store_size"),
+            "similarity": shared / F.size(F.array_union("title_words", "name_words")),
+            "name_covered": shared / F.size("name_words"),
             **{f"{name}_gap": F.sqrt(F.least(gap, F.lit(1.0))) for name, gap in scaled.items()},
         }
-    )
+    ).drop("title_words", "name_words")
 
 
 def learned_matches(candidates: DataFrame, model: LogisticModel) -> DataFrame:

@@ -55,7 +55,7 @@ def similar_pairs(listings: DataFrame, threshold: Fraction = DUPLICATE_THRESHOLD
     That answer is quadratic in the listings that share a title; `duplicate_groups` is not.
     """
     titles = materialize(_with_words(latest_titles(listings), "title").drop("title"))
-    links = materialize(similar_sets(titles, None, threshold))
+    links = materialize(similar_sets(titles, threshold))
     ones = titles.selectExpr("set AS left_set", "asin AS one").join(links, "left_set")
     others = titles.selectExpr("set AS right_set", "asin AS other")
     return (

@@ -33,7 +33,6 @@ _TOTALS = {
     "rating_units": (f"sum({units_sql('rating')})", "sum"),
     "rating_count": ("count(rating)", "sum"),
 }
-TOTAL_COLUMNS = tuple(_TOTALS)
 TOTAL_EXPRESSIONS = tuple(f"{aggregate} AS {name}" for name, (aggregate, _) in _TOTALS.items())
 
 _AVG_PRICE = f"{quotient_sql('price_units', 'price_count')} AS avg_price"

@@ -8,6 +8,9 @@ words take part only where a set has nothing rarer. No qualifying pair is missed
 All that two sets share lies in their tails from the first shared word on. Variants of one name,
 which differ only in a rare word such as a model code, have the same tail. Where not every pair
 is wanted, one set stands in for all with that tail and size, so variants are never paired off.
+
+Inputs have a `word_set` in the column `words`, and results name sets by their `set_id`. Empty
+sets match nothing.
 """
 
 from fractions import Fraction
@@ -34,18 +37,32 @@ def set_id(sorted_words: Column) -> Column:
     return F.unhex(F.md5(F.array_join(sorted_words, " ")))
 
 
-def similar_sets(left: DataFrame, right: DataFrame | None, threshold: Fraction) -> DataFrame:
+def similar_sets(rows: DataFrame, threshold: Fraction) -> DataFrame:
     """`(left_set, right_set, similarity)` for all distinct sets at least `threshold` alike.
 
-    Both inputs have a `word_set` in the column `words`, and sets are named by their `set_id`.
-    Without `right`, each unordered pair of `left` appears once, and each set with itself. Empty
-    sets match nothing.
+    Each unordered pair appears once, and each set appears with itself.
+    """
+    sets = _rarest_first(rows, None)
+    links = _similar_tails(_tails(sets, threshold), sets, threshold, one_sided=True)
+    pairs = links.where("left_set <= right_set").groupBy("left_set", "right_set")
+    return pairs.agg(F.max("similarity").alias("similarity"))
+
+
+def similar_families(
+    left: DataFrame, right: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """All similar pairs in factored form: `(set, family)` for the left and for the right sets.
+
+    A family is right sets with one tail. Two sets are alike enough just if they have one in common.
     """
-    sets = _rarest_first(left, None if right is None else right.withColumn("label", F.lit("")))
-    links = _similar_tails(_tails(sets, threshold), sets, threshold, one_sided=right is None)
-    if right is None:
-        links = links.where("left_set <= right_set")
-    return links.groupBy("left_set", "right_set").agg(F.max("similarity").alias("similarity"))
+    sets = _rarest_first(left, right.withColumn("label", F.lit("")))
+    tails = _tails(sets, threshold)
+    links = _similar_tails(_stand_ins(tails), sets, threshold, one_sided=False)
+    families = materialize(links.selectExpr("tail", "right_tail AS family"))
+    return (
+        tails.where("is_left").join(families, "tail").select("set", "family"),
+        tails.where("NOT is_left").selectExpr("set", "tail AS family"),
+    )
 
 
 def best_matches(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
@@ -161,6 +178,7 @@ def _similar_tails(
             "left_set",
             "right_set",
             "left_tail AS tail",
+            "right_tail",
             "label",
             f"shared / {either} AS similarity",
         )

@@ -101,7 +101,7 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
     """Count staged observations into a stored history, however late they are.
 
     The table keeps each day's sums and counts beside the history columns, so earlier observations
-    are never read again, and only the touched days and their successors are written.
+    are never read again, and only touched rows and the rows that follow them are written.
     """
     if batch in history.batches():
         return
@@ -112,9 +112,15 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
     with scratch_scope():
         days = materialize(_days_to_revisit(history, staged))
         stored = history.look_up(days, _PRODUCT_DAY, HISTORY_KEY)
-        is_revised = F.expr("bool_or(is_revised IS NOT FALSE) AS is_revised")
-        compared = compare_days(add_totals(stored, totals, is_revised))
-        history.upsert(compared.where("is_revised"), HISTORY_KEY, batch)
+        merged = add_totals(
+            stored,
+            totals.withColumn("is_touched", F.lit(True)),
+            *(F.expr(f"bool_or({flag}) AS {flag}") for flag in ("is_touched", "is_revised")),
+            *(F.max(name).alias(f"old_{name}") for name in ("prev_price", "price_change")),
+        )
+        is_as_stored = "prev_price <=> old_prev_price AND price_change <=> old_price_change"
+        has_changed = f"is_touched OR (is_revised AND NOT ({is_as_stored}))"
+        history.upsert(compare_days(merged).where(has_changed), HISTORY_KEY, batch)
 
 
 def refresh_history(updates: DataFrame, history: Table) -> None:

@@ -208,3 +208,22 @@ def test_listings_stripped_of_their_code_still_find_their_product(spark, medium_
     right = sum(hidden[row.asin] in row.product_name.upper() for row in made)
     assert due > 50 and right > 0.9 * len(made) and right > 0.85 * due
     assert quality.precision > 0.9 and quality.recall > 0.85
+
+
+def test_variants_of_one_name_give_each_listing_few_candidates(spark):
+    prices = [round(10 * 1.002**number, 2) for number in range(2_000)]
+    products = [
+        observation(1, price, product_name=f"Phone Case PC{number:05d}")
+        for number, price in enumerate(prices)
+    ]
+    listings = [
+        {"asin": f"{number:05d}", "title": "Phone Case - new", "price": price}
+        for number, price in enumerate(prices)
+    ]
+    pairs = resolution.candidate_pairs(
+        resolution.listing_profiles(frame(spark, "scraped_listings", listings)),
+        resolution.product_profiles(staged(spark, *products), frame(spark, "tracked_products", [])),
+    )
+    found = rows_of(pairs.select("asin", "product_name"))
+    assert len(found) <= 3 * len(listings)
+    assert sum(name.endswith(asin) for asin, name in found) == len(listings)

@@ -13,7 +13,13 @@ from pricetrail.operators import ordered
 from pricetrail.operators.components import component_roots
 from pricetrail.operators.joins import tiled_join
 from pricetrail.operators.medians import middle_values
-from pricetrail.operators.similarity import best_matches, connecting_links, set_id, similar_sets
+from pricetrail.operators.similarity import (
+    best_matches,
+    connecting_links,
+    set_id,
+    similar_families,
+    similar_sets,
+)
 from pricetrail.session import default_setting
 from pricetrail.sources.sorted_files import write_sorted
 from tests.comparing import assert_rows, rows_of
@@ -112,12 +118,14 @@ def alike_pairs(pairs, threshold):
             yield one_id, other_id, label, float(similarity)
 
 
-def test_similar_sets_and_best_matches_are_those_of_comparing_all(spark):
+def test_families_and_best_matches_are_those_of_comparing_all(spark):
     left, right = (set_table(spark, edited_sets(seed)) for seed in (1, 2))
     threshold = Fraction(3, 5)
     pairs = list(alike_pairs(product(rows_of(left), rows_of(right)), threshold))
     assert len(pairs) > 200
-    assert_rows(similar_sets(left, right, threshold), [(a, b, s) for a, b, _, s in pairs])
+    of_left, of_right = similar_families(left, right, threshold)
+    expanded = of_left.join(of_right.toDF("other", "family"), "family").drop("family")
+    assert_rows(expanded.distinct(), [pair[:2] for pair in pairs])
     worst_first = sorted(pairs, key=lambda pair: (-pair[3], pair[2]), reverse=True)
     best = {a: (a, label, similarity) for a, _, label, similarity in worst_first}
     assert_rows(best_matches(left, right, threshold), best.values())
@@ -128,7 +136,7 @@ def test_sets_among_themselves(spark):
     found = alike_pairs(combinations_with_replacement(rows_of(sets), 2), threshold)
     expected = [(min(a, b), max(a, b), similarity) for a, b, _, similarity in found]
     assert len(expected) > 200
-    pairs = similar_sets(sets, None, threshold)
+    pairs = similar_sets(sets, threshold)
     assert_rows(pairs, expected)
     assert_rows(
         component_roots(connecting_links(sets, threshold)),
