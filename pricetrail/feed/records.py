@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricetrail.errors import MissingSourceError
 from pricetrail.functions.amounts import parse_decimal, parse_whole_number
 from pricetrail.functions.times import is_time
+from pricetrail.operators.joins import join_null_safe
 from pricetrail.schemas import OBSERVATION_COLUMNS
 from pricetrail.sources.csv_files import csv_lines, split_fields, text_lines
 from pricetrail.sources.files import Location
@@ -69,8 +70,7 @@ def check_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
         "file_id", "size(names) AS width", f"array({places}) AS places"
     )
     fields = (
-        lines.where("line_no > 1 AND line <> ''")
-        .join(layouts, "file_id", "left")
+        join_null_safe(lines.where("line_no > 1 AND line <> ''"), layouts, ["file_id"], "left")
         .withColumn("fields", split_fields(F.col("line")))
         .selectExpr("*", *(_field_sql(*column) for column in enumerate(OBSERVATION_COLUMNS)))
         .withColumns({f"typed_{name}": parse(F.col(name)) for name, parse in _NUMBERS.items()})

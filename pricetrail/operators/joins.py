@@ -18,7 +18,11 @@ def join_null_safe(
     how: str = "inner",
     also: Column | None = None,
 ) -> DataFrame:
-    """An equi-join in which null matches null. The key columns come from `left`."""
+    """An equi-join in which null matches null. The key columns come from `left`.
+
+    Spark shuffles such a join on expressions of the keys, which no step before or after it can
+    share. So it stays free to split a hot key, even when an aggregate on the same key follows.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     conditions = [F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))]
     if also is not None:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import words
-from pricetrail.operators.joins import tiled_join, with_group_aggregates
+from pricetrail.operators.joins import join_null_safe, tiled_join, with_group_aggregates
 from pricetrail.operators.ordered import first_per_group
 from pricetrail.sources.workspace import materialize
 
@@ -170,8 +170,7 @@ def _similar_tails(
     shared = "size(array_intersect(slice(left_words, left_start, size(left_words)), right_words))"
     either = "(size(left_words) + size(right_words) - shared)"
     return (
-        candidates.join(left, "left_set")
-        .join(right, "right_set")
+        join_null_safe(candidates.join(left, "left_set"), right, ["right_set"])
         .withColumn("shared", F.expr(shared))
         .where(f"shared * {threshold.denominator} >= {either} * {threshold.numerator}")
         .selectExpr(

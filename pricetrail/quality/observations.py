@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.amounts import UNITS_PER_ONE, money_text, units
 from pricetrail.functions.times import date_of
 from pricetrail.models.staging import present
+from pricetrail.operators.joins import join_null_safe
 from pricetrail.operators.medians import middle_values
 from pricetrail.sources.workspace import materialize
 
@@ -68,7 +69,7 @@ def screen_prices(staged: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
         .when(factor * twice_price < F.col("twice_median"), "too_low")
     )
     median = F.col("twice_median") / (2 * UNITS_PER_ONE)
-    return priced.join(medians, "product_id", "left").select(
+    return join_null_safe(priced, medians, ["product_id"], "left").select(
         *staged.columns, median.alias("median_price"), reason.alias("reason")
     )
 

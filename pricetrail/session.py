@@ -4,7 +4,7 @@ Results never depend on these settings, nor on the session's time zone or ANSI m
 function in the library works with a session made elsewhere.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -19,26 +19,29 @@ DEFAULTS = {
 }
 
 
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def get_session(app_name: str = "pricetrail") -> SparkSession:
     """Start or join a session. Settings given to spark-submit win over `DEFAULTS`."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
-    for name, value in DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _fill_in(spark, DEFAULTS)
     return spark
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Use `value` for a setting inside the block, unless the session has chosen its own."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings inside the block, except where the session has chosen its own."""
+    filled = _fill_in(spark, defaults)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        for name in filled:
+            spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pricetrail.operators.ordered import so_far
-from pricetrail.session import default_setting
+from pricetrail.session import with_defaults
 from pricetrail.sources.workspace import materialize
 
 RECORDS_PER_FILE = 1_000_000
@@ -101,7 +101,7 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     )
     # Both scans must split the files alike, even if executors come or go in between.
     parallelism = str(spark.sparkContext.defaultParallelism)
-    with default_setting(spark, "spark.sql.files.minPartitionNum", parallelism):
+    with with_defaults(spark, {"spark.sql.files.minPartitionNum": parallelism}):
         splits = materialize(_plan_segments(lines))
         size, cut_splits, open_headers = splits.selectExpr(
             "ifnull(sum(64 + octet_length(concat_ws('', file_id, header))), 0)",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from pricetrail.schemas import INPUTS
-from pricetrail.session import default_setting
+from pricetrail.session import with_defaults
 from pricetrail.sources.files import Location
 from pricetrail.sources.inputs import input_path, read_input
 from pricetrail.sources.tables import Table
@@ -15,8 +15,14 @@ from pricetrail.sources.workspace import scratch_scope
 # A backlog is worked off in batches of this many bytes per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Commit a batch's changes rather than a snapshot, and don't look up keys just to count them.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -64,7 +70,7 @@ class TableStream:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._rows.writeStream.outputMode("update").foreachBatch(self._apply_once)
         writer = writer.option("checkpointLocation", f"{self.table.path}/_checkpoint")
-        with default_setting(self._rows.sparkSession, _STATE_STORE, _ROCKSDB):
+        with with_defaults(self._rows.sparkSession, _STATE_STORE):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> Table:

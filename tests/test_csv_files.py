@@ -11,17 +11,18 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.session import default_setting
+from pricetrail.session import with_defaults
 from pricetrail.sources import csv_files
 from tests.comparing import rows_of
 
 
 def read_lines(spark, folder, split_bytes=1 << 27, batch_rows=10_000):
-    with (
-        default_setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)),
-        default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)),
-        csv_files.csv_lines(csv_files.text_lines(spark.read, str(folder))) as (lines, headers),
-    ):
+    cuts = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+    }
+    text = csv_files.text_lines(spark.read, str(folder))
+    with with_defaults(spark, cuts), csv_files.csv_lines(text) as (lines, headers):
         return sorted(rows_of(lines.select("line_no", "line"))), rows_of(headers.select("line"))
 
 
@@ -77,7 +78,7 @@ def test_a_split_table_too_large_to_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_BROADCAST_BYTES", 0)
     lines = ["x,y,z", *random_records(100)[1]]
     (tmp_path / "feed.csv").write_bytes("\n".join(lines).encode())
-    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with with_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         records, _ = read_lines(spark, tmp_path, split_bytes=500)
     assert [line for _, line in records] == lines
 

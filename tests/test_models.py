@@ -12,7 +12,7 @@ from pricetrail.models import views
 from pricetrail.models.history import compare_days, daily_totals, price_history
 from pricetrail.models.queries import product_price_history, stg_products
 from pricetrail.models.staging import stage
-from pricetrail.session import default_setting
+from pricetrail.session import with_defaults
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
 from tests.building import frame, observation, staged
@@ -42,7 +42,7 @@ def test_times_are_wall_clock_times(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("text", ["pending", "2024-02-30", "2024", "2024-01-01 10:00:00Z", ""])
 def test_an_unreadable_time_fails_staging(spark, text, ansi):
-    with default_setting(spark, "spark.sql.ansi.enabled", ansi):
+    with with_defaults(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(Exception, match=f"scraped_at is not a readable time: {text}"):
             staged(spark, observation(1, 1.0, scraped_at=text)).collect()
 

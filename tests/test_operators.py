@@ -20,7 +20,7 @@ from pricetrail.operators.similarity import (
     similar_families,
     similar_sets,
 )
-from pricetrail.session import default_setting
+from pricetrail.session import with_defaults
 from pricetrail.sources.sorted_files import write_sorted
 from tests.comparing import assert_rows, rows_of
 
@@ -159,7 +159,7 @@ def test_thousands_of_variants_are_never_paired_off(spark):
 
 def test_sorted_files_hold_the_order_by_name(spark, tmp_path):
     rows = spark.range(5000).selectExpr("nullif(id * 7919 % 5000, 17) AS n")
-    with default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with with_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = write_sorted(rows, [F.desc_nulls_last("n")], f"{tmp_path}/out", "place")
     in_order = [*(n for n in range(4999, -1, -1) if n != 17), None]
     files = sorted(tmp_path.glob("out/*.parquet"))

@@ -3,7 +3,6 @@
 import re
 import subprocess
 import sys
-from contextlib import ExitStack
 
 import pytest
 from pyspark import cloudpickle
@@ -16,8 +15,8 @@ from pricetrail.dashboard import queries as dashboard
 from pricetrail.feed.records import check_records
 from pricetrail.models.history import COMPARISON_STEPS, add_columns, daily_prices, daily_totals
 from pricetrail.models.queries import product_price_history, stg_products
-from pricetrail.operators.joins import with_group_aggregates, with_key_in
-from pricetrail.session import default_setting
+from pricetrail.operators.joins import join_null_safe, with_group_aggregates, with_key_in
+from pricetrail.session import with_defaults
 from pricetrail.sources.csv_files import csv_lines, text_lines
 from pricetrail.sources.inputs import read_input
 from tests.building import HEADER
@@ -96,6 +95,9 @@ def test_no_history_window_holds_a_placeholder_id_whole(spark):
     [
         lambda rows: with_group_aggregates(rows, ["key"], F.min("id").alias("least")),
         lambda rows: with_key_in(rows, rows.where("id % 2 = 0"), ["key"]),
+        lambda rows: (
+            join_null_safe(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum()
+        ),
     ],
 )
 def test_spark_can_split_the_hot_key_of_a_join(spark, join):
@@ -105,9 +107,7 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, join):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with ExitStack() as settings:
-        for name, value in like_a_large_table.items():
-            settings.enter_context(default_setting(spark, name, value))
+    with with_defaults(spark, like_a_large_table):
         rows = spark.range(30_000, numPartitions=8)
         joined = join(rows.selectExpr("IF(id % 3 = 0, 0, id) AS key", "id"))
         joined.collect()
