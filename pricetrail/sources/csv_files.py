@@ -32,6 +32,8 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|[^",\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_LEAVES_RECORD_OPEN = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
+_ENDS_OPEN_RECORD = rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z'
 _RECORD_ON_DISK = re.compile(rf"{_RECORD}\r?")
 
 
@@ -68,11 +70,6 @@ def split_fields(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(rf"\A{_RECORD}\z"), undoubled)
 
 
-def can_end_record(text: Column) -> Column:
-    """Whether a line could be the last of a record that an earlier line left inside quotes."""
-    return text.rlike(rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z')
-
-
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The physical lines of all files in and below `folder`, as a batch or as a stream."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -85,9 +82,10 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """From `text_lines`, yield whole records and the files' headers, to be used inside the block.
 
     Records are `(file_id, line_no, line)`, numbered by the line they begin on; headers are
-    `(file_id, line)`. Lines are joined only if they then form a well-quoted record, so a broken
-    line stands alone and its neighbours survive. A first scan finds the few splits between which
-    a record may have been cut. Only those are shuffled; the rest are handled where they are read.
+    `(file_id, line)`. Lines are joined only if they then form a well-quoted record, so an unclosed
+    quote costs just its own line, unless the next quote in the file happens to close it properly.
+    A first scan finds the few splits between which a record may have been cut. Only those are
+    shuffled; the rest are handled where they are read.
     """
     spark, line = text.sparkSession, F.col("line")
     # Only a line with an odd number of quotes can enter or leave a quoted field.
@@ -95,8 +93,8 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     lines = text.withColumns(
         {
             "serial": F.monotonically_increasing_id(),
-            "opens": F.when(is_odd, line.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')),
-            "ends": F.when(is_odd, can_end_record(line)),
+            "opens": F.when(is_odd, line.rlike(_LEAVES_RECORD_OPEN)),
+            "ends": F.when(is_odd, line.rlike(_ENDS_OPEN_RECORD)),
         }
     )
     # Both scans must split the files alike, even if executors come or go in between.
