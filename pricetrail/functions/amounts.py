@@ -12,7 +12,8 @@ UNITS_PER_ONE = 10_000
 STABLE_DECIMAL = "decimal(38, 12)"
 
 _EXACT_IN_DOUBLE = 2**53
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# The exponent is limited because casting 1e-99999999 to a decimal would stall its task.
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
 
 
 def finite_sql(number: str) -> str:

@@ -27,10 +27,12 @@ _STATE_STORE = {
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader whose batches are bounded by size, or else by a number of files."""
+    # By default, Spark ignores a new file whose timestamp is a week behind the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
-        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFilesPerTrigger", files_per_batch)
     cores = spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def stream_input(

@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.errors import MissingSourceError
 from pricetrail.feed.export import export_observations
 from pricetrail.feed.loading import EnsureReport, LoadReport, full_refresh, load_if_missing
+from pricetrail.functions.amounts import parse_decimal, parse_whole_number
 from pricetrail.schemas import OBSERVATION_COLUMNS
 from pricetrail.sources.tables import Table
 from pricetrail.sources.versions import current_folder
@@ -85,6 +87,20 @@ def test_an_empty_table_is_loaded_and_a_filled_one_kept(spark, feed, raw, quaran
     assert_rows(raw.read(), stale)
 
 
+def test_which_numbers_are_readable(spark):
+    cases = [
+        ("12", 12.0, 12),
+        ("+1.2e1", 12.0, 12),
+        ("12.5", 12.5, None),
+        ("9007199254740993.0", 2.0**53, 2**53 + 1),
+        ("1e30", 1e30, None),
+        *((text, None, None) for text in ("1e999", "1e-99999999", "inf", "12d", " 12", "0x1p3")),
+    ]
+    text = F.col("text")
+    texts = spark.createDataFrame([case[:1] for case in cases], "text string")
+    assert_rows(texts.select(text, parse_decimal(text), parse_whole_number(text)), cases)
+
+
 def test_an_export_replaces_the_last_one(spark, tmp_path):
     export_observations(frame(spark, "raw_products", [observation(1, 1.0)]), str(tmp_path))
     row = observation(2, float("nan"), product_name='a\\ "b", c', category=None)

@@ -1,5 +1,6 @@
 """Each stream over several batches of unordered rows, killed part-way and started again."""
 
+import os
 import time
 
 import pytest
@@ -79,6 +80,15 @@ def test_alerts_keep_their_prices_across_restarts(spark, tmp_path):
     assert_rows(alerts.select("update_id", "reference_price", "price_change"), [(2, 0.2, -0.01)])
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, raw_products=[observation(2, 2.0)])
+    queries.stream_observation_dedup(spark, data_dir, f"{tmp_path}/out")
+    write_inputs(tmp_path, raw_products=[observation(1, 1.0)])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(tmp_path / "raw_products.parquet/1.parquet", (a_year_ago, a_year_ago))
+    assert queries.stream_observation_dedup(spark, data_dir, f"{tmp_path}/out").count() == 2
+
+
 def test_listing_states(spark, odd_dir, tmp_path, monkeypatch):
     pages = stream_input(spark, odd_dir, "search_pages", files_per_batch=1)
     stored = run_with_stops(ingest.listing_states_stream(pages, str(tmp_path)), monkeypatch)
