@@ -23,10 +23,10 @@ def feed_stream(
     observations = Table(spark, f"{output}/observations")
     quarantine = Table(spark, f"{output}/rejected_records")
 
-    def apply(text: DataFrame, number: int) -> None:
+    def apply(text: DataFrame, batch: str) -> None:
         checked = check_text(text)
-        quarantine.append(rejected(checked), number)
-        observations.append(stage(accepted(checked)), number)
+        quarantine.append(rejected(checked), batch)
+        observations.append(stage(accepted(checked)), batch)
 
     return TableStream(text_lines(stream_reader(spark, files_per_batch), feed), observations, apply)
 
@@ -73,9 +73,9 @@ def listing_states_stream(pages: DataFrame, output: str) -> TableStream:
     listings = Table(pages.sparkSession, f"{output}/listings")
     quarantine = Table(pages.sparkSession, f"{output}/quarantine")
 
-    def apply(batch: DataFrame, number: int) -> None:
-        extracted = materialize(batch)
-        quarantine.append(cards.rejects(extracted), number)
+    def apply(rows: DataFrame, batch: str) -> None:
+        extracted = materialize(rows)
+        quarantine.append(cards.rejects(extracted), batch)
         states = cards.records(extracted).select(
             "asin",
             F.struct("scraped_at", "page_id", (-F.col("card_no")).alias("place")).alias("recency"),
@@ -87,6 +87,6 @@ def listing_states_stream(pages: DataFrame, output: str) -> TableStream:
         if listings.exists():
             seen = states.select("asin").distinct()
             states = states.unionByName(listings.look_up(seen, on=["asin"], key=["asin"]))
-        listings.upsert(_combine_listing_states(states), ["asin"], number)
+        listings.upsert(_combine_listing_states(states), ["asin"], batch)
 
     return TableStream(cards.extract_cards(pages), listings, apply)

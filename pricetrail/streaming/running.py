@@ -51,21 +51,23 @@ def stream_input(
 class TableStream:
     """A stream whose batches are applied to a table exactly once.
 
-    `apply(batch, number)` must write `table` last and pass `number` to every write. A batch that
+    `apply(rows, batch)` must write `table` last and pass `batch` to every write. A batch that
     Spark delivers again after a stop then only fills in what is missing. The stream's checkpoint
     lies inside the table's folder, since neither is of use without the other.
     """
 
-    def __init__(self, rows: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]):
+    def __init__(self, rows: DataFrame, table: Table, apply: Callable[[DataFrame, str], None]):
         self._rows, self.table, self._apply = rows, table, apply
 
-    def _apply_once(self, batch: DataFrame, number: int) -> None:
-        if number in self.table.batches():
+    def _apply_once(self, rows: DataFrame, number: int | str) -> None:
+        # Named apart from numbered deliveries, which a batch job may apply to the same table.
+        batch = f"stream-{number}"
+        if batch in self.table.batches():
             # A stateful query commits its state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            self._apply(batch, number)
+            self._apply(rows, batch)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute', or just take those there now."""
@@ -80,5 +82,6 @@ class TableStream:
         self.start().awaitTermination()
         if not self.table.exists():
             # Nothing has arrived yet. An empty batch ahead of the stream's own creates the tables.
-            self._apply_once(self._rows.sparkSession.createDataFrame([], self._rows.schema), -1)
+            nothing = self._rows.sparkSession.createDataFrame([], self._rows.schema)
+            self._apply_once(nothing, "start")
         return self.table

@@ -10,6 +10,8 @@ from pricetrail.expected_sql import statement
 from pricetrail.models.history import HISTORY_COLUMNS, HISTORY_KEY, SUMMARY_COLUMNS
 from pricetrail.models.queries import stg_products
 from pricetrail.models.staging import stage
+from pricetrail.plans.incremental import refresh_history
+from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
 from pricetrail.streaming import ingest, prices, queries
 from pricetrail.streaming.running import stream_input
@@ -36,7 +38,7 @@ def run_with_stops(stream, monkeypatch, first_stop=""):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped after publishing"):
         patch.setattr(stream, "_apply", apply_and_stop)
         stream.catch_up()
-    assert stream.catch_up().batches() == [0, 1, 2]
+    assert stream.catch_up().batches() == ["stream-0", "stream-1", "stream-2"]
     return stream.table.read()
 
 
@@ -56,6 +58,13 @@ def test_history(observations, odd_dir, tmp_path, monkeypatch):
     assert_matches_sql(stored.select(*HISTORY_COLUMNS), statement("daily_history"), odd_dir)
 
 
+def test_deliveries_can_follow_a_stream_into_its_table(spark, observations, odd_dir, tmp_path):
+    history = prices.history_stream(observations, str(tmp_path)).catch_up()
+    refresh_history(read_input(spark, odd_dir, "product_updates"), history)
+    stored = history.read().select(*HISTORY_COLUMNS)
+    assert_matches_sql(stored, statement("history_with_updates"), odd_dir)
+
+
 @pytest.mark.parametrize("first_stop", ["panel", "days"])
 def test_category_panel(spark, observations, odd_dir, tmp_path, monkeypatch, first_stop):
     run_with_stops(prices.category_stream(observations, str(tmp_path)), monkeypatch, first_stop)
@@ -125,7 +134,7 @@ def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
     try:
         deliver(feed, 0)
         deadline = time.monotonic() + 120
-        while 0 not in stream.table.batches() and time.monotonic() < deadline:
+        while "stream-0" not in stream.table.batches() and time.monotonic() < deadline:
             running.processAllAvailable()
     finally:
         running.stop()
