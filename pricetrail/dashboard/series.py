@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.times import midnight_of
@@ -98,7 +98,7 @@ def prices_when_selected(staged: DataFrame, selections: DataFrame) -> DataFrame:
     apart = F.when(~F.col("closes"), F.col("minute"))
     closings = Window.partitionBy("product_name", apart).orderBy("minute")
 
-    def last_offer_through(row: int):
+    def last_offer_through(row: int) -> Column:
         frame = closings.rowsBetween(Window.unboundedPreceding, row)
         return F.when(F.col("closes"), F.last("offer", ignorenulls=True).over(frame))
 

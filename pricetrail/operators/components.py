@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A
-chain needs a number of passes logarithmic in its length, and the edges never multiply.
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In
+practice the passes grow with the logarithm of a chain's length, and the edges never multiply.
 """
 
 from pyspark.sql import DataFrame
