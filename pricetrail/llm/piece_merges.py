@@ -103,10 +103,10 @@ class MergeTable:
         """Merge long words in stretches, since each merge step visits the whole of a word.
 
         Pieces are the right ones exactly if every two neighbours stay apart when merged by
-        themselves. A cut that fails this test is given up, with ever more of the cuts after it.
+        themselves. A cut that fails this test is given up, with ever more of its word's next cuts.
         """
         cuts = np.flatnonzero((place > 0) & (place % _STRETCH == 0))
-        give_up = 1
+        give_up = _STRETCH
         while True:
             opens = place == 0
             opens[cuts] = True
@@ -119,7 +119,6 @@ class MergeTable:
             failed = neighbours[offsets[:-1] + cuts - first] == ABSORBED
             if not failed.any():
                 return placed
-            number = np.arange(len(cuts))
-            last_failed = np.maximum.accumulate(np.where(failed, number, -give_up))
-            cuts = cuts[number - last_failed >= give_up]
+            last_failed = np.maximum.accumulate(np.where(failed, cuts, -1))
+            cuts = cuts[(last_failed < cuts - place[cuts]) | (cuts - last_failed >= give_up)]
             give_up *= 4

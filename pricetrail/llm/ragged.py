@@ -84,14 +84,39 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def number_tuples(*columns: np.ndarray) -> np.ndarray:
+    """Number the distinct tuples of some columns of 32-bit integers from 0, as they first appear."""
+    tuples = np.stack(columns, axis=1, dtype=np.int32, casting="same_kind")
+    packed = pa.Array.from_buffers(
+        pa.binary(4 * len(columns)), len(tuples), [None, pa.py_buffer(tuples.ravel())]
+    )
+    return packed.dictionary_encode().indices.to_numpy()
+
+
+def scramble(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Hash integers to `bits` bits, by multiplying with 2**64 over the golden ratio."""
+    product = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (product >> np.uint64(64 - bits)).view(np.int64)
+
+
 class IntegerMap:
-    """A mapping between integers that looks up a whole array of keys at once."""
+    """A hash table between integers that aren't negative, which looks up a whole array at once."""
 
     def __init__(self, entries: Mapping[int, int], missing: int):
-        keys = sorted(entries)
-        self._keys = np.array([*keys, np.iinfo(np.int64).max])
-        self._values = np.array([*map(entries.get, keys), missing], np.int32)
+        self._bits = (4 * len(entries) + 1).bit_length()
+        keys = [-1] * (2**self._bits + len(entries))
+        values = [missing] * len(keys)
+        for key, slot in zip(entries, scramble(np.array([*entries], np.int64), self._bits).tolist()):
+            slot = keys.index(-1, slot)
+            keys[slot], values[slot] = key, entries[key]
+        self._keys, self._values = np.array(keys, np.int64), np.array(values, np.int32)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[at] == keys, self._values[at], self._values[-1])
+        slots = scramble(keys, self._bits)
+        there = self._keys[slots]
+        displaced = np.flatnonzero((there != keys) & (there >= 0))
+        while len(displaced):
+            slots[displaced] += 1
+            there = self._keys[slots[displaced]]
+            displaced = displaced[(there != keys[displaced]) & (there >= 0)]
+        return self._values[slots]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.ragged import lists_of, ranges
+from pricetrail.llm.ragged import lists_of, ranges, scramble
 
 SHARD_SIZE = 20_000
 
@@ -182,8 +182,7 @@ class ShardTree:
         nodes, points = map(np.concatenate, zip(*arrived))
 
         groups = self.groups[nodes]
-        scrambled = (points * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
-        own, other = np.repeat(scrambled % groups, groups), ranges(0, groups)
+        own, other = np.repeat(scramble(points, 32) % groups, groups), ranges(0, groups)
         tiles = np.minimum(own, other) << 32 | np.maximum(own, other)
         nodes, points = np.repeat(nodes, groups), np.repeat(points, groups)
 

@@ -9,6 +9,9 @@ from pricetrail.llm.ragged import lists_of, offsets_of, row_sums, strings_of, ut
 
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
+# The last byte but one of every white space character beyond ASCII is one of these.
+_WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -52,6 +55,23 @@ def cut_before(texts: pa.Array, spaces: bytes) -> Words:
     return _numbered(utf8, opens, row_sums(opens, offsets))
 
 
+def cut_after_words(texts: pa.Array) -> Words:
+    """Like `cut_before` for ASCII white space, but never within a run of any Unicode white space."""
+    utf8, offsets = utf8_of(texts)
+    space = _among(utf8, ASCII_SPACE)
+    opens = np.zeros(len(utf8), bool)
+    opens[1:] = space[1:] & ~space[:-1]
+    opens[2:] &= ~_among(utf8[:-2], _WIDE_SPACE_BYTES)
+    opens |= _text_starts(utf8, offsets)
+    return _numbered(utf8, opens, row_sums(opens, offsets))
+
+
+def count_among(strings: pa.Array, characters: bytes) -> np.ndarray:
+    """How many characters of each string are among these ASCII ones."""
+    utf8, offsets = utf8_of(strings)
+    return row_sums(_among(utf8, characters), offsets)
+
+
 def _among(utf8: np.ndarray, members: bytes) -> np.ndarray:
     table = bytes(byte in members for byte in range(256))
     return np.frombuffer(utf8.tobytes().translate(table), bool)
