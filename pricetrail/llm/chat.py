@@ -34,7 +34,7 @@ _TURN_BYTES = 32
 
 
 class ChatTemplate:
-    """Assembles and takes apart Arrow arrays of conversations, for a tokenizer that loses nothing."""
+    """Assembles and takes apart Arrow arrays of conversations, with a lossless tokenizer."""
 
     def __init__(self, tokenizer_file: str, loss_roles: Sequence[str], learn_turn_end: bool):
         self._encoder = encoder = WordEncoder(tokenizer_file, plain_specials=True)
@@ -43,7 +43,8 @@ class ChatTemplate:
         self.control_ids = tuple(range(encoder.vocabulary_size, encoder.vocabulary_size + 3))
         self._loss_roles, self._learn_turn_end = list(loss_roles), learn_turn_end
 
-        specials = [token.content for token in encoder.tokenizer.get_added_tokens_decoder().values()]
+        added = encoder.tokenizer.get_added_tokens_decoder()
+        specials = [token.content for token in added.values()]
         tails = "|".join(re.escape(s[1:]) for s in (*CONTROL_STRINGS, *specials) if s[0] == "<")
         self._to_escape = re.compile(rf"<(?=\\*(?:{tails}))")
         self._to_unescape = re.compile(rf"<\\(?=\\*(?:{tails}))")
@@ -169,7 +170,7 @@ class ChatFormat:
         return with_fields(gathered, example).drop("turns")
 
     def read(self, examples: DataFrame) -> DataFrame:
-        """Add what `ids` and `loss_mask` say: `turns`, `formatted` and the unescaped `loss_text`."""
+        """Add what `ids` and `loss_mask` say: `turns`, `formatted` and unescaped `loss_text`."""
         shared = self._template
         contents = in_slices(
             lambda batch: shared.value.take_apart(batch),

@@ -41,12 +41,14 @@ class _Windows:
         counts = words.counts[items] - length + 1
         starts = ranges(words.offsets[items], counts)
         window = number_tuples(*(words.ids[starts + place] for place in range(length)))
-        self._patterns = WuManber(words.ids, starts[np.unique(window, return_index=True)[1]], length)
-        window, self._items = np.divmod(np.unique(window * np.int64(2**32) + items.repeat(counts)), 2**32)
+        _, first_use = np.unique(window, return_index=True)
+        self._patterns = WuManber(words.ids, starts[first_use], length)
+        uses = np.unique(window * np.int64(2**32) + items.repeat(counts))
+        window, self._items = np.divmod(uses, 2**32)
         self._item_offsets = offsets_of(np.bincount(window))
 
     def search(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The starts and ends of all occurrences, and pairs of a text and an item that it quotes."""
+        """The starts and ends of all occurrences, and pairs of a text and an item it quotes."""
         start, window = self._patterns.search(symbols)
         end, text = start + self._patterns.length, np.searchsorted(offsets, start, side="right") - 1
         within = end <= offsets[text + 1]
@@ -84,7 +86,8 @@ class BenchmarkIndex:
         hits = struct_of(start=start - first_word, end=end - first_word)
 
         text, item = np.divmod(np.sort(pairs), 2**32)
-        items = lists_of(self._item_ids.take(item), np.searchsorted(text, np.arange(len(texts) + 1)))
+        item_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+        items = lists_of(self._item_ids.take(item), item_offsets)
         return struct_of(n_words=words.counts, hits=lists_of(hits, hit_offsets), items=items)
 
 
@@ -131,7 +134,7 @@ def find_contamination(
     concerned, as sorted distinct strings. An item with a null id hits words but isn't listed. A
     document is `contaminated` if it has hits in at least `percent` of its words.
 
-    A benchmark of over `bytes_per_pass` takes several passes over the documents, with the same result.
+    A benchmark of over `bytes_per_pass` gives the same result in several passes over the documents.
     """
     context = documents.sparkSession.sparkContext
     items = benchmark.select(F.col(item_id).cast("string"), text_of(item_text))

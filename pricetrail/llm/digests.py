@@ -76,7 +76,7 @@ def chat_summary(contents: DataFrame) -> DataFrame:
             summary |= {name: hashes[name].hexdigest() for name in texts}
             yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **summary}], schema)
 
-    divided = parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    divided = parts.where("NOT whole").repartition("conv_id")
     return whole.withColumns({name: F.sha2(name, 256) for name in texts}).unionByName(
-        divided.mapInArrow(fold, whole.schema)
+        divided.sortWithinPartitions("conv_id", "part").mapInArrow(fold, whole.schema)
     )

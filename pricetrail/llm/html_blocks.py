@@ -28,7 +28,7 @@ _UNSHOWN_END = {
     name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE)
     for name in "iframe noembed noframes noscript script style textarea title".split()
 }
-_ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th": "td th tr", "tr": "tr"}
+_ENDED_BY = dict(li="li", dt="dt dd", dd="dt dd", td="td th tr", th="td th tr", tr="tr")
 
 # Element names, and words of a class, id or role, that authors commonly use for each purpose.
 _FURNITURE_TAGS = frozenset(
@@ -71,7 +71,8 @@ class Block(NamedTuple):
 
 def _element_bits(name: str, attributes: str) -> int:
     values = dict(_ATTRIBUTE.findall(attributes.lower())) if name not in ("html", "body") else {}
-    words = set(_NAME_WORD.findall(" ".join(values.get(key, "") for key in ("class", "id", "role"))))
+    naming = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = set(_NAME_WORD.findall(naming))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     bits = _BIT.get(name, 0) | HEADER * ("header" in words)
     if name == "main" or values.get("role", "").strip("\"'") == "main":
@@ -136,7 +137,8 @@ class _Cutter:
             (container, holder), depth = self._open[-2:], len(self._open)
             steps = self._last_depth - self._least_depth, depth - self._least_depth
             links = min(1.0, self._linked / len(text))
-            self.blocks.append(Block(text, holder.path, holder.own, links, *steps, container.position))
+            block = Block(text, holder.path, holder.own, links, *steps, container.position)
+            self.blocks.append(block)
             self._last_depth = self._least_depth = depth
         self._pieces, self._linked = [], 0
 
@@ -160,7 +162,7 @@ def _unescape(raw: str) -> str:
 
 
 def leaf_blocks(html: str) -> list[Block]:
-    """The blocks that have text, in page order, with references decoded and white space collapsed."""
+    """The blocks with text, in page order, with references decoded and white space collapsed."""
     cutter, at = _Cutter(), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:

@@ -66,7 +66,7 @@ def block_features(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.nda
 
 
 def fit_labeller(htmls: Sequence[str]) -> SequenceLabeller:
-    """Train on those of some pages that mark their article, and on practice pages of their words."""
+    """Train on the pages that mark their article, and on practice pages made of their words."""
     pages = [leaf_blocks(html) for html in htmls]
     words = [word for blocks in pages for block in blocks for word in block.text.split()]
     labelled = practice_pages(words, _PRACTICE_PAGES) + [
@@ -107,7 +107,9 @@ def train_labeller(
     return fit_labeller(sample_texts(pages, html, max_pages, max_page_bytes).to_pylist())
 
 
-def extract_main_text(pages: DataFrame, labeller: SequenceLabeller, html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, labeller: SequenceLabeller, html: str = "html"
+) -> DataFrame:
     """Add `text`: the article with its headings, without menus, adverts, comments and the like.
 
     References are decoded and white space becomes single spaces. The text is empty for a null page

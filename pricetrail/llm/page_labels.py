@@ -23,7 +23,7 @@ from pricetrail.llm.html_blocks import (
 Labelled = tuple[list[Block], list[bool]]
 
 # Leads each block of a practice page's article until the page has been cut into blocks.
-_MARK = ""
+_MARK = "\ue000"
 
 
 def labels_from_markup(blocks: Sequence[Block]) -> list[bool] | None:
@@ -65,10 +65,11 @@ class _Layout:
 
     def _links(self, most_words: int = 2) -> str:
         outer, inner = self._random.choice([("ul", "li"), ("div", "div"), ("div", "span")])
-        return _element(
-            outer,
-            self._some(lambda: _element(inner, _element("a", self._text(1, most_words)), " "), 2, 6),
-        )
+
+        def link() -> str:
+            return _element(inner, _element("a", self._text(1, most_words)), " ")
+
+        return _element(outer, self._some(link, 2, 6))
 
     def _header(self) -> str:
         name = _element(self._random.choice(["h1", "div", "p"]), self._text(1, 5))
@@ -79,10 +80,12 @@ class _Layout:
 
     def _advert(self, names=("div class=ad", "aside", "div"), most_words: int = 25) -> str:
         text = self._text(3, most_words, ".")
-        return self._part(names, self._random.choice([text, _element("p", text), _element("a", text)]))
+        inner = self._random.choice([text, _element("p", text), _element("a", text)])
+        return self._part(names, inner)
 
     def _form(self) -> str:
-        return _element("form", _element("p", self._text(3, 15)), _element("button", self._text(1, 2)))
+        prompt = _element("p", self._text(3, 15))
+        return _element("form", prompt, _element("button", self._text(1, 2)))
 
     def _sidebar(self) -> str:
         blurb = self._maybe(lambda: _element("p", self._text(8, 30, ".")))

@@ -28,7 +28,7 @@ from pricetrail.llm.ragged import (
 )
 
 # A model that normalises text, trims spaces, lacks byte pieces or isn't BPE encodes this otherwise.
-_PROBE = "  Tokenization\tof \ufb01ne  caf\u00e9s, \uff21\u0301 \U000e0041 12345 internationalised\n "
+_PROBE = "  Tokenization\tof ﬁne  cafés, Ａ\u0301 \U000e0041 12345 unbeknownst\n "
 
 # Stands for a control id until a text is decoded. UTF-8 never holds this byte, nor the one below.
 _SILENT = b"\xff"
@@ -48,7 +48,8 @@ class PieceVocabulary:
         surfaces = {number: bytes([min(byte, 0xFE)]) for byte, number in enumerate(self._byte_ids)}
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
         surfaces |= {piece.id: piece.text.encode() for piece in pieces}
-        self._surfaces = pa.array([surfaces.get(n, _SILENT) for n in range(size)], pa.large_binary())
+        by_id = [surfaces.get(number, _SILENT) for number in range(size)]
+        self._surfaces = pa.array(by_id, pa.large_binary())
         self._spaced = frozenset(piece.id for piece in pieces if piece.text.startswith(" "))
 
         if self.encode(pa.array([_PROBE])).to_pylist() != [[*model.encode(_PROBE), self._end_id]]:

@@ -25,7 +25,7 @@ class Piece:
 
 
 def text_pieces(model: SentencePieceProcessor) -> list[Piece]:
-    """The pieces that stand for text, written with real spaces: no control, unknown or byte ones."""
+    """The pieces that stand for text, with real spaces: no control, unknown or byte ones."""
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
     pieces = [
         Piece(number, model.id_to_piece(number).replace(SPACE_MARK, " "), model.get_score(number))

@@ -92,7 +92,8 @@ def _signals(texts: pa.Array) -> pa.Array:
     line_bytes = pc.binary_length(lines.distinct).to_numpy()
     worded = count_among(lines.distinct, ASCII_SPACE) < line_bytes
     closed = np.asarray(pc.match_substring_regex(lines.distinct, _CLOSED_LINE))
-    # Tuples are numbered as they first appear, so a repeat doesn't raise the greatest number so far.
+    uncluttered = 25 * count_among(lines.distinct, SYMBOLS) < line_bytes
+    # Tuples are numbered as they first appear, so a repeat doesn't raise the greatest number.
     greatest = np.maximum.accumulate(number_tuples(owners(lines.offsets), lines.ids))
     repeats = np.diff(greatest, prepend=-1) == 0
     return struct_of(
@@ -102,7 +103,7 @@ def _signals(texts: pa.Array) -> pa.Array:
         n_dup_lines=row_sums(repeats & worded[lines.ids], lines.offsets),
         n_repeat_words=_repeat_words(words),
         n_lines=lines.total(worded),
-        n_prose_lines=lines.total(closed & (25 * count_among(lines.distinct, SYMBOLS) < line_bytes)),
+        n_prose_lines=lines.total(closed & uncluttered),
         n_plain_words=words.total(plain),
         n_short_words=words.total(plain & (lengths <= 3)),
         n_upper_words=words.total(np.asarray(pc.utf8_is_upper(words.distinct)) & (lengths > 1)),

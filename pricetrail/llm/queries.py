@@ -43,13 +43,15 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Where each document holds credentials. Pass the same `ledger` again to scan only what is new."""
+    """Where each document holds credentials. Pass one `ledger` again to scan only what is new."""
     ledger = ledger or job_folder(spark, "secret-ledger")
-    found = find_secrets(_documents(spark, data_dir, spread=False), ledger)
+    found = find_secrets(_documents(spark, data_dir), ledger)
     return found.select("doc_id", *secret_summary())
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None
+) -> DataFrame:
     """The number and digest of each document's SentencePiece ids, and that of their decoding."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL, tokenizers))
     coded = with_fields(_documents(spark, data_dir), codec.round_trip())
@@ -72,12 +74,14 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page as plain text, with its length."""
     labeller = train_labeller(read_table(spark, data_dir, "pages"))
     extracted = extract_main_text(read_table(spark, data_dir, "pages", spread=True), labeller)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", length)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is taken from benchmark items, and from which."""
-    found = find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(_documents(spark, data_dir), benchmark)
     return found.select(
         "doc_id",
         "n_words",

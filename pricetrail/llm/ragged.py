@@ -85,7 +85,7 @@ def struct_of(**fields) -> pa.StructArray:
 
 
 def number_tuples(*columns: np.ndarray) -> np.ndarray:
-    """Number the distinct tuples of some columns of 32-bit integers from 0, as they first appear."""
+    """Number the distinct tuples of columns of 32-bit integers from 0, as they first appear."""
     tuples = np.stack(columns, axis=1, dtype=np.int32, casting="same_kind")
     packed = pa.Array.from_buffers(
         pa.binary(4 * len(columns)), len(tuples), [None, pa.py_buffer(tuples.ravel())]
@@ -106,7 +106,8 @@ class IntegerMap:
         self._bits = (4 * len(entries) + 1).bit_length()
         keys = [-1] * (2**self._bits + len(entries))
         values = [missing] * len(keys)
-        for key, slot in zip(entries, scramble(np.array([*entries], np.int64), self._bits).tolist()):
+        slots = scramble(np.array([*entries], np.int64), self._bits)
+        for key, slot in zip(entries, slots.tolist()):
             slot = keys.index(-1, slot)
             keys[slot], values[slot] = key, entries[key]
         self._keys, self._values = np.array(keys, np.int64), np.array(values, np.int32)

@@ -60,7 +60,7 @@ class PrefixTrie:
 
     @classmethod
     def of(cls, words: pa.Array) -> "PrefixTrie":
-        """Insert distinct words, none empty. In sorted order, each shares most with the last one."""
+        """Insert distinct words, none empty. Sorted, each shares most with the one before."""
         order = pc.sort_indices(words).to_numpy()
         characters, offsets = code_points_of(words.take(order))
         word, depth = owners(offsets), places(offsets) + 1
@@ -135,7 +135,9 @@ class UnigramCounter:
         return best
 
 
-def count_tokens(documents: DataFrame, scores: Mapping[str, float], text: str = "text") -> DataFrame:
+def count_tokens(
+    documents: DataFrame, scores: Mapping[str, float], text: str = "text"
+) -> DataFrame:
     """Add `n_pretokens`, `n_tokens` and the `log_probability` of each text's likeliest split.
 
     `scores` holds the log probability of each piece, with real spaces. A pre-token is a word with

@@ -1,6 +1,6 @@
 """A tokenized corpus as binary files that a trainer can read whole or a document at a time.
 
-A folder holds `frames/*.zst`, each a range of documents in the format of `seekable`, and the Parquet
+A folder holds `frames/*.zst`, each a range of documents in the format of `seekable`, and a Parquet
 table `manifest`, which lists those files in order. Tasks write and read the files themselves, so
 the folder must be on a file system that Arrow knows: a shared mount, HDFS, S3, GCS or Azure.
 
@@ -52,7 +52,7 @@ def write_token_files(
     text: str = "text",
     level: int = COMPRESSION_LEVEL,
 ) -> DataFrame:
-    """Encode every text, append `end_id`, write all in order of the integer `doc_id` to a new folder.
+    """Encode every text, append `end_id`, and write them by integer `doc_id` to a new folder.
 
     Null ids come last, rows with the same id go by a hash of their text, and repeated rows are all
     written. A null or empty text is `end_id` alone. Ids take two bytes if the vocabulary allows.
@@ -138,7 +138,8 @@ def read_token_files(
                 ids = pa.array(map(np.ndarray.tobytes, each), pa.binary())
             else:
                 ids = lists_of(np.concatenate(each), offsets_of(lengths[some]))
-            columns = [reader.doc_ids.take(some), file_start + reader.starts[some], lengths[some], ids]
+            starts = file_start + reader.starts[some]
+            columns = [reader.doc_ids.take(some), starts, lengths[some], ids]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,7 +85,7 @@ class ToxicityModel:
     biases: np.ndarray
 
     def leanings(self) -> tuple[np.ndarray, float]:
-        """By how much each bucket's vector, and the bias, raise the toxic logit above the clean one.
+        """How far each bucket's vector, and the bias, raise the toxic logit above the clean one.
 
         Averaging and the linear layer commute, and a softmax of two classes depends only on this
         difference. So a text's probability needs one number for each subword, not its vector.
@@ -122,7 +122,8 @@ class ToxicityModel:
             slope = bags.spread(errors)[buckets] + chance / (1 + leaning / _HALF_PENALTY_AT)
             slope[(leaning == 0) & (slope > 0)] = 0
             by_logit = np.outer(_GAIN * slope.astype(np.float32), toward_toxic)
-            gradients = [by_logit @ weights.T, model.vectors.T @ by_logit, errors.sum() * toward_toxic]
+            by_bias = errors.sum() * toward_toxic
+            gradients = [by_logit @ weights.T, model.vectors.T @ by_logit, by_bias]
             optimiser.step(gradients, _RATE * (1 - step / _STEPS))
             model.vectors[model.vectors @ (weights @ toward_toxic) < 0] = 0
         return model
@@ -143,7 +144,8 @@ def train_toxicity(
     is toxic. The ids are drawn first, so that a bounded list is broadcast and no text is shuffled
     but those of the sample. With no label at all, every text scores 0.1.
     """
-    verdicts = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("label"))
+    worst = F.max(label).cast("int").alias("label")
+    verdicts = labels.groupBy(F.col(doc_id).alias("id")).agg(worst)
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
 
     def examples(value: int) -> pa.Array:
@@ -155,7 +157,7 @@ def train_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add `score`, the probability of the toxic class. A text without words gets that of the bias."""
+    """Add `score`, the probability of the toxic class. Without words, only the bias counts."""
     shared = documents.sparkSession.sparkContext.broadcast(model.leanings())
 
     def score(texts: pa.Array) -> pa.Array:

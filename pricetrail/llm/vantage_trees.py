@@ -45,7 +45,7 @@ _SMALLEST_RESTART = 16 * _LEAF_SIZE
 
 
 class Branch(NamedTuple):
-    """The fingerprints from `nearest` to `farthest` bits away from `vantage`, counting on `part`."""
+    """The fingerprints from `nearest` to `farthest` bits from `vantage`, counting on `part`."""
 
     vantage: np.uint64
     part: np.uint64
@@ -79,10 +79,12 @@ def _parts(points: np.ndarray, max_distance: int) -> list[np.uint64]:
     return [np.bitwise_or.reduce(bits[first::count]) for first in range(count)]
 
 
-def _branches(points: np.ndarray, part: np.uint64, max_distance: int, restart: bool) -> list[Branch]:
+def _branches(
+    points: np.ndarray, part: np.uint64, max_distance: int, restart: bool
+) -> list[Branch]:
     """Branches that keep every close pair together, or none if the points lie too close to split.
 
-    Where the node's part no longer tells its points apart, as at the root, trees start on new parts.
+    Where the node's part doesn't tell its points apart, as at the root, trees start on new parts.
     """
     probe = points[:: max(1, len(points) // _LEAF_SIZE)]
     branches, left = _best_split(probe, part)

@@ -17,7 +17,7 @@ _LONGEST_REMEMBERED = 32
 _WORDS_AT_ONCE = 10_000
 
 # Shows whether a tokenizer encodes each word with its leading space independently of the others.
-PROBE = " It's  one CAFÉ,\n\n\tof the  12345 (naive) ones.\r\nIn New York   漢字 \n"
+PROBE = " It's  one CAFÉ,\n\n\tof the  12345 (naive) ones.\r\nIn New York\u00a0  漢字 \n"
 
 
 class WordEncoder:

@@ -56,7 +56,7 @@ def cut_before(texts: pa.Array, spaces: bytes) -> Words:
 
 
 def cut_after_words(texts: pa.Array) -> Words:
-    """Like `cut_before` for ASCII white space, but never within a run of any Unicode white space."""
+    """Like `cut_before` for ASCII white space, but never within a run of Unicode white space."""
     utf8, offsets = utf8_of(texts)
     space = _among(utf8, ASCII_SPACE)
     opens = np.zeros(len(utf8), bool)

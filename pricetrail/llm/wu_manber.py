@@ -50,7 +50,7 @@ class WuManber:
         return np.concatenate(ends) - (self.length - 1)
 
     def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence, overlapping ones too: where it starts, and the number of its pattern."""
+        """Every occurrence, overlapping ones too: its start, and the number of its pattern."""
         at = self.candidates(text)
         keys = self._bucket_key(text, at)
         member = np.searchsorted(self._bucket_keys, keys, side="left")

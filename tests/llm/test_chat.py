@@ -57,7 +57,8 @@ def test_ids_and_mask_by_hand(spark, learn_turn_end):
     (example,) = chats.read(chats.format(rows)).collect()
 
     segments = ["user", r"<\/turn>", "assistant", " ok"]
-    user, asked, bot, ok = (e.ids for e in Tokenizer.from_file(BYTE_TOKENIZER).encode_batch(segments))
+    library = Tokenizer.from_file(BYTE_TOKENIZER)
+    user, asked, bot, ok = (library.encode(segment).ids for segment in segments)
     assert example.ids == [50257, *user, 50258, *asked, 50259, 50257, *bot, 50258, *ok, 50259]
     assert example.loss_mask == [False] * (len(example.ids) - 2) + [True, learn_turn_end]
     assert example.formatted == r"<turn>user<text><\/turn></turn><turn>assistant<text> ok</turn>"

@@ -75,7 +75,8 @@ def test_the_overlap_of_odd_documents(spark, tmp_path):
 
 
 def test_a_benchmark_taken_in_passes_gives_the_same(spark):
-    rows, items = documents(spark, ROWS, "items", "_so_far"), spark.createDataFrame(item_table(ITEMS))
+    rows = documents(spark, ROWS, "items", "_so_far")
+    items = spark.createDataFrame(item_table(ITEMS))
     found = find_contamination(rows, items, bytes_per_pass=250)
     expected = [(*overlap(text), "mine") for _, text in ROWS]
     assert_same_rows(found.select("n_words", "n_hit", "items", "_so_far"), expected)

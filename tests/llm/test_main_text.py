@@ -36,7 +36,7 @@ UNSEEN = [
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
-        ("a<b>b</b>c<br>d\n &nbsp;e<P>&lt;p&gt; &amp;amp; &#x41;&am", ["abc", "d e", "<p> &amp; A&am"]),
+        ("a<b>b</b>c<br>d\n &nbsp;e<P>&lt;&amp;amp; &#x41;&am", ["abc", "d e", "<&amp; A&am"]),
         ("<title>t</title><script>'</p><p>x'</SCRIPT >a<!-- <p>b -->c<style>d", ["ac"]),
         ("<p title='a > b'>1 < 2 </i></div>and</p>after<a href='cut", ["1 < 2", "and", "after"]),
         ("<p>a<span class=ad>b<span>c</span></span>d", ["a", "b", "c", "d"]),

@@ -46,7 +46,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 
     library = SentencePieceProcessor(model_file=PIECE_MODEL)
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).select("doc_id", "ids")
-    assert_same_rows(encoded, [(key, library.encode(text, add_eos=True)) for key, text in KEPT.items()])
+    expected = [(key, library.encode(text, add_eos=True)) for key, text in KEPT.items()]
+    assert_same_rows(encoded, expected)
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

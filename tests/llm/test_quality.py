@@ -20,7 +20,8 @@ def base_counts(text: str | None) -> tuple:
     runs = list(zip(words, words[1:], words[2:]))
     counted = Counter(runs)
     repeats = len({at + n for at, run in enumerate(runs) if counted[run] > 1 for n in range(3)})
-    symbols, failed = len(re.findall("[#*$%&|<>]", text)), len(words) < 50 or 2 * repeats > len(words)
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 

@@ -87,7 +87,8 @@ def test_groups_and_survivors_match_brute_force(spark, tmp_path):
     nameless = [(None, prose(9))] * 2
     kept = drop_near_duplicates(documents(spark, rows + nameless, "fingerprint", "_member", "root"))
     assert kept.columns == ["doc_id", "text", "fingerprint", "_member", "root"]
-    assert_same_rows(kept.select("doc_id", "_member"), [(i, "mine") for i in [*least.values(), None]])
+    survivors = [(doc_id, "mine") for doc_id in [*least.values(), None]]
+    assert_same_rows(kept.select("doc_id", "_member"), survivors)
 
 
 def test_no_documents_give_no_groups(spark):

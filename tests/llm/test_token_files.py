@@ -42,7 +42,7 @@ def small_file() -> bytearray:
 @pytest.mark.parametrize("file", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(file):
     encoder, library = pickle.loads(pickle.dumps(WordEncoder(file))), Tokenizer.from_file(file)
-    parts = st.sampled_from([*" \n\r\t\x1c\x85  　́Σé.1a", "'s", "<|endoftext|>"])
+    parts = st.sampled_from([*" \n\r\t\x1c\x85\u00a0\u2003\u3000\u0301Σé.1a", "'s", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(parts | st.text(max_size=2)).map("".join), min_size=1, max_size=3))
@@ -80,11 +80,12 @@ def test_odd_documents_are_stored_in_order_and_read_by_id(spark, tmp_path):
     stored = result.orderBy("start").collect()
 
     library = Tokenizer.from_file(WORD_TOKENIZER)
-    ids = [(key, [*library.encode(text or "", add_special_tokens=False).ids, 1]) for key, text in rows]
+    encoded = library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    ids = [(key, [*own.ids, 1]) for (key, _), own in zip(rows, encoded)]
     expected = [(key, len(own), crc32(np.array(own, "<u4"))) for key, own in ids]
     assert_same_rows(result.drop("start"), expected)
     assert [row.doc_id for row in stored] == [*sorted(k for k, _ in rows if k is not None), None]
-    assert [row.start for row in stored] == np.cumsum([0, *(r.n_tokens for r in stored)])[:-1].tolist()
+    assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
     (output / "frames" / "part-000000-of-a-lost-executor.zst").write_bytes(b"unfinished")
     chosen = read_token_files(spark, str(output), [3, 5, 1_000])

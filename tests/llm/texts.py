@@ -30,7 +30,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two   WORDS ",
-    "ÉCOLE école İ ß ﬁn  é ▁mark ﻿\x00\x1f 漢字かな 😀\U000e0041",
+    "ÉCOLE école İ ß\u00a0ﬁn\u2003 e\u0301 ▁mark \ufeff\x00\x1f 漢字かな 😀\U000e0041",
     "a b c a b c a b c\na b c\n\n \na b c\r\na b c\n \n",
     "<s></s><unk><0x41> <|endoftext|> it's 1234567",
     "x" * 3_000,
