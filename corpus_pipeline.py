@@ -20,7 +20,7 @@ from pricetrail.sources.workspace import materialize, scratch_path
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The id and text, with the rest of the row where no column that an operator adds can meet it."""
+    """The id and text, with the rest of the row out of the way of what operators add."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
 
 
@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and correct `n_chars`, if there. Every document stays."""
+    """Replace each secret by a placeholder and correct any `n_chars`. Every document stays."""
     found = find_secrets(_packed(docs), scratch_path(spark)).withColumn("text", redacted())
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -57,7 +57,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece `ids`, with their number and digests of them and their decoding."""
+    """Each document's SentencePiece `ids`, their number, and digests of them and their text."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_MODEL))
     coded = with_fields(docs.select("doc_id", "text"), codec.round_trip())
     return coded.select("doc_id", *piece_summary(), "ids")
