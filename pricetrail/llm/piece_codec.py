@@ -20,7 +20,6 @@ from pricetrail.llm.ragged import (
     code_points_of,
     lists_of,
     offsets_of,
-    ranges,
     struct_of,
     utf8_of,
     utf8_widths,

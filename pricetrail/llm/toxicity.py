@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.columns import in_slices, text_of
 from pricetrail.llm.fitting import Adam, sample_texts, sigmoid
-from pricetrail.llm.ragged import code_points_of, owners, places, row_sums, scramble
+from pricetrail.llm.ragged import code_points_of, owners, places, scramble
 from pricetrail.llm.words import split_words
 
 # The bounds on the training sample, for each of the two classes.

@@ -4,7 +4,6 @@ from functools import cache
 from hashlib import sha256
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor

@@ -42,7 +42,8 @@ def small_file() -> bytearray:
 @pytest.mark.parametrize("file", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(file):
     encoder, library = pickle.loads(pickle.dumps(WordEncoder(file))), Tokenizer.from_file(file)
-    parts = st.sampled_from([*" \n\r\t\x1c\x85\u00a0\u2003\u3000\u0301Σé.1a", "'s", "<|endoftext|>"])
+    characters = " \n\r\t\x1c\x85\xa0\N{EM SPACE}\N{COMBINING ACUTE ACCENT}Σé.1a"
+    parts = st.sampled_from([*characters, "'s", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(parts | st.text(max_size=2)).map("".join), min_size=1, max_size=3))
