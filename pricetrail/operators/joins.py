@@ -10,6 +10,9 @@ from pricetrail.sources.workspace import materialize
 # Rows of each side in one tile of `tiled_join`.
 TILE_ROWS = 1_000
 
+# The bitmap of `maybe_among` has at most this many words of 64 bits, which is 64 MB.
+MAX_BITMAP_WORDS = 1 << 23
+
 
 def join_null_safe(
     left: DataFrame,
@@ -38,6 +41,33 @@ def with_key_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
+def maybe_among(value: Column, wanted: DataFrame) -> Column:
+    """True for every value in the one column of `wanted`, null included, and for few others.
+
+    This Bloom filter keeps wide rows out of the shuffle of an exact join that few of them concern.
+    Its size is bounded, so beyond some hundred million values it just lets more others through.
+    `wanted` is read twice and must have the type of `value`.
+    """
+    words = min(MAX_BITMAP_WORDS, 1 + wanted.count() // 4)
+
+    def place(of: Column) -> tuple[Column, Column]:
+        """A word of the bitmap, and three bits in it."""
+        digest = F.xxhash64(of)
+        shifts = (F.shiftright(digest, 40 + 6 * n).cast("int") for n in range(3))
+        one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), n) for n in shifts)
+        return F.pmod(digest, F.lit(words)).cast("int"), one.bitwiseOR(two).bitwiseOR(three)
+
+    blank = wanted.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bits")
+    bitmap = (
+        blank.union(wanted.select(*place(wanted[0])))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .selectExpr("sort_array(collect_list(struct(word, bits))).bits")
+    )
+    word, bits = place(value)
+    return F.get(bitmap.scalar(), word).bitwiseAND(bits).eqNullSafe(bits)
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window that never holds a group in one task.
 
