@@ -4,34 +4,37 @@ Nobody has labelled such pairs, but many titles and names carry a model code lik
 equal or different codes say whether two alike texts are one product. Those pairs train a model
 that sees everything except the codes: the other words, prices, ratings and review counts. It then
 decides the listings that no code can. Held-out listings, their codes hidden, measure how well.
+
+A code identifies a product only if no other product has it; a shared one is an ordinary word. Where
+a title's codes disagree, the model decides.
 """
 
 import logging
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.amounts import finite
-from pricetrail.functions.text import words
 from pricetrail.learning.logistic import LogisticModel
 from pricetrail.marketplace.listings import usable
 from pricetrail.models.staging import present
-from pricetrail.operators.joins import with_key_in
+from pricetrail.operators.joins import tiled_join, with_key_in
 from pricetrail.operators.ordered import first_per_group
-from pricetrail.operators.similarity import set_id, similar_families
+from pricetrail.operators.similarity import set_id, similar_families, word_set
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
 from pricetrail.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# A word of at least five characters with both a letter and a digit.
-MODEL_CODE = r"\A(?=.*\p{L})(?=.*\p{Nd}).{5}"
+# A word of at least five characters with a letter and a digit, but no quantity like `128gb`.
+MODEL_CODE = r"\A(?!\p{Nd}++\p{L}++\z)(?=.*\p{L})(?=.*\p{Nd}).{5}"
 CANDIDATE_THRESHOLD = Fraction(3, 5)
 ACCEPT_PROBABILITY = 0.5
 HELD_OUT_ONE_IN = 5
+MAX_LABELLED_LISTINGS = 100_000
 
 # Per measure, the gap beyond which two items just count as far apart. Unknown gaps count as half.
 _FAR_APART = {"price": 0.7, "rating": 0.5, "reviews": 1.0}
@@ -55,19 +58,31 @@ def _typical_values(side: str) -> list[Column]:
     ]
 
 
-def _with_code_apart(rows: DataFrame, text: str, code: str) -> DataFrame:
-    """Add the text's first model code, and its other `words`."""
-    codes = F.filter("words", lambda word: word.rlike(MODEL_CODE))
-    return rows.withColumn("words", words(F.col(text))).withColumns(
-        {code: F.get(codes, 0), "words": F.sort_array(F.array_except("words", codes))}
-    )
+def _code_like(column: str) -> Column:
+    return F.filter(column, lambda word: word.rlike(MODEL_CODE))
+
 
+def listing_profiles(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per listing: its latest title and its typical price, rating and review count.
 
-def listing_profiles(listings: DataFrame) -> DataFrame:
-    """One row per listing: its latest title and its typical price, rating and review count."""
+    Its `words` are those that some product has too, which leaves out the sales talk, and its
+    `listing_codes` are all its other words that look like a model code.
+    """
     title = F.max(F.struct("scraped_at", "title"))["title"].alias("title")
     profiles = usable(listings).groupBy("asin").agg(title, *_typical_values("listing"))
-    return _with_code_apart(profiles, "title", "listing_code")
+    profiles = materialize(profiles.withColumn("said", word_set(F.col("title"))))
+    members = profiles.select("asin", F.explode("said").alias("word"))
+    known = (
+        with_key_in(members, products.select(F.explode("words").alias("word")), ["word"])
+        .groupBy("asin")
+        .agg(F.sort_array(F.collect_list("word")).alias("words"))
+    )
+    return (
+        profiles.join(known, "asin", "left")
+        .withColumn("words", F.coalesce("words", F.array()))
+        .withColumn("listing_codes", F.array_except(_code_like("said"), "words"))
+        .drop("said")
+    )
 
 
 def product_profiles(staged: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -87,61 +102,57 @@ def product_profiles(staged: DataFrame, tracked: DataFrame) -> DataFrame:
         .agg(F.lit(0).alias("observations"), *_typical_values("store"))
     )
     names = observed.unionByName(listed, allowMissingColumns=True).where(present("product_name"))
-    spellings = _with_code_apart(names, "product_name", "store_code")
-    return first_per_group(spellings, ["store_code", "words"], _most_observed_first())
-
-
-def _most_observed_first() -> list[Column]:
-    return [F.desc("observations"), F.asc("product_name")]
+    spellings = names.withColumn("words", word_set(F.col("product_name")))
+    most_observed = [F.desc("observations"), F.asc("product_name")]
+    return _with_codes_apart(materialize(first_per_group(spellings, ["words"], most_observed)))
+
+
+def _with_codes_apart(products: DataFrame) -> DataFrame:
+    """Move the codes that only one product has from its `words` to its `store_codes`."""
+    own_codes = (
+        products.select("product_name", F.explode(_code_like("words")).alias("code"))
+        .groupBy("code")
+        .agg(F.count("*").alias("products"), F.min("product_name").alias("product_name"))
+        .where("products = 1")
+        .groupBy("product_name")
+        .agg(F.sort_array(F.collect_list("code")).alias("store_codes"))
+    )
+    return (
+        products.join(own_codes, "product_name", "left")
+        .withColumn("store_codes", F.coalesce("store_codes", F.array()))
+        .withColumn("words", F.array_except("words", "store_codes"))
+    )
 
 
-def _without_sales_talk(listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Keep only the title words that some product name has. Listings left without any drop out."""
-    vocabulary = products.select(F.explode("words").alias("word"))
-    members = listings.select("asin", F.explode("words").alias("word"))
-    known = with_key_in(members, vocabulary, ["word"]).groupBy("asin")
-    titles = known.agg(F.sort_array(F.collect_list("word")).alias("words"))
-    return listings.drop("words").join(titles, "asin")
+def _same_code() -> Column:
+    """True if all of a listing's codes are the product's, false if none is; otherwise null."""
+    ours, theirs = F.col("listing_codes"), F.col("store_codes")
+    return F.when(
+        (F.size(ours) > 0) & (F.size(theirs) > 0),
+        F.when(F.size(F.array_except(ours, theirs)) == 0, True).when(
+            ~F.arrays_overlap(ours, theirs), False
+        ),
+    )
 
 
-def _nearest_in_price(listings: DataFrame, products: DataFrame) -> DataFrame:
-    """`(asin, product_name)`: in each family of names like a title, the nearest products in price.
+def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Each listing with every product of a similar name, the `FEATURES` and `same_code`.
 
-    The names of a family are equally like the title, so the price has to choose among them. It is
-    looked up on a ladder of steps a thousandth apart, whose length doesn't depend on how many
-    products or listings a family has.
+    Many variants of one name make a large block of pairs, which is spread over tasks. A pair may
+    come more than once. Filter and reduce the result rather than storing it.
     """
 
-    def on_ladder(rows: DataFrame, families: DataFrame, price: str) -> DataFrame:
-        step = F.expr(f"ifnull(rint(ln({price}) * 1000), double('inf'))")
-        return rows.withColumns({"set": set_id(F.col("words")), "step": step}).join(families, "set")
+    def in_families(rows: DataFrame, families: DataFrame, name: str) -> DataFrame:
+        members = rows.withColumn("set", set_id(F.col("words"))).join(families, "set")
+        return materialize(members.drop("set", "title").withColumnRenamed("words", name))
 
-    rung = ["family", "step"]
     of_titles, of_names = similar_families(listings, products, CANDIDATE_THRESHOLD)
-    asked = materialize(on_ladder(listings, of_titles, "listing_price").select("asin", *rung))
-    stocked = on_ladder(products, of_names, "store_price")
-    stocked = first_per_group(stocked, rung, _most_observed_first()).select(*rung, "product_name")
-
-    def next_product(direction: Column) -> Column:
-        passed = Window.partitionBy("family").orderBy(direction)
-        passed = passed.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("product_name", ignorenulls=True).over(passed)
-
-    nearest = F.array("product_name", next_product(F.asc("step")), next_product(F.desc("step")))
-    ladder = asked.select(*rung).distinct().join(stocked, rung, "full")
-    ladder = materialize(ladder.select(*rung, F.array_compact(nearest).alias("names")))
-    pairs = asked.join(ladder, rung).select("asin", F.explode("names").alias("product_name"))
-    return pairs.distinct()
-
-
-def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Listings and the products they may be, with the `FEATURES` and, if known, `same_code`."""
-    listings = materialize(_without_sales_talk(listings, products))
-    pairs = (
-        _nearest_in_price(listings, products)
-        .join(listings.withColumnRenamed("words", "title_words"), "asin")
-        .join(products.withColumnRenamed("words", "name_words"), "product_name")
+    sides = side_by_side(
+        listings.sparkSession,
+        lambda: in_families(listings, of_titles, "title_words"),
+        lambda: in_families(products, of_names, "name_words"),
     )
+    pairs = tiled_join(*sides, ["family"]).drop("family")
     shared = F.size(F.array_intersect("title_words", "name_words"))
     gaps = {
         "price": F.log("listing_price") - F.log("store_price"),
@@ -153,7 +164,7 @@ def candidate_pairs(listings: DataFrame, products: DataFrame) -> DataFrame:
     }
     return pairs.withColumns(
         {
-            "same_code": F.col("listing_code") == F.col("store_code"),
+            "same_code": _same_code(),
             "similarity": shared / F.size(F.array_union("title_words", "name_words")),
             "name_covered": shared / F.size("name_words"),
             **{f"{name}_gap": F.sqrt(F.least(gap, F.lit(1.0))) for name, gap in scaled.items()},
@@ -169,12 +180,10 @@ def learned_matches(candidates: DataFrame, model: LogisticModel) -> DataFrame:
 
 
 def code_matches(listings: DataFrame, products: DataFrame) -> DataFrame:
-    """Each listing with the product of its model code, under the name observed most often."""
-    coded = products.where(present("store_code"))
-    by_code = first_per_group(coded, ["store_code"], _most_observed_first())
-    return listings.drop("words").join(
-        materialize(by_code.drop("words")), F.col("listing_code") == F.col("store_code")
-    )
+    """The listings whose codes all identify one product, with that product."""
+    by_code = products.drop("words").withColumn("code", F.explode("store_codes"))
+    asking = listings.drop("words").withColumn("code", F.get("listing_codes", 0))
+    return asking.join(by_code, "code").where(_same_code())
 
 
 def _quality(learned: DataFrame, by_code: DataFrame) -> ResolutionQuality:
@@ -187,24 +196,28 @@ def _quality(learned: DataFrame, by_code: DataFrame) -> ResolutionQuality:
 
 
 def resolve_listings(
-    listings: DataFrame, staged: DataFrame, tracked: DataFrame, model_table: Table
+    listings: DataFrame,
+    staged: DataFrame,
+    tracked: DataFrame,
+    model_table: Table,
+    max_labelled_listings: int = MAX_LABELLED_LISTINGS,
 ) -> tuple[DataFrame, ResolutionQuality]:
     """One row per listing with its store product, if any, and how their prices compare.
 
     `matched_by` is `model_code` or `learned`, and `price_gap_pct` is how much dearer the listing
-    typically is. The trained model is stored in `model_table`.
+    typically is. The model is trained and measured on the pairs of about `max_labelled_listings` at
+    most, and stored in `model_table`. It then scores every candidate of every undecided listing.
     """
-    listings, products = side_by_side(
-        staged.sparkSession,
-        lambda: materialize(listing_profiles(listings)),
-        lambda: materialize(product_profiles(staged, tracked)),
-    )
-    candidates = materialize(candidate_pairs(listings, products))
-    by_code = code_matches(listings, products)
-
-    # Held out by code, so that no product is on both sides of the split.
-    held_out = F.pmod(F.xxhash64("listing_code"), F.lit(HELD_OUT_ONE_IN)) == 0
-    labelled = candidates.where(present("same_code"))
+    products = materialize(product_profiles(staged, tracked))
+    listings = materialize(listing_profiles(listings, products))
+    candidates = candidate_pairs(listings, products)
+    by_code = materialize(code_matches(listings, products))
+
+    # Drawn by code, so that no product is on both sides of the split.
+    draw, stride = F.xxhash64("listing_codes"), 1 + listings.count() // max_labelled_listings
+    held_out = F.pmod(draw, F.lit(stride * HELD_OUT_ONE_IN)) == 0
+    drawn = candidates.where(present("same_code") & (F.pmod(draw, F.lit(stride)) == 0))
+    labelled = materialize(drawn.distinct())
     model = LogisticModel.fit(labelled.where(~held_out), FEATURES, "same_code")
     model.save(model_table)
     quality = _quality(learned_matches(labelled.where(held_out), model), by_code.where(held_out))

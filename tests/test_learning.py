@@ -210,20 +210,30 @@ def test_listings_stripped_of_their_code_still_find_their_product(spark, medium_
     assert quality.precision > 0.9 and quality.recall > 0.85
 
 
-def test_variants_of_one_name_give_each_listing_few_candidates(spark):
-    prices = [round(10 * 1.002**number, 2) for number in range(2_000)]
-    products = [
-        observation(1, price, product_name=f"Phone Case PC{number:05d}")
-        for number, price in enumerate(prices)
+def test_the_best_of_all_variants_of_one_name_wins(spark):
+    offers = [
+        {"price": 9.99 + n // 8, "rating": 3 + n % 8 / 16, "review_count": 50 + 3 * n}
+        for n in range(40)
     ]
-    listings = [
-        {"asin": f"{number:05d}", "title": "Phone Case - new", "price": price}
-        for number, price in enumerate(prices)
-    ]
-    pairs = resolution.candidate_pairs(
-        resolution.listing_profiles(frame(spark, "scraped_listings", listings)),
-        resolution.product_profiles(staged(spark, *products), frame(spark, "tracked_products", [])),
-    )
-    found = rows_of(pairs.select("asin", "product_name"))
-    assert len(found) <= 3 * len(listings)
-    assert sum(name.endswith(asin) for asin, name in found) == len(listings)
+    stocked = [observation(1, product_name=f"Case PC{n:05d}", **o) for n, o in enumerate(offers)]
+    listed = [{"asin": f"{n:05d}", "title": "Case - new", **o} for n, o in enumerate(offers)]
+    untracked = frame(spark, "tracked_products", [])
+    products = resolution.product_profiles(staged(spark, *stocked), untracked)
+    listings = resolution.listing_profiles(frame(spark, "scraped_listings", listed), products)
+    pairs = resolution.candidate_pairs(listings, products)
+    everything = [(one["asin"], other["product_name"]) for one in listed for other in stocked]
+    assert_rows(pairs.select("asin", "product_name").distinct(), everything)
+
+    model = LogisticModel(2.0, {"price_gap": -3.0, "rating_gap": -2.0, "reviews_gap": -1.0})
+    best = resolution.learned_matches(pairs, model).select("asin", "product_name")
+    assert_rows(best, [(f"{n:05d}", f"Case PC{n:05d}") for n in range(40)])
+
+
+def test_only_codes_of_one_product_settle_a_listing(spark):
+    names = ["Acme Phone 128GB QS50063 USB30", "Zeta Stick 128GB ZT11111 USB30", "Lamp 1000W"]
+    titles = [names[1], "Stick USB30", "Heater 1000W", "QS50063 or ZT11111", "XX999 fits QS50063"]
+    stocked = staged(spark, *(observation(1, 12.0, product_name=name) for name in names))
+    listed = frame(spark, "scraped_listings", [{"asin": text, "title": text} for text in titles])
+    products = resolution.product_profiles(stocked, frame(spark, "tracked_products", []))
+    matches = resolution.code_matches(resolution.listing_profiles(listed, products), products)
+    assert_rows(matches.select("title", "product_name"), [(names[1], names[1])])
