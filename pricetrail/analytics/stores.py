@@ -1,16 +1,16 @@
 """Comparing stores: on single products, and overall although their ranges differ."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.errors import NotConvergedError
 from pricetrail.functions.amounts import exact_mean
 from pricetrail.models.staging import offers, present
 from pricetrail.operators.joins import with_group_aggregates
 from pricetrail.sources.workspace import materialize
 
-# Up to this many stores, their equations are gathered into one small matrix.
-MAX_MATRIX_STORES = 64
+# Stores that share many products need about ten steps, a bare chain of them one for each store.
+MAX_STEPS = 1_000
 RELATIVE_TOLERANCE = 1e-11
 
 
@@ -34,49 +34,20 @@ def daily_spreads(staged: DataFrame) -> DataFrame:
     )
 
 
-def price_levels(staged: DataFrame, max_matrix_stores: int = MAX_MATRIX_STORES) -> DataFrame:
+def price_levels(staged: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """How expensive each store is for the same goods, where 100 is the geometric average.
 
     This is the least-squares fit of log price = product effect + store effect. Subtracting each
     product's mean removes the product effects and leaves one linear equation per store. Of their
-    solutions, the shortest is taken, in which every connected group of stores averages zero.
+    solutions, the shortest is taken, in which every connected group of stores averages zero. Each
+    step towards it reads the pairs of product and store. The job fails if `max_steps` don't do.
     """
     priced = staged.where(present("product_id", "source") & (F.col("price") > 0))
     pairs = priced.groupBy("product_id", "source").agg(F.avg(F.log("price")).alias("value"))
-    pairs = materialize(pairs)
-    stores = pairs.select("source").distinct().take(max_matrix_stores + 1)
-    if len(stores) <= max_matrix_stores:
-        effects = _solve_directly(pairs, sorted(store for (store,) in stores))
-    else:
-        effects = _solve_iteratively(pairs)
+    effects = _solve(materialize(pairs), max_steps)
     return effects.select("source", "product_count", (100 * F.exp("effect")).alias("price_level"))
 
 
-def _solve_directly(pairs: DataFrame, stores: list[str]) -> DataFrame:
-    """Sum the stores' equations in one pass. A product's window has at most one row per store."""
-    product = Window.partitionBy("product_id")
-    shared = [F.sum(F.array_contains("sellers", s).cast("int") / F.size("sellers")) for s in stores]
-    equations = (
-        pairs.withColumns(
-            {
-                "sellers": F.collect_list("source").over(product),
-                "excess": F.col("value") - F.avg("value").over(product),
-            }
-        )
-        .groupBy("source")
-        .agg(F.count("*"), F.sum("excess"), *shared)
-        .collect()
-    )
-    equations.sort()
-    numbers = np.array([row[2:] for row in equations]).reshape(len(stores), len(stores) + 1)
-    excess, links = numbers[:, 0], numbers[:, 1:]
-    np.fill_diagonal(links, 0)
-    effects = np.linalg.lstsq(np.diag(links.sum(axis=1)) - links, excess, rcond=1e-13)[0]
-    solved = [(*row[:2], float(effect)) for row, effect in zip(equations, effects, strict=True)]
-    schema = "source string, product_count bigint, effect double"
-    return pairs.sparkSession.createDataFrame(solved, schema)
-
-
 def _excess_per_store(pairs: DataFrame) -> DataFrame:
     """Per store, the sum of `value` above the mean value of each product it sells."""
     centred = with_group_aggregates(pairs, ["product_id"], F.avg("value").alias("mean"))
@@ -86,11 +57,11 @@ def _excess_per_store(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _solve_iteratively(pairs: DataFrame) -> DataFrame:
+def _solve(pairs: DataFrame, max_steps: int) -> DataFrame:
     """Conjugate gradients with one distributed row per store, for any number of stores."""
 
     def total(rows: DataFrame, term: Column) -> float:
-        return rows.agg(F.sum(term)).first()[0]
+        return rows.agg(F.sum(term)).first()[0] or 0.0
 
     residual, direction, excess = F.col("residual"), F.col("direction"), F.col("excess")
     start = {"effect": F.lit(0.0), "residual": excess, "direction": excess}
@@ -99,7 +70,10 @@ def _solve_iteratively(pairs: DataFrame) -> DataFrame:
     # Below this error only the rounding of the sums is left, which no step can reduce.
     noise = total(state, F.pow(F.col("product_count") * 1e-13, 2))
     enough = max(error * RELATIVE_TOLERANCE**2, noise)
-    while error > enough:
+    steps = 0
+    while not error <= enough:
+        if (steps := steps + 1) > max_steps:
+            raise NotConvergedError(f"The stores' price levels didn't settle in {max_steps} steps.")
         moved = pairs.drop("value").join(state.select("source", direction.alias("value")), "source")
         state = state.drop("excess", "product_count").join(_excess_per_store(moved), "source")
         state = materialize(state)

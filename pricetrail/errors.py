@@ -19,3 +19,7 @@ class VerificationError(PricetrailError):
 
 class ConcurrentWriteError(PricetrailError):
     """Another job changed the same stored table first."""
+
+
+class NotConvergedError(PricetrailError):
+    """An iterative fit used up its steps before it reached the required accuracy."""

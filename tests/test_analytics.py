@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from pricetrail.analytics import estimates, queries, stores
+from pricetrail.errors import NotConvergedError
 from pricetrail.models.queries import stg_products
 from pricetrail.quality.queries import raw_sample
 from pricetrail.sources.tables import Table
@@ -128,8 +129,7 @@ def test_price_levels(spark, data_dirs):
     check_everywhere(spark, data_dirs, check)
 
 
-@pytest.mark.parametrize("max_matrix_stores", [64, 1])
-def test_price_levels_of_chained_separate_and_lone_stores(spark, max_matrix_stores):
+def test_price_levels_of_chained_separate_and_lone_stores(spark):
     rng = random.Random(4)
     ranges = ["ab", "bc", "cd", "abc", "xy", "z"] * 4
     rows = [
@@ -138,4 +138,17 @@ def test_price_levels_of_chained_separate_and_lone_stores(spark, max_matrix_stor
         for store in sellers
     ]
     observed = staged(spark, *rows)
-    assert_rows(stores.price_levels(observed, max_matrix_stores), dense_price_levels(observed))
+    assert_rows(stores.price_levels(observed), dense_price_levels(observed))
+    with pytest.raises(NotConvergedError):
+        stores.price_levels(observed, max_steps=1)
+
+
+def test_price_levels_of_a_hundred_stores(spark):
+    rng = random.Random(5)
+    rows = [
+        observation(1, rng.uniform(5, 9), product_id=str(product), source=str(store))
+        for product in range(20)
+        for store in rng.sample(range(100), 90)
+    ]
+    observed = staged(spark, *rows)
+    assert_rows(stores.price_levels(observed), dense_price_levels(observed))
