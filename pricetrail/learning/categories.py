@@ -8,7 +8,7 @@ in memory, and scoring costs the same however many categories there are.
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import words
@@ -28,11 +28,6 @@ HELD_OUT_DIGITS = ("0", "1", "2")
 FULL_VOTE = 10**12
 
 
-def _voters(text: str) -> Column:
-    """A text's words and the empty word, which names the largest category as a last resort."""
-    return F.explode(F.array_append(words(F.col(text)), "")).alias("word")
-
-
 def labelled_names(tracked: DataFrame) -> DataFrame:
     """Each distinct name as `product_text`, with its least category and `origin` in the split."""
     origin = (
@@ -49,12 +44,16 @@ def labelled_names(tracked: DataFrame) -> DataFrame:
 
 
 def learn_votes(training: DataFrame) -> DataFrame:
-    """The model: `(word, predicted_category, vote)` from `product_text` and `actual_category`."""
-    uses = training.select(_voters("product_text"), "actual_category")
+    """The model: `(word, predicted_category, vote)` from `product_text` and `actual_category`.
+
+    The row without a word names the largest category, for texts of which no word is known.
+    """
+    voters = F.array_append(words(F.col("product_text")), F.lit(None).cast("string"))
+    uses = training.select(F.explode(voters).alias("word"), "actual_category")
     uses = uses.groupBy("word", "actual_category").count()
     favourite = F.min(F.struct(-F.col("count"), "actual_category"))["actual_category"]
     share = F.max("count") / (F.sum("count") + 1)
-    vote = F.when(F.col("word") == "", 0).otherwise(F.ceil(share * share * FULL_VOTE))
+    vote = F.when(F.isnull("word"), 0).otherwise(F.ceil(share * share * FULL_VOTE))
     return uses.groupBy("word").agg(favourite.alias("predicted_category"), vote.alias("vote"))
 
 
@@ -63,13 +62,15 @@ def predict_categories(texts: DataFrame, votes: DataFrame) -> DataFrame:
     keyed = texts.withColumn("text_id", F.unhex(F.md5(F.lower("product_text"))))
     ballots = keyed.select("text_id", F.lower("product_text").alias("text")).distinct()
     tally = (
-        ballots.select("text_id", _voters("text"))
+        ballots.select("text_id", F.explode(words(F.col("text"))).alias("word"))
         .join(votes, "word")
         .groupBy("text_id", "predicted_category")
         .agg(F.sum("vote").alias("votes"))
     )
     winners = first_per_group(tally, ["text_id"], [F.desc("votes"), F.asc("predicted_category")])
-    return keyed.join(winners, "text_id", "left").select(*texts.columns, "predicted_category")
+    largest = votes.where(F.isnull("word")).select("predicted_category").scalar()
+    predicted = F.coalesce("predicted_category", largest).alias("predicted_category")
+    return keyed.join(winners, "text_id", "left").select(*texts.columns, predicted)
 
 
 def texts_to_categorize(names: DataFrame, listings: DataFrame) -> DataFrame:
