@@ -69,12 +69,15 @@ def weekly_top_drops(history: DataFrame, count: int = TOP_DROPS) -> DataFrame:
 def discount_claims(staged: DataFrame, lookback_days: int = CLAIM_LOOKBACK_DAYS) -> DataFrame:
     """Per store, how many of its advertised discounts were real reductions.
 
-    A claim is a product and day with a price below the base price, and with earlier prices in the
-    lookback to judge it by. It is real if the day's lowest price undercuts all of those. Its base
-    is unfounded if none of them reached the day's lowest advertised base price.
+    A claim is a product and day with a price below the base price. It is real if the day's lowest
+    price undercuts all of the store's prices in the lookback, and unjudged if there are none. Its
+    base is unfounded if the store has offered the product before, however long ago, but never for
+    as much as the day's lowest advertised base price. A store without claims has zeros.
     """
     offer = Window.partitionBy("source", "product_id").orderBy("day")
     lookback = offer.rangeBetween(-lookback_days, -1)
+    ever = offer.rowsBetween(Window.unboundedPreceding, -1)
+    is_claim = present("base")
     return (
         offers(staged)
         .groupBy("source", "product_id", F.unix_date("price_date").alias("day"))
@@ -86,14 +89,14 @@ def discount_claims(staged: DataFrame, lookback_days: int = CLAIM_LOOKBACK_DAYS)
         .withColumns(
             {
                 "is_real": F.col("low") < F.min("low").over(lookback),
-                "is_unfounded": F.col("base") > F.max("high").over(lookback),
+                "is_unfounded": F.col("base") > F.max("high").over(ever),
             }
         )
-        .where(present("is_unfounded"))
         .groupBy("source")
         .agg(
-            F.count("*").alias("claims"),
-            F.count_if("is_real").alias("real_reductions"),
+            F.count_if(is_claim).alias("claims"),
+            F.count_if(is_claim & F.isnull("is_real")).alias("unjudged_claims"),
+            F.count_if(is_claim & F.col("is_real")).alias("real_reductions"),
             F.count_if("is_unfounded").alias("unfounded_base_prices"),
         )
     )
