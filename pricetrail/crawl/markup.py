@@ -6,6 +6,7 @@ is nested in it. Cleaning, typing and validating the text are column expressions
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -71,32 +72,50 @@ def _read_tag(tag: str) -> tuple[str, bool, bool, frozenset[str], dict[str, str]
 
 
 def _locate_cards(tags: list[str | None], read_tag: Callable[[str], tuple]) -> list[_Element]:
-    """Follow the nesting. An end tag also ends what is open inside it; a stray one is ignored."""
+    """Follow the nesting. An end tag also ends what is open inside it; a stray one is ignored.
+
+    Cards and headings queue for the selectors they need and leave each queue once, so the time is
+    linear in the tags however many of them stay open.
+    """
     cards: list[_Element] = []
-    open_names: list[str] = []
-    watched: list[tuple[int, _Element]] = []
+    open_elements: list[tuple[str, _Element | None]] = []
+    open_names: dict[str, int] = defaultdict(int)
+    waiting: dict[str, list[_Element]] = defaultdict(list)
     for place, tag in enumerate(tags, start=1):
         if tag is None:
             continue
         name, opens, ends, selectors, attributes = read_tag(tag)
         if opens:
+            element = None
             if selectors:
                 element = _Element(attributes, place)
-                for _, ancestor in watched:
-                    for selector in selectors:
-                        ancestor.first.setdefault(selector, element)
-                watched.append((len(open_names), element))
+                _match(element, selectors, waiting)
                 if CARD in selectors:
                     cards.append(element)
-            open_names.append(name)
-        if ends and name in open_names:
-            while open_names.pop() != name:
-                pass
-            while watched and watched[-1][0] >= len(open_names):
-                watched.pop()[1].end = place
+            open_elements.append((name, element))
+            open_names[name] += 1
+        while ends and open_names[name]:
+            closed, element = open_elements.pop()
+            open_names[closed] -= 1
+            ends = closed != name
+            if element:
+                element.end = place
     return cards
 
 
+def _match(element: _Element, selectors: frozenset[str], waiting: dict[str, list]) -> None:
+    """Give a new element to the open ones that wait for its like, and queue it for its parts."""
+    for selector in selectors:
+        for earlier in waiting.pop(selector, ()):
+            if earlier.end is None:
+                earlier.first[selector] = element
+    if CARD in selectors:
+        for part in _WANTED:
+            waiting[part].append(element)
+    elif not selectors.isdisjoint(HEADINGS):
+        waiting["a"].append(element)
+
+
 def _card_fields(card: _Element, texts: list[str]) -> Card:
     def text_of(element: _Element | None) -> str | None:
         return element and "".join(map(_decode, texts[element.start : element.end]))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.crawl.cards import extract_cards, records
+from pricetrail.operators.joins import maybe_among
 from pricetrail.schemas import LISTING_COLUMNS, LISTINGS
 from pricetrail.sources.csv_files import read_written_csv, write_csv
 from pricetrail.sources.versions import current_folder, replacing
@@ -27,6 +28,15 @@ class SearchReport:
     records: int
 
 
+def one_search(spark: SparkSession, term: str, max_pages: int | None = None) -> DataFrame:
+    """A list of search terms with just this one."""
+    return spark.range(1, numPartitions=1).select(
+        F.col("id").alias("term_id"),
+        F.lit(term).alias("search_term"),
+        F.lit(max_pages).cast("int").alias("max_pages"),
+    )
+
+
 def request_urls(terms: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
     """One row per term and result page to request. Spaces become '+'; nothing else is escaped."""
     last_page = F.coalesce("max_pages", F.lit(DEFAULT_MAX_PAGES))
@@ -87,14 +97,16 @@ def export_searches(
 ) -> SearchReport:
     """Save as CSV the records on the latest stored page of every url that `terms` ask for.
 
-    Pages are chosen by their ids first, so only the chosen ones are parsed.
+    Pages are chosen by their ids first. A Bloom filter of those thins the scan, so few other pages
+    are parsed, and the exact choice is made on the records. No page is ever shuffled.
     """
     spark = pages.sparkSession
     urls = _by_url(request_urls(terms, search_url), pages).where(F.col("request_count") > 0)
     with scratch_scope(), replacing(spark, path) as folder:
         chosen = materialize(urls.select("last_success.page_id"))
-        cards = extract_cards(pages.join(chosen, "page_id", "left_semi"))
-        write_csv(records(cards).select(*LISTING_COLUMNS), folder)
+        likely = pages.where(maybe_among(F.col("page_id"), chosen))
+        found = materialize(records(extract_cards(likely)))
+        write_csv(found.join(chosen, "page_id", "left_semi").select(*LISTING_COLUMNS), folder)
         requested, usable = chosen.agg(F.count("*"), F.count("page_id")).first()
         saved = read_written_csv(spark, folder, LISTINGS).count()
     report = SearchReport(requested, requested - usable, saved)
