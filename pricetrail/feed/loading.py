@@ -15,12 +15,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load read and where it went."""
+    """What a load read and where it went.
+
+    Two stray quotes with no other between them make one legal record of all those lines. That shows
+    in `lines_read`, the physical lines of all records, and in `longest_record`, also in lines.
+    """
 
     records_read: int
     rows_stored: int
     rows_quarantined: int
     columns: list[str]
+    lines_read: int
+    longest_record: int
 
 
 @dataclass(frozen=True)
@@ -39,11 +45,12 @@ def store_records(
 
     The raw table is published last, so its new state implies a complete quarantine.
     """
-    read, faulty = checked.agg(F.count("*"), F.count("reason")).first()
+    sizes = (F.zeroifnull(measure("line_count")) for measure in (F.sum, F.max))
+    read, faulty, *lines = checked.agg(F.count("*"), F.count("reason"), *sizes).first()
     observations = accepted(checked)
     quarantine.replace(rejected(checked), batch, expected_rows=faulty)
     raw.replace(observations, batch, expected_rows=read - faulty)
-    report = LoadReport(read, read - faulty, faulty, observations.columns)
+    report = LoadReport(read, read - faulty, faulty, observations.columns, *lines)
     log.info("Loaded %s: %s", raw.path, report)
     return report
 

@@ -62,6 +62,7 @@ def check_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
     are padded, and empty lines are no records. The result has `QUARANTINE_COLUMNS` and the nine
     observation columns. `reason` is the first of `malformed` (broken quoting, or more fields than
     the header), `bad_number` and `bad_time`; it and `line` are null for a sound record.
+    `line_count` is the number of physical lines that the record takes.
     """
     if headers is None:
         headers = materialize(lines.where(F.col("line_no") == 1).select("file_id", "line"))
@@ -87,6 +88,7 @@ def check_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFra
         "line_no",
         "IF(reason IS NULL, NULL, line) AS line",
         "reason",
+        r"1 + octet_length(line) - octet_length(replace(line, '\n')) AS line_count",
         *(f"typed_{name} AS {name}" if name in _NUMBERS else name for name in OBSERVATION_COLUMNS),
     )
 

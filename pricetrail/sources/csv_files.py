@@ -34,6 +34,7 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|[^",\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LEAVES_RECORD_OPEN = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
 _ENDS_OPEN_RECORD = rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z'
+_KEEPS_RECORD_OPEN = rf'\A{_IN_QUOTES}(?:",(?:{_FIELD},)*+"{_IN_QUOTES})?\z'
 _RECORD_ON_DISK = re.compile(rf"{_RECORD}\r?")
 
 
@@ -90,11 +91,13 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     spark, line = text.sparkSession, F.col("line")
     # Only a line with an odd number of quotes can enter or leave a quoted field.
     is_odd = F.expr(_has_odd_quotes_sql("line"))
+    # Another line that no quoted field could hold rules out any record across it: it does neither.
+    is_barrier = line.contains('"') & ~line.rlike(_KEEPS_RECORD_OPEN)
     lines = text.withColumns(
         {
             "serial": F.monotonically_increasing_id(),
-            "opens": F.when(is_odd, line.rlike(_LEAVES_RECORD_OPEN)),
-            "ends": F.when(is_odd, line.rlike(_ENDS_OPEN_RECORD)),
+            "opens": F.when(is_odd, line.rlike(_LEAVES_RECORD_OPEN)).when(is_barrier, False),
+            "ends": F.when(is_odd, line.rlike(_ENDS_OPEN_RECORD)).when(is_barrier, False),
         }
     )
     # Both scans must split the files alike, even if executors come or go in between.
@@ -129,7 +132,8 @@ def _without_return(lines: DataFrame) -> DataFrame:
 def _plan_segments(lines: DataFrame) -> DataFrame:
     """Per file split: its segment, which of the file's lines it holds, and any header.
 
-    Two splits share a segment if the nearest odd lines on both sides could belong to one record.
+    Two splits share a segment if the nearest odd lines on both sides could belong to one record,
+    with no barrier between them.
     """
     splits = lines.groupBy("file_id", "split").agg(
         F.expr("count(*) AS lines"),
@@ -177,16 +181,19 @@ def _find_records(lines: pa.Table) -> tuple[dict[range, str], int]:
     """The multi-line records by the rows they cover, and the row from which one may be open."""
     segment = lines["segment"].to_numpy()
     opens, ends = (lines[flag].fill_null(False).to_numpy() for flag in ("opens", "ends"))
+    # A record lies within one segment and between two barriers.
+    is_barrier = lines["opens"].is_valid().to_numpy() & ~opens & ~ends
+    stretch = np.cumsum(is_barrier | (segment != np.roll(segment, 1)))
     records, start = {}, None
     for row in np.flatnonzero(opens | ends).tolist():
-        if start is not None and ends[row] and segment[start] == segment[row]:
+        if start is not None and ends[row] and stretch[start] == stretch[row]:
             pieces = lines["line"][start : row + 1].cast(pa.binary()).to_pylist()
             text = b"\n".join(pieces).decode(errors="replace")
             if _RECORD_ON_DISK.fullmatch(text):
                 records[range(start, row + 1)], start = text, None
                 continue
         start = row if opens[row] else None
-    is_open = start is not None and segment[start] == segment[-1]
+    is_open = start is not None and stretch[start] == stretch[-1]
     return records, start if is_open else len(lines)
 
 
