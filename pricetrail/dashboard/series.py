@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.times import midnight_of
 from pricetrail.models.staging import present
-from pricetrail.operators.joins import with_key_in
+from pricetrail.operators.joins import tiled_join, with_key_in
 from pricetrail.operators.ordered import ascending, number_within, so_far, text_chunk
 from pricetrail.sources.sorted_files import write_sorted
-from pricetrail.sources.workspace import scratch_path
+from pricetrail.sources.workspace import materialize, scratch_path
 
 PRESELECTED = 3
 
@@ -42,6 +42,12 @@ def price_series(history: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def series_in_time_order(history: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`price_series` as a chart draws it: name by name, from the first day to the last."""
+    order = ascending("product_name", "price_time", "product_id", "category")
+    return price_series(history, names).orderBy(*order)
+
+
 def _selected_names(selections: DataFrame) -> DataFrame:
     name = F.explode(F.array_distinct("product_names")).alias("product_name")
     return selections.select("selection_id", "selected_at", name).where(present("product_name"))
@@ -50,7 +56,8 @@ def _selected_names(selections: DataFrame) -> DataFrame:
 def selection_series(history: DataFrame, selections: DataFrame) -> DataFrame:
     """The price series of every name in every selection, with points numbered in time order.
 
-    Each name's series is numbered once, however many selections share it.
+    Each name's series is numbered once, however many selections share it. A popular name's
+    selections and points are then paired in tiles, so that no one task produces them all.
     """
     chosen = _selected_names(selections).drop("selected_at")
     points = number_within(
@@ -60,9 +67,9 @@ def selection_series(history: DataFrame, selections: DataFrame) -> DataFrame:
         order=ascending("price_date", "product_id", "category"),
         name="point_no",
     )
-    return chosen.join(points, "product_name").select(
-        "selection_id", "product_name", "point_no", "product_id", "price_date", "avg_price"
-    )
+    point = ("product_name", "point_no", "product_id", "price_date", "avg_price")
+    pairs = tiled_join(chosen, materialize(points.select(*point)), ["product_name"])
+    return pairs.select("selection_id", *point)
 
 
 def prices_when_selected(staged: DataFrame, selections: DataFrame) -> DataFrame:
