@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import quotient_sql, units
+from pricetrail.functions.amounts import mean_sql, totals, totals_sql
 from pricetrail.functions.times import date_of, monday_of
 from pricetrail.models.staging import offers, present
 from pricetrail.operators.ordered import so_far
@@ -49,8 +49,7 @@ def discount_totals(staged: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("observations"),
             F.count_if(F.col("discount_pct") > 0).alias("discounted"),
-            F.sum(units("discount_pct")).alias("discount_units"),
-            F.count("discount_pct").alias("discounts"),
+            *totals("discount_pct"),
             F.max("discount_pct").alias("deepest"),
         )
     )
@@ -65,7 +64,7 @@ def discount_totals(staged: DataFrame) -> DataFrame:
     measures = {
         "observation_count": F.sum("observations"),
         "discounted_count": F.sum("discounted"),
-        "avg_discount_pct": F.expr(quotient_sql("sum(discount_units)", "sum(discounts)")),
+        "avg_discount_pct": F.expr(mean_sql(*(f"sum({n})" for n in totals_sql("discount_pct")))),
         "max_discount_pct": F.max("deepest"),
     }
     return (

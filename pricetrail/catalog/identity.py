@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import units
-from pricetrail.models.history import CHANGE_STEPS, COMPARISON_COLUMNS, add_columns
+from pricetrail.functions.amounts import totals
+from pricetrail.models.history import CHANGE_STEPS, COMPARISON_COLUMNS, PRICE_TOTAL, add_columns
 from pricetrail.models.staging import identified, present
 from pricetrail.operators.components import component_roots
 from pricetrail.operators.joins import with_group_aggregates
@@ -35,22 +35,14 @@ def identity_groups(rows: DataFrame) -> DataFrame:
 
 def stitched_history(staged: DataFrame, groups: DataFrame) -> DataFrame:
     """A daily price history per identity group, with the exact means of the plain history."""
-    per_id = (
-        identified(staged)
-        .groupBy("product_id", "price_date")
-        .agg(F.sum(units("price")).alias("price_units"), F.count("price").alias("price_count"))
-    )
+    per_id = identified(staged).groupBy("product_id", "price_date").agg(*totals("price"))
     per_group = (
         per_id.join(groups, "product_id")
         .groupBy("group_id", "price_date")
-        .agg(
-            F.count("*").alias("id_count"),
-            F.sum("price_units").alias("price_units"),
-            F.sum("price_count").alias("price_count"),
-        )
+        .agg(F.count("*").alias("id_count"), *(F.sum(name).alias(name) for name in PRICE_TOTAL))
     )
     by_date = "OVER (PARTITION BY group_id ORDER BY price_date)"
-    link = tuple(f"lag(price_{part}) {by_date} AS _previous_{part}" for part in ("units", "count"))
+    link = tuple(f"lag({name}) {by_date} AS _previous_{name}" for name in PRICE_TOTAL)
     return add_columns(per_group, (link, *CHANGE_STEPS)).select(
         "group_id", "price_date", "id_count", "avg_price", *COMPARISON_COLUMNS
     )

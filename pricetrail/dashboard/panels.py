@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import mean_from, money_text, stable_sum, to_cents
+from pricetrail.functions.amounts import mean_from, money_text, stable_sums, to_cents
 from pricetrail.functions.times import midnight_of
 from pricetrail.models.history import price_drops
 from pricetrail.operators.ordered import ascending, top
@@ -25,6 +25,7 @@ CATEGORY_HEADINGS = {
     "highest_price": "Highest",
     "product_count": "Products",
 }
+CATEGORY_MEAN_PARTS = ("price_sum", "price_excess", "priced_rows")
 
 
 def key_figures(history: DataFrame) -> DataFrame:
@@ -33,12 +34,12 @@ def key_figures(history: DataFrame) -> DataFrame:
     A product is a pair of name and category, and null counts as a name and as a category. Rolling
     up by product and then by category yields both distinct counts in the same pass as the drops.
     """
-    drop = F.when(F.col("price_change") < 0, -F.col("price_change"))
-    carried = (F.sum("drops").alias("drops"), F.sum("dropped").alias("dropped"))
-    mean_drop = mean_from(F.col("dropped"), F.col("drops"))
+    drop = "IF(price_change < 0, -price_change, NULL)"
+    carried = [F.sum(name).alias(name) for name in ("drops", "drop_sum", "drop_excess")]
+    mean_drop = mean_from("drop", "drops")
     return (
         history.groupBy("category", "product_name")
-        .agg(F.count(drop).alias("drops"), stable_sum(drop).alias("dropped"))
+        .agg(F.expr(f"count({drop}) AS drops"), *stable_sums(drop, "drop"))
         .groupBy("category")
         .agg(F.count("*").alias("products"), *carried)
         .agg(F.count("*").alias("categories"), F.sum("products").alias("products"), *carried)
@@ -77,7 +78,7 @@ def drop_table(drops: DataFrame) -> DataFrame:
 def category_totals(history: DataFrame) -> DataFrame:
     """The sums, counts and extremes behind `category_stats`, which a stream can keep current."""
     products = history.groupBy("category", "product_id").agg(
-        stable_sum(F.col("avg_price")).alias("price_sum"),
+        *stable_sums("avg_price", "price"),
         F.count("avg_price").alias("priced_rows"),
         F.min("min_price").alias("lowest_price"),
         F.max("max_price").alias("highest_price"),
@@ -89,8 +90,7 @@ def category_totals(history: DataFrame) -> DataFrame:
 def combine_category_totals(parts: DataFrame) -> DataFrame:
     """Add up rows of `category_totals`."""
     return parts.groupBy("category").agg(
-        F.sum("price_sum").alias("price_sum"),
-        F.sum("priced_rows").alias("priced_rows"),
+        *(F.sum(name).alias(name) for name in CATEGORY_MEAN_PARTS),
         F.min("lowest_price").alias("lowest_price"),
         F.max("highest_price").alias("highest_price"),
         F.sum("product_count").alias("product_count"),
@@ -99,7 +99,7 @@ def combine_category_totals(parts: DataFrame) -> DataFrame:
 
 def with_category_mean(totals: DataFrame) -> DataFrame:
     """`category_totals` with `avg_price`."""
-    return totals.withColumn("avg_price", mean_from(F.col("price_sum"), F.col("priced_rows")))
+    return totals.withColumn("avg_price", mean_from("price", "priced_rows"))
 
 
 def category_stats(history: DataFrame) -> DataFrame:

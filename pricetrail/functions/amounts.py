@@ -3,17 +3,22 @@
 Adding doubles depends on their order, and one wrong bit turns an unchanged price into a drop.
 So prices are summed as whole ten-thousandths ("units"), a mean is kept as its sum and count, and
 the division comes last. Equal fractions then give equal doubles, which can be compared safely.
+
+An absurd amount would overflow those exact sums. They take it only up to `EXACT_LIMIT`, and the
+rest, its "excess", is summed beside them as a double, which is null for all ordinary data.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNITS_PER_ONE = 10_000
 STABLE_DECIMAL = "decimal(38, 12)"
+EXACT_LIMIT = 1e18
 
 _EXACT_IN_DOUBLE = 2**53
-# The exponent is limited because casting 1e-99999999 to a decimal would stall its task.
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def finite_sql(number: str) -> str:
@@ -21,15 +26,26 @@ def finite_sql(number: str) -> str:
     return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
 
 
+def _limited_sql(number: str) -> str:
+    return f"IF(abs({number}) > {EXACT_LIMIT}, signum({number}) * {EXACT_LIMIT}, {number})"
+
+
+def excess_sql(number: str) -> str:
+    """The part of a number beyond `EXACT_LIMIT`, or null if there is none."""
+    return f"IF(abs({number}) > {EXACT_LIMIT}, {number} - signum({number}) * {EXACT_LIMIT}, NULL)"
+
+
 def units_sql(number: str) -> str:
-    """The number in whole units, halves away from zero, in a type whose sums can't overflow."""
-    scaled = f"{number} * {UNITS_PER_ONE} + signum({number}) * 0.5D"
+    """The number less its excess in whole units, halves away from zero. Sums can't overflow."""
+    half = f"signum({number}) * 0.5D"
     # Casting a double straight to a decimal goes through text, so that is only the fallback.
-    return f"coalesce(try_cast({scaled} AS BIGINT), CAST({scaled} AS DECIMAL(38, 0)))"
+    return (
+        f"coalesce(try_cast({number} * {UNITS_PER_ONE} + {half} AS BIGINT), "
+        f"CAST({_limited_sql(number)} * {UNITS_PER_ONE} + {half} AS DECIMAL(38, 0)))"
+    )
 
 
-def quotient_sql(units: str, count: str) -> str:
-    """A sum of units divided by a count, as an amount of money. Null if the sum is null."""
+def _quotient_sql(units: str, count: str) -> str:
     divisor = f"double({count}) * {UNITS_PER_ONE}"
     return (
         f"CASE WHEN greatest(abs(double({units})), {divisor}) < {_EXACT_IN_DOUBLE} "
@@ -38,12 +54,38 @@ def quotient_sql(units: str, count: str) -> str:
     )
 
 
-def change_sql(units: str, count: str, previous_units: str, previous_count: str) -> str:
-    """One mean minus another, subtracted as fractions so that equal means give exactly 0."""
-    return quotient_sql(
+def _mean_excess_sql(count: str, excess: str) -> str:
+    return f"ifnull({excess} / greatest({count}, 1), 0)"
+
+
+def mean_sql(units: str, count: str, excess: str) -> str:
+    """Sums of units and excess divided by a count, as an amount of money. Null without units."""
+    return f"({_quotient_sql(units, count)} + {_mean_excess_sql(count, excess)})"
+
+
+def change_sql(total: Sequence[str], previous_total: Sequence[str]) -> str:
+    """One `mean_sql` minus another, subtracted as fractions so that equal means give exactly 0."""
+    (units, count, _), (previous_units, previous_count, _) = total, previous_total
+    exact = _quotient_sql(
         f"{units} * {previous_count} - {previous_units} * {count}",
         f"CAST({count} AS DECIMAL(19, 0)) * {previous_count}",
     )
+    beyond = f"{_mean_excess_sql(*total[1:])} - {_mean_excess_sql(*previous_total[1:])}"
+    return f"({exact} + ({beyond}))"
+
+
+def totals_sql(number: str) -> dict[str, str]:
+    """By name, the three aggregates of a column that `mean_sql` takes. Partial ones add up."""
+    return {
+        f"{number}_units": f"sum({units_sql(number)})",
+        f"{number}_count": f"count({number})",
+        f"{number}_excess": f"sum({excess_sql(number)})",
+    }
+
+
+def totals(column: str) -> list[Column]:
+    """`totals_sql` as named columns."""
+    return [F.expr(aggregate).alias(name) for name, aggregate in totals_sql(column).items()]
 
 
 def finite(column: str) -> Column:
@@ -58,17 +100,21 @@ def units(column: str) -> Column:
 
 def exact_mean(column: str) -> Column:
     """Aggregate: the mean of a column's non-null values, taken as decimals of four places."""
-    return F.expr(quotient_sql(f"sum({units_sql(column)})", f"count({column})"))
+    return F.expr(mean_sql(*totals_sql(column).values()))
 
 
-def stable_sum(amount: Column) -> Column:
-    """Aggregate: an order-independent decimal sum of amounts that are already means or changes."""
-    return F.sum(amount.cast(STABLE_DECIMAL))
+def stable_sums(amount: str, name: str) -> list[Column]:
+    """Aggregates for amounts that are already means or changes: `<name>_sum` and `_excess`."""
+    return [
+        F.expr(f"sum(CAST({_limited_sql(amount)} AS {STABLE_DECIMAL})) AS {name}_sum"),
+        F.expr(f"sum({excess_sql(amount)}) AS {name}_excess"),
+    ]
 
 
-def mean_from(total: Column, count: Column) -> Column:
-    """A `stable_sum` divided by its count, as a double. Null for a count of 0."""
-    return F.try_divide(total, count).cast("double")
+def mean_from(name: str, count: str) -> Column:
+    """The `stable_sums` of this name divided by a count, as a double. Null for a count of 0."""
+    excess = _mean_excess_sql(count, f"{name}_excess")
+    return F.expr(f"double(try_divide({name}_sum, {count})) + {excess}")
 
 
 def to_cents(amount: Column) -> Column:
@@ -78,7 +124,9 @@ def to_cents(amount: Column) -> Column:
 
 def money_text(amount: Column) -> Column:
     """An amount as in '$1250.50' or '$-1.00'. Null stays null."""
-    return F.concat(F.lit("$"), to_cents(amount).cast("decimal(38, 2)").cast("string"))
+    digits = to_cents(amount).try_cast("decimal(38, 2)").cast("string")
+    absurd = F.when(F.abs(amount) > EXACT_LIMIT, F.format_string("%.2f", amount))
+    return F.concat(F.lit("$"), F.coalesce(digits, absurd))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -93,7 +141,15 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """A decimal number without a fractional part, such as '12' or '12.0', as a bigint, or null."""
-    number = text.try_cast("decimal(38, 19)")
-    whole = F.when(text.rlike(_DECIMAL_NUMBER) & (number % 1 == 0), number.try_cast("bigint"))
-    return F.coalesce(parse_integer(text), whole)
+    """A decimal number without a fractional part, such as '12' or '1.20e1', as a bigint, or null.
+
+    The digits and the exponent decide, so no fraction is too small to be noticed.
+    """
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(text, r"\A([+-]?)(\d*+)\.?(\d*+)[eE]?(.*)", part) for part in range(1, 5)
+    )
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.length(whole) - F.length(digits) + F.zeroifnull(exponent.try_cast("double"))
+    plain = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    number = F.when(digits == "", 0).when(zeros.between(0, 18), plain.try_cast("bigint"))
+    return F.coalesce(parse_integer(text), F.when(text.rlike(_DECIMAL_NUMBER), number))

@@ -8,7 +8,7 @@ predecessor. The rules are SQL expressions so that `views` can publish the very
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.amounts import change_sql, exact_mean, quotient_sql, units_sql
+from pricetrail.functions.amounts import change_sql, exact_mean, mean_sql, totals_sql
 from pricetrail.models.staging import offers
 from pricetrail.operators.ordered import CHUNK_PREFIX
 
@@ -23,28 +23,28 @@ HISTORY_COLUMNS = (*HISTORY_KEY, *SUMMARY_COLUMNS, *COMPARISON_COLUMNS)
 
 KEY_EXPRESSIONS = (*HISTORY_KEY[:3], "CAST(scraped_at AS DATE) AS price_date")
 
+PRICE_TOTAL = tuple(totals_sql("price"))
+
 # Each daily total: its aggregate over observations, and the function that combines two of them.
 _TOTALS = {
     "observation_count": ("count(*)", "sum"),
-    "price_units": (f"sum({units_sql('price')})", "sum"),
-    "price_count": ("count(price)", "sum"),
+    **{name: (aggregate, "sum") for name, aggregate in totals_sql("price").items()},
     "min_price": ("min(price)", "min"),
     "max_price": ("max(price)", "max"),
-    "rating_units": (f"sum({units_sql('rating')})", "sum"),
-    "rating_count": ("count(rating)", "sum"),
+    **{name: (aggregate, "sum") for name, aggregate in totals_sql("rating").items()},
 }
 TOTAL_EXPRESSIONS = tuple(f"{aggregate} AS {name}" for name, (aggregate, _) in _TOTALS.items())
 
-_AVG_PRICE = f"{quotient_sql('price_units', 'price_count')} AS avg_price"
-_AVG_RATING = f"{quotient_sql('rating_units', 'rating_count')} AS avg_rating"
-_PREVIOUS_TOTAL = ("_previous_units", "_previous_count")
+_AVG_PRICE = f"{mean_sql(*PRICE_TOTAL)} AS avg_price"
+_AVG_RATING = f"{mean_sql(*totals_sql('rating'))} AS avg_rating"
+_PREVIOUS_TOTAL = tuple(f"_previous_{name}" for name in PRICE_TOTAL)
 
-# From the predecessor's `price_units` and `price_count` to the columns that compare with it.
+# From the predecessor's `PRICE_TOTAL`, named `_previous_...`, to the columns that compare with it.
 CHANGE_STEPS = (
     (
         _AVG_PRICE,
-        f"{quotient_sql(*_PREVIOUS_TOTAL)} AS prev_price",
-        f"{change_sql('price_units', 'price_count', *_PREVIOUS_TOTAL)} AS price_change",
+        f"{mean_sql(*_PREVIOUS_TOTAL)} AS prev_price",
+        f"{change_sql(PRICE_TOTAL, _PREVIOUS_TOTAL)} AS price_change",
     ),
     (
         f"CASE WHEN price_change < 0 THEN '{PRICE_DROP}' "
@@ -63,14 +63,13 @@ _ACROSS_CHUNKS = f"OVER (PARTITION BY product_id, _apart {_ORDER})"
 COMPARISON_STEPS = (
     (f"left(product_name, {CHUNK_PREFIX}) AS _name_start", _AVG_RATING),
     (
-        f"lag(price_units) {_WITHIN_CHUNK} AS _near_units",
-        f"lag(price_count) {_WITHIN_CHUNK} AS _near_count",
+        *(f"lag({name}) {_WITHIN_CHUNK} AS _near_{name}" for name in PRICE_TOTAL),
         f"IF(lag(true) {_WITHIN_CHUNK} AND lead(true) {_WITHIN_CHUNK}, "
         "hash(price_date, _name_start), NULL) AS _apart",
     ),
-    (
-        f"nvl2(_near_count, _near_units, lag(price_units) {_ACROSS_CHUNKS}) AS _previous_units",
-        f"nvl2(_near_count, _near_count, lag(price_count) {_ACROSS_CHUNKS}) AS _previous_count",
+    tuple(
+        f"nvl2(_near_price_count, _near_{name}, lag({name}) {_ACROSS_CHUNKS}) AS _previous_{name}"
+        for name in PRICE_TOTAL
     ),
     *CHANGE_STEPS,
 )

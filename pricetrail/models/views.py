@@ -33,13 +33,8 @@ def _history_sql(staged: str) -> str:
 
 
 def register_source(raw: Table, database: str) -> None:
-    """Point the catalog's source table at what `raw` holds now. Call it after every load."""
-    spark, name = raw.spark, f"{database}.{SOURCE}"
-    if spark.catalog.tableExists(name):
-        location = raw.sole_folder().replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    else:
-        spark.catalog.createTable(name, raw.sole_folder(), "parquet", raw.read().schema)
+    """Make `raw` the source table of `database`. From then on, every load shows there."""
+    raw.register(f"{database}.{SOURCE}")
 
 
 def publish_models(spark: SparkSession, database: str) -> None:

@@ -46,6 +46,9 @@ def run_feed_to_dashboard(spark: SparkSession, feed: str, output: str) -> Table:
     if is_due(raw.path):
         with scratch_scope():
             store_records(read_feed(spark, feed), raw, quarantine, delivery)
+    else:
+        # The run may have stopped between publishing the table and moving its catalog names.
+        raw.update_catalog()
     if is_due(history.path):
         history.replace(price_history(stage(raw.read())), delivery)
     if is_due(dashboard):

@@ -15,7 +15,7 @@ from pricetrail.functions.times import date_of
 from pricetrail.marketplace.listings import has_id, usable
 from pricetrail.models.history import HISTORY_KEY, add_totals, compare_days, daily_totals
 from pricetrail.models.staging import present, stage
-from pricetrail.operators.joins import join_null_safe
+from pricetrail.operators.joins import join_null_safe, with_key_in
 from pricetrail.operators.ordered import first_per_group
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 OBSERVATION_IDENTITY = ("product_id", "source", "scraped_at")
 
-_PRODUCT_DAY = ("product_id", "price_date")
+PRODUCT_DAY = ("product_id", "price_date")
 # The day number that stands for a null date, which sorts last.
 _NO_DATE = 2**31 - 1
 
@@ -72,7 +72,7 @@ def _days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
     The calendar bounds the sets of days, and they are gathered before the shuffle.
     """
     day = f"ifnull(unix_date(price_date), {_NO_DATE})"
-    stored = history.key_values(*_PRODUCT_DAY).selectExpr("product_id", f"{day} AS day")
+    stored = with_key_in(history.key_values(*PRODUCT_DAY), staged, ["product_id"])
     arrived = staged.withColumn("price_date", date_of("scraped_at")).selectExpr(
         "product_id", f"{day} AS day", f"{day} AS touched"
     )
@@ -80,7 +80,8 @@ def _days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
         f"(array_contains(touched, get(days, place + {offset})) IS TRUE)" for offset in (-1, 0, 1)
     )
     return (
-        stored.unionByName(arrived, allowMissingColumns=True)
+        stored.selectExpr("product_id", f"{day} AS day")
+        .unionByName(arrived, allowMissingColumns=True)
         .groupBy("product_id")
         .agg(
             F.sort_array(F.collect_set("day")).alias("days"),
@@ -101,17 +102,19 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
     """Count staged observations into a stored history, however late they are.
 
     The table keeps each day's sums and counts beside the history columns, so earlier observations
-    are never read again, and only touched rows and the rows that follow them are written.
+    are never read again, and only touched rows and the rows that follow them are written. It is
+    clustered by product, so a batch of few products reads few of its files.
     """
-    if batch in history.batches():
+    if history.holds(batch):
         return
     totals = daily_totals(staged)
     if not history.exists():
-        history.replace(compare_days(totals), batch)
+        history.replace(compare_days(totals), batch, clustered_by=PRODUCT_DAY)
         return
     with scratch_scope():
-        days = materialize(_days_to_revisit(history, staged))
-        stored = history.look_up(days, _PRODUCT_DAY, HISTORY_KEY)
+        nearby = history.around(staged)
+        days = materialize(_days_to_revisit(nearby, staged))
+        stored = nearby.look_up(days, PRODUCT_DAY, HISTORY_KEY)
         merged = add_totals(
             stored,
             totals.withColumn("is_touched", F.lit(True)),
@@ -132,7 +135,7 @@ def refresh_history(updates: DataFrame, history: Table) -> None:
 def add_listings(listings: DataFrame, observations: Table, quarantine: Table) -> None:
     """Append each distinct scraped record that the observations don't hold yet.
 
-    The quarantine is replaced by the records of this input that have no listing id.
+    Records without a listing id are added to the quarantine, unless it holds them already.
     """
     unknown = {"category": "string", "base_price": "double", "discount_pct": "double"}
     stored = observations.read()
@@ -145,8 +148,12 @@ def add_listings(listings: DataFrame, observations: Table, quarantine: Table) ->
     # Only rows without category and base price can equal a listing, and the scan skips the rest.
     comparable = stored.where("category IS NULL AND base_price IS NULL")
     new = join_null_safe(scraped.distinct(), comparable.distinct(), stored.columns, "left_anti")
+    rejects = listings.where(~has_id())
+    if quarantine.exists():
+        held = quarantine.read().distinct()
+        rejects = join_null_safe(rejects, held, rejects.columns, "left_anti")
     side_by_side(
         listings.sparkSession,
         lambda: observations.append(new),
-        lambda: quarantine.replace(listings.where(~has_id())),
+        lambda: quarantine.append(rejects),
     )

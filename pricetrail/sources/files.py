@@ -28,11 +28,6 @@ class Location:
     def children(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def last_match(self) -> str | None:
-        """Taking this path as a glob pattern, the name of the match that sorts last."""
-        matches = self._files.globStatus(self._path)
-        return matches[-1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

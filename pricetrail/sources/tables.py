@@ -4,28 +4,40 @@ Every write is one Parquet folder, a layer, published together with the batch it
 batch is therefore applied whole or not at all, and a replay is recognised. A merge writes only
 its own rows; reading hides the rows they replace with one anti join. That matters because late
 rows touch nearly every day and product, so rewriting touched partitions would rewrite the table.
+
+A table that batches look things up in is *clustered*: each layer is divided into folders by a hash
+of one column and sorted within them, so that a batch reads only where its own values lie.
 """
 
+import dataclasses
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetrail.errors import PricetrailError, VerificationError
 from pricetrail.operators.joins import join_null_safe
 from pricetrail.sources.files import Location
-from pricetrail.sources.versions import Batch, Version, published_batches
+from pricetrail.sources.versions import Batch, Batches, Version, published_batches
+
+BUCKETS = 16
+# Up to this many values are pushed into the scan of a clustered table. More touch every bucket.
+MAX_PUSHED_VALUES = 1_000
+
+
+def _bucket_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Table:
     """The table at `path`. Beyond `max_layers` layers, the newest are rewritten as one."""
 
     spark: SparkSession
     path: str
     max_layers: int = 16
+    scan_filter: Column | None = dataclasses.field(default=None, compare=False)
 
     def exists(self) -> bool:
         return Version.latest(self.spark, self.path).number > 0
@@ -34,6 +46,25 @@ class Table:
         """The batches that make up the current contents, oldest first."""
         return published_batches(self.spark, self.path)
 
+    def holds(self, batch: Batch) -> bool:
+        """Whether this batch has been applied."""
+        return batch in Batches(Version.latest(self.spark, self.path).note)
+
+    def around(self, rows: DataFrame) -> "Table":
+        """This table for reading, free to skip what has none of these rows' clustering values."""
+        clustered_by = Version.required(self.spark, self.path).note.get("clustered_by")
+        if not clustered_by:
+            return self
+        column = clustered_by[0]
+        values = rows.select(column, _bucket_of(column)).distinct()
+        if len(wanted := dict(values.take(MAX_PUSHED_VALUES + 1))) > MAX_PUSHED_VALUES:
+            return self
+        has_value = F.col(column).isin(*wanted.keys() - {None})
+        if None in wanted:
+            has_value |= F.isnull(column)
+        in_bucket = F.col("_bucket").isin(*set(wanted.values()))
+        return dataclasses.replace(self, scan_filter=in_bucket & has_value)
+
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned DataFrame holds."""
         note = Version.required(self.spark, self.path).note
@@ -63,22 +94,49 @@ class Table:
             raise PricetrailError(f"{self.path} has been added to; `replace` it by its rows first.")
         return Location(self.spark, self._folder(first)).absolute()
 
+    def register(self, name: str) -> None:
+        """Show this table in the catalog under `name`. Every later `replace` moves the name on."""
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(name, self.sole_folder(), "parquet", self.read().schema)
+        version = Version.required(self.spark, self.path)
+        if name not in (names := version.note.get("catalog_names", [])):
+            version.publish_next({**version.note, "catalog_names": [*names, name]})
+        self.update_catalog()
+
+    def update_catalog(self) -> None:
+        """Point the names from `register`, where this session's catalog has them, at the rows."""
+        for name in Version.latest(self.spark, self.path).note.get("catalog_names", []):
+            if self.spark.catalog.tableExists(name):
+                location = self.sole_folder().replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+
     def replace(
-        self, rows: DataFrame, batch: Batch | None = None, expected_rows: int | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        expected_rows: int | None = None,
+        clustered_by: Sequence[str] = (),
     ) -> None:
-        """Make `rows` the whole table, provided that `expected_rows` of them reached storage."""
+        """Make `rows` the whole table, provided that `expected_rows` of them reached storage.
+
+        With `clustered_by`, these and all later rows are divided by the first and sorted by all.
+        """
         version = Version.latest(self.spark, self.path)
-        layer = self._write_layer(version, rows, replaces=False)
+        layer = self._write_layer(version, rows, False, clustered_by)
         note = {
             "schema": rows.schema.toNullable().jsonValue(),
             "layers": [layer],
             "batches": [] if batch is None else [batch],
+            "clustered_by": list(clustered_by),
+            "catalog_names": version.note.get("catalog_names", []),
         }
         if expected_rows is not None:
             written = self._scan(note, [layer]).count()
             if written != expected_rows:
                 raise VerificationError(f"{self.path}: wrote {written} of {expected_rows} rows.")
         version.publish_next(note)
+        if note["catalog_names"]:
+            self.update_catalog()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. A batch that the table already holds is ignored."""
@@ -94,14 +152,17 @@ class Table:
             self.replace(rows, batch)
             return
         note = dict(version.note)
-        if batch in note["batches"]:
+        if batch in Batches(note):
             return
+        if note.get("catalog_names"):
+            raise PricetrailError(f"{self.path} is in the catalog, so it can only be replaced.")
         if key and note.setdefault("key", key) != key:
             raise PricetrailError(f"{self.path} is merged on {note['key']}, not on {key}.")
         schema = StructType.fromJson(note["schema"])
-        layer = self._write_layer(version, rows.select(*schema.names).to(schema), bool(key))
+        rows = rows.select(*schema.names).to(schema)
+        layer = self._write_layer(version, rows, bool(key), note.get("clustered_by"))
         note["layers"] = [*note["layers"], layer]
-        note["batches"] = note["batches"] + ([] if batch is None else [batch])
+        note["batches"] = Batches(note).plus(batch)
         version = version.publish_next(note)
         if len(note["layers"]) > self.max_layers:
             self._compact(version)
@@ -115,20 +176,33 @@ class Table:
         if len({layer["replaces"] for layer in layers[start:]}) > 1:
             start = 0
         rows = self._visible_rows(version.note, layers[start:])
-        merged = self._write_layer(version, rows, replaces=start > 0 and layers[-1]["replaces"])
+        replaces = start > 0 and layers[-1]["replaces"]
+        merged = self._write_layer(version, rows, replaces, version.note.get("clustered_by"))
         version.publish_next({**version.note, "layers": [*layers[:start], merged]})
 
     def _folder(self, layer: dict) -> str:
         return f"{self.path}/_layer={layer['name']}"
 
-    def _write_layer(self, version: Version, rows: DataFrame, replaces: bool) -> dict:
+    def _write_layer(
+        self, version: Version, rows: DataFrame, replaces: bool, order: Sequence[str] | None
+    ) -> dict:
         layer = {"name": version.draft_name(), "replaces": replaces}
-        rows.write.parquet(self._folder(layer))
+        if order:
+            # Unlike a plain repartition, this lets Spark split the bucket of a hot value.
+            divided = rows.withColumn("_bucket", _bucket_of(order[0])).hint("rebalance", "_bucket")
+            writer = divided.sortWithinPartitions("_bucket", *order).write.partitionBy("_bucket")
+        else:
+            writer = rows.write
+        writer.parquet(self._folder(layer))
         return layer
 
     def _scan(self, note: dict, layers: list[dict]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(note["schema"]).add("_layer", "string"))
-        return reader.option("basePath", self.path).parquet(*map(self._folder, layers))
+        schema = StructType.fromJson(note["schema"]).add("_layer", "string")
+        if note.get("clustered_by"):
+            schema.add("_bucket", "integer")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, layers))
+        return (rows if self.scan_filter is None else rows.where(self.scan_filter)).drop("_bucket")
 
     def _visible_rows(self, note: dict, layers: list[dict]) -> DataFrame:
         rows = self._scan(note, layers)

@@ -8,6 +8,7 @@ mix. Each folder takes one writer at a time.
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,50 @@ from pricetrail.sources.files import Location
 Batch = int | str
 
 _DRAFT_NAME = re.compile(r"(\d{10})-[0-9a-f]{12}")
+_NUMBERED_NAME = re.compile(r"(.*-)(0|[1-9][0-9]*)")
+
+
+class Batches:
+    """The batches that a note records, oldest first.
+
+    Consecutive ones are kept as a run `[stem, first, last]`, so a stream's note doesn't grow.
+    """
+
+    def __init__(self, note: dict):
+        self._runs = [self._run(entry) for entry in note.get("batches", [])]
+
+    @staticmethod
+    def _run(batch: Batch | list) -> list | str:
+        if isinstance(batch, int):
+            return [None, batch, batch]
+        if isinstance(batch, str) and (parts := _NUMBERED_NAME.fullmatch(batch)):
+            return [parts[1], int(parts[2]), int(parts[2])]
+        return batch
+
+    def __contains__(self, batch: Batch | None) -> bool:
+        if not isinstance(own := self._run(batch), list):
+            return own in self._runs
+        runs = (run for run in self._runs if isinstance(run, list))
+        return any(stem == own[0] and first <= own[1] <= last for stem, first, last in runs)
+
+    def __iter__(self) -> Iterator[Batch]:
+        for run in self._runs:
+            if isinstance(run, str):
+                yield run
+                continue
+            stem, first, last = run
+            yield from (f"{stem}{n}" if stem else n for n in range(first, last + 1))
+
+    def plus(self, batch: Batch | None) -> list:
+        """What the next note records, once this batch is added."""
+        match self._runs[-1:], self._run(batch):
+            case [[stem, first, last]], [own, number, _] if (own, number) == (stem, last + 1):
+                return [*self._runs[:-1], [stem, first, number]]
+        return self._runs if batch is None else [*self._runs, self._run(batch)]
+
+
+def _note_file(spark: SparkSession, path: str, number: int) -> Location:
+    return Location(spark, f"{path}/_versions/{number:010d}.json")
 
 
 @dataclass(frozen=True)
@@ -35,11 +80,17 @@ class Version:
 
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> "Version":
-        name = Location(spark, f"{path}/_versions/*.json").last_match()
-        if name is None:
-            return cls(spark, path, 0, {})
-        note = json.loads(Location(spark, f"{path}/_versions/{name}").read_text())
-        return cls(spark, path, int(name.removesuffix(".json")), note)
+        """Notes are numbered without gaps, so the last is found by halving, not by listing."""
+
+        def is_absent(number: int) -> bool:
+            return not _note_file(spark, path, number).exists()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1
+        note = json.loads(_note_file(spark, path, number).read_text()) if number else {}
+        return cls(spark, path, number, note)
 
     @classmethod
     def required(cls, spark: SparkSession, path: str) -> "Version":
@@ -53,8 +104,7 @@ class Version:
         return f"{self.number + 1:010d}-{uuid4().hex[:12]}"
 
     def publish_next(self, note: dict) -> "Version":
-        target = Location(self.spark, f"{self.path}/_versions/{self.number + 1:010d}.json")
-        if not target.create_text(json.dumps(note)):
+        if not _note_file(self.spark, self.path, self.number + 1).create_text(json.dumps(note)):
             raise ConcurrentWriteError(f"{self.path} was changed by another job; run again.")
         return Version(self.spark, self.path, self.number + 1, note)
 
@@ -75,7 +125,7 @@ def current_folder(spark: SparkSession, path: str) -> str:
 
 def published_batches(spark: SparkSession, path: str) -> list[Batch]:
     """The batches that make up what is published at `path`, oldest first."""
-    return Version.latest(spark, path).note.get("batches", [])
+    return list(Batches(Version.latest(spark, path).note))
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:

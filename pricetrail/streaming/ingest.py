@@ -84,9 +84,11 @@ def listing_states_stream(pages: DataFrame, output: str) -> TableStream:
             F.col("scraped_at").alias("last_seen"),
             F.lit(1).alias("record_count"),
         )
-        if listings.exists():
-            seen = states.select("asin").distinct()
-            states = states.unionByName(listings.look_up(seen, on=["asin"], key=["asin"]))
-        listings.upsert(_combine_listing_states(states), ["asin"], batch)
+        if not listings.exists():
+            listings.replace(_combine_listing_states(states), batch, clustered_by=["asin"])
+            return
+        seen = states.select("asin").distinct()
+        stored = listings.around(seen).look_up(seen, on=["asin"], key=["asin"])
+        listings.upsert(_combine_listing_states(states.unionByName(stored)), ["asin"], batch)
 
     return TableStream(cards.extract_cards(pages), listings, apply)

@@ -38,10 +38,15 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A named input as a stream of its present and future files, with its declared schema."""
+    """A named input as a stream of its present and future files, with its declared schema.
+
+    Of a loaded table, the stream has the files of the last load. A load replaces rows rather than
+    adding to them, so start the stream afresh, with a new output, after the next one.
+    """
     # A declared schema would read absent columns as null, so check them as a batch first.
     read_input(spark, data_dir, name)
-    path = input_path(spark, data_dir, name)
+    loaded = Table(spark, f"{data_dir}/{name}")
+    path = loaded.sole_folder() if loaded.exists() else input_path(spark, data_dir, name)
     if Location(spark, path).is_file():
         # A stream takes a folder or a pattern, but not a single file.
         path = f"{data_dir}/{{{name}}}.parquet"
@@ -62,7 +67,7 @@ class TableStream:
     def _apply_once(self, rows: DataFrame, number: int | str) -> None:
         # Named apart from numbered deliveries, which a batch job may apply to the same table.
         batch = f"stream-{number}"
-        if batch in self.table.batches():
+        if self.table.holds(batch):
             # A stateful query commits its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return

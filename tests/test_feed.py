@@ -56,7 +56,7 @@ def quarantine(spark, tmp_path):
 
 def test_a_full_refresh_accounts_for_every_record(spark, feed, raw, quarantine):
     raw.replace(frame(spark, "raw_products", [observation(1, 1.0)]))
-    assert full_refresh(feed, raw, quarantine) == LoadReport(6, 3, 3, OBSERVATION_COLUMNS)
+    assert full_refresh(feed, raw, quarantine) == LoadReport(6, 3, 3, OBSERVATION_COLUMNS, 7, 2)
     assert_rows(raw.read(), LOADED)
     assert_rows(
         quarantine.read().selectExpr("endswith(file_id, 'usual.csv')", "line_no", "line", "reason"),
@@ -94,7 +94,14 @@ def test_which_numbers_are_readable(spark):
         ("12.5", 12.5, None),
         ("9007199254740993.0", 2.0**53, 2**53 + 1),
         ("1e30", 1e30, None),
-        *((text, None, None) for text in ("1e999", "1e-99999999", "inf", "12d", " 12", "0x1p3")),
+        ("12.00000000000000000001", 12.0, None),
+        ("1e-30", 1e-30, None),
+        ("1e-99999999", 0.0, None),
+        ("0e99999999999", 0.0, 0),
+        ("1e00001", 10.0, 10),
+        ("-1200e-2", -12.0, -12),
+        (".05e2", 5.0, 5),
+        *((text, None, None) for text in ("1e999", "1e99999999999", "inf", "12d", " 12", "0x1p3")),
     ]
     text = F.col("text")
     texts = spark.createDataFrame([case[:1] for case in cases], "text string")

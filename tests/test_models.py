@@ -122,7 +122,6 @@ def test_views_follow_a_reloaded_source(spark, database, odd_dir, tmp_path):
     assert rows_of(spark.table(history).select("price_date")) == [(date(2024, 1, 1),)]
 
     raw.replace(read_input(spark, odd_dir, "raw_products"))
-    views.register_source(raw, database)
     assert_rows(spark.table(history), product_price_history(spark, odd_dir))
     assert_rows(spark.table(f"{database}.{views.STAGING}"), stage(raw.read()))
 

@@ -105,3 +105,12 @@ def test_the_feed_run_resumes_and_notices_a_new_delivery(spark, tmp_path):
     run_feed_to_dashboard(spark, str(feed), output)
     assert versions() == [2, 2, 2, 2]
     assert_rows(Dashboard.read(spark, f"{output}/dashboard").kpi, [(1, 2, 3.0, "$3.00", 1)])
+
+
+def test_a_second_delivery_keeps_the_first_ones_rejects(spark, tmp_path):
+    observations, quarantine = Table(spark, f"{tmp_path}/rows"), Table(spark, f"{tmp_path}/rejects")
+    observations.replace(staged(spark, observation(1, 1.0)))
+    for titles in (["first"], ["second", "second"], ["first"]):
+        delivery = frame(spark, "scraped_listings", [{"title": title} for title in titles])
+        incremental.add_listings(delivery, observations, quarantine)
+    assert_rows(quarantine.read().select("title"), [("first",), ("second",), ("second",)])

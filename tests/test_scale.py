@@ -3,23 +3,34 @@
 import re
 import subprocess
 import sys
+from datetime import datetime
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from pricetrail.analytics import queries as analytics
+from pricetrail.crawl import searches
 from pricetrail.crawl.cards import extract_cards, records
 from pricetrail.crawl.markup import find_cards
 from pricetrail.dashboard import queries as dashboard
+from pricetrail.dashboard.series import selection_series
 from pricetrail.feed.records import check_records
 from pricetrail.models.history import COMPARISON_STEPS, add_columns, daily_prices, daily_totals
 from pricetrail.models.queries import product_price_history, stg_products
-from pricetrail.operators.joins import join_null_safe, with_group_aggregates, with_key_in
+from pricetrail.models.staging import stage
+from pricetrail.operators.joins import (
+    join_null_safe,
+    maybe_among,
+    with_group_aggregates,
+    with_key_in,
+)
 from pricetrail.session import with_defaults
 from pricetrail.sources.csv_files import csv_lines, text_lines
 from pricetrail.sources.inputs import read_input
-from tests.building import HEADER
+from pricetrail.streaming import ingest, prices
+from pricetrail.streaming.running import stream_input
+from tests.building import HEADER, observation, write_inputs
 from tests.odd_tables import CARD
 
 
@@ -121,3 +132,79 @@ def test_worker_code_runs_where_the_library_is_not_installed(tmp_path):
     command = [sys.executable, "-c", without_library + script]
     shipped = cloudpickle.dumps(find_cards)
     assert subprocess.check_output(command, input=shipped, cwd=tmp_path).strip() == b"L1"
+
+
+def test_a_bloom_filter_passes_all_wanted_values_and_few_others(spark):
+    values = spark.range(50_000).selectExpr("nullif(id, 0) AS value")
+    wanted = values.where("value % 10 = 0 OR value IS NULL")
+    assert wanted.where(maybe_among(F.col("value"), wanted)).count() == 5_000
+    assert values.where(maybe_among(F.col("value"), wanted)).count() < 6_000
+    assert values.where(~maybe_among(F.col("value"), wanted.limit(0))).count() == 50_000
+
+
+def test_a_search_export_shuffles_no_page(spark, small_dir, tmp_path, monkeypatch):
+    def extract_in_place(pages):
+        assert "Join" not in plan_of(pages)
+        return extract_cards(pages)
+
+    monkeypatch.setattr(searches, "extract_cards", extract_in_place)
+    inputs = (read_input(spark, small_dir, name) for name in ("search_terms", "search_pages"))
+    with with_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert searches.export_searches(*inputs, str(tmp_path)).records > 0
+
+
+def test_a_hundred_thousand_unclosed_tags_leave_the_record_as_it_is():
+    heading = '<h2 class="a-size-mini">Mug</h2>'
+    pages = (CARD.format(asin="L1", body=noise + heading) for noise in ("", "<a></i>" * 100_000))
+    plain, noisy = find_cards(pages)
+    assert noisy == plain and plain[0][:2] == ("L1", "Mug")
+
+
+def test_two_stray_quotes_do_not_gather_the_lines_between_them(spark, tmp_path):
+    # Corrupted on purpose in the first and the last record.
+    lines = [HEADER, 'A,"never closed', *['B,"quoted, name"'] * 2_000, 'C,Monitor 34"']
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": "2048"}):
+        with csv_lines(text_lines(spark.read, str(tmp_path))) as (found, _):
+            per_task = [n for _, n in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(lines) and max(per_task) < 200
+
+
+def test_a_popular_name_is_paired_in_several_tasks(spark):
+    history = spark.range(2_000).selectExpr(
+        "'Mug' AS product_name",
+        "'M' AS product_id",
+        "'any' AS category",
+        "date_from_unix_date(int(id)) AS price_date",
+        "1D AS avg_price",
+    )
+    selections = spark.range(3_000).selectExpr(
+        "id AS selection_id", "NULL AS selected_at", "array('Mug') AS product_names"
+    )
+    with with_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        points = selection_series(history, selections).select(F.spark_partition_id().alias("task"))
+        per_task = [n for _, n in points.groupBy("task").count().collect()]
+    assert sum(per_task) == 6_000_000 and max(per_task) < 4_500_000
+
+
+@pytest.mark.parametrize("job", ["history", "categories", "listings"])
+def test_a_batch_of_one_product_opens_only_its_bucket(spark, tmp_path, job):
+    def deliver_and_catch_up(day, products):
+        cards = (CARD.format(asin=n, body='<h2 class="a-size-mini">Mug</h2>') for n in products)
+        page = {"page_id": day, "html": "".join(cards), "fetched_at": datetime(2024, 1, day)}
+        rows = [observation(day, 10.0 - day, product_id=str(n)) for n in products]
+        data_dir = write_inputs(tmp_path, raw_products=rows, search_pages=[page])
+        if job == "listings":
+            pages = stream_input(spark, data_dir, "search_pages")
+            return ingest.listing_states_stream(pages, f"{tmp_path}/out").catch_up()
+        stream = prices.history_stream if job == "history" else prices.category_stream
+        observed = stage(stream_input(spark, data_dir, "raw_products"))
+        return stream(observed, f"{tmp_path}/out").catch_up()
+
+    deliver_and_catch_up(1, range(200))
+    own_bucket = f"_bucket={spark.sql('SELECT pmod(xxhash64(string(7)), 16)').first()[0]}"
+    others = [f for f in tmp_path.glob("out/**/_bucket=*/*.parquet") if f.parent.name != own_bucket]
+    assert len(others) >= 15
+    for file in others:
+        file.write_bytes(b"corrupted on purpose, so that opening it fails")
+    assert deliver_and_catch_up(2, [7]).holds("stream-1")

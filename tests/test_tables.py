@@ -15,7 +15,7 @@ from pricetrail.errors import (
 )
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
-from pricetrail.sources.versions import Version, superseded_folders
+from pricetrail.sources.versions import Batches, Version, superseded_folders
 from pricetrail.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.building import stop_before_publishing
 from tests.comparing import assert_rows
@@ -108,3 +108,25 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PricetrailError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_note_does_not_grow_with_consecutive_batches():
+    applied = ["raw_products", *(f"stream-{n}" for n in range(500)), 1, 2, 4, "run-07"]
+    note = {}
+    for batch in applied:
+        assert batch not in Batches(note)
+        note = {"batches": Batches(note).plus(batch)}
+    assert len(note["batches"]) == 5 and list(Batches(note)) == applied
+    assert all(batch in Batches(note) for batch in applied)
+    assert not any(batch in Batches(note) for batch in (0, 3, "stream-500", "run-7", "1", None))
+
+
+def test_a_clustered_table_is_read_only_around_the_wanted_keys(spark, tmp_path):
+    table = Table(spark, str(tmp_path), max_layers=2)
+    table.replace(pairs(spark, [(key, 0) for key in [None, *range(50)]]), clustered_by=["key"])
+    for value in (1, 2):
+        table.upsert(pairs(spark, [(7, value)]), ["key"])
+    wanted = pairs(spark, [(None, 0), (7, 0), (8, 0), (99, 0)])
+    assert_rows(table.around(wanted).read(), [(None, 0), (7, 2), (8, 0)])
+    assert_rows(table.around(wanted.limit(0)).read(), [])
+    assert table.read().count() == 51
