@@ -10,15 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from pricetrail.crawl.searches import export_searches, one_search, read_search_export
+from pricetrail.dashboard.series import series_in_time_order
 from pricetrail.errors import PricetrailError
 from pricetrail.feed.loading import full_refresh, load_if_missing
 from pricetrail.models import views
+from pricetrail.models.queries import product_price_history
 from pricetrail.plans.end_to_end import run_feed_to_dashboard
 from pricetrail.quality.queries import SAMPLE_ROWS
 from pricetrail.session import get_session
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
 from pricetrail.sources.versions import superseded_folders
+from pricetrail.sources.workspace import job_folder
 from pricetrail.streaming.ingest import feed_stream
 
 QUERY_PACKAGES = (
@@ -73,6 +77,19 @@ def _sql(args: argparse.Namespace) -> None:
     _deliver(views.ask(read_input(get_session(), args.data_dir, views.SOURCE), args.question), args)
 
 
+def _series(args: argparse.Namespace) -> None:
+    history = product_price_history(get_session(), args.data_dir)
+    _deliver(series_in_time_order(history, args.names), args)
+
+
+def _search(args: argparse.Namespace) -> None:
+    spark = get_session()
+    output = args.output or job_folder(spark, "search")
+    pages = read_input(spark, args.data_dir, "search_pages")
+    export_searches(one_search(spark, args.term, args.pages), pages, output)
+    _deliver(read_search_export(spark, output), args)
+
+
 def _load(args: argparse.Namespace) -> None:
     spark = get_session()
     raw = Table(spark, f"{args.data_dir}/{views.SOURCE}")
@@ -94,6 +111,8 @@ def _publish(args: argparse.Namespace) -> None:
     views.register_source(Table(spark, f"{args.data_dir}/{views.SOURCE}"), args.database)
     views.publish_models(spark, args.database)
     views.describe_models(spark, args.database).show()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print("This session's catalog is in memory, so the views end with it. Use a metastore.")
 
 
 def _superseded(args: argparse.Namespace) -> None:
@@ -116,7 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, "run a named query over a data folder", "query", "data_dir")
     run.add_argument("--output", help="where the query keeps its tables, if it has any")
     sql = command(_sql, "answer SQL over the staging and history models", "data_dir", "question")
-    for with_result in (run, sql):
+    series = command(_series, "show the prices of some products in time order", "data_dir")
+    series.add_argument("names", nargs="+", metavar="name")
+    search = command(_search, "extract the stored results of one search", "data_dir", "term")
+    search.add_argument("--pages", type=int, help="how many result pages to take")
+    search.add_argument("--output", help="where to keep the records as CSV")
+    for with_result in (run, sql, series, search):
         with_result.add_argument("--save", help="write the result to this new Parquet folder")
         with_result.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
     load = command(_load, "load a folder of CSV files as the raw table", "feed", "data_dir")

@@ -6,6 +6,7 @@ from pricetrail.models.history import price_history
 from pricetrail.models.staging import stage
 from pricetrail.models.views import ask
 from pricetrail.sources.inputs import read_input
+from pricetrail.sources.tables import Table
 
 DAILY_TREND_QUESTION = """
 SELECT price_date,
@@ -20,12 +21,24 @@ GROUP BY price_date, category
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw observation with a typed time and its discount against the base price."""
-    return stage(read_input(spark, data_dir, "raw_products"))
+    """Every raw observation with a typed time and its discount against the base price.
+
+    If a watched feed or a merge keeps an `observations` table in the folder, those are the rows.
+    """
+    kept = Table(spark, f"{data_dir}/observations")
+    return kept.read() if kept.exists() else stage(read_input(spark, data_dir, "raw_products"))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's daily prices and rating, with the previous price, the change and a trend."""
+    """Each product's daily prices and rating, with the previous price, the change and a trend.
+
+    The folder's stored `history` is used if it was built from the delivery that is loaded now.
+    """
+    stored, raw, observations = (
+        Table(spark, f"{data_dir}/{name}") for name in ("history", "raw_products", "observations")
+    )
+    if (delivery := stored.batches()) and delivery == raw.batches() and not observations.exists():
+        return stored.read()
     return price_history(stg_products(spark, data_dir))
 
 

@@ -5,7 +5,9 @@ from uuid import uuid4
 import pytest
 
 from pricetrail import cli
-from tests.building import HEADER
+from pricetrail.models.queries import product_price_history
+from tests.building import HEADER, write_inputs
+from tests.odd_tables import CARD
 
 
 @pytest.fixture
@@ -34,6 +36,49 @@ def test_a_loaded_feed_can_be_queried_and_published(spark, run, tmp_path):
     spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/catalog'")
     run("publish", tmp_path, database)
     assert spark.table(f"{database}.product_price_history").count() == 2
+    for day, command in enumerate(["load", "refresh"], start=3):
+        (feed / f"{day}.csv").write_text(f"{HEADER}\nA,a,c,7,,,,2024-01-0{day}")
+        run(command, feed, tmp_path)
+        for view in ("stg_products", "product_price_history"):
+            assert spark.table(f"{database}.{view}").count() == day
+
+
+def test_reports_read_what_a_watched_feed_stored(run, tmp_path):
+    (feed := tmp_path / "feed").mkdir()
+    for day, price in ((2, 7.5), (1, 9)):
+        (feed / f"{day}.csv").write_text(f"{HEADER}\nA,a b,c,{price},,,,2024-01-0{day}")
+        run("watch", feed, tmp_path)
+    assert "$1.50" in run("run", "dashboard_kpis", tmp_path)
+    series = run("series", tmp_path, "a b", "unknown")
+    assert 0 < series.index("2024-01-01") < series.index("2024-01-02")
+
+
+def test_a_stored_history_serves_until_the_next_load(spark, run, tmp_path):
+    def folders_read():
+        files = product_price_history(spark, str(tmp_path)).inputFiles()
+        return {file.split("/")[-3] for file in files}
+
+    (feed := tmp_path / "feed").mkdir()
+    (feed / "a.csv").write_text(f"{HEADER}\nA,a,c,9.25,,,,2024-01-01")
+    run("refresh", feed, tmp_path)
+    assert folders_read() == {"history"}
+    run("load", feed, tmp_path)
+    assert folders_read() == {"raw_products"}
+    assert "9.25" in run("run", "stream_daily_prices", tmp_path)
+
+
+def test_one_search_takes_only_its_pages(run, tmp_path):
+    # Made-up result pages with one card each.
+    pages = [
+        {
+            "page_id": number,
+            "url": f"https://shop.example/s?k=red+mug&page={number}",
+            "html": CARD.format(asin=f"MUG{number}", body='<h2 class="a-size-mini">Mug</h2>'),
+        }
+        for number in (1, 2)
+    ]
+    found = run("search", write_inputs(tmp_path, search_pages=pages), "red mug", "--pages", 1)
+    assert "MUG1" in found and "MUG2" not in found
 
 
 def test_every_query_is_listed_with_its_purpose(run):
