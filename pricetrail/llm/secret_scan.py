@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.llm.columns import attach, salt_of, text_of
+from pricetrail.operators.joins import maybe_among
 from pricetrail.sources.files import Location
 from pricetrail.sources.workspace import materialize
 
@@ -170,8 +171,9 @@ def find_secrets(
     are. Positions count code points from 0, and the end is exclusive. Kinds may overlap.
 
     The `path` columns say where a version lies. They serve only to choose one holder of each blob
-    and to spread a common blob over tasks, so they may be null or repeat. Texts are shuffled only
-    if the unseen blobs are too many for Spark to broadcast.
+    and to spread a common blob over tasks, so they may be null or repeat. The scan shuffles
+    texts only if the unseen blobs are too many for Spark to broadcast, and the findings are then
+    joined only to the rows that may have any.
     """
     blob, salt = F.unhex(F.sha2(text_of(text), 256)), salt_of(*path)
     texts = versions.select(
@@ -185,8 +187,10 @@ def find_secrets(
     _scan_unseen(texts, blobs, ledger, rules)
     findings = _findings(read_ledger(versions.sparkSession, ledger), rules).join(blobs, "blob")
     answers = materialize(findings.select(F.col("blob").alias("key"), "salts", "secrets"))
-    found = attach(versions, blob, salt, answers)
-    return found.withColumn("secrets", F.coalesce("secrets", F.array()))
+    suspect = maybe_among(blob, answers.select("key"))
+    found = attach(versions.where(suspect), blob, salt, answers)
+    clean = versions.where(~suspect).withColumn("secrets", F.lit(None))
+    return found.union(clean).withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 def redacted(text: str = "text", secrets: str = "secrets") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.columns import attach, in_slices, salt_of, spare_name, text_of
 from pricetrail.llm.vantage_trees import SHARD_SIZE, hamming_links
 from pricetrail.operators.components import component_roots
-from pricetrail.operators.joins import with_group_aggregates
+from pricetrail.operators.joins import maybe_among, with_group_aggregates
 from pricetrail.operators.ordered import top_per_group
 from pricetrail.sources.workspace import materialize
 
@@ -100,21 +100,31 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, unchanged: that with the least id, null ids last.
 
-    Ties, as between repeated rows, are settled by hashes of the row. Texts are shuffled once, by id
-    and content, after each task has dropped its own repeats.
+    Ties, as between repeated rows, are settled by hashes of the row. The decision is made on ids
+    and hashes. Only the texts that may have to go are shuffled, after each task has dropped its
+    own repeats.
     """
-    member, place = spare_name(documents, "member"), spare_name(documents, "place")
-    identity = F.struct(
-        F.isnull(doc_id).alias("unnamed"),
-        F.col(doc_id).alias("id"),
-        F.unhex(F.md5(text_of(text))).alias("content"),
-    )
-    members = documents.withColumn(member, identity)
-    prints = members.select(member, fingerprint(text, shingle_words).alias("fingerprint"))
-    least = F.min(member).alias(member)
+    member, place, beaten = (spare_name(documents, stem) for stem in ("member", "place", "beaten"))
+    identity = F.concat(F.unhex(F.md5(text_of(text))), text_of(doc_id).cast("binary"))
+    entry = F.struct(F.isnull(doc_id), F.col(doc_id).alias("id"), identity.alias(member))
+    hashed = fingerprint(text, shingle_words).alias("fingerprint")
+    prints = materialize(documents.select(entry.alias("entry"), hashed))
+    least = F.min("entry").alias("entry")
     rooted = _with_root(prints.groupBy("fingerprint").agg(least), max_distance, shard_size)
-    leaders = materialize(rooted.groupBy("root").agg(least).select(member))
+    leaders = rooted.groupBy("root").agg(least).select("entry", F.lit(-1).alias("rows"))
+    surplus = materialize(
+        leaders.union(prints.select("entry", F.lit(1)))
+        .groupBy("entry.id", f"entry.{member}")
+        .agg(F.sum("rows").alias("rows"), (F.min("rows") > 0).alias(beaten))
+        .where(F.col("rows") > 0)
+    )
 
+    in_doubt = maybe_among(F.col(doc_id), surplus.select("id"))
+    doubtful = documents.where(in_doubt).withColumn(member, identity)
     rest_of_row = F.xxhash64(F.to_json(F.struct("*").dropFields(text)))
-    unrepeated = top_per_group(members, [member], [rest_of_row], 1, place)
-    return unrepeated.join(leaders, member, "left_semi").drop(member, place)
+    cleared = (
+        top_per_group(doubtful, [member], [rest_of_row], 1, place)
+        .join(surplus.select(member, beaten), member, "left")
+        .where(~F.col(beaten).eqNullSafe(True))
+    )
+    return documents.where(~in_doubt).union(cleared.drop(member, place, beaten))
