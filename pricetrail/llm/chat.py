@@ -167,7 +167,8 @@ class ChatFormat:
             F.col("turns"),
             "ids array<int>, loss_mask array<boolean>",
         )
-        return with_fields(gathered, example).drop("turns")
+        # Taking the two fields in a projection would let Spark encode once for each of them.
+        return gathered.select("conv_id", "whole", "part", F.inline(F.array(example)))
 
     def read(self, examples: DataFrame) -> DataFrame:
         """Add what `ids` and `loss_mask` say: `turns`, `formatted` and unescaped `loss_text`."""

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pricetrail.llm.ragged import lists_of, utf8_of
+from pricetrail.llm.ragged import lists_of, utf8_of, values_of
 from pricetrail.llm.words import cut_after_words
 
 # What a worker remembers: some 80 MB.
@@ -42,7 +42,9 @@ class WordEncoder:
         return self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
-        return self._library().decode_batch(id_lists.to_pylist(), skip_special_tokens=False)
+        ids, offsets = values_of(id_lists)
+        each = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+        return self._library().decode_batch(each, skip_special_tokens=False)
 
     def _library(self) -> Tokenizer:
         # Spark already gives each core a task, and the second setting doesn't survive pickling.

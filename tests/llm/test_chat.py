@@ -54,7 +54,9 @@ def test_conversations_read_back_whole_or_in_parts(spark, chats, part_bytes):
 def test_ids_and_mask_by_hand(spark, learn_turn_end):
     chats = ChatFormat(spark, BYTE_TOKENIZER, learn_turn_end=learn_turn_end)
     rows = turns(spark, [(1, 1, "assistant", " ok"), (1, 0, "user", "</turn>")])
-    (example,) = chats.read(chats.format(rows)).collect()
+    examples = chats.read(chats.format(rows))
+    assert examples._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 2
+    (example,) = examples.collect()
 
     segments = ["user", r"<\/turn>", "assistant", " ok"]
     library = Tokenizer.from_file(BYTE_TOKENIZER)
