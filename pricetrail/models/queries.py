@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.models.history import price_history
+from pricetrail.models.history import HISTORY_COLUMNS, price_history
 from pricetrail.models.staging import stage
 from pricetrail.models.views import ask
-from pricetrail.sources.inputs import read_input
+from pricetrail.sources.inputs import input_state, read_input
 from pricetrail.sources.tables import Table
 
 DAILY_TREND_QUESTION = """
@@ -32,13 +32,12 @@ def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's daily prices and rating, with the previous price, the change and a trend.
 
-    The folder's stored `history` is used if it was built from the delivery that is loaded now.
+    The folder's stored `history` is used if it was built from the observations as they are now.
     """
-    stored, raw, observations = (
-        Table(spark, f"{data_dir}/{name}") for name in ("history", "raw_products", "observations")
-    )
-    if (delivery := stored.batches()) and delivery == raw.batches() and not observations.exists():
-        return stored.read()
+    stored, kept = Table(spark, f"{data_dir}/history"), Table(spark, f"{data_dir}/observations")
+    source = "observations" if kept.exists() else "raw_products"
+    if stored.exists() and stored.holds(input_state(spark, data_dir, source)):
+        return stored.read().select(*HISTORY_COLUMNS)
     return price_history(stg_products(spark, data_dir))
 
 

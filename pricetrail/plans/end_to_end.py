@@ -12,6 +12,7 @@ from pricetrail.feed.records import read_feed, require_feed
 from pricetrail.models.history import price_history
 from pricetrail.models.staging import stage
 from pricetrail.session import side_by_side
+from pricetrail.sources.inputs import files_state
 from pricetrail.sources.tables import Table
 from pricetrail.sources.versions import published_batches
 from pricetrail.sources.workspace import materialize, scratch_scope
@@ -19,40 +20,33 @@ from pricetrail.sources.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 
-def _delivery_name(spark: SparkSession, feed: str) -> str:
-    """A name that changes with the feed's file names, sizes and times. No file is opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(feed)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return f"feed-{files.select(F.hex(F.zeroifnull(digest))).first()[0]}"
-
-
 def run_feed_to_dashboard(spark: SparkSession, feed: str, output: str) -> Table:
     """Load a CSV feed, build the history and publish the dashboard. Returns the history table.
 
     Below `output` this keeps `raw_products`, `quarantine`, `history` and `dashboard`. Each is
-    published under the name of the delivery it came from, which is the record that its step has
+    published under the state of what it was made from, which is the record that its step has
     finished. So a stopped run resumes at the first unfinished step, and a new feed redoes them all.
     """
     require_feed(spark, feed)
-    delivery = _delivery_name(spark, feed)
+    delivery = f"feed-{files_state(spark, feed)}"
     raw, quarantine = Table(spark, f"{output}/raw_products"), Table(spark, f"{output}/quarantine")
     history, dashboard = Table(spark, f"{output}/history"), f"{output}/dashboard"
 
-    def is_due(path: str) -> bool:
-        finished = delivery in published_batches(spark, path)
+    def is_due(path: str, source: str) -> bool:
+        finished = source in published_batches(spark, path)
         log.info("%s %s for %s", "Keeping" if finished else "Building", path, delivery)
         return not finished
 
-    if is_due(raw.path):
+    if is_due(raw.path, delivery):
         with scratch_scope():
             store_records(read_feed(spark, feed), raw, quarantine, delivery)
     else:
         # The run may have stopped between publishing the table and moving its catalog names.
         raw.update_catalog()
-    if is_due(history.path):
-        history.replace(price_history(stage(raw.read())), delivery)
-    if is_due(dashboard):
-        Dashboard.of(history.read()).publish(dashboard, delivery)
+    if is_due(history.path, loaded := raw.state()):
+        history.replace(price_history(stage(raw.read())), loaded)
+    if is_due(dashboard, built := history.state()):
+        Dashboard.of(history.read()).publish(dashboard, built)
     return history
 
 

@@ -5,6 +5,7 @@ as the stored `Table` `<name>`, which is how a load of the feed leaves `raw_prod
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.errors import MissingSourceError, SchemaMismatchError
 from pricetrail.schemas import INPUTS
@@ -52,3 +53,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         path = input_path(spark, data_dir, name)
         rows = spark.read.parquet(path)
     return conform(spread_if_small(rows, path) if spread else rows, name)
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A name that changes with the file names, sizes and times at `path`. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.select(F.hex(F.zeroifnull(digest))).first()[0]
+
+
+def input_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name that changes whenever the named input is replaced or added to."""
+    stored = Table(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        return stored.state()
+    return f"files-{files_state(spark, input_path(spark, data_dir, name))}"

@@ -30,6 +30,10 @@ def _bucket_of(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
+def _number_of(layer: dict) -> int:
+    return int(layer["name"].partition("-")[0])
+
+
 @dataclasses.dataclass(frozen=True)
 class Table:
     """The table at `path`. Beyond `max_layers` layers, the newest are rewritten as one."""
@@ -50,6 +54,24 @@ class Table:
         """Whether this batch has been applied."""
         return batch in Batches(Version.latest(self.spark, self.path).note)
 
+    def origin(self) -> str:
+        """The name of the last write that made the whole table anew."""
+        return Version.required(self.spark, self.path).note["layers"][0]["name"]
+
+    def state(self) -> str:
+        """A name for the current rows, which a table derived from them can record as its batch."""
+        layers = Version.required(self.spark, self.path).note["layers"]
+        return f"{layers[0]['name']}-{_number_of(layers[-1])}"
+
+    def written_since(self, state: str) -> DataFrame | None:
+        """At least the rows added or merged in after an older `state`; None if made anew since."""
+        note = Version.required(self.spark, self.path).note
+        origin, _, number = state.rpartition("-")
+        if origin != note["layers"][0]["name"]:
+            return None
+        later = [layer for layer in note["layers"] if _number_of(layer) > int(number)]
+        return self._scan(note, later).drop("_layer")
+
     def around(self, rows: DataFrame) -> "Table":
         """This table for reading, free to skip what has none of these rows' clustering values."""
         clustered_by = Version.required(self.spark, self.path).note.get("clustered_by")
@@ -103,9 +125,13 @@ class Table:
             version.publish_next({**version.note, "catalog_names": [*names, name]})
         self.update_catalog()
 
+    def catalog_names(self) -> list[str]:
+        """The names that this table was given by `register`."""
+        return Version.latest(self.spark, self.path).note.get("catalog_names", [])
+
     def update_catalog(self) -> None:
         """Point the names from `register`, where this session's catalog has them, at the rows."""
-        for name in Version.latest(self.spark, self.path).note.get("catalog_names", []):
+        for name in self.catalog_names():
             if self.spark.catalog.tableExists(name):
                 location = self.sole_folder().replace("\\", "\\\\").replace("'", "\\'")
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
@@ -122,20 +148,30 @@ class Table:
         With `clustered_by`, these and all later rows are divided by the first and sorted by all.
         """
         version = Version.latest(self.spark, self.path)
-        layer = self._write_layer(version, rows, False, clustered_by)
         note = {
             "schema": rows.schema.toNullable().jsonValue(),
-            "layers": [layer],
             "batches": [] if batch is None else [batch],
             "clustered_by": list(clustered_by),
             "catalog_names": version.note.get("catalog_names", []),
         }
+        self._write_whole(version, note, rows, expected_rows)
+
+    def retain(self, condition: Column, expected_rows: int | None = None) -> None:
+        """Rewrite the table with the rows that meet `condition`. Its batches stay on record."""
+        version = Version.required(self.spark, self.path)
+        rows = self._visible_rows(version.note, version.note["layers"])
+        self._write_whole(version, version.note, rows.where(condition), expected_rows)
+
+    def _write_whole(
+        self, version: Version, note: dict, rows: DataFrame, expected_rows: int | None
+    ) -> None:
+        layer = self._write_layer(version, rows, False, note.get("clustered_by"))
         if expected_rows is not None:
             written = self._scan(note, [layer]).count()
             if written != expected_rows:
                 raise VerificationError(f"{self.path}: wrote {written} of {expected_rows} rows.")
-        version.publish_next(note)
-        if note["catalog_names"]:
+        version.publish_next({**note, "layers": [layer]})
+        if note.get("catalog_names"):
             self.update_catalog()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -143,7 +179,7 @@ class Table:
         self._add(rows, batch, key=None)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Add rows, one per key, in place of all stored rows with that key. Null equals null."""
+        """Add rows in place of all stored rows that share a key with them. Null equals null."""
         self._add(rows, batch, key=list(key))
 
     def _add(self, rows: DataFrame, batch: Batch | None, key: list[str] | None) -> None:
@@ -207,7 +243,8 @@ class Table:
     def _visible_rows(self, note: dict, layers: list[dict]) -> DataFrame:
         rows = self._scan(note, layers)
         if merges := [layer for layer in layers[1:] if layer["replaces"]]:
-            newer = self._scan(note, merges).select(*note["key"], F.col("_layer").alias("_newer"))
+            keys = self._scan(note, merges).select(*note["key"], F.col("_layer").alias("_newer"))
+            newer = keys.distinct()
             rows = join_null_safe(
                 rows, newer, note["key"], "left_anti", also=F.col("_newer") > F.col("_layer")
             )
