@@ -25,6 +25,7 @@ from pricetrail.sources.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 OBSERVATION_IDENTITY = ("product_id", "source", "scraped_at")
+_DELIVERY_ORDER = ("batch_no", "update_id")
 
 PRODUCT_DAY = ("product_id", "price_date")
 # The day number that stands for a null date, which sorts last.
@@ -40,6 +41,13 @@ def pending_batches(updates: DataFrame, *tables: Table) -> Iterator[tuple[int, D
         yield number, updates.where(F.col("batch_no") == number)
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Per complete `OBSERVATION_IDENTITY`, the raw update that was delivered last, staged."""
+    staged = stage(updates.where(present(*OBSERVATION_IDENTITY)), *_DELIVERY_ORDER)
+    last_first = [F.desc(name) for name in _DELIVERY_ORDER]
+    return first_per_group(staged, OBSERVATION_IDENTITY, last_first).drop(*_DELIVERY_ORDER)
+
+
 def merge_batch(updates: DataFrame, number: int, observations: Table, quarantine: Table) -> None:
     """Merge one batch of raw updates into a table of staged observations.
 
@@ -49,13 +57,10 @@ def merge_batch(updates: DataFrame, number: int, observations: Table, quarantine
     applied = observations.batches()
     if number not in applied and any(isinstance(seen, int) and seen > number for seen in applied):
         raise PricetrailError(f"Batch {number} would overwrite later ones in {observations.path}.")
-    complete = present(*OBSERVATION_IDENTITY)
-    staged = stage(updates.where(complete), "update_id")
-    winners = first_per_group(staged, OBSERVATION_IDENTITY, [F.desc("update_id")]).drop("update_id")
     side_by_side(
         updates.sparkSession,
-        lambda: observations.upsert(winners, OBSERVATION_IDENTITY, number),
-        lambda: quarantine.append(updates.where(~complete), number),
+        lambda: observations.upsert(latest_updates(updates), OBSERVATION_IDENTITY, number),
+        lambda: quarantine.append(updates.where(~present(*OBSERVATION_IDENTITY)), number),
     )
 
 
@@ -65,10 +70,10 @@ def merge_updates(updates: DataFrame, observations: Table, quarantine: Table) ->
         merge_batch(batch, number, observations, quarantine)
 
 
-def _days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
+def days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
     """The product days next to or among those of `staged`, and whether each `is_revised`.
 
-    A touched day and the stored day after it are revised. The day before only supplies a price.
+    A day that `has_arrivals` and the next stored day are revised. The day before supplies a price.
     The calendar bounds the sets of days, and they are gathered before the shuffle.
     """
     day = f"ifnull(unix_date(price_date), {_NO_DATE})"
@@ -93,6 +98,7 @@ def _days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
         .selectExpr(
             "product_id",
             f"date_from_unix_date(nullif(day, {_NO_DATE})) AS price_date",
+            f"{itself} AS has_arrivals",
             f"{before} OR {itself} AS is_revised",
         )
     )
@@ -113,7 +119,7 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
         return
     with scratch_scope():
         nearby = history.around(staged)
-        days = materialize(_days_to_revisit(nearby, staged))
+        days = materialize(days_to_revisit(nearby, staged))
         stored = nearby.look_up(days, PRODUCT_DAY, HISTORY_KEY)
         merged = add_totals(
             stored,

@@ -4,28 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.models.history import HISTORY_COLUMNS
 from pricetrail.models.queries import product_price_history, stg_products
-from pricetrail.plans import incremental
+from pricetrail.plans import corrections, incremental
 from pricetrail.plans.end_to_end import run_pages_to_history
+from pricetrail.plans.intakes import Tracker
 from pricetrail.plans.sorted_export import export_history
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import job_folder
+from pricetrail.sources.workspace import job_folder, materialize
 
 
-def _observation_table(spark: SparkSession, data_dir: str, output: str) -> Table:
-    observations = Table(spark, f"{output}/observations")
-    if not observations.exists():
-        observations.replace(stg_products(spark, data_dir))
-    return observations
+def _loaded_tracker(spark: SparkSession, data_dir: str, output: str) -> Tracker:
+    tracker = Tracker(spark, output)
+    tracker.load(stg_products(spark, data_dir))
+    return tracker
 
 
 def observation_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored observations after merging in every batch of new, late and corrected ones."""
-    output = output or job_folder(spark, "observation_upsert")
-    observations = _observation_table(spark, data_dir, output)
-    updates = read_input(spark, data_dir, "product_updates")
-    incremental.merge_updates(updates, observations, Table(spark, f"{output}/rejected_updates"))
-    return observations.read()
+    tracker = _loaded_tracker(spark, data_dir, output or job_folder(spark, "observation_upsert"))
+    tracker.take_updates(read_input(spark, data_dir, "product_updates"))
+    return tracker.observations.read()
 
 
 def listings_into_observations(
@@ -33,10 +31,9 @@ def listings_into_observations(
 ) -> DataFrame:
     """The stored observations after adding the scraped marketplace records."""
     output = output or job_folder(spark, "listings_into_observations")
-    observations = _observation_table(spark, data_dir, output)
-    listings = read_input(spark, data_dir, "scraped_listings")
-    incremental.add_listings(listings, observations, Table(spark, f"{output}/rejected_listings"))
-    return observations.read()
+    tracker = _loaded_tracker(spark, data_dir, output)
+    tracker.take_listings(read_input(spark, data_dir, "scraped_listings"))
+    return tracker.observations.read()
 
 
 def price_history_incremental_refresh(
@@ -49,6 +46,27 @@ def price_history_incremental_refresh(
     return history.read().select(*HISTORY_COLUMNS)
 
 
+def corrected_history_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The stored price history after every batch, where updates replace what they correct."""
+    output = output or job_folder(spark, "corrected_history_refresh")
+    tracker = _loaded_tracker(spark, data_dir, output)
+    updates = read_input(spark, data_dir, "product_updates")
+    corrections.apply_corrections(
+        updates, tracker.observations, tracker.rejected_updates, tracker.history
+    )
+    return tracker.history.read().select(*HISTORY_COLUMNS)
+
+
+def price_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history rows that late and corrected observations add, remove, restate or relabel."""
+    updates = read_input(spark, data_dir, "product_updates")
+    changes = materialize(corrections.changes_from_updates(stg_products(spark, data_dir), updates))
+    corrections.report_changes(changes)
+    return changes
+
+
 def pages_to_price_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
