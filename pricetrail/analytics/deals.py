@@ -36,8 +36,23 @@ def deepest_discounts(staged: DataFrame, count: int = TOP_DEALS) -> DataFrame:
     )
 
 
+def _sized_drops(history: DataFrame) -> DataFrame:
+    before = F.col("prev_price")
+    return (
+        price_drops(history)
+        .select(*HISTORY_KEY, "avg_price", "prev_price", "price_change")
+        .withColumn("drop_pct", F.when(before > 0, -100 * F.col("price_change") / before))
+    )
+
+
+def drops_of_last_day(history: DataFrame) -> DataFrame:
+    """The drops on the last day of a stored history, with their size in percent."""
+    last_day = history.select(F.max("price_date")).scalar()
+    return _sized_drops(history.where(F.col("price_date") == last_day))
+
+
 def latest_drops(staged: DataFrame) -> DataFrame:
-    """The history's drops on the last observed day, with their size in percent.
+    """`drops_of_last_day` straight from the observations, without building their whole history.
 
     Of the earlier history, only each product's last row matters, and only that row is compared.
     """
@@ -47,13 +62,7 @@ def latest_drops(staged: DataFrame) -> DataFrame:
     )
     last_first = [F.desc_nulls_first(name) for name in ("price_date", "product_name", "category")]
     needed = first_per_group(totals, ["product_id", "todays_row"], last_first)
-    before = F.col("prev_price")
-    return (
-        price_drops(compare_days(needed))
-        .where(present("todays_row"))
-        .select(*HISTORY_KEY, "avg_price", "prev_price", "price_change")
-        .withColumn("drop_pct", F.when(before > 0, -100 * F.col("price_change") / before))
-    )
+    return _sized_drops(compare_days(needed).where(present("todays_row")))
 
 
 def weekly_top_drops(history: DataFrame, count: int = TOP_DROPS) -> DataFrame:
