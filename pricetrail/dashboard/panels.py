@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.amounts import mean_from, money_text, stable_sums, to_cents
 from pricetrail.functions.times import midnight_of
 from pricetrail.models.history import price_drops
+from pricetrail.operators.joins import join_null_safe
 from pricetrail.operators.ordered import ascending, top
 
 TOP_DROPS = 10
@@ -110,6 +111,12 @@ def category_stats(history: DataFrame) -> DataFrame:
     return with_category_mean(category_totals(history)).select(*CATEGORY_HEADINGS)
 
 
+def category_overview(staged: DataFrame, history: DataFrame) -> DataFrame:
+    """`category_stats` beside the number of observations that they rest on."""
+    counts = staged.groupBy("category").agg(F.count("*").alias("observation_count"))
+    return join_null_safe(counts, category_stats(history), ["category"])
+
+
 def category_table(stats: DataFrame) -> DataFrame:
     """`category_stats` as displayed: by category, under `CATEGORY_HEADINGS`."""
     return stats.orderBy(*ascending("category")).withColumnsRenamed(CATEGORY_HEADINGS)

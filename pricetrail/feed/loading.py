@@ -56,9 +56,15 @@ def store_records(
 
 
 def full_refresh(feed: str, raw: Table, quarantine: Table) -> LoadReport:
-    """Replace the raw table with the CSV files in the folder `feed`. Times stay unchecked text."""
+    """Replace the raw table with the CSV files in the folder `feed`.
+
+    Times stay unchecked text, unless the table is published for SQL users. Then records with an
+    unreadable time are quarantined too, since one of them would fail every query of the views.
+    """
     with scratch_scope():
-        return store_records(allow_any_time(read_feed(raw.spark, feed)), raw, quarantine)
+        checked = read_feed(raw.spark, feed)
+        records = checked if raw.catalog_names() else allow_any_time(checked)
+        return store_records(records, raw, quarantine)
 
 
 def load_if_missing(feed: str, raw: Table, quarantine: Table) -> EnsureReport:
