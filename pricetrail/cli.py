@@ -10,19 +10,20 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from pricetrail.crawl.searches import export_searches, one_search, read_search_export
-from pricetrail.dashboard.series import series_in_time_order
+from pricetrail.crawl import searches
+from pricetrail.dashboard.series import chosen_series
 from pricetrail.errors import PricetrailError
 from pricetrail.feed.loading import full_refresh, load_if_missing
 from pricetrail.models import views
-from pricetrail.models.queries import product_price_history
+from pricetrail.models.queries import product_price_history, stg_products
+from pricetrail.plans import reports, retention
 from pricetrail.plans.end_to_end import run_feed_to_dashboard
+from pricetrail.plans.intakes import Tracker
 from pricetrail.quality.queries import SAMPLE_ROWS
 from pricetrail.session import get_session
 from pricetrail.sources.inputs import read_input
 from pricetrail.sources.tables import Table
 from pricetrail.sources.versions import superseded_folders
-from pricetrail.sources.workspace import job_folder
 from pricetrail.streaming.ingest import feed_stream
 
 QUERY_PACKAGES = (
@@ -79,15 +80,20 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _series(args: argparse.Namespace) -> None:
     history = product_price_history(get_session(), args.data_dir)
-    _deliver(series_in_time_order(history, args.names), args)
+    _deliver(chosen_series(history, args.names), args)
 
 
 def _search(args: argparse.Namespace) -> None:
-    spark = get_session()
-    output = args.output or job_folder(spark, "search")
-    pages = read_input(spark, args.data_dir, "search_pages")
-    export_searches(one_search(spark, args.term, args.pages), pages, output)
-    _deliver(read_search_export(spark, output), args)
+    pages = read_input(get_session(), args.data_dir, "search_pages")
+    found, report = searches.search(pages, args.term, args.pages)
+    if args.output:
+        searches.save_search(found, args.output)
+    print(report)
+    _deliver(found, args)
+
+
+def _report(args: argparse.Namespace) -> None:
+    _deliver(reports.report(get_session(), args.data_dir, args.name), args)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -106,6 +112,20 @@ def _watch(args: argparse.Namespace) -> None:
     feed_stream(get_session(), args.feed, args.data_dir).start(args.every).awaitTermination()
 
 
+def _intake(args: argparse.Namespace) -> None:
+    spark, data_dir = get_session(), args.data_dir
+    updates = read_input(spark, data_dir, "product_updates")
+    listings = read_input(spark, data_dir, "scraped_listings")
+    tracker = Tracker(spark, args.output or data_dir)
+    tracker.take_all(stg_products(spark, data_dir), args.feed, updates, listings).show()
+
+
+def _expire(args: argparse.Namespace) -> None:
+    tracker = Tracker(get_session(), args.data_dir)
+    print(retention.expire(tracker.observations, tracker.archive, tracker.history, args.days))
+    tracker.refresh()
+
+
 def _publish(args: argparse.Namespace) -> None:
     spark = get_session()
     views.register_source(Table(spark, f"{args.data_dir}/{views.SOURCE}"), args.database)
@@ -140,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     search = command(_search, "extract the stored results of one search", "data_dir", "term")
     search.add_argument("--pages", type=int, help="how many result pages to take")
     search.add_argument("--output", help="where to keep the records as CSV")
-    for with_result in (run, sql, series, search):
+    report = command(_report, "serve a report from the stored history", "name", "data_dir")
+    report.epilog = f"The reports are {', '.join(reports.REPORTS)}."
+    for with_result in (run, sql, series, search, report):
         with_result.add_argument("--save", help="write the result to this new Parquet folder")
         with_result.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
     load = command(_load, "load a folder of CSV files as the raw table", "feed", "data_dir")
@@ -148,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, "go from a folder of CSV files to history and dashboard", "feed", "data_dir")
     watch = command(_watch, "take in the CSV files that are new in a folder", "feed", "data_dir")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
+    intake = command(_intake, "gather every intake and refresh the dashboard", "feed", "data_dir")
+    intake.add_argument("--output", help="where to keep the tables, if not in the data folder")
+    expire = command(_expire, "archive observations from before the tracking period", "data_dir")
+    expire.add_argument("--days", type=int, default=retention.TRACKING_DAYS, help="days to keep")
     command(_publish, "publish the models as views over a loaded raw table", "data_dir", "database")
     command(_superseded, "list the old folders of a stored table or export", "path")
     return parser

@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.crawl.cards import extract_cards, records
@@ -21,31 +21,26 @@ DEFAULT_MAX_PAGES = 3
 
 @dataclass(frozen=True)
 class SearchReport:
-    """How many distinct urls were asked for, how many had no usable page, and the records saved."""
+    """How many distinct urls were asked for, how many had no usable page, and the records found."""
 
     requests: int
     skipped_requests: int
     records: int
 
 
-def one_search(spark: SparkSession, term: str, max_pages: int | None = None) -> DataFrame:
-    """A list of search terms with just this one."""
-    return spark.range(1, numPartitions=1).select(
-        F.col("id").alias("term_id"),
-        F.lit(term).alias("search_term"),
-        F.lit(max_pages).cast("int").alias("max_pages"),
-    )
+def _url_before_page_no(term: Column, search_url: str) -> Column:
+    return F.concat(F.lit(search_url), F.translate(term, " ", "+"), F.lit("&page="))
 
 
 def request_urls(terms: DataFrame, search_url: str = SEARCH_URL) -> DataFrame:
     """One row per term and result page to request. Spaces become '+'; nothing else is escaped."""
     last_page = F.coalesce("max_pages", F.lit(DEFAULT_MAX_PAGES))
-    keywords = F.translate("search_term", " ", "+")
+    url_start = _url_before_page_no(F.col("search_term"), search_url)
     return (
         terms.where(F.col("search_term").isNotNull() & (last_page >= 1))
         .withColumn("page_no", F.explode(F.sequence(F.lit(1), last_page)))
         .select("term_id", "page_no", "search_term")
-        .withColumn("url", F.concat(F.lit(search_url), keywords, F.lit("&page="), "page_no"))
+        .withColumn("url", F.concat(url_start, "page_no"))
     )
 
 
@@ -92,6 +87,41 @@ def work_list(covered: DataFrame) -> DataFrame:
     return covered.where(F.col("status").isin("missing", "failed")).select("url", "status")
 
 
+def search(
+    pages: DataFrame, term: str | None, max_pages: int | None = None, search_url: str = SEARCH_URL
+) -> tuple[DataFrame, SearchReport]:
+    """The records of one search in page and card order, and its report. Nothing is fetched.
+
+    Each page up to the limit is read from its latest stored fetch that has a body. A page without
+    one is skipped and counted. A null term or a limit below 1 asks for nothing. The term's urls
+    begin alike, which the scan can use, and only the chosen fetches are parsed.
+    """
+    limit = DEFAULT_MAX_PAGES if max_pages is None else max_pages
+    wanted = F.lit(term).cast("string")
+    url, url_start = F.col("url"), _url_before_page_no(wanted, search_url)
+    page_no = F.substring_index(url, "=", -1).try_cast("int")
+    fetches = pages.withColumns({"page_no": page_no, "search_term": wanted}).where(
+        url.startswith(url_start)
+        & (url == F.concat(url_start, "page_no"))
+        & F.col("page_no").between(1, limit)
+        & F.col("html").isNotNull()
+    )
+    latest = F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")
+    chosen = materialize(fetches.groupBy("page_no").agg(latest).select("page_id"))
+    cards = extract_cards(fetches.join(chosen, "page_id", "left_semi"))
+    found = materialize(records(cards, "page_no").select("page_no", "card_no", *LISTING_COLUMNS))
+    requests = 0 if term is None else max(limit, 0)
+    report = SearchReport(requests, requests - chosen.count(), found.count())
+    log.info("Searched for %r: %s", term, report)
+    return found.orderBy("page_no", "card_no"), report
+
+
+def save_search(found: DataFrame, path: str) -> None:
+    """Save the records of a `search` as CSV, in place of the last export at `path`."""
+    with replacing(found.sparkSession, path) as folder:
+        write_csv(found.select(*LISTING_COLUMNS), folder)
+
+
 def export_searches(
     terms: DataFrame, pages: DataFrame, path: str, search_url: str = SEARCH_URL
 ) -> SearchReport:
@@ -115,5 +145,5 @@ def export_searches(
 
 
 def read_search_export(spark: SparkSession, path: str) -> DataFrame:
-    """The records that `export_searches` last saved at `path`."""
+    """The records that `export_searches` or `save_search` last saved at `path`."""
     return read_written_csv(spark, current_folder(spark, path), LISTINGS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from pricetrail.models.staging import present
 from pricetrail.operators.joins import tiled_join, with_key_in
 from pricetrail.operators.ordered import ascending, number_within, so_far, text_chunk
 from pricetrail.sources.sorted_files import write_sorted
+from pricetrail.sources.tables import MAX_PUSHED_VALUES
 from pricetrail.sources.workspace import materialize, scratch_path
 
 PRESELECTED = 3
@@ -31,9 +33,9 @@ def preselected_names(rows: DataFrame) -> list[str]:
     return [name for (name,) in _names(rows).orderBy("product_name").take(PRESELECTED)]
 
 
-def price_series(history: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The chart points of a handful of names. For many selections, use `selection_series`."""
-    return history.where(F.col("product_name").isin(*names)).select(
+def _points(history: DataFrame, *numbers: str) -> DataFrame:
+    return history.select(
+        *numbers,
         "product_name",
         "product_id",
         "category",
@@ -42,10 +44,43 @@ def price_series(history: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def series_in_time_order(history: DataFrame, names: Sequence[str]) -> DataFrame:
-    """`price_series` as a chart draws it: name by name, from the first day to the last."""
-    order = ascending("product_name", "price_time", "product_id", "category")
-    return price_series(history, names).orderBy(*order)
+def _numbered_in_time(history: DataFrame) -> DataFrame:
+    return number_within(
+        history,
+        keys=["product_name"],
+        chunks=[F.col("price_date"), text_chunk("product_id")],
+        order=ascending("price_date", "product_id", "category"),
+        name="point_no",
+    )
+
+
+def price_series(history: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The chart points of a handful of names. For many selections, use `selection_series`."""
+    return _points(history.where(F.col("product_name").isin(*names)))
+
+
+def chosen_series(history: DataFrame, names: Sequence[str | None]) -> DataFrame:
+    """The chart points of any number of names, in the order chosen and each in time order.
+
+    `series_no` is a name's first place in the list and `point_no` a point's place in its series,
+    both from 1. Names match exactly; null and unknown ones give no rows. Undated points come last.
+    """
+    places: dict[str, int] = {}
+    for place, name in enumerate(names, start=1):
+        if name is not None:
+            places.setdefault(name, place)
+    if len(places) <= MAX_PUSHED_VALUES:
+        # The join decides; this only lets the scan skip other names.
+        history = history.where(F.col("product_name").isin(*places))
+    chosen = pa.table(
+        {
+            "product_name": pa.array(list(places), pa.string()),
+            "series_no": pa.array(list(places.values()), pa.int32()),
+        }
+    )
+    listed = history.join(history.sparkSession.createDataFrame(chosen), "product_name")
+    order = ("series_no", "point_no")
+    return _points(_numbered_in_time(listed), *order).orderBy(*order)
 
 
 def _selected_names(selections: DataFrame) -> DataFrame:
@@ -60,13 +95,7 @@ def selection_series(history: DataFrame, selections: DataFrame) -> DataFrame:
     selections and points are then paired in tiles, so that no one task produces them all.
     """
     chosen = _selected_names(selections).drop("selected_at")
-    points = number_within(
-        with_key_in(history, chosen, ["product_name"]),
-        keys=["product_name"],
-        chunks=[F.col("price_date"), text_chunk("product_id")],
-        order=ascending("price_date", "product_id", "category"),
-        name="point_no",
-    )
+    points = _numbered_in_time(with_key_in(history, chosen, ["product_name"]))
     point = ("product_name", "point_no", "product_id", "price_date", "avg_price")
     pairs = tiled_join(chosen, materialize(points.select(*point)), ["product_name"])
     return pairs.select("selection_id", *point)

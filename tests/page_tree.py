@@ -95,6 +95,20 @@ def expected_records(data_dir: str) -> list[dict]:
     return [card for card in expected_cards(data_dir) if card["reason"] is None]
 
 
+def expected_search(data_dir: str, term: str, max_pages: int) -> list[dict]:
+    """The records on the latest fetch of each of a term's pages, in page and card order."""
+    pages, records = input_rows(data_dir, "search_pages"), expected_records(data_dir)
+    found = []
+    for page_no in range(1, max_pages + 1):
+        url = f"https://shop.example/s?k={term.replace(' ', '+')}&page={page_no}"
+        usable = [page for page in pages if page["url"] == url and page["html"] is not None]
+        if usable:
+            latest = max(usable, key=lambda page: (page["fetched_at"], page["page_id"]))
+            own = [record for record in records if record["page_id"] == latest["page_id"]]
+            found += [record | {"page_no": page_no, "search_term": term} for record in own]
+    return found
+
+
 def expected_listing_states(data_dir: str) -> list[dict]:
     """Each listing's latest record, with when and how often it was seen."""
     states = {}
