@@ -138,6 +138,14 @@ def refresh_history(updates: DataFrame, history: Table) -> None:
         add_to_history(stage(batch), number, history)
 
 
+def _append_if_any(table: Table, rows: DataFrame) -> None:
+    """Leave a table in its state if there is nothing to add, so that nothing derived is redone."""
+    with scratch_scope():
+        rows = materialize(rows)
+        if not (table.exists() and rows.isEmpty()):
+            table.append(rows)
+
+
 def add_listings(listings: DataFrame, observations: Table, quarantine: Table) -> None:
     """Append each distinct scraped record that the observations don't hold yet.
 
@@ -160,6 +168,6 @@ def add_listings(listings: DataFrame, observations: Table, quarantine: Table) ->
         rejects = join_null_safe(rejects, held, rejects.columns, "left_anti")
     side_by_side(
         listings.sparkSession,
-        lambda: observations.append(new),
-        lambda: quarantine.append(rejects),
+        lambda: _append_if_any(observations, new),
+        lambda: _append_if_any(quarantine, rejects),
     )

@@ -6,7 +6,7 @@ import pytest
 
 from pricetrail import cli
 from pricetrail.models.queries import product_price_history
-from tests.building import HEADER, write_inputs
+from tests.building import HEADER, observation, write_inputs
 from tests.odd_tables import CARD
 
 
@@ -36,7 +36,10 @@ def test_a_loaded_feed_can_be_queried_and_published(spark, run, tmp_path):
     spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/catalog'")
     run("publish", tmp_path, database)
     assert spark.table(f"{database}.product_price_history").count() == 2
+    (feed / "untimed.csv").write_text(f"{HEADER}\nA,a,c,7,,,,pending")
     for day, command in enumerate(["load", "refresh"], start=3):
+        assert "feed was not found" in run(command, tmp_path / "absent", tmp_path, status=1)
+        assert spark.table(f"{database}.product_price_history").count() == day - 1
         (feed / f"{day}.csv").write_text(f"{HEADER}\nA,a,c,7,,,,2024-01-0{day}")
         run(command, feed, tmp_path)
         for view in ("stg_products", "product_price_history"):
@@ -67,6 +70,18 @@ def test_a_stored_history_serves_until_the_next_load(spark, run, tmp_path):
     assert "9.25" in run("run", "stream_daily_prices", tmp_path)
 
 
+def test_intakes_can_be_reported_on_and_expired(run, tmp_path):
+    (feed := tmp_path / "feed").mkdir()
+    (feed / "a.csv").write_text(f"{HEADER}\nKET--0001,Kettle,Kettles,4.5,,,,2024-01-03")
+    rows = [observation(1, 20.0), observation(2, 6.0)]
+    data = write_inputs(tmp_path, raw_products=rows, product_updates=[], scraped_listings=[])
+    assert "listings" in run("intake", feed, data)
+    assert "$7.75" in run("report", "dashboard_kpis", data)
+    assert "live_rows=2, archived_rows=1" in run("expire", data, "--days", 2)
+    for command in ("report", "run"):
+        assert "$1.50" in run(command, "dashboard_kpis", data)
+
+
 def test_one_search_takes_only_its_pages(run, tmp_path):
     # Made-up result pages with one card each.
     pages = [
