@@ -93,14 +93,13 @@ def tiled_join(
     )
     height = F.count_if(F.col("is_left")) / tile_rows
     width = F.count_if(~F.col("is_left")) / tile_rows
-    grids = (
+    grids = materialize(
         sides.groupBy(*keys)
         .agg(height.alias("_row"), width.alias("_column"))
         .where(F.col("_row") * F.col("_column") > 1)
     )
     if grids.isEmpty():
         return left.join(right, keys)
-    grids = materialize(grids)
     tile = [*keys, "_row", "_column"]
     # A fixed number of partitions, since adaptive execution would merge the small tiles again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
