@@ -94,9 +94,9 @@ def add_totals(first: DataFrame, second: DataFrame, *aggregates: Column) -> Data
     return both.groupBy(*HISTORY_KEY).agg(*combined, *aggregates)
 
 
-def totals_of(compared: DataFrame, *carried: str) -> DataFrame:
-    """The daily totals that `compare_days` kept, and any `carried` columns."""
-    return compared.select(*HISTORY_KEY, *_TOTALS, *carried)
+def totals_of(compared: DataFrame) -> DataFrame:
+    """The daily totals that `compare_days` kept."""
+    return compared.select(*HISTORY_KEY, *_TOTALS)
 
 
 def with_means(totals: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pricetrail.models.history import (
     compare_days,
     daily_totals,
     price_history,
-    totals_of,
 )
 from pricetrail.operators.joins import join_null_safe, maybe_among, with_key_in
 from pricetrail.plans.incremental import (
@@ -36,21 +35,18 @@ log = logging.getLogger(__name__)
 CHANGE_KINDS = ADDED, REMOVED, RESTATED, FOLLOW_ON = "added", "removed", "restated", "follow_on"
 
 
-def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """Join rows with distinct product days. Few rows of other days get as far as the join."""
-    day = F.struct(*PRODUCT_DAY)
-    return join_null_safe(rows.where(maybe_among(day, days.select(day))), days, PRODUCT_DAY)
-
-
 def _revised_days(observations: Table, history: Table, arrived: DataFrame) -> DataFrame:
-    """All history rows of the product days in `arrived`, and of the stored day after each."""
-    nearby = history.around(arrived)
-    days = materialize(days_to_revisit(nearby, arrived))
+    """All history rows of the product days in `arrived`, and of the stored day after each.
+
+    Their neighbours are counted in the same pass, so only the keys of the history are read. A Bloom
+    filter keeps the observations of most other days out of the joins.
+    """
+    days = materialize(days_to_revisit(history.around(arrived), arrived))
+    day = F.struct(*PRODUCT_DAY)
     observed = observations.around(arrived).read().withColumn("price_date", date_of("scraped_at"))
-    recounted = daily_totals(_on_days(observed, days.where("has_arrivals")))
-    neighbours = totals_of(_on_days(nearby.read(), days.where("NOT has_arrivals")), "is_revised")
-    totals = recounted.withColumn("is_revised", F.lit(True)).unionByName(neighbours)
-    return compare_days(totals).where("is_revised")
+    likely = observed.where(maybe_among(day, days.select(day)))
+    recounted = compare_days(daily_totals(join_null_safe(likely, days, PRODUCT_DAY, "left_semi")))
+    return join_null_safe(recounted, days.where("is_revised"), PRODUCT_DAY, "left_semi")
 
 
 def sync_history(observations: Table, history: Table) -> None:

@@ -14,7 +14,7 @@ from pricetrail.crawl import searches
 from pricetrail.crawl.cards import extract_cards, records
 from pricetrail.crawl.markup import find_cards
 from pricetrail.dashboard import queries as dashboard
-from pricetrail.dashboard.series import selection_series
+from pricetrail.dashboard.series import chosen_series, selection_series
 from pricetrail.feed.records import check_records
 from pricetrail.models.history import COMPARISON_STEPS, add_columns, daily_prices, daily_totals
 from pricetrail.models.queries import product_price_history, stg_products
@@ -25,12 +25,14 @@ from pricetrail.operators.joins import (
     with_group_aggregates,
     with_key_in,
 )
+from pricetrail.plans.corrections import sync_history
+from pricetrail.plans.intakes import Tracker
 from pricetrail.session import with_defaults
 from pricetrail.sources.csv_files import csv_lines, text_lines
 from pricetrail.sources.inputs import read_input
 from pricetrail.streaming import ingest, prices
 from pricetrail.streaming.running import stream_input
-from tests.building import HEADER, observation, write_inputs
+from tests.building import HEADER, frame, observation, staged, write_inputs
 from tests.odd_tables import CARD
 
 
@@ -42,6 +44,14 @@ def shuffles(rows):
     return len(re.findall(r"\bExchange ", plan_of(rows)))
 
 
+def spoil_other_buckets(spark, folder, product):
+    (own,) = spark.sql("SELECT pmod(xxhash64(?), 16)", [product]).first()
+    others = [f for f in folder.glob("**/_bucket=*/*.parquet") if f.parent.name != f"_bucket={own}"]
+    assert len(others) >= 15
+    for file in others:
+        file.write_bytes(b"corrupted on purpose, so that opening it fails")
+
+
 def test_staging_and_extraction_need_no_shuffle(spark, small_dir):
     assert shuffles(stg_products(spark, small_dir)) == 0
     extracted = records(extract_cards(read_input(spark, small_dir, "search_pages")))
@@ -202,9 +212,29 @@ def test_a_batch_of_one_product_opens_only_its_bucket(spark, tmp_path, job):
         return stream(observed, f"{tmp_path}/out").catch_up()
 
     deliver_and_catch_up(1, range(200))
-    own_bucket = f"_bucket={spark.sql('SELECT pmod(xxhash64(string(7)), 16)').first()[0]}"
-    others = [f for f in tmp_path.glob("out/**/_bucket=*/*.parquet") if f.parent.name != own_bucket]
-    assert len(others) >= 15
-    for file in others:
-        file.write_bytes(b"corrupted on purpose, so that opening it fails")
+    spoil_other_buckets(spark, tmp_path / "out", "7")
     assert deliver_and_catch_up(2, [7]).holds("stream-1")
+
+
+def test_a_correction_of_one_product_opens_only_its_buckets(spark, tmp_path):
+    tracker = Tracker(spark, str(tmp_path))
+    tracker.load(staged(spark, *(observation(1, 9.0, product_id=str(n)) for n in range(200))))
+    sync_history(tracker.observations, tracker.history)
+    before = tracker.history.state()
+    spoil_other_buckets(spark, tmp_path, "7")
+    update = observation(1, 5.0, product_id="7", batch_no=1, update_id=1)
+    tracker.take_updates(frame(spark, "product_updates", [update]))
+    sync_history(tracker.observations, tracker.history)
+    assert [row.max_price for row in tracker.history.written_since(before).collect()] == [5.0]
+
+
+def test_chosen_names_and_a_search_term_reach_the_scan(spark, small_dir, monkeypatch):
+    def extract_pushed_down(pages):
+        assert "StringStartsWith(url,https://shop.example/s?k=red+mug&page=)" in plan_of(pages)
+        return extract_cards(pages)
+
+    monkeypatch.setattr(searches, "extract_cards", extract_pushed_down)
+    with with_defaults(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        series = chosen_series(product_price_history(spark, small_dir), ["Mug", "Jug"])
+        assert "In(product_name" in plan_of(series)
+        searches.search(read_input(spark, small_dir, "search_pages"), "red mug")
