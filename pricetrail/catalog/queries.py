@@ -15,12 +15,12 @@ def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct products seen, by name and category."""
-    return products.distinct_products(read_input(spark, data_dir, "raw_products"))
+    return products.distinct_products(stg_products(spark, data_dir))
 
 
 def products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct product names seen in each category."""
-    return products.names_per_category(read_input(spark, data_dir, "raw_products"))
+    return products.names_per_category(stg_products(spark, data_dir))
 
 
 def product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that belong to one product, connected through the names they share."""
-    return identity.identity_groups(read_input(spark, data_dir, "raw_products"))
+    return identity.identity_groups(stg_products(spark, data_dir))
 
 
 def stitched_price_history(

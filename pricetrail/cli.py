@@ -75,7 +75,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    _deliver(views.ask(read_input(get_session(), args.data_dir, views.SOURCE), args.question), args)
+    _deliver(views.ask(stg_products(get_session(), args.data_dir), args.question), args)
 
 
 def _series(args: argparse.Namespace) -> None:

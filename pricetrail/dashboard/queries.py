@@ -42,7 +42,7 @@ def category_price_stats(spark: SparkSession, data_dir: str, headings: bool = Fa
 
 def product_picker_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered list of product names to choose from, with the preselected three marked."""
-    return series.picker_options(read_input(spark, data_dir, "raw_products"))
+    return series.picker_options(stg_products(spark, data_dir))
 
 
 def default_price_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,4 +43,4 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_daily_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drops, rises and unchanged prices per day and category, asked as SQL text."""
-    return ask(read_input(spark, data_dir, "raw_products"), DAILY_TREND_QUESTION)
+    return ask(stg_products(spark, data_dir), DAILY_TREND_QUESTION)

@@ -66,15 +66,15 @@ def describe_models(spark: SparkSession, database: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def ask(raw: DataFrame, question: str) -> DataFrame:
-    """Answer a SQL query over `stg_products` and `product_price_history`, built on `raw`.
+def ask(staged: DataFrame, question: str) -> DataFrame:
+    """Answer a SQL query over staged rows as `stg_products`, and their `product_price_history`.
 
     The question runs as a subquery, where Spark accepts no statement that writes or drops data.
     The two names exist only inside it, so views of the same name in the session are left alone.
     """
-    spark, source = raw.sparkSession, f"{SOURCE}_{uuid4().hex}"
-    models = f"{STAGING} AS ({_staging_sql(source)}), {HISTORY} AS ({_history_sql(STAGING)})"
-    raw.createTempView(source)
+    spark, source = staged.sparkSession, f"{STAGING}_{uuid4().hex}"
+    models = f"{STAGING} AS (SELECT * FROM {source}), {HISTORY} AS ({_history_sql(STAGING)})"
+    staged.createTempView(source)
     try:
         return spark.sql(f"WITH {models} SELECT * FROM (\n{question.strip().rstrip(';')}\n)")
     except ParseException as error:

@@ -52,6 +52,9 @@ def test_reports_read_what_a_watched_feed_stored(run, tmp_path):
         (feed / f"{day}.csv").write_text(f"{HEADER}\nA,a b,c,{price},,,,2024-01-0{day}")
         run("watch", feed, tmp_path)
     assert "$1.50" in run("run", "dashboard_kpis", tmp_path)
+    assert "-1.5" in run("sql", tmp_path, "SELECT min(price_change) FROM product_price_history")
+    for query in ("product_catalog", "product_picker_options"):
+        assert "a b" in run("run", query, tmp_path)
     series = run("series", tmp_path, "a b", "unknown")
     assert 0 < series.index("2024-01-01") < series.index("2024-01-02")
 

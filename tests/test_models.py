@@ -138,7 +138,7 @@ def test_questions_reach_both_models(spark):
         WITH seen AS (SELECT count(*) AS n FROM stg_products)
         SELECT avg_price, (SELECT n FROM seen) FROM product_price_history ORDER BY avg_price;
     """
-    assert rows_of(views.ask(raw, question)) == [(3.0, 3), (6.0, 3)]
+    assert rows_of(views.ask(stage(raw), question)) == [(3.0, 3), (6.0, 3)]
     assert not spark.catalog.tableExists(views.HISTORY)
 
 
@@ -147,4 +147,4 @@ def test_questions_reach_both_models(spark):
 )
 def test_only_queries_are_answered(spark, text):
     with pytest.raises(PricetrailError, match="single SQL query"):
-        views.ask(frame(spark, "raw_products", []), text)
+        views.ask(staged(spark), text)
