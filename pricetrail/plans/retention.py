@@ -57,11 +57,15 @@ def expire(
     is_expired = F.col("scraped_at") < start.cast("timestamp_ntz")
     total, due = rows.agg(F.count("*"), F.count_if(is_expired)).first()
 
+    is_from_here = F.col("archived_from") == origin
     if due or not archive.exists():
         expired = rows.where(is_expired).withColumn("archived_from", F.lit(origin))
         archive.upsert(expired, ["archived_from"])
+    elif not archive.read().where(is_from_here).isEmpty():
+        # A stopped run with a shorter period archived rows that are now to stay.
+        archive.retain(~is_from_here)
     if due:
-        archived = archive.read().where(F.col("archived_from") == origin).count()
+        archived = archive.read().where(is_from_here).count()
         observations.retain(~is_expired.eqNullSafe(True), expected_rows=total - archived)
         remaining = history.read().where(F.isnull("price_date") | (F.col("price_date") >= start))
         trimmed = compare_days(totals_of(remaining))

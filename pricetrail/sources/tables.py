@@ -55,8 +55,9 @@ class Table:
         return batch in Batches(Version.latest(self.spark, self.path).note)
 
     def origin(self) -> str:
-        """The name of the last write that made the whole table anew."""
-        return Version.required(self.spark, self.path).note["layers"][0]["name"]
+        """The name of the last `replace` or `retain`. Compaction doesn't change it."""
+        note = Version.required(self.spark, self.path).note
+        return note.get("origin", "initial")
 
     def state(self) -> str:
         """A name for the current rows, which a table derived from them can record as its batch."""
@@ -170,7 +171,7 @@ class Table:
             written = self._scan(note, [layer]).count()
             if written != expected_rows:
                 raise VerificationError(f"{self.path}: wrote {written} of {expected_rows} rows.")
-        version.publish_next({**note, "layers": [layer]})
+        version.publish_next({**note, "layers": [layer], "origin": layer["name"]})
         if note.get("catalog_names"):
             self.update_catalog()
 

@@ -78,11 +78,11 @@ def test_the_history_follows_observations_whose_layers_were_merged(spark, tmp_pa
     many = [observation(1 + n % 9, float(n), product_id=f"P{n // 9}") for n in range(3_000)]
     observations.replace(staged(spark, *many))
     corrections.sync_history(observations, history)
-    origin = observations.origin()
+    before = observations.state()
     for day in (3, 12):
         observations.append(staged(spark, observation(day, 0.5, product_id="P1")).coalesce(1))
     corrections.sync_history(observations, history)
-    assert observations.origin() == origin
+    assert observations.written_since(before).count() == 2
     assert_in_agreement(observations, history)
 
 
@@ -179,3 +179,15 @@ def test_a_batch_between_two_attempts_at_expiry_is_archived_once(spark, tracker)
     assert_in_agreement(tracker.observations, tracker.history)
     with pytest.raises(PricetrailError, match="at least one day"):
         expire(*tables, days=0)
+
+
+@pytest.mark.parametrize(("days", "archived"), [(3, [(1,)]), (30, [])])
+def test_a_stopped_expiry_doubles_nothing_after_a_compaction(spark, tracker, days, archived):
+    observations = Table(spark, tracker.observations.path, max_layers=1)
+    observations.replace(staged(spark, observation(1, 9.0), observation(8, 9.0)))
+    with stop_before_publishing("observations", version=2):
+        expire(observations, tracker.archive, tracker.history, days=3)
+    observations.append(staged(spark, observation(9, 9.0)))
+    report = expire(observations, tracker.archive, tracker.history, days)
+    assert report.live_rows + len(archived) == 3
+    assert_rows(tracker.archive.read().selectExpr("day(scraped_at)"), archived)
