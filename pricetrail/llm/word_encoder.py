@@ -1,25 +1,43 @@
 """Encoding texts with a `tokenizers` file, asking the library only once about each common word."""
 
 import os
-from array import array
+from functools import cached_property
+from itertools import chain, compress, islice, pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from pricetrail.llm.ragged import lists_of, utf8_of, values_of
+from pricetrail.llm.ragged import lists_of, offsets_of, utf8_of, values_of
 from pricetrail.llm.words import cut_after_words
 
 # What a worker remembers: some 80 MB.
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 32
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 200
+
+# Joins the words of one request. Unicode sets this noncharacter aside for a program's own use.
+_SEPARATOR = "\ufdd0"
 
 # Shows whether a tokenizer encodes each word with its leading space independently of the others.
 PROBE = " It's  one CAFÉ,\n\n\tof the  12345 (naive) ones.\r\nIn New York\u00a0  漢字 \n"
 
 
+def _word_ending_marks(tokenizer: Tokenizer) -> bytes:
+    """The ASCII punctuation that this tokenizer never puts in a token with the letter before it."""
+    if tokenizer.pre_tokenizer is None:
+        return b""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def ends_word(mark: str) -> bool:
+        _, first_span = tokenizer.pre_tokenizer.pre_tokenize_str(f"it{mark}s")[0]
+        return first_span == (0, 2) and mark not in added
+
+    return "".join(filter(ends_word, punctuation)).encode()
+
+
 class WordEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
 
@@ -29,44 +47,77 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str, plain_specials: bool = False):
-        self.tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.vocabulary_size = 1 + max(self.tokenizer.get_vocab().values())
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._plain_specials = plain_specials
+        self.vocabulary_size = 1 + max(self.tokenizer.get_vocab().values())
+        self._marks = _word_ending_marks(self.tokenizer)
         self._known: dict[str, bytes] = {}
         probe = pa.array([PROBE])
-        self._by_word = self._encode_by_word(probe) == self._encode_each(probe)
+        self._by_word = self._encode_by_word(probe) == self._encode_each([PROBE])
+
+    def __getstate__(self) -> dict:
+        """Leave out the loaded tokenizers, so that a worker loads only the one that it needs."""
+        return {name: part for name, part in vars(self).items() if not isinstance(part, Tokenizer)}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return self._load()
+
+    @cached_property
+    def _separating(self) -> Tokenizer:
+        """With `_SEPARATOR` as an added token, so that each stretch between is encoded apart."""
+        tokenizer = self._load()
+        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._encode_by_word(texts) if self._by_word else self._encode_each(texts)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return self._encode_each(texts.to_pylist())
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         ids, offsets = values_of(id_lists)
         each = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
-        return self._library().decode_batch(each, skip_special_tokens=False)
+        return self.tokenizer.decode_batch(each, skip_special_tokens=False)
 
-    def _library(self) -> Tokenizer:
-        # Spark already gives each core a task, and the second setting doesn't survive pickling.
+    def _load(self) -> Tokenizer:
+        # Spark already gives each core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer.encode_special_tokens = self._plain_specials
-        return self.tokenizer
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._plain_specials
+        return tokenizer
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = cut_after_words(texts)
-        return words.concatenate(self._encode_each(words.distinct))
-
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        texts, library = strings.to_numpy(zero_copy_only=False), self._library()
-        packed = list(map(self._known.get, texts))
-        new = [number for number, ids in enumerate(packed) if ids is None]
+        words = cut_after_words(texts, self._marks)
+        distinct = words.distinct.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(packed, None))
         for first in range(0, len(new), _WORDS_AT_ONCE):
             numbers = new[first : first + _WORDS_AT_ONCE]
-            asked = texts[numbers].tolist()
-            encodings = library.encode_batch_fast(asked, add_special_tokens=False)
-            for number, text, encoding in zip(numbers, asked, encodings):
-                packed[number] = array("i", encoding.ids).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(text) <= _LONGEST_REMEMBERED:
-                    self._known[text] = packed[number]
+            packed[numbers] = self._encode_joined(distinct[numbers].tolist())
+        is_short = (len(word) <= _LONGEST_REMEMBERED for word in distinct[new])
+        room = _REMEMBERED_WORDS - len(self._known)
+        self._known.update(islice(compress(zip(distinct[new], packed[new]), is_short), room))
         data, offsets = utf8_of(pa.array(packed, pa.large_binary()))
-        return lists_of(data.view(np.int32), offsets // 4)
+        return words.concatenate(lists_of(data.view(np.int32), offsets // 4))
+
+    def _encode_joined(self, words: list[str]) -> np.ndarray:
+        """Each word's ids as bytes. One request serves all, unless a word holds the separator."""
+        library = self._separating
+        (encoding,) = library.encode_batch_fast([_SEPARATOR.join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        cuts = np.flatnonzero(ids == library.token_to_id(_SEPARATOR))
+        if len(cuts) == len(words) - 1:
+            offsets = offsets_of(np.diff(cuts, prepend=-1, append=len(ids)) - 1)
+            ids = np.delete(ids, cuts)
+        else:
+            ids, offsets = values_of(self._encode_each(words))
+        data = ids.tobytes()
+        return np.array([data[a:b] for a, b in pairwise((4 * offsets).tolist())], object)
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return lists_of(ids, offsets_of([len(encoding) for encoding in encodings]))

@@ -1,6 +1,7 @@
 """A batch of texts as numbered words, so that costly work is done once for each distinct word."""
 
 from dataclasses import dataclass
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +56,18 @@ def cut_before(texts: pa.Array, spaces: bytes) -> Words:
     return _numbered(utf8, opens, row_sums(opens, offsets))
 
 
-def cut_after_words(texts: pa.Array) -> Words:
-    """Like `cut_before` for ASCII white space, but never within a run of Unicode white space."""
+def cut_after_words(texts: pa.Array, marks: bytes = b"") -> Words:
+    """Like `cut_before` for ASCII white space, but never within a run of Unicode white space.
+
+    Texts are also cut between an ASCII letter and any of the ASCII `marks` that follows it.
+    """
     utf8, offsets = utf8_of(texts)
     space = _among(utf8, ASCII_SPACE)
     opens = np.zeros(len(utf8), bool)
     opens[1:] = space[1:] & ~space[:-1]
     opens[2:] &= ~_among(utf8[:-2], _WIDE_SPACE_BYTES)
+    marked = np.flatnonzero(_among(utf8[1:], marks))
+    opens[marked + 1] = _among(utf8[marked], ascii_letters.encode())
     opens |= _text_starts(utf8, offsets)
     return _numbered(utf8, opens, row_sums(opens, offsets))
 

@@ -11,6 +11,8 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from pricetrail.errors import ConcurrentWriteError, MissingSourceError
 from pricetrail.llm import queries
@@ -42,8 +44,8 @@ def small_file() -> bytearray:
 @pytest.mark.parametrize("file", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(file):
     encoder, library = pickle.loads(pickle.dumps(WordEncoder(file))), Tokenizer.from_file(file)
-    characters = " \n\r\t\x1c\x85\xa0\N{EM SPACE}\N{COMBINING ACUTE ACCENT}Σé.1a"
-    parts = st.sampled_from([*characters, "'s", "<|endoftext|>"])
+    characters = " \n\r\t\x1c\x85\xa0\N{EM SPACE}\N{COMBINING ACUTE ACCENT}Σé.1a'=|\u0338\ufdd0"
+    parts = st.sampled_from([*characters, "'s", "'R", "e", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(parts | st.text(max_size=2)).map("".join), min_size=1, max_size=3))
@@ -54,6 +56,15 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(file):
     check()
 
 
+@pytest.mark.parametrize("pre_tokenizer", [None, WhitespaceSplit()])
+def test_punctuation_stays_on_its_word_where_a_token_may_span_both(tmp_path, pre_tokenizer):
+    library = Tokenizer(BPE({"x": 0, "!": 1, "x!": 2}, [("x", "!")]))
+    library.pre_tokenizer = pre_tokenizer
+    library.save(f"{tmp_path}/tokenizer.json")
+    encoder = WordEncoder(f"{tmp_path}/tokenizer.json")
+    assert encoder.encode(pa.array(["x! !x", ""])).to_pylist() == [[2, 1, 0], []]
+
+
 def test_any_zstandard_reader_sees_the_plain_ids():
     source = io.BytesIO(small_file())
     plain = zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True).read()
