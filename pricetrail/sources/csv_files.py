@@ -9,6 +9,7 @@ does in multi-line mode. `csv_lines` therefore starts from Spark's splittable te
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -36,6 +37,7 @@ _LEAVES_RECORD_OPEN = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
 _ENDS_OPEN_RECORD = rf'\A{_IN_QUOTES}"(?:,{_FIELD})*+\r?\z'
 _KEEPS_RECORD_OPEN = rf'\A{_IN_QUOTES}(?:",(?:{_FIELD},)*+"{_IN_QUOTES})?\z'
 _RECORD_ON_DISK = re.compile(rf"{_RECORD}\r?")
+_RECORD_COLUMNS = ["file_id", "line_no", "line"]
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -86,7 +88,8 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     `(file_id, line)`. Lines are joined only if they then form a well-quoted record, so an unclosed
     quote costs just its own line, unless the next quote in the file happens to close it properly.
     A first scan finds the few splits between which a record may have been cut. Only those are
-    shuffled; the rest are handled where they are read.
+    shuffled; the rest are handled where they are read. It also finds the splits in which a record
+    may span lines. Unless those hold most lines, the others never leave the JVM.
     """
     spark, line = text.sparkSession, F.col("line")
     # Only a line with an odd number of quotes can enter or leave a quoted field.
@@ -104,14 +107,17 @@ def csv_lines(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     parallelism = str(spark.sparkContext.defaultParallelism)
     with with_defaults(spark, {"spark.sql.files.minPartitionNum": parallelism}):
         splits = materialize(_plan_segments(lines))
-        size, cut_splits, open_headers = splits.selectExpr(
+        size, open_headers, *line_counts = splits.selectExpr(
             "ifnull(sum(64 + octet_length(concat_ws('', file_id, header))), 0)",
-            "count_if(is_cut)",
             f"count_if({_has_odd_quotes_sql('header')})",
+            *(
+                f"zeroifnull(sum(lines) FILTER (WHERE {kind}))"
+                for kind in ("is_cut", "NOT is_cut AND spans", "NOT is_cut AND NOT spans")
+            ),
         ).first()
         if size <= MAX_BROADCAST_BYTES:
             splits = F.broadcast(splits)
-        records = _assemble(lines, splits, any_cut=cut_splits > 0)
+        records = _assemble(lines, splits, *line_counts)
         headers = splits.where("header IS NOT NULL").withColumnRenamed("header", "line")
         headers = _without_return(headers).select("file_id", "line")
         if open_headers:
@@ -133,13 +139,14 @@ def _plan_segments(lines: DataFrame) -> DataFrame:
     """Per file split: its segment, which of the file's lines it holds, and any header.
 
     Two splits share a segment if the nearest odd lines on both sides could belong to one record,
-    with no barrier between them.
+    with no barrier between them. A split `spans` if a record could open and later end within it.
     """
     splits = lines.groupBy("file_id", "split").agg(
         F.expr("count(*) AS lines"),
         F.expr("min(serial) AS first_serial"),
         F.expr("min_by(ends, nvl2(ends, serial, NULL)) AS first_ends"),
         F.expr("max_by(opens, nvl2(opens, serial, NULL)) AS last_opens"),
+        F.expr("(min(IF(opens, serial, NULL)) < max(IF(ends, serial, NULL))) IS TRUE AS spans"),
         # Beside a collecting aggregate, Spark keeps the text in a hash table and sorts no lines.
         F.expr("IF(collect_set(split)[0] = 0, min_by(line, serial), NULL) AS header"),
     )
@@ -155,26 +162,42 @@ def _plan_segments(lines: DataFrame) -> DataFrame:
         "header",
         "lines",
         "first_serial",
+        "spans",
         F.last(own_segment, ignorenulls=True).over(so_far(forward)).alias("segment"),
         F.bool_or("continues").over(forward.rowsBetween(0, 1)).alias("is_cut"),
         F.zeroifnull(F.sum("lines").over(earlier)).alias("lines_before"),
     )
 
 
-def _assemble(lines: DataFrame, splits: DataFrame, any_cut: bool) -> DataFrame:
-    """Number the lines, bring each segment together in order, and join its multi-line records."""
+def _assemble(
+    lines: DataFrame, splits: DataFrame, cut: int, spanning: int, plain: int
+) -> DataFrame:
+    """Number the lines, bring each segment together in order, and join its multi-line records.
+
+    `cut`, `spanning` and `plain` count the lines in each kind of split. They only choose the plan.
+    """
     index = "serial - first_serial"
     failure = "raise_error(concat('This file changed while it was being read: ', file_id))"
     line_no = f"IF({index} BETWEEN 0 AND lines - 1, lines_before + {index} + 1, {failure})"
     placed = lines.join(splits, ["file_id", "split"], "left").selectExpr(
         "file_id", f"{line_no} AS line_no", "line", "segment", "opens", "ends", "is_cut"
     )
-    if any_cut:
+
+    def joined(part: DataFrame) -> DataFrame:
+        return part.mapInArrow(_join_quoted_lines, "file_id string, line_no bigint, line string")
+
+    in_place = placed.where("is_cut IS NOT TRUE")
+    # Each part costs a scan, so the plain splits get their own only if they are the larger share.
+    if spanning > plain:
+        parts = [joined(in_place)]
+    else:
+        parts = [in_place.where("spans IS NOT TRUE").select(_RECORD_COLUMNS)]
+        if spanning:
+            parts.append(joined(in_place.where("spans")))
+    if cut:
         moved = placed.where("is_cut").repartition("segment")
-        in_place = placed.where("is_cut IS NOT TRUE")
-        placed = in_place.union(moved.sortWithinPartitions("segment", "line_no"))
-    records = placed.mapInArrow(_join_quoted_lines, "file_id string, line_no bigint, line string")
-    return _without_return(records)
+        parts.append(joined(moved.sortWithinPartitions("segment", "line_no")))
+    return _without_return(reduce(DataFrame.union, parts))
 
 
 def _find_records(lines: pa.Table) -> tuple[dict[range, str], int]:
@@ -199,12 +222,12 @@ def _find_records(lines: pa.Table) -> tuple[dict[range, str], int]:
 
 def _join_quoted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the lines of multi-line records. All other lines pass through as Arrow buffers."""
-    result = ["file_id", "line_no", "line"]
     undecided: list[pa.RecordBatch] = []
     for batch in batches:
         lines = pa.Table.from_batches([*undecided, batch])
         records, open_from = _find_records(lines)
-        decided, undecided = lines[:open_from].select(result), lines[open_from:].to_batches()
+        decided = lines[:open_from].select(_RECORD_COLUMNS)
+        undecided = lines[open_from:].to_batches()
         stands_alone = np.ones(open_from, dtype=bool)
         for rows in records:
             stands_alone[rows] = False
@@ -213,4 +236,4 @@ def _join_quoted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             first_lines = decided.take([rows.start for rows in records])
             texts = pa.array(records.values(), decided["line"].type)
             yield from first_lines.set_column(2, decided.field("line"), texts).to_batches()
-    yield from (batch.select(result) for batch in undecided)
+    yield from (batch.select(_RECORD_COLUMNS) for batch in undecided)

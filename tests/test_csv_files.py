@@ -63,6 +63,23 @@ def test_broken_quotes_cost_only_their_own_line(spark, tmp_path, split_bytes):
     assert [line for _, line in records] == lines
 
 
+def test_only_splits_with_a_multi_line_record_reach_python(spark, tmp_path, monkeypatch):
+    seen, join = spark.sparkContext.accumulator(0), csv_files._join_quoted_lines
+
+    def join_and_count(batches):
+        batches = list(batches)
+        seen.add(sum(map(len, batches)))
+        yield from join(iter(batches))
+
+    monkeypatch.setattr(csv_files, "_join_quoted_lines", join_and_count)
+    plain = ['1,"a, b"'] * 330
+    lines = ["x,y", *plain, '2,"two\nlines"', *plain, '3,"' + "long\n" * 150 + '"', *plain]
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    records, _ = read_lines(spark, tmp_path, split_bytes=700)
+    assert [line for _, line in records] == lines
+    assert 150 < seen.value < 500
+
+
 def test_a_header_may_span_lines(spark, tmp_path):
     (tmp_path / "feed.csv").write_bytes(b'price,"long\nnote"\r\n1,2\r\n')
     header = 'price,"long\nnote"'

@@ -65,6 +65,16 @@ def test_reading_the_feed_needs_no_shuffle(spark, tmp_path):
         assert shuffles(check_records(lines, headers)) == 0
 
 
+def test_a_feed_of_one_line_records_stays_in_the_jvm(spark, tmp_path):
+    # The last two records are corrupted on purpose, in an order in which they can't pair up.
+    lines = [HEADER, 'A,"quoted, name"', 'B,Monitor 34"', 'C,"never closed']
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    with csv_lines(text_lines(spark.read, str(tmp_path))) as (found, headers):
+        checked = check_records(found, headers)
+        assert "MapInArrow" not in plan_of(checked)
+        assert [row.reason for row in checked.collect()] == [None, "malformed", "malformed"]
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     one_product = plan_of(product_price_history(spark, small_dir).where("product_id = 'X'"))
     assert "EqualTo(product_id,X)" in one_product
