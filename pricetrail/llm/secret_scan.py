@@ -11,7 +11,7 @@ its rows is true by itself and repeats are ignored, so a stopped or concurrent r
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +27,15 @@ class Rule:
     """A kind of secret: `group` of the leftmost, non-overlapping matches of a Java `pattern`.
 
     The group must end where the match ends. Matches in which it is shorter than `min_length` are
-    dropped, and the text that they cover is not searched again.
+    dropped, and the text that they cover is not searched again. With `whole_match`, a span starts
+    where its match does, so it includes what introduces the secret.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -64,6 +66,9 @@ RULES = (
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+"),
 )
 
+# For reports, where an assignment counts from its name. Redaction hides only the value.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in RULES)
+
 PLACEHOLDER = "[REDACTED]"
 
 _FOUND = "array<struct<version: string, start: bigint, end: bigint>>"
@@ -96,12 +101,17 @@ def _spans(text: Column, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
     steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+
+    def width(match: Column, secret: Column) -> Column:
+        reported = match if rule.whole_match else secret
+        return F.when(F.length(secret) >= rule.min_length, F.length(reported))
+
     spans = F.zip_with(
         _running(steps, lambda own, earlier: own + earlier),
-        F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(F.lit(rule.version), end - F.length(secret), end),
+        F.zip_with(matches, F.regexp_extract_all(text, pattern, rule.group), width),
+        lambda end, length: F.struct(F.lit(rule.version), end - length, end),
     )
-    return F.filter(spans.cast(_FOUND), lambda span: span.end - span.start >= rule.min_length)
+    return F.filter(spans.cast(_FOUND), lambda span: span.start.isNotNull())
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
