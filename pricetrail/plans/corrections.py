@@ -16,6 +16,7 @@ from pricetrail.models.history import (
     SUMMARY_COLUMNS,
     compare_days,
     daily_totals,
+    history_with_totals,
     price_history,
 )
 from pricetrail.operators.joins import join_null_safe, maybe_among, with_key_in
@@ -49,22 +50,26 @@ def _revised_days(observations: Table, history: Table, arrived: DataFrame) -> Da
     return join_null_safe(recounted, days.where("is_revised"), PRODUCT_DAY, "left_semi")
 
 
-def sync_history(observations: Table, history: Table) -> None:
+def sync_history(observations: Table, history: Table, rebuild_share: float | None = None) -> None:
     """Bring a stored history up to date with a table of staged observations, whoever wrote to it.
 
     The history records the state of the observations that it shows. If that is still theirs,
     nothing is read. If they have been added to or merged into, only the touched days and the day
-    after each are written. If they have been replaced, the history is built anew.
+    after each are written. If they have been replaced, the history is built anew, as it is if
+    more than a given `rebuild_share` of them have arrived since.
     """
     state = observations.state()
     if history.holds(state):
         return
     shown = history.batches()
     arrived = observations.written_since(str(shown[-1])) if shown else None
+    ids = observations.key_values("product_id")
+    if arrived is not None and rebuild_share and arrived.count() > rebuild_share * ids.count():
+        arrived = None
     log.info("%s %s for %s", "Building" if arrived is None else "Revising", history.path, state)
     if arrived is None:
-        whole = compare_days(daily_totals(observations.read()))
-        history.replace(whole, state, clustered_by=PRODUCT_DAY)
+        whole = history_with_totals(observations.read(), ids)
+        history.replace(whole, state, clustered_by=PRODUCT_DAY, gathered=True)
         return
     with scratch_scope():
         history.upsert(_revised_days(observations, history, arrived), PRODUCT_DAY, state)

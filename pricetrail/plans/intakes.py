@@ -17,6 +17,10 @@ from pricetrail.streaming.ingest import feed_stream
 
 log = logging.getLogger(__name__)
 
+# A revision recounts three days for each new row, and every panel must then hide the rows that it
+# replaced. Beyond this share of new observations, building the history anew moves less data.
+REBUILD_SHARE = 0.03
+
 
 class Tracker:
     """The stored tables of a price tracker, in one folder.
@@ -55,7 +59,7 @@ class Tracker:
 
     def refresh(self) -> None:
         """Bring the history up to date, and publish the dashboard unless it shows that history."""
-        sync_history(self.observations, self.history)
+        sync_history(self.observations, self.history, REBUILD_SHARE)
         state = self.history.state()
         if state not in published_batches(self.spark, self.dashboard):
             history = self.history.read().select(*HISTORY_COLUMNS)

@@ -8,7 +8,7 @@ from pricetrail.models.queries import stg_products
 from pricetrail.quality import observations
 from pricetrail.quality.expectations import run_data_tests
 from pricetrail.sources.inputs import read_input
-from pricetrail.sources.workspace import job_folder
+from pricetrail.sources.workspace import job_folder, materialize
 
 SAMPLE_ROWS = 5
 
@@ -36,7 +36,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def plausible_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest drops without the errors and placeholders that top the plain list."""
     plausible = observations.plausible_prices(stg_products(spark, data_dir))
-    return biggest_drops(price_history(plausible))
+    return biggest_drops(price_history(materialize(plausible)))
 
 
 def model_data_tests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
