@@ -19,7 +19,7 @@ from pricetrail.models.history import (
     history_with_totals,
     price_history,
 )
-from pricetrail.operators.joins import join_null_safe, maybe_among, with_key_in
+from pricetrail.operators.joins import join_null_safe, maybe_among
 from pricetrail.plans.incremental import (
     OBSERVATION_IDENTITY,
     PRODUCT_DAY,
@@ -36,16 +36,21 @@ log = logging.getLogger(__name__)
 CHANGE_KINDS = ADDED, REMOVED, RESTATED, FOLLOW_ON = "added", "removed", "restated", "follow_on"
 
 
+def _likely_on(staged: DataFrame, days: DataFrame) -> DataFrame:
+    """The observations of these product days and of a few others, with their `price_date`."""
+    day = F.struct(*PRODUCT_DAY)
+    dated = staged.withColumn("price_date", date_of("scraped_at"))
+    return dated.where(maybe_among(day, days.select(day)))
+
+
 def _revised_days(observations: Table, history: Table, arrived: DataFrame) -> DataFrame:
     """All history rows of the product days in `arrived`, and of the stored day after each.
 
     Their neighbours are counted in the same pass, so only the keys of the history are read. A Bloom
     filter keeps the observations of most other days out of the joins.
     """
-    days = materialize(days_to_revisit(history.around(arrived), arrived))
-    day = F.struct(*PRODUCT_DAY)
-    observed = observations.around(arrived).read().withColumn("price_date", date_of("scraped_at"))
-    likely = observed.where(maybe_among(day, days.select(day)))
+    days = materialize(days_to_revisit(history.around(arrived).key_values(*PRODUCT_DAY), arrived))
+    likely = _likely_on(observations.around(arrived).read(), days)
     recounted = compare_days(daily_totals(join_null_safe(likely, days, PRODUCT_DAY, "left_semi")))
     return join_null_safe(recounted, days.where("is_revised"), PRODUCT_DAY, "left_semi")
 
@@ -122,12 +127,18 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def changes_from_updates(staged: DataFrame, updates: DataFrame) -> DataFrame:
     """The `history_changes` that merging raw `updates` into staged observations would cause.
 
-    No stored table changes, so this can preview a delivery. Only its own products are compared.
+    No stored table changes, so this can preview a delivery. Only the days that it touches and those
+    beside them are compared, as no other can differ. The day before a touched one may lack its true
+    predecessor, but then it has the same untouched one in both states.
     """
-    winners = materialize(latest_updates(updates))
-    before = with_key_in(staged, winners, ["product_id"])
+    counted = (*OBSERVATION_IDENTITY, "product_name", "category", "price", "rating")
+    winners = materialize(latest_updates(updates).select(*counted))
+    observed_days = staged.select("product_id", date_of("scraped_at").alias("price_date"))
+    days = materialize(days_to_revisit(observed_days, winners))
+    nearby = join_null_safe(_likely_on(staged, days), days, PRODUCT_DAY, "left_semi")
+    before = materialize(nearby.select(*counted))
     after = join_null_safe(before, winners, OBSERVATION_IDENTITY, "left_anti").unionByName(winners)
-    return history_changes(price_history(before), price_history(after))
+    return history_changes(price_history(before), price_history(materialize(after)))
 
 
 def report_changes(changes: DataFrame) -> dict[str, int]:

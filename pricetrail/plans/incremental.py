@@ -15,7 +15,7 @@ from pricetrail.functions.times import date_of
 from pricetrail.marketplace.listings import has_id, usable
 from pricetrail.models.history import HISTORY_KEY, add_totals, compare_days, daily_totals
 from pricetrail.models.staging import present, stage
-from pricetrail.operators.joins import join_null_safe, with_key_in
+from pricetrail.operators.joins import join_null_safe, maybe_among
 from pricetrail.operators.ordered import first_per_group
 from pricetrail.session import side_by_side
 from pricetrail.sources.tables import Table
@@ -70,14 +70,14 @@ def merge_updates(updates: DataFrame, observations: Table, quarantine: Table) ->
         merge_batch(batch, number, observations, quarantine)
 
 
-def days_to_revisit(history: Table, staged: DataFrame) -> DataFrame:
+def days_to_revisit(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The product days next to or among those of `staged`, and whether each `is_revised`.
 
-    A touched day and the stored day after it are revised. The day before only supplies a price.
+    A touched day and the `stored` day after it are revised. The day before only supplies a price.
     The calendar bounds the sets of days, and they are gathered before the shuffle.
     """
     day = f"ifnull(unix_date(price_date), {_NO_DATE})"
-    stored = with_key_in(history.key_values(*PRODUCT_DAY), staged, ["product_id"])
+    stored = stored.where(maybe_among(F.col("product_id"), staged.select("product_id")))
     arrived = staged.withColumn("price_date", date_of("scraped_at")).selectExpr(
         "product_id", f"{day} AS day", f"{day} AS touched"
     )
@@ -118,7 +118,7 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
         return
     with scratch_scope():
         nearby = history.around(staged)
-        days = materialize(days_to_revisit(nearby, staged))
+        days = materialize(days_to_revisit(nearby.key_values(*PRODUCT_DAY), staged))
         stored = nearby.look_up(days, PRODUCT_DAY, HISTORY_KEY)
         merged = add_totals(
             stored,

@@ -1,9 +1,11 @@
 """How much data the jobs shuffle, store and hand to Python, with no table broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_totals, price_history
 from pricetrail.operators import ordered
+from pricetrail.plans import corrections
 from pricetrail.plans.intakes import Tracker
 from pricetrail.session import with_defaults
 from pricetrail.sources import tables
@@ -84,3 +86,17 @@ def test_reading_a_merged_table_shuffles_only_rows_in_doubt(spark, tracker, obse
     assert rows_shuffled(spark, lambda: tracker.observations.read().count()) < 0.2 * ROWS
     expected = observed.where("date(scraped_at) != '2024-02-01'").unionByName(late)
     assert_rows(tracker.observations.read(), expected)
+
+
+def test_a_preview_shuffles_only_the_days_around_its_updates(spark, observed, late):
+    as_delivered = {"scraped_at": F.col("scraped_at").cast("string")}
+    updates = late.withColumns(as_delivered).selectExpr("*", "1 AS batch_no", "1L AS update_id")
+    found = []
+
+    def preview():
+        found.extend(map(tuple, corrections.changes_from_updates(observed, updates).collect()))
+
+    assert rows_shuffled(spark, preview) < 0.5 * ROWS
+    after = observed.where("date(scraped_at) != '2024-02-01'").unionByName(late)
+    assert_rows(corrections.history_changes(plain_history(observed), plain_history(after)), found)
+    assert found
