@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.times import monday_of
 from pricetrail.models.staging import identified, present
-from pricetrail.operators.ordered import ascending, number_runs, so_far, text_chunk
+from pricetrail.operators.ordered import ascending, by_key, number_runs, so_far, text_chunk
 
 # Statistics closer to zero than this are floating-point noise.
 NOISE = 1e-9
@@ -90,9 +90,16 @@ def price_profiles(daily: DataFrame) -> DataFrame:
 
 
 def trend_streaks(history: DataFrame) -> DataFrame:
-    """Each product's runs of history rows with the same trend. Unobserved days don't end a run."""
+    """Each product's runs of history rows with the same trend. Unobserved days don't end a run.
+
+    The history is read more than once, so it should be a stored one.
+    """
+    return by_key(history.where(present("product_id", "price_date")), "product_id", _streaks)
+
+
+def _streaks(history: DataFrame) -> DataFrame:
     numbered = number_runs(
-        history.where(present("product_id", "price_date")),
+        history,
         keys=["product_id"],
         chunks=[F.col("price_date"), text_chunk("product_name")],
         order=ascending("price_date", "product_name", "category"),

@@ -6,7 +6,7 @@ from pricetrail.analytics import categories, deals, estimates, movements, stores
 from pricetrail.models.history import daily_prices
 from pricetrail.models.queries import product_price_history, stg_products
 from pricetrail.sources.tables import Table
-from pricetrail.sources.workspace import job_folder
+from pricetrail.sources.workspace import job_folder, materialize
 
 
 def latest_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def product_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's runs of falling, rising and unchanged prices."""
-    return movements.trend_streaks(product_price_history(spark, data_dir))
+    return movements.trend_streaks(materialize(product_price_history(spark, data_dir)))
 
 
 def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrail.analytics.movements import trend_streaks
 from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_totals, price_history
 from pricetrail.operators import ordered
 from pricetrail.plans import corrections
@@ -100,3 +101,17 @@ def test_a_preview_shuffles_only_the_days_around_its_updates(spark, observed, la
     after = observed.where("date(scraped_at) != '2024-02-01'").unionByName(late)
     assert_rows(corrections.history_changes(plain_history(observed), plain_history(after)), found)
     assert found
+
+
+def test_streaks_shuffle_a_stored_history_once(spark, tmp_path, observed, monkeypatch):
+    history, found = tables.Table(spark, str(tmp_path)), []
+    more = observed.where("product_id = '7'").replace("Mug", "Jug")
+    history.replace(price_history(observed.unionByName(more)))
+    assert all(file.endswith(".zstd.parquet") for file in history.read().inputFiles())
+
+    def report():
+        found.extend(map(tuple, trend_streaks(history.read()).collect()))
+
+    assert rows_shuffled(spark, report) < 1.2 * ROWS
+    monkeypatch.setattr(ordered, "CROWD_ROWS", 100)
+    assert_rows(trend_streaks(history.read()), found)
