@@ -1,18 +1,23 @@
 """How much data the jobs shuffle, store and hand to Python, with no table broadcast."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.analytics.movements import trend_streaks
+from pricetrail.crawl import cards
 from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_totals, price_history
 from pricetrail.operators import ordered
 from pricetrail.plans import corrections
 from pricetrail.plans.intakes import Tracker
 from pricetrail.session import with_defaults
 from pricetrail.sources import tables
+from tests.building import write_inputs
 from tests.comparing import assert_rows
 
 ROWS = 20_000
+PAGES = 1_000
 
 
 @pytest.fixture(autouse=True)
@@ -115,3 +120,26 @@ def test_streaks_shuffle_a_stored_history_once(spark, tmp_path, observed, monkey
     assert rows_shuffled(spark, report) < 1.2 * ROWS
     monkeypatch.setattr(ordered, "CROWD_ROWS", 100)
     assert_rows(trend_streaks(history.read()), found)
+
+
+@pytest.fixture
+def pages_dir(spark, tmp_path, monkeypatch):
+    """40 MB of made-up pages with one card each, and a card finder that refuses large batches."""
+    find_cards = cards.find_cards
+
+    def find_in_small_batch(pages):
+        pages = list(pages)
+        if sum(map(len, pages)) > 5_000_000:
+            raise MemoryError("too many pages at once")
+        return find_cards(pages)
+
+    monkeypatch.setattr(cards, "find_cards", find_in_small_batch)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    card = '<div data-component-type="s-search-result" data-asin="L1"><h2 class="a-size-mini">Mug'
+    html = f"{card}</div>{'x' * 40_000}"
+    page = {"html": html, "search_term": "mug", "page_no": 1, "fetched_at": datetime(2024, 1, 1)}
+    return write_inputs(tmp_path, search_pages=[page | {"page_id": n} for n in range(PAGES)])
+
+
+def test_pages_reach_python_in_small_batches(spark, pages_dir):
+    assert cards.records(cards.read_cards(spark, pages_dir)).count() == PAGES
