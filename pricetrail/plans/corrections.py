@@ -47,12 +47,12 @@ def _revised_days(observations: Table, history: Table, arrived: DataFrame) -> Da
     """All history rows of the product days in `arrived`, and of the stored day after each.
 
     Their neighbours are counted in the same pass, so only the keys of the history are read. A Bloom
-    filter keeps the observations of most other days out of the joins.
+    filter keeps out the observations of most other days, and only daily totals meet the exact join.
     """
     days = materialize(days_to_revisit(history.around(arrived).key_values(*PRODUCT_DAY), arrived))
     likely = _likely_on(observations.around(arrived).read(), days)
-    recounted = compare_days(daily_totals(join_null_safe(likely, days, PRODUCT_DAY, "left_semi")))
-    return join_null_safe(recounted, days.where("is_revised"), PRODUCT_DAY, "left_semi")
+    recounted = compare_days(join_null_safe(daily_totals(likely), days, PRODUCT_DAY))
+    return recounted.where("is_revised").drop("is_revised")
 
 
 def sync_history(observations: Table, history: Table, rebuild_share: float | None = None) -> None:

@@ -143,3 +143,14 @@ def pages_dir(spark, tmp_path, monkeypatch):
 
 def test_pages_reach_python_in_small_batches(spark, pages_dir):
     assert cards.records(cards.read_cards(spark, pages_dir)).count() == PAGES
+
+
+def test_a_correction_shuffles_the_totals_of_a_busy_day_and_not_its_rows(spark, tracker, late):
+    busy = late.withColumn("source", F.explode(F.array_repeat(F.lit("market"), 100)))
+    tracker.observations.append(busy)
+    stored = tracker.observations, tracker.history
+    corrections.sync_history(*stored)
+    tracker.observations.upsert(late, ["product_id", "source", "scraped_at"])
+    assert rows_shuffled(spark, lambda: corrections.sync_history(*stored)) < 0.5 * ROWS
+    history = tracker.history.read().select(*HISTORY_COLUMNS)
+    assert_rows(history, plain_history(tracker.observations.read()))
