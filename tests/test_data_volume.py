@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.analytics.movements import trend_streaks
 from pricetrail.crawl import cards
+from pricetrail.crawl import queries as crawl
 from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_totals, price_history
 from pricetrail.operators import ordered
 from pricetrail.plans import corrections
@@ -154,3 +155,8 @@ def test_a_correction_shuffles_the_totals_of_a_busy_day_and_not_its_rows(spark,
     assert rows_shuffled(spark, lambda: corrections.sync_history(*stored)) < 0.5 * ROWS
     history = tracker.history.read().select(*HISTORY_COLUMNS)
     assert_rows(history, plain_history(tracker.observations.read()))
+
+
+def test_ranks_are_read_from_small_batches_of_pages(spark, pages_dir):
+    ranks = crawl.search_rank_changes(spark, pages_dir)
+    assert_rows(ranks.select("search_term", "asin", "search_rank"), [("mug", "L1", 1)])
