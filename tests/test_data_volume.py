@@ -160,3 +160,8 @@ def test_a_correction_shuffles_the_totals_of_a_busy_day_and_not_its_rows(spark,
 def test_ranks_are_read_from_small_batches_of_pages(spark, pages_dir):
     ranks = crawl.search_rank_changes(spark, pages_dir)
     assert_rows(ranks.select("search_term", "asin", "search_rank"), [("mug", "L1", 1)])
+
+
+def test_the_yield_is_counted_from_small_batches_of_pages(spark, pages_dir):
+    report = crawl.scrape_yield_report(spark, pages_dir)
+    assert_rows(report.select("page_count", "record_count"), [(PAGES, PAGES)])
