@@ -15,6 +15,7 @@ from pricetrail.catalog.coverage import TRACKING_DAYS
 from pricetrail.errors import PricetrailError
 from pricetrail.functions.times import date_of
 from pricetrail.models.history import PRICE_DROP, compare_days, totals_of
+from pricetrail.operators.ordered import by_key
 from pricetrail.plans.corrections import sync_history
 from pricetrail.plans.incremental import PRODUCT_DAY
 from pricetrail.sources.tables import Table
@@ -68,8 +69,8 @@ def expire(
         archived = archive.read().where(is_from_here).count()
         observations.retain(~is_expired.eqNullSafe(True), expected_rows=total - archived)
         remaining = history.read().where(F.isnull("price_date") | (F.col("price_date") >= start))
-        trimmed = compare_days(totals_of(remaining))
-        history.replace(trimmed, observations.state(), clustered_by=PRODUCT_DAY)
+        trimmed = by_key(totals_of(remaining), "product_id", compare_days)
+        history.replace(trimmed, observations.state(), clustered_by=PRODUCT_DAY, gathered=True)
     report = ExpiryReport(first_day, total - due, due)
     log.info("Expired %s: %s", observations.path, report)
     return report

@@ -12,6 +12,7 @@ from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_total
 from pricetrail.operators import ordered
 from pricetrail.plans import corrections
 from pricetrail.plans.intakes import Tracker
+from pricetrail.plans.retention import expire
 from pricetrail.session import with_defaults
 from pricetrail.sources import tables
 from tests.building import write_inputs
@@ -165,3 +166,12 @@ def test_ranks_are_read_from_small_batches_of_pages(spark, pages_dir):
 def test_the_yield_is_counted_from_small_batches_of_pages(spark, pages_dir):
     report = crawl.scrape_yield_report(spark, pages_dir)
     assert_rows(report.select("page_count", "record_count"), [(PAGES, PAGES)])
+
+
+def test_an_expiry_shuffles_only_the_history_and_that_once(spark, tracker):
+    corrections.sync_history(tracker.observations, tracker.history)
+    stored = tracker.observations, tracker.archive, tracker.history
+    assert rows_shuffled(spark, lambda: expire(*stored)) < 1.1 * ROWS
+    assert tracker.archive.read().count() == ROWS / 10
+    history = tracker.history.read().select(*HISTORY_COLUMNS)
+    assert_rows(history, plain_history(tracker.observations.read()))
