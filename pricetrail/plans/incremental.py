@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pricetrail.errors import PricetrailError
 from pricetrail.functions.times import date_of
 from pricetrail.marketplace.listings import has_id, usable
-from pricetrail.models.history import HISTORY_KEY, add_totals, compare_days, daily_totals
+from pricetrail.models.history import (
+    HISTORY_KEY,
+    add_totals,
+    compare_days,
+    daily_totals,
+    history_with_totals,
+)
 from pricetrail.models.staging import present, stage
 from pricetrail.operators.joins import join_null_safe, maybe_among
 from pricetrail.operators.ordered import first_per_group
@@ -112,9 +118,8 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
     """
     if history.holds(batch):
         return
-    totals = daily_totals(staged)
     if not history.exists():
-        history.replace(compare_days(totals), batch, clustered_by=PRODUCT_DAY)
+        history.replace(history_with_totals(staged), batch, clustered_by=PRODUCT_DAY, gathered=True)
         return
     with scratch_scope():
         nearby = history.around(staged)
@@ -122,7 +127,7 @@ def add_to_history(staged: DataFrame, batch: Batch, history: Table) -> None:
         stored = nearby.look_up(days, PRODUCT_DAY, HISTORY_KEY)
         merged = add_totals(
             stored,
-            totals.withColumn("is_touched", F.lit(True)),
+            daily_totals(staged).withColumn("is_touched", F.lit(True)),
             *(F.expr(f"bool_or({flag}) AS {flag}") for flag in ("is_touched", "is_revised")),
             *(F.max(name).alias(f"old_{name}") for name in ("prev_price", "price_change")),
         )

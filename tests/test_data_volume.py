@@ -11,6 +11,7 @@ from pricetrail.crawl import queries as crawl
 from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_totals, price_history
 from pricetrail.operators import ordered
 from pricetrail.plans import corrections
+from pricetrail.plans.incremental import add_to_history
 from pricetrail.plans.intakes import Tracker
 from pricetrail.plans.retention import expire
 from pricetrail.session import with_defaults
@@ -175,3 +176,13 @@ def test_an_expiry_shuffles_only_the_history_and_that_once(spark, tracker):
     assert tracker.archive.read().count() == ROWS / 10
     history = tracker.history.read().select(*HISTORY_COLUMNS)
     assert_rows(history, plain_history(tracker.observations.read()))
+
+
+def test_a_batch_of_many_products_does_not_shuffle_the_history(
+    spark, tmp_path, observed, late, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_PUSHED_VALUES", 10)
+    history = tables.Table(spark, str(tmp_path))
+    assert rows_shuffled(spark, lambda: add_to_history(observed, 1, history)) < 1.2 * ROWS
+    assert rows_shuffled(spark, lambda: add_to_history(late, 2, history)) < 0.5 * ROWS
+    assert_rows(history.read().select(*HISTORY_COLUMNS), plain_history(observed.union(late)))
