@@ -13,6 +13,7 @@ from pricetrail.operators import ordered
 from pricetrail.plans import corrections
 from pricetrail.plans.incremental import add_to_history
 from pricetrail.plans.intakes import Tracker
+from pricetrail.plans.queries import pages_to_price_history
 from pricetrail.plans.retention import expire
 from pricetrail.session import with_defaults
 from pricetrail.sources import tables
@@ -186,3 +187,9 @@ def test_a_batch_of_many_products_does_not_shuffle_the_history(
     assert rows_shuffled(spark, lambda: add_to_history(observed, 1, history)) < 1.2 * ROWS
     assert rows_shuffled(spark, lambda: add_to_history(late, 2, history)) < 0.5 * ROWS
     assert_rows(history.read().select(*HISTORY_COLUMNS), plain_history(observed.union(late)))
+
+
+def test_a_listing_history_is_built_from_small_batches_of_pages(spark, pages_dir, tmp_path):
+    history = pages_to_price_history(spark, pages_dir, f"{tmp_path}/out")
+    assert_rows(history.select("asin", "title"), [("L1", "Mug")])
+    assert tables.Table(spark, f"{tmp_path}/out/records").read().count() == PAGES
