@@ -17,8 +17,9 @@ from pricetrail.plans.queries import pages_to_price_history
 from pricetrail.plans.retention import expire
 from pricetrail.session import with_defaults
 from pricetrail.sources import tables
-from tests.building import write_inputs
+from tests.building import frame, write_inputs
 from tests.comparing import assert_rows
+from tests.odd_tables import CARD
 
 ROWS = 20_000
 PAGES = 1_000
@@ -193,3 +194,26 @@ def test_a_listing_history_is_built_from_small_batches_of_pages(spark, pages_dir
     history = pages_to_price_history(spark, pages_dir, f"{tmp_path}/out")
     assert_rows(history.select("asin", "title"), [("L1", "Mug")])
     assert tables.Table(spark, f"{tmp_path}/out/records").read().count() == PAGES
+
+
+@pytest.fixture
+def large_batches(spark, pages_dir):
+    """A session whose own batch size takes all pages of a task at once."""
+    with with_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        yield
+
+
+def test_ranks_are_read_a_few_pages_at_a_time_from_large_batches(spark, pages_dir, large_batches):
+    ranks = crawl.search_rank_changes(spark, pages_dir)
+    assert_rows(ranks.select("search_term", "asin", "search_rank"), [("mug", "L1", 1)])
+
+
+def test_each_page_of_a_large_batch_keeps_its_own_cards(spark, large_batches):
+    # Made-up pages of very different lengths, with a card at each end. Every fifth fetch failed.
+    pages, expected = [], []
+    for n, length in enumerate([0, 300_000, 2_000_000] * 6):
+        first, last = (CARD.format(asin=f"{end}{n}", body="") for end in "AZ")
+        pages.append({"page_id": n, "html": first + "x" * length + last if n % 5 else None})
+        expected += [(n, 1, f"A{n}"), (n, 2, f"Z{n}")] if n % 5 else [(n, 0, None)]
+    found = cards.extract_cards(frame(spark, "search_pages", pages).coalesce(1))
+    assert_rows(found.select("page_id", "card_no", "asin"), expected)
