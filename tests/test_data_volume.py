@@ -217,3 +217,10 @@ def test_each_page_of_a_large_batch_keeps_its_own_cards(spark, large_batches):
         expected += [(n, 1, f"A{n}"), (n, 2, f"Z{n}")] if n % 5 else [(n, 0, None)]
     found = cards.extract_cards(frame(spark, "search_pages", pages).coalesce(1))
     assert_rows(found.select("page_id", "card_no", "asin"), expected)
+
+
+def test_the_yield_is_read_a_few_pages_at_a_time_from_large_batches(
+    spark, pages_dir, large_batches
+):
+    report = crawl.scrape_yield_report(spark, pages_dir)
+    assert_rows(report.select("page_count", "record_count"), [(PAGES, PAGES)])
