@@ -224,3 +224,11 @@ def test_the_yield_is_read_a_few_pages_at_a_time_from_large_batches(
 ):
     report = crawl.scrape_yield_report(spark, pages_dir)
     assert_rows(report.select("page_count", "record_count"), [(PAGES, PAGES)])
+
+
+def test_a_listing_history_is_read_a_few_pages_at_a_time_from_large_batches(
+    spark, pages_dir, large_batches, tmp_path
+):
+    history = pages_to_price_history(spark, pages_dir, f"{tmp_path}/out")
+    assert_rows(history.select("asin", "title"), [("L1", "Mug")])
+    assert tables.Table(spark, f"{tmp_path}/out/records").read().count() == PAGES
