@@ -27,7 +27,8 @@ def card_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def scrape_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages, cards and fields the extraction yielded on each day."""
-    return cards.daily_yield(cards.read_cards(spark, data_dir))
+    with cards.small_batches(spark):
+        return materialize(cards.daily_yield(cards.read_cards(spark, data_dir)))
 
 
 def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.analytics.movements import trend_streaks
 from pricetrail.crawl import cards
 from pricetrail.crawl import queries as crawl
+from pricetrail.errors import MissingSourceError
 from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_totals, price_history
 from pricetrail.operators import ordered
 from pricetrail.plans import corrections
@@ -23,6 +25,7 @@ from tests.odd_tables import CARD
 
 ROWS = 20_000
 PAGES = 1_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture(autouse=True)
@@ -232,3 +235,33 @@ def test_a_listing_history_is_read_a_few_pages_at_a_time_from_large_batches(
     history = pages_to_price_history(spark, pages_dir, f"{tmp_path}/out")
     assert_rows(history.select("asin", "title"), [("L1", "Mug")])
     assert tables.Table(spark, f"{tmp_path}/out/records").read().count() == PAGES
+
+
+@pytest.fixture
+def small_workers(spark, large_batches, monkeypatch):
+    """Workers that refuse a batch of over 5 MB, in a session that must keep its large ones."""
+    cards_of = cards._cards_of.func
+
+    @F.arrow_udf(cards._cards_of.returnType)
+    def cards_of_small_batch(pages: pa.Array) -> pa.Array:
+        if pages.nbytes > 5_000_000:
+            raise MemoryError("too many pages in one batch")
+        return cards_of(pages)
+
+    monkeypatch.setattr(cards, "_cards_of", cards_of_small_batch)
+    yield
+    assert spark.conf.get(BATCH_BYTES) == "64m"
+
+
+def test_the_yield_report_sends_no_worker_a_large_batch(spark, pages_dir, small_workers):
+    report = crawl.scrape_yield_report(spark, pages_dir)
+    assert_rows(report.select("page_count", "record_count"), [(PAGES, PAGES)])
+
+
+@pytest.mark.parametrize("own", [{}, {BATCH_BYTES: "64m"}])
+def test_a_failed_page_job_gives_the_session_its_batch_size_back(spark, tmp_path, own):
+    spark.conf.unset(BATCH_BYTES)
+    with with_defaults(spark, own):
+        with pytest.raises(MissingSourceError):
+            crawl.scrape_yield_report(spark, str(tmp_path))
+        assert spark.conf.get(BATCH_BYTES, None) == own.get(BATCH_BYTES)
