@@ -11,7 +11,8 @@ from pricetrail.sources.workspace import job_folder, materialize
 
 def scrape_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed product records on all stored pages. Skipped cards and pages are counted."""
-    extracted = materialize(cards.read_cards(spark, data_dir).drop("url", "page_no"))
+    with cards.small_batches(spark):
+        extracted = materialize(cards.read_cards(spark, data_dir).drop("url", "page_no"))
     cards.report_rejects(extracted)
     return cards.records(extracted)
 
@@ -19,7 +20,8 @@ def scrape_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The pages and cards that gave no record, stored with their reasons."""
     quarantine = Table(spark, output or job_folder(spark, "card_quarantine"))
-    quarantine.replace(cards.rejects(cards.read_cards(spark, data_dir)))
+    with cards.small_batches(spark):
+        quarantine.replace(cards.rejects(cards.read_cards(spark, data_dir)))
     stored = quarantine.read()
     cards.report_rejects(stored)
     return stored
@@ -33,7 +35,8 @@ def scrape_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's daily rank under each search term, and the places it gained."""
-    return rank_changes(cards.read_cards(spark, data_dir))
+    with cards.small_batches(spark):
+        return materialize(rank_changes(cards.read_cards(spark, data_dir)))
 
 
 def search_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:

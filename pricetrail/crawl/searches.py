@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.crawl.cards import extract_cards, records
+from pricetrail.crawl.cards import extract_cards, records, small_batches
 from pricetrail.operators.joins import maybe_among
 from pricetrail.schemas import LISTING_COLUMNS, LISTINGS
 from pricetrail.sources.csv_files import read_written_csv, write_csv
@@ -108,8 +108,9 @@ def search(
     )
     latest = F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")
     chosen = materialize(fetches.groupBy("page_no").agg(latest).select("page_id"))
-    cards = extract_cards(fetches.join(chosen, "page_id", "left_semi"))
-    found = materialize(records(cards, "page_no").select("page_no", "card_no", *LISTING_COLUMNS))
+    with small_batches(pages.sparkSession):
+        usable = records(extract_cards(fetches.join(chosen, "page_id", "left_semi")), "page_no")
+        found = materialize(usable.select("page_no", "card_no", *LISTING_COLUMNS))
     requests = 0 if term is None else max(limit, 0)
     report = SearchReport(requests, requests - chosen.count(), found.count())
     log.info("Searched for %r: %s", term, report)
@@ -135,7 +136,8 @@ def export_searches(
     with scratch_scope(), replacing(spark, path) as folder:
         chosen = materialize(urls.select("last_success.page_id"))
         likely = pages.where(maybe_among(F.col("page_id"), chosen))
-        found = materialize(records(extract_cards(likely)))
+        with small_batches(spark):
+            found = materialize(records(extract_cards(likely)))
         write_csv(found.join(chosen, "page_id", "left_semi").select(*LISTING_COLUMNS), folder)
         requested, usable = chosen.agg(F.count("*"), F.count("page_id")).first()
         saved = read_written_csv(spark, folder, LISTINGS).count()

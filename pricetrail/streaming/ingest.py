@@ -74,7 +74,8 @@ def listing_states_stream(pages: DataFrame, output: str) -> TableStream:
     quarantine = Table(pages.sparkSession, f"{output}/quarantine")
 
     def apply(rows: DataFrame, batch: str) -> None:
-        extracted = materialize(rows)
+        with cards.small_batches(rows.sparkSession):
+            extracted = materialize(rows)
         quarantine.append(cards.rejects(extracted), batch)
         states = cards.records(extracted).select(
             "asin",

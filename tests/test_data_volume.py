@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.analytics.movements import trend_streaks
-from pricetrail.crawl import cards
+from pricetrail.crawl import cards, searches
 from pricetrail.crawl import queries as crawl
 from pricetrail.errors import MissingSourceError
+from pricetrail.learning.queries import listing_product_resolution
 from pricetrail.models.history import HISTORY_COLUMNS, compare_days, daily_totals, price_history
 from pricetrail.operators import ordered
 from pricetrail.plans import corrections
@@ -19,6 +20,8 @@ from pricetrail.plans.queries import pages_to_price_history
 from pricetrail.plans.retention import expire
 from pricetrail.session import with_defaults
 from pricetrail.sources import tables
+from pricetrail.sources.inputs import read_input
+from pricetrail.streaming.queries import stream_latest_listings
 from tests.building import frame, write_inputs
 from tests.comparing import assert_rows
 from tests.odd_tables import CARD
@@ -265,3 +268,35 @@ def test_a_failed_page_job_gives_the_session_its_batch_size_back(spark, tmp_path
         with pytest.raises(MissingSourceError):
             crawl.scrape_yield_report(spark, str(tmp_path))
         assert spark.conf.get(BATCH_BYTES, None) == own.get(BATCH_BYTES)
+
+
+def test_a_listing_history_sends_no_worker_a_large_batch(spark, pages_dir, small_workers, tmp_path):
+    history = pages_to_price_history(spark, pages_dir, f"{tmp_path}/out")
+    assert_rows(history.select("asin", "title"), [("L1", "Mug")])
+    assert tables.Table(spark, f"{tmp_path}/out/records").read().count() == PAGES
+
+
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        (crawl.scrape_product_records, PAGES),
+        (crawl.card_quarantine, 0),
+        (crawl.search_rank_changes, 1),
+        (stream_latest_listings, 1),
+        (listing_product_resolution, 1),
+    ],
+)
+def test_a_page_job_sends_no_worker_a_large_batch(
+    spark, pages_dir, small_workers, tmp_path, job, rows
+):
+    write_inputs(tmp_path, scraped_listings=[], raw_products=[], tracked_products=[])
+    assert_rows(job(spark, pages_dir).select("asin"), [("L1",)] * rows)
+
+
+def test_a_search_sends_no_worker_a_large_batch(spark, pages_dir, small_workers, tmp_path):
+    url = F.concat(F.lit(f"{searches.SEARCH_URL}mug&page="), F.col("page_id") + 1)
+    pages = read_input(spark, pages_dir, "search_pages").withColumn("url", url)
+    terms = frame(spark, "search_terms", [{"term_id": 1, "search_term": "mug", "max_pages": PAGES}])
+    complete = searches.SearchReport(requests=PAGES, skipped_requests=0, records=PAGES)
+    assert searches.search(pages, "mug", PAGES)[1] == complete
+    assert searches.export_searches(terms, pages, f"{tmp_path}/out") == complete
